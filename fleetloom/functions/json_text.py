@@ -1,10 +1,11 @@
 """Strict, lossless reading of JSON text with built-in functions.
 
-``from_json`` is too lenient for a feed whose broken payloads must be isolated, in two ways.
+``from_json`` is too lenient for a feed whose broken payloads must be isolated:
 
 * It stops after the first value and ignores whatever follows. So the text is parsed as the first
-  item of a two-item array whose second item is a checksum of the text. The checksum comes back
-  in second place only if the text was exactly one value.
+  item of a pair whose second item is a checksum of the text. The checksum comes back in second
+  place only if the text was exactly one value.
+* It reads on after some errors. So a result counts only if no corrupt record is reported.
 * It respells values that are read as strings: ``1.50`` becomes ``1.5``, and ``"7"`` can no
   longer be told from ``7``. Where the spelling matters, it is cut from the text by pattern.
 """
@@ -16,8 +17,12 @@ from pyspark.sql import functions as F
 
 from fleetloom.schemas import ddl
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL_KEY = "_checksum"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+_CHECKSUM_KEY = "_checksum"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -36,26 +41,6 @@ _NEXT_NUMBER_MEMBER = (
 _RESPELT_NUMBER = r":\s*+(?:-0|-?[0-9]++[.eE])"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly value once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
-def _parse_whole(
-    text: Column, sql_type: str, seal_template: str, unseal: Callable[[Column], Column]
-) -> Column:
-    """Parse text that must be exactly one value of the type; null otherwise."""
-    checksum = F.xxhash64(text).cast("string")
-    before, after = seal_template.split("%s")
-    pair = F.concat(F.lit("["), text, F.lit(f",{before}"), checksum, F.lit(f"{after}]"))
-    return _let(
-        F.from_json(pair, f"array<{sql_type}>", _STRICT),
-        lambda items: F.when(
-            (F.size(items) == 2) & (unseal(F.get(items, 1)) == checksum), F.get(items, 0)
-        ),
-    )
-
-
 def utf8_text(payload: Column) -> Column:
     """Bytes as text; null unless they are valid UTF-8."""
     return F.try_validate_utf8(payload.cast("string"))
@@ -74,17 +59,7 @@ def is_array(text: Column) -> Column:
 
 def is_object(text: Column) -> Column:
     """True if the text is one standard JSON object."""
-    return _parse_object(text, []).isNotNull()
-
-
-def _parse_array(text: Column) -> Column:
-    return _parse_whole(text, "array<string>", '["%s"]', lambda seal: F.get(seal, 0))
-
-
-def _parse_object(text: Column, keys: Sequence[str]) -> Column:
-    fields = ddl(dict.fromkeys([*keys, _SEAL_KEY], "string"))
-    template = f'{{"{_SEAL_KEY}":"%s"}}'
-    return _parse_whole(text, f"struct<{fields}>", template, lambda seal: seal[_SEAL_KEY])
+    return _parse_object(text, _text_struct([])).isNotNull()
 
 
 def object_fields(text: Column, keys: Sequence[str]) -> Column:
@@ -96,13 +71,12 @@ def object_fields(text: Column, keys: Sequence[str]) -> Column:
     numbers_quoted = F.when(
         text.rlike(_RESPELT_NUMBER), F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"')
     ).otherwise(text)
-    return _let(numbers_quoted, lambda exact: _parse_object(exact, keys))
+    return _let(numbers_quoted, lambda exact: _parse_object(exact, _text_struct(keys)))
 
 
 def object_members(text: Column) -> Column:
     """All top-level members as a map of text, repeated keys too; null unless it is one object."""
-    template = f'{{"{_SEAL_KEY}":"%s"}}'
-    return _parse_whole(text, "map<string,string>", template, lambda seal: seal[_SEAL_KEY])
+    return _parse_object(text, "map<string,string>")
 
 
 def array_elements(text: Column) -> Column:
@@ -111,20 +85,56 @@ def array_elements(text: Column) -> Column:
     An array that nests too deeply for the pattern is split by the parser instead.
     """
     written = F.regexp_extract_all(text, F.lit(_NEXT_ELEMENT), 1)
-    reprinted = F.transform(F.try_parse_json(text).try_cast("array<variant>"), _print_variant)
-    return _let(
-        F.array_size(_parse_array(text)),
-        lambda count: F.when(
-            count.isNotNull(),
-            _let(written, lambda cut: F.when(F.size(cut) == count, cut).otherwise(reprinted)),
-        ),
+    reprinted = F.transform(
+        F.try_parse_json(text).try_cast("array<variant>"),
+        lambda value: F.coalesce(F.to_json(value), F.lit("null")),
     )
 
+    def split(count: Column) -> Column:
+        checked = _let(written, lambda cut: F.when(F.size(cut) == count, cut).otherwise(reprinted))
+        return F.when(count.isNotNull(), checked)
 
-def _print_variant(value: Column) -> Column:
-    return F.coalesce(F.to_json(value), F.lit("null"))
+    return _let(F.array_size(_parse_array(text)), split)
 
 
 def to_object(*columns: Column | str) -> Column:
     """The columns as one JSON object, with nulls spelt out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _text_struct(keys: Sequence[str]) -> str:
+    return f"struct<{ddl(dict.fromkeys([*keys, _CHECKSUM_KEY], 'string'))}>"
+
+
+def _parse_array(text: Column) -> Column:
+    return _parse_whole(text, "array<string>", '["?"]', lambda item: F.get(item, 0))
+
+
+def _parse_object(text: Column, sql_type: str) -> Column:
+    template = f'{{"{_CHECKSUM_KEY}":"?"}}'
+    return _parse_whole(text, sql_type, template, lambda item: item[_CHECKSUM_KEY])
+
+
+def _parse_whole(
+    text: Column, sql_type: str, template: str, checksum_of: Callable[[Column], Column]
+) -> Column:
+    """Parse text that must be exactly one value of the type; null otherwise.
+
+    ``template`` dresses the checksum as a value of that type, and ``checksum_of`` undresses it.
+    """
+    checksum = F.xxhash64(text).cast("string")
+    before, after = template.split("?")
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f",{before}"), checksum, F.lit(after + "]}"))
+
+    def first_item(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        is_whole = (F.size(pair) == 2) & (checksum_of(F.get(pair, 1)) == checksum)
+        return F.when(parsed["corrupt"].isNull() & is_whole, F.get(pair, 0))
+
+    schema = f"pair array<{sql_type}>, corrupt string"
+    return _let(F.from_json(wrapped, schema, _STRICT), first_item)

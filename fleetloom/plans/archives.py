@@ -9,7 +9,7 @@ from fleetloom.operators.keyed import lookup
 from fleetloom.plans import tables
 from fleetloom.plans.loads import replace_loads
 from fleetloom.sources.pages import is_stop_record
-from fleetloom.sources.warehouse import Warehouse, loads_in
+from fleetloom.sources.warehouse import TableSpec, Warehouse, loads_in
 
 _ENTRY = ["batch_id", "source_id"]
 
@@ -17,17 +17,15 @@ _ENTRY = ["batch_id", "source_id"]
 def archive_feed(elements: DataFrame, warehouse: Warehouse) -> None:
     """Archive split responses, keeping the latest usable one of each day and source.
 
-    Other sources of the same days are carried over. An empty array is a line without an element.
-    ``elements`` is read several times, so it is worth caching.
+    Entries that these responses do not replace are carried over. An empty array is a line without
+    an element. ``elements`` is read several times, so it is worth caching.
     """
     days = loads_in(elements)
-    latest = latest_usable_responses(elements)
-    fresh = lookup(elements, latest.select("response_id"), ["response_id"], "left_semi")
-    outputs = [
-        (tables.FEED_ARCHIVE, _with_other_sources(fresh, latest, warehouse, days)),
-        (tables.FEED_FAULTS, elements.where(F.col("fault").isNotNull())),
-    ]
-    replace_loads(warehouse, days, outputs)
+    lines = _with_earlier_responses(elements.where("fault IS NULL"), warehouse, tables.FEED_ARCHIVE, days)
+    faults = _with_earlier_responses(elements.where("fault IS NOT NULL"), warehouse, tables.FEED_FAULTS, days)
+    latest = lines.groupBy(*_ENTRY).agg(F.max("response_id").alias("response_id"))
+    current = lookup(lines, latest.select("response_id"), ["response_id"], "left_semi")
+    replace_loads(warehouse, days, [(tables.FEED_ARCHIVE, current), (tables.FEED_FAULTS, faults)])
 
 
 def latest_usable_responses(elements: DataFrame) -> DataFrame:
@@ -38,14 +36,16 @@ def latest_usable_responses(elements: DataFrame) -> DataFrame:
     )
 
 
-def _with_other_sources(
-    fresh: DataFrame, entries: DataFrame, warehouse: Warehouse, days: Collection[str]
+def _with_earlier_responses(
+    rows: DataFrame, warehouse: Warehouse, spec: TableSpec, days: Collection[str]
 ) -> DataFrame:
-    archive = warehouse.table(tables.FEED_ARCHIVE)
-    if archive.loads().isdisjoint(days):
-        return fresh
-    others = lookup(archive.read("date", days), entries.select(*_ENTRY), _ENTRY, "left_anti")
-    return others.unionByName(fresh.select(*others.columns))
+    """The rows, and what the table holds for those days about other responses."""
+    table = warehouse.table(spec)
+    if table.loads().isdisjoint(days):
+        return rows
+    seen_again = rows.select("response_id").distinct()
+    earlier = lookup(table.read("date", days), seen_again, ["response_id"], "left_anti")
+    return earlier.unionByName(rows.select(*earlier.columns))
 
 
 def archive_stops(extracted: DataFrame, warehouse: Warehouse) -> None:

@@ -8,14 +8,15 @@ Both start from an existing table with an ``id`` column, and take new rows as va
 them: with a dated ``batch_id`` and their ``arrival``.
 """
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom import schemas
-from fleetloom.operators.keyed import drop_superseded, lookup
+from fleetloom.operators.keyed import drop_superseded
 from fleetloom.operators.sequence import counter_block, look_back, sum_before
 from fleetloom.runtime import cached
 from fleetloom.sources.versioned import VersionedTable, day_part, id_range_part
@@ -35,17 +36,12 @@ TRIPS = Layout(schemas.TRIP, ["trip_id", "route_id"], lambda: id_range_part("tri
 STOPS = Layout(schemas.STOP, ["trip_id"], lambda: id_range_part("trip_id"))
 
 
-def number_rows(rows: DataFrame, after: int) -> DataFrame:
-    """Add consecutive ids from ``after + 1`` on, by batch and then by arrival."""
-    # This window sees one row per batch.
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("count").over(earlier), F.lit(0))
-    batches = rows.groupBy("batch_id").count()
-    first_ids = batches.select("batch_id", (rows_before + after + 1).alias("first_id"))
+def number_rows(rows: DataFrame, first_ids: Mapping[dt.date, int]) -> DataFrame:
+    """Add consecutive ids in order of arrival, starting each batch at its first id."""
     block = counter_block(F.col("arrival"))
     ranked = look_back(rows, ["batch_id"], ["arrival"], block, rank=sum_before(F.lit(1)))
-    numbered = lookup(ranked, first_ids, ["batch_id"])
-    return numbered.withColumn("id", F.col("first_id") + F.col("rank")).drop("first_id", "rank")
+    starts = F.create_map(*(F.lit(value) for pair in first_ids.items() for value in pair))
+    return ranked.withColumn("id", starts[F.col("batch_id")] + F.col("rank")).drop("rank")
 
 
 class NumberedHistory:
@@ -59,14 +55,22 @@ class NumberedHistory:
     def adopt(self, stored: DataFrame) -> None:
         """Start from a copy of an existing table, unless the history has begun already."""
         if self.table.is_new():
-            self.table.commit(stored.withColumn("batch_id", F.lit(None).cast("date")))
+            rows = stored.withColumn("batch_id", F.lit(None).cast("date"))
+            self.table.commit(rows, last_id=stored.agg(F.max("id")).first()[0] or 0)
 
     def append(self, rows: DataFrame) -> None:
-        """Append the batches that are not in the table yet, so that a retry adds nothing."""
-        last_id, loaded = self.read().agg(F.max("id"), F.collect_set("batch_id")).first()
+        """Append the batches that were not appended before, so that a retry adds nothing."""
+        notes = self.table.notes()
+        last_id, appended = notes.get("last_id", 0), notes.get("batches", [])
         with cached(rows):
-            new = rows.where(~F.col("batch_id").isin(loaded))
-            self.table.merge(number_rows(new, last_id or 0), lambda both: both)
+            first_ids = {}
+            for day, size in sorted(rows.groupBy("batch_id").count().collect()):
+                if str(day) not in appended:
+                    first_ids[day], last_id = last_id + 1, last_id + size
+            if first_ids:
+                new = number_rows(rows.where(F.col("batch_id").isin(*first_ids)), first_ids)
+                batches = [*appended, *map(str, first_ids)]
+                self.table.merge(new, lambda both: both, last_id=last_id, batches=batches)
 
     def uniquify(self) -> None:
         """Keep only the highest id of each natural key. Rows with a null in the key all stay."""

@@ -14,13 +14,13 @@ from fleetloom.operators.keyed import lookup
 from fleetloom.plans import archives, daily, exports, history, loads, publishing, tables, trip_view
 from fleetloom.quality.breadcrumbs import RULES, check_breadcrumbs
 from fleetloom.quality.stops import check_stops
-from fleetloom.runtime import cached, scratch_path, staged, together
+from fleetloom.runtime import cached, scratch_path, staged
 from fleetloom.settings import DEFAULTS, Profile, Settings
 from fleetloom.sources import feeds, pages, records
 from fleetloom.sources.brokers import FolderBroker
 from fleetloom.sources.database import embedded_database
-from fleetloom.sources.inputs import read_for_parsing, read_table
-from fleetloom.sources.warehouse import Warehouse, loads_in
+from fleetloom.sources.inputs import read_for_parsing, read_stored, read_table
+from fleetloom.sources.warehouse import Warehouse
 
 LITERAL = replace(DEFAULTS, profile=Profile.LITERAL)
 
@@ -258,10 +258,10 @@ def legacy_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stored tables to an embedded database; returns counts of what arrived."""
-    names = ("stored_breadcrumbs", "stored_trips", "stored_stops")
+    stored = read_stored(spark, data_dir, "breadcrumbs", "trips", "stops")
     with embedded_database(spark) as database:
         exports.set_up_database(database)
-        exports.append_to_database(database, *(read_table(spark, data_dir, n) for n in names))
+        exports.append_to_database(database, *stored)
         return staged(exports.database_summary(database), "database-summary")
 
 
@@ -273,7 +273,7 @@ def fixed_trip_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_trip_uniquified(spark: SparkSession, data_dir: str) -> DataFrame:
     """FIXED_TRIP as a table, built after removing repeats from Trip and Stop."""
-    trips, stops = (read_table(spark, data_dir, name) for name in ("stored_trips", "stored_stops"))
+    trips, stops = read_stored(spark, data_dir, "trips", "stops")
     trip_view.report_unknown_labels(stops)
     return staged(trip_view.fixed_trips_without_repeats(trips, stops), "fixed-trip")
 
@@ -322,8 +322,8 @@ def _stop_change(spark: SparkSession, data_dir: str) -> Change:
 def _appended(stored: DataFrame, new: DataFrame, layout: history.Layout) -> DataFrame:
     spark = stored.sparkSession
     table = history.NumberedHistory(spark, scratch_path(spark, "history"), layout)
-    _, validated = together(spark, lambda: table.adopt(stored), lambda: staged(new, "new-rows"))
-    table.append(validated)
+    table.adopt(stored)
+    table.append(new)
     return table.read()
 
 

@@ -1,5 +1,7 @@
 """File access through Spark, so that every path may be on any file system that Spark supports."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small file."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create one small file such that readers see all of it or nothing."""
+    file_system, draft = _resolve(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, _resolve(spark, path)[1]):
+        raise OSError(f"Could not publish {path}")

@@ -5,11 +5,13 @@ a change is written beside the old data and only then switched on::
 
     <path>/v00000001/part=2023-11-05/    superseded
     <path>/v00000001/part=2023-11-06/    current
-    <path>/v00000002/part=2023-11-05/    current, once v00000002/_COMMITTED exists
+    <path>/v00000002/part=2023-11-05/    current, once v00000002/_current.json exists
 
-A version holds only the parts that changed. A table has one writer at a time.
+A version holds only the parts that changed, and its last file says where all current parts are.
+A table has one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ from fleetloom.runtime import cached
 from fleetloom.schemas import Columns, ddl
 from fleetloom.sources import files
 
-_MARKER = "_COMMITTED"
+_POINTER = "_current.json"
 
 
 def day_part(instant: str) -> Column:
@@ -50,55 +52,65 @@ class VersionedTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of all parts or of some. Later commits do not change the result."""
-        current = {part: folders[-1] for part, folders in self._history().items()}
-        wanted = [folder for part, folder in current.items() if parts is None or part in parts]
-        return self.spark.read.schema(ddl(self.columns)).parquet(*wanted)
+        folders = [
+            f"{self.path}/{version}/part={part}"
+            for part, version in self._current().get("parts", {}).items()
+            if parts is None or part in parts
+        ]
+        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not self._committed()
+        return not self._current()
 
-    def commit(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Replace the parts that the rows fall into."""
-        number = max((int(name[1:9]) for name in self._versions()), default=0) + 1
-        folder = f"{self.path}/v{number:08d}" + (f"-{tag}" if tag else "")
+    def notes(self) -> dict:
+        """What the writer has noted with its commits, to know later how far it got."""
+        return self._current().get("notes", {})
+
+    def commit(self, rows: DataFrame, **notes: object) -> None:
+        """Replace the parts that the rows fall into, and update the notes along with them."""
+        before = self._current()
+        version = f"v{max((int(name[1:]) for name in self._versions()), default=0) + 1:08d}"
         parted = rows.select(*self.columns, self._part).hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(folder)
-        files.create_marker(self.spark, f"{folder}/{_MARKER}")
+        parted.write.partitionBy("part").parquet(f"{self.path}/{version}")
+        after = {
+            "parts": before.get("parts", {}) | dict.fromkeys(self._parts_in(version), version),
+            "notes": before.get("notes", {}) | notes,
+        }
+        files.publish_text(self.spark, f"{self.path}/{version}/{_POINTER}", json.dumps(after))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str | None = None
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: object
     ) -> set[str]:
         """Replace the parts that the changes touch by ``combine(their rows + changes)``.
 
-        Returns those parts. A merge with a ``tag`` that was committed before is skipped, which
-        makes it safe to retry a merge that adds things up.
+        Returns those parts.
         """
-        if tag and any(name.endswith(f"-{tag}") for name in self._committed()):
-            return set()
         with cached(changes.select(*self.columns)) as new:
             parts = {part for (part,) in new.select(self._part).distinct().collect()}
             if parts:
-                self.commit(combine(self.read(parts).unionByName(new)), tag)
+                self.commit(combine(self.read(parts).unionByName(new)), **notes)
         return parts
 
     def superseded(self) -> list[str]:
         """Folders that current rows no longer come from, for a retention job to clear."""
-        return [folder for folders in self._history().values() for folder in folders[:-1]]
+        current = self._current().get("parts", {})
+        return [
+            f"{self.path}/{version}/part={part}"
+            for version in self._versions()
+            for part in self._parts_in(version)
+            if version < current.get(part, "")
+        ]
 
     def _versions(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if name.startswith("v")]
 
-    def _committed(self) -> dict[str, list[str]]:
-        listed = {v: files.list_names(self.spark, f"{self.path}/{v}") for v in self._versions()}
-        return {version: names for version, names in listed.items() if _MARKER in names}
-
-    def _history(self) -> dict[str, list[str]]:
-        """The committed folders of each part, oldest first."""
-        history: dict[str, list[str]] = {}
-        for version, names in self._committed().items():
-            for name in names:
-                if name.startswith("part="):
-                    folders = history.setdefault(name.removeprefix("part="), [])
-                    folders.append(f"{self.path}/{version}/{name}")
-        return history
+    def _parts_in(self, version: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/{version}")
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+
+    def _current(self) -> dict:
+        for version in reversed(self._versions()):
+            if files.exists(self.spark, pointer := f"{self.path}/{version}/{_POINTER}"):
+                return json.loads(files.read_text(self.spark, pointer))
+        return {}

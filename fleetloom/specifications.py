@@ -1,7 +1,10 @@
 """Plain SQL statements of what the queries return, which the tests run on DuckDB.
 
-A query's statement is ``sql/<query>.sql`` in its package. It may select from the input tables and
-from the named steps in any package's ``sql/steps/``, which are put in front of it as needed.
+They are written for clarity, with whole-group windows and self-joins, and not for scale.
+
+A query's statement is ``sql/<query>.sql`` in its package. It selects from the input tables and
+from the named steps in any package's ``sql/steps/``, which are put in front of it as needed. A
+line ``-- one_step := other_step`` feeds the same steps from another source.
 """
 
 import re
@@ -12,19 +15,29 @@ _PACKAGE = Path(__file__).parent
 
 def specifications() -> dict[str, str]:
     """One self-contained statement per query that has one, by query name."""
-    return {file.stem: with_steps(file.read_text()) for file in _PACKAGE.glob("*/sql/*.sql")}
+    steps = _read("*/sql/steps/*.sql")
+    return {name: _with_steps(text, steps) for name, text in _read("*/sql/*.sql").items()}
 
 
 def with_steps(statement: str) -> str:
-    """The statement preceded by the steps that it mentions, each after those that it needs."""
-    unused = {file.stem: file.read_text() for file in _PACKAGE.glob("*/sql/steps/*.sql")}
+    """The statement preceded by the steps that it needs."""
+    return _with_steps(statement, _read("*/sql/steps/*.sql"))
+
+
+def _read(pattern: str) -> dict[str, str]:
+    return {file.stem: file.read_text("utf-8") for file in sorted(_PACKAGE.glob(pattern))}
+
+
+def _with_steps(statement: str, steps: dict[str, str]) -> str:
+    swaps = re.findall(r"^-- (\w+) := (\w+)$", statement, re.MULTILINE)
+    unused = steps | {name: f"SELECT * FROM {other}\n" for name, other in swaps}
     ordered = []
 
     def include_steps_of(text: str) -> None:
-        for word in re.findall(r"\w+", text):
-            if (step := unused.pop(word, None)) is not None:
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+            if (step := unused.pop(name, None)) is not None:
                 include_steps_of(step)
-                ordered.append(f"{word} AS (\n{step})")
+                ordered.append(f"{name} AS (\n{step})")
 
     include_steps_of(statement)
     if not ordered:

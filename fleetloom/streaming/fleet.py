@@ -13,7 +13,7 @@ from fleetloom.runtime import spread
 from fleetloom.sources.records import parse_once
 from fleetloom.sources.versioned import VersionedTable, day_part, hash_part
 from fleetloom.sources.warehouse import TableSpec, Warehouse
-from fleetloom.streaming.running import StreamJob, for_each_batch
+from fleetloom.streaming.running import StreamJob, add_once, for_each_batch
 
 ODOMETER_READINGS = TableSpec(
     "odometer_readings",
@@ -90,7 +90,7 @@ def track_route_speeds(
             F.col("speed").alias("max_speed"),
         )
         routed = lookup(add_up(singles, "trip_id", "pane_start"), routes, ["trip_id"], "inner")
-        table.merge(routed, by_route, tag=f"epoch{epoch}")
+        add_once(table, routed, by_route, epoch)
 
     def periods() -> DataFrame:
         period = F.window("pane_start", f"{slide_s * panes_per_period} seconds", f"{slide_s} seconds")

@@ -14,7 +14,7 @@ from fleetloom.runtime import cached
 from fleetloom.sources.records import batch_of_message, payload_bytes, payload_text
 from fleetloom.sources.versioned import VersionedTable, hash_part
 from fleetloom.sources.warehouse import TableSpec, Warehouse, loads_in
-from fleetloom.streaming.running import StreamJob, for_each_batch
+from fleetloom.streaming.running import StreamJob, add_once, for_each_batch
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,9 @@ def dump_text(messages: DataFrame, folder: str) -> StreamJob:
 
     def read_lines() -> DataFrame:
         reader = messages.sparkSession.read.schema("value string, topic string")
-        return reader.text(f"{folder}/lines", lineSep="\n").selectExpr("topic", "value AS line")
+        dumped = reader.text(f"{folder}/lines", lineSep="\n").selectExpr("topic", "value AS line")
+        # Before the first file there is no folder to take the topic from.
+        return dumped if dumped.inputFiles() else dumped.where("false")
 
     options = {"path": f"{folder}/lines", "checkpointLocation": f"{folder}/checkpoint"}
     return StreamJob(writer.options(**options), read_lines)
@@ -89,7 +91,7 @@ def cut_idle_batches(
     table = VersionedTable(spark, f"{folder}/batches", dict(spans.dtypes), hash_part("topic"))
 
     def store(new: DataFrame, epoch: int) -> None:
-        table.merge(merged(new), merged, tag=f"epoch{epoch}")
+        add_once(table, merged(new), merged, epoch)
 
     return StreamJob(for_each_batch(spans, f"{folder}/checkpoint", store), table.read)
 
