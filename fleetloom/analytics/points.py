@@ -39,7 +39,9 @@ def hour_block(instant: str = "tstamp") -> Column:
     return time_slot(instant, SECONDS_PER_HOUR)
 
 
-def with_previous(points: DataFrame, *columns: str, track: Sequence[str] = ("trip_id",)) -> DataFrame:
+def with_previous(
+    points: DataFrame, *columns: str, track: Sequence[str] = ("trip_id",)
+) -> DataFrame:
     """Add ``previous_tstamp`` and ``previous_<column>`` from the track's point before."""
     measures = {f"previous_{name}": previous(name) for name in ("tstamp", *columns)}
     return look_back(points, track, ["tstamp"], hour_block(), **measures)

@@ -13,6 +13,7 @@ from fleetloom.analytics.points import (
 )
 from fleetloom.functions.clock import local_date, local_hour, seconds_between
 from fleetloom.functions.parsing import to_double
+from fleetloom.operators.barriers import shared
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.keyed import latest_per_key, lookup
 from fleetloom.operators.proximity import near_join
@@ -69,7 +70,7 @@ def schedule_adherence(
     readings = clean.select(*moment, "arrival", to_double("schedule_deviation").alias("deviation"))
     deviation = F.col("deviation")
     per_trip = (
-        latest_per_key(readings.dropna(subset=[*moment, "arrival"]), moment, ["arrival"])
+        latest_per_key(readings.dropna(subset=moment), moment, ["arrival"])
         .where(deviation.isNotNull())
         .groupBy("trip_id", "service_date")
         .agg(
@@ -136,7 +137,8 @@ def bunching(
     breadcrumbs: DataFrame, stops: DataFrame, metres: float = 100, seconds: float = 5
 ) -> DataFrame:
     """Pairs of trips on one route and direction that were this close in space and time."""
-    points = lookup(located_points(breadcrumbs), known_by_trip(stops, *LINE), ["trip_id"], "inner")
+    routed = lookup(located_points(breadcrumbs), known_by_trip(stops, *LINE), ["trip_id"], "inner")
+    points = shared(routed.drop("id"))
     encounters = near_join(points, points, LINE, metres, seconds).where("trip_id < other_trip_id")
     pair = [F.col("trip_id").alias("trip_a"), F.col("other_trip_id").alias("trip_b")]
     return encounters.groupBy(*pair, *LINE).agg(

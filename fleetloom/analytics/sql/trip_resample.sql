@@ -8,8 +8,8 @@ FROM track_legs
 WHERE micros % 15000000 = 0
 UNION ALL
 SELECT trip_id, to_timestamp(tick // 1000000),
-       from_latitude + (latitude - from_latitude) * (tick - from_micros) / (micros - from_micros),
-       from_longitude + (longitude - from_longitude) * (tick - from_micros) / (micros - from_micros),
+       from_latitude + (latitude - from_latitude) * share,
+       from_longitude + (longitude - from_longitude) * share,
        true
-FROM inner_ticks
+FROM (SELECT *, (tick - from_micros) / (micros - from_micros) AS share FROM inner_ticks)
 WHERE tick > from_micros

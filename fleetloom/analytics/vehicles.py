@@ -17,7 +17,7 @@ def daily_distance(clean: DataFrame, limit_m: int = DEFAULTS.max_trip_meters) ->
     A span is the highest reading minus the lowest, so resent records add nothing.
     """
     day = ["vehicle_id", "service_date"]
-    readings = clean.select(*day, "trip_id", "meters", "arrival").dropna()
+    readings = clean.select(*day, "trip_id", "meters").dropna()
     span = F.try_subtract(F.max("meters"), F.min("meters")).alias("span")
     days = readings.groupBy(*day, "trip_id").agg(span).groupBy(*day)
     totals = days.agg(F.count("*").alias("trips"), F.try_sum("span").alias("distance_m"))
@@ -30,7 +30,7 @@ def sensor_health(checked: CheckedBreadcrumbs) -> DataFrame:
     def mean_over_copies(value: Column) -> Column:
         return F.sum(value * F.col("copies")) / F.sum(F.when(value.isNotNull(), F.col("copies")))
 
-    readings = checked.readings.dropna(subset=["vehicle_id", "copies"])
+    readings = checked.readings.where("vehicle_id IS NOT NULL")
     records = F.sum("copies")
     return (
         readings.withColumn("hdop", to_double("gps_hdop"))

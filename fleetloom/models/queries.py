@@ -34,7 +34,8 @@ def _is_held_out() -> Column:
 def _routed_trips(breadcrumbs: DataFrame, stops: DataFrame) -> DataFrame:
     reports = latest_by_trip(stops, *LINE, "service_key").where("route_id IS NOT NULL")
     trips = trip_times(breadcrumbs).join(reports, "trip_id")
-    return staged(trips.withColumn("duration_s", seconds_between("start_time", "end_time")), "trips")
+    timed = trips.withColumn("duration_s", seconds_between("start_time", "end_time"))
+    return staged(timed, "trips")
 
 
 def _points_on_lines(breadcrumbs: DataFrame, stops: DataFrame) -> DataFrame:
@@ -46,8 +47,8 @@ def route_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route of every held-out trip, and of every trip without one, as told by its track."""
     breadcrumbs, stops = read_stored(spark, data_dir, "breadcrumbs", "stops")
     signs = staged(track_signs(breadcrumbs), "signs")
-    trips = signs.select("trip_id").distinct().join(latest_by_trip(stops, "route_id"), "trip_id", "left")
-    trips = staged(trips, "trips")
+    routes = latest_by_trip(stops, "route_id")
+    trips = staged(signs.select("trip_id").distinct().join(routes, "trip_id", "left"), "trips")
     trains = F.col("route_id").isNotNull() & ~_is_held_out()
     model = RouteClassifier.fit(signs, trips.where(trains))
     asked = trips.where(~trains).withColumnRenamed("route_id", "actual_route")

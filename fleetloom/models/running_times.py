@@ -96,6 +96,7 @@ class ArrivalModel:
     def predict(self, points: DataFrame) -> DataFrame:
         """Add ``predicted_s`` to points with their trip's route, direction and ``start_time``."""
         known = lookup(lookup(_with_place(points), self.places, _PLACE), self.routes, ["route_id"])
-        left = F.coalesce("route_s", self.overall.scalar()) - seconds_between("start_time", "tstamp")
+        usual = F.coalesce("route_s", self.overall.scalar())
+        left = usual - seconds_between("start_time", "tstamp")
         predicted = F.coalesce("to_go_s", F.when(left < 0, 0.0).otherwise(left))
         return known.select(*points.columns, predicted.alias("predicted_s"))

@@ -73,8 +73,10 @@ def _pick_stops(spots: DataFrame) -> DataFrame:
         picks = in_space.groupBy("route_id", tile).applyInPandas(_pick_in_tile, spots.schema)
         picks = staged(picks, "picks")
         clashes = near_join(picks, picks, ["route_id"], SPACING_M)
-        rank, other_rank = (F.struct(*(p + n for n in ("points", *POSITION))) for p in ("", "other_"))
-        winners = staged(picks.join(clashes.where(rank < other_rank), _STOP, "left_anti"), "picks")
+        beaten = clashes.where(
+            "(points, latitude, longitude) < (other_points, other_latitude, other_longitude)"
+        )
+        winners = staged(picks.join(beaten, _STOP, "left_anti"), "picks")
         chosen.append(winners)
         covered = near_join(spots, winners, ["route_id"], SPACING_M)
         spots = staged(spots.join(covered, _STOP, "left_anti"), "spots")

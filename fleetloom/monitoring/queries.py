@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.functions.clock import day_class
-from fleetloom.monitoring import consistency, records, topics
+from fleetloom.monitoring import consistency, fetches, records, topics
 from fleetloom.quality.breadcrumbs import check_breadcrumbs
 from fleetloom.quality.casting import TYPED_FIELDS, cast_breadcrumbs, reading_time
 from fleetloom.sources import pages
@@ -12,6 +12,11 @@ from fleetloom.sources.records import BREADCRUMB_FEED, STOP_FEED, decode_message
 from fleetloom.sources.warehouse import Warehouse
 
 
+def feed_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which depot endpoints fail to deliver the GPS feed, and how many days that has cost."""
+    return fetches.source_health(read_for_parsing(spark, data_dir, "feed_responses"))
+
+
 def page_extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each fetched stop report yields, to spot broken pages and layout changes."""
     return pages.extraction_counts(read_for_parsing(spark, data_dir, "stop_pages"))

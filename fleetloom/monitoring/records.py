@@ -1,6 +1,6 @@
 """Checks on decoded records before any validation: their content, timing and volume."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom import schemas
@@ -22,7 +22,7 @@ BATCH_SKETCHES = TableSpec(
 def profile_fields(raw: DataFrame) -> DataFrame:
     """Per batch and raw breadcrumb field: missing values, junk, range and length, in one pass."""
     types = dict(TYPED_FIELDS.values())
-    typed = raw.withColumns({f"typed_{field}": to_type(field, kind) for field, kind in types.items()})
+    typed = raw.withColumns({f"typed_{field}": to_type(field, types[field]) for field in types})
 
     def profile(field: str) -> Column:
         missing, junk, number = is_missing(field), F.lit(0), F.lit(None).cast("double")
@@ -48,18 +48,17 @@ def profile_fields(raw: DataFrame) -> DataFrame:
 def lateness_and_replays(raw: DataFrame) -> DataFrame:
     """Per batch and service date: how late readings came, and how many had been sent already.
 
-    Two records are copies if all their fields are equal as written.
+    Two records are copies if all their fields are equal as written. They are compared by their
+    SHA-256 digests, so that no text is shuffled.
     """
-    fields = list(schemas.RAW_BREADCRUMB)
-    sent = raw.groupBy(*fields, "batch_id").count()
-    # A distinct record now has at most one row per day, so this list is short.
-    history = F.array_sort(F.collect_list(F.struct("batch_id", "count"))).alias("history")
-    numbered = (
-        sent.groupBy(*fields)
-        .agg(history)
-        .select(to_date("opd_date").alias("service_date"), F.posexplode("history"))
-        .select("service_date", "col.*", (F.col("pos") == 0).alias("is_first"))
-    )
+    lengths = (F.coalesce(F.octet_length(field), F.lit(-1)) for field in schemas.RAW_BREADCRUMB)
+    digest = F.unhex(F.sha2(F.concat_ws(",", *lengths, *schemas.RAW_BREADCRUMB), 256))
+    day = to_date("opd_date").alias("service_date")
+    sent = raw.select(digest.alias("digest"), day, "batch_id")
+    # Counting leaves a record at most one row per day, so this window is small.
+    first_batch = F.min("batch_id").over(Window.partitionBy("digest"))
+    numbered = sent.groupBy(*sent.columns).count()
+    numbered = numbered.withColumn("is_first", F.col("batch_id") == first_batch)
     is_first, copies = F.col("is_first"), F.col("count")
     return numbered.groupBy("batch_id", "service_date").agg(
         F.datediff("batch_id", "service_date").alias("lag_days"),
@@ -96,7 +95,8 @@ def check_volumes(raw_breadcrumbs: DataFrame, raw_stops: DataFrame) -> DataFrame
 
 def sketch_batches(raw: DataFrame) -> DataFrame:
     """Per batch, its size and mergeable sketches of its distinct trips, vehicles and positions."""
-    typed = raw.select("batch_id", *map(typed_field, ["trip_id", "vehicle_id", "latitude", "longitude"]))
+    needed = ["trip_id", "vehicle_id", "latitude", "longitude"]
+    typed = raw.select("batch_id", *map(typed_field, needed))
     has_position = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     position = F.when(has_position, F.xxhash64("latitude", "longitude"))
     values = [F.col("trip_id"), F.col("vehicle_id"), position]

@@ -1,7 +1,7 @@
 WITH runs AS (
-  SELECT *,
-         msg_offset - dense_rank() OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset) AS run
+  SELECT *, msg_offset - dense_rank() OVER log AS run
   FROM topic_messages
+  WINDOW log AS (PARTITION BY topic, msg_partition ORDER BY msg_offset)
 )
 SELECT topic, msg_partition, count(*) AS deliveries, count(DISTINCT msg_offset) AS messages,
        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,

@@ -4,7 +4,8 @@ WITH stacked AS (
   UNION ALL BY NAME SELECT trip_id, 'stop' AS source, route_id FROM stored_stops
 )
 SELECT trip_id, count(*) FILTER (source = 'breadcrumb') AS breadcrumb_rows,
-       count(*) FILTER (source = 'trip') AS trip_rows, count(*) FILTER (source = 'stop') AS stop_rows,
+       count(*) FILTER (source = 'trip') AS trip_rows,
+       count(*) FILTER (source = 'stop') AS stop_rows,
        count(DISTINCT vehicle_id) AS vehicles, count(DISTINCT route_id) AS routes,
        CASE WHEN trip_rows = 0 AND stop_rows = 0 THEN 'breadcrumbs_only'
             WHEN stop_rows = 0 THEN 'no_stop'

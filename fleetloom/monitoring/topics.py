@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.json_text import object_members
+from fleetloom.operators.barriers import parse_once
 from fleetloom.operators.sequence import counter_block, look_back, previous
 from fleetloom.operators.sessions import label_sessions
 from fleetloom.schemas import MESSAGE_ID
-from fleetloom.sources.records import BREADCRUMB_FEED, STOP_FEED, parse_once, payload_text
+from fleetloom.sources.records import BREADCRUMB_FEED, STOP_FEED, payload_text
 
 IDLE_GAP_SECONDS = 10
 

@@ -1,6 +1,6 @@
 """Connected components by repeated contraction.
 
-Each task contracts the edges that it holds to one leader per local component. Leaders that share
+Each task reduces the edges that it holds to one leader per local component. Leaders that share
 a node then form a smaller graph, which is treated in the same way. Leaders are drawn by hash, so
 the graph shrinks geometrically even if it is one long chain.
 """

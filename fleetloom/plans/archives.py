@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators.keyed import lookup
 from fleetloom.plans import tables
-from fleetloom.plans.loads import replace_loads
 from fleetloom.sources.pages import is_stop_record
-from fleetloom.sources.warehouse import TableSpec, Warehouse, loads_in
+from fleetloom.sources.warehouse import Table, Warehouse, loads_in
 
 _ENTRY = ["batch_id", "source_id"]
 
@@ -21,11 +20,12 @@ def archive_feed(elements: DataFrame, warehouse: Warehouse) -> None:
     an element. ``elements`` is read several times, so it is worth caching.
     """
     days = loads_in(elements)
-    lines = _with_earlier_responses(elements.where("fault IS NULL"), warehouse, tables.FEED_ARCHIVE, days)
-    faults = _with_earlier_responses(elements.where("fault IS NOT NULL"), warehouse, tables.FEED_FAULTS, days)
+    usable, unusable = elements.where("fault IS NULL"), elements.where("fault IS NOT NULL")
+    lines = _with_earlier_responses(usable, warehouse.table(tables.FEED_ARCHIVE), days)
+    faults = _with_earlier_responses(unusable, warehouse.table(tables.FEED_FAULTS), days)
     latest = lines.groupBy(*_ENTRY).agg(F.max("response_id").alias("response_id"))
     current = lookup(lines, latest.select("response_id"), ["response_id"], "left_semi")
-    replace_loads(warehouse, days, [(tables.FEED_ARCHIVE, current), (tables.FEED_FAULTS, faults)])
+    warehouse.replace(days, [(tables.FEED_ARCHIVE, current), (tables.FEED_FAULTS, faults)])
 
 
 def latest_usable_responses(elements: DataFrame) -> DataFrame:
@@ -36,11 +36,8 @@ def latest_usable_responses(elements: DataFrame) -> DataFrame:
     )
 
 
-def _with_earlier_responses(
-    rows: DataFrame, warehouse: Warehouse, spec: TableSpec, days: Collection[str]
-) -> DataFrame:
+def _with_earlier_responses(rows: DataFrame, table: Table, days: Collection[str]) -> DataFrame:
     """The rows, and what the table holds for those days about other responses."""
-    table = warehouse.table(spec)
     if table.loads().isdisjoint(days):
         return rows
     seen_again = rows.select("response_id").distinct()
@@ -57,4 +54,4 @@ def archive_stops(extracted: DataFrame, warehouse: Warehouse) -> None:
         (tables.STOP_ARCHIVE, extracted.where(is_stop_record())),
         (tables.PAGE_FAULTS, extracted.where(F.col("fault").isNotNull())),
     ]
-    replace_loads(warehouse, loads_in(extracted), outputs)
+    warehouse.replace(loads_in(extracted), outputs)

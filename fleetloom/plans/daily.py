@@ -1,18 +1,15 @@
 """The two end-to-end runs: from decoded records, and from the fetched feeds themselves."""
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom import schemas
-from fleetloom.operators.keyed import lookup
-from fleetloom.plans import tables
 from fleetloom.plans.archives import archive_feed, archive_stops
+from fleetloom.plans.counts import daily_counts
 from fleetloom.plans.loads import load_breadcrumbs, load_stops
 from fleetloom.plans.trip_view import define_view
-from fleetloom.quality import breadcrumbs, stops
 from fleetloom.runtime import cached, together
 from fleetloom.settings import DEFAULTS, Settings
 from fleetloom.sources.feeds import decode_elements, split_responses
@@ -55,7 +52,7 @@ def run_daily(
     )
     define_view(warehouse)
     fetch_days = responses.select("batch_id").union(pages.select("batch_id"))
-    return _daily_counts(warehouse, fetch_days)
+    return daily_counts(warehouse, fetch_days)
 
 
 def _run_gps_feed(responses: DataFrame, warehouse: Warehouse, settings: Settings) -> None:
@@ -83,37 +80,3 @@ def _run_stop_report(pages: DataFrame, warehouse: Warehouse, settings: Settings)
             lambda: archive_stops(extracted, warehouse),
             lambda: load_stops(raw, warehouse, settings, days),
         )
-
-
-def tally_by_batch(batches: DataFrame, **counted: DataFrame) -> DataFrame:
-    """Per batch, one column for each named frame: the sum of its ``n``, or 0 if it has no rows."""
-    columns = (rows.select("batch_id", F.col("n").alias(name)) for name, rows in counted.items())
-    stacked = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        columns,
-        batches.select("batch_id"),
-    )
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted)
-    return stacked.groupBy("batch_id").agg(*totals)
-
-
-def _daily_counts(warehouse: Warehouse, fetch_days: DataFrame) -> DataFrame:
-    days = loads_in(fetch_days)
-
-    def rows_of(spec: tables.TableSpec) -> DataFrame:
-        return warehouse.table(spec).read("date", days).withColumn("n", F.lit(1))
-
-    def received(report: tables.TableSpec, first_rule: str) -> DataFrame:
-        return rows_of(report).where(F.col("rule") == first_rule).withColumn("n", F.col("checked"))
-
-    reports_per_trip = warehouse.table(tables.STOP).read().groupBy("trip_id").count()
-    matched = lookup(rows_of(tables.TRIP), reports_per_trip, ["trip_id"], "inner")
-    return tally_by_batch(
-        fetch_days,
-        raw_breadcrumbs=received(tables.BREADCRUMB_REPORT, breadcrumbs.RULES[0]),
-        raw_stops=received(tables.STOP_REPORT, stops.RULES[0]),
-        breadcrumb_rows=rows_of(tables.BREADCRUMB),
-        trip_rows=rows_of(tables.TRIP),
-        stop_rows=rows_of(tables.STOP),
-        fixed_trip_rows=matched.withColumn("n", F.col("count")),
-    )

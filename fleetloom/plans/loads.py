@@ -2,7 +2,8 @@
 
 import datetime as dt
 import hashlib
-from collections.abc import Collection, Sequence
+import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,15 +15,9 @@ from fleetloom.quality.stops import check_stops
 from fleetloom.runtime import cached, together
 from fleetloom.settings import DEFAULTS, Settings
 from fleetloom.sources.feeds import decode_elements, read_feed_files
-from fleetloom.sources.warehouse import TableSpec, Warehouse, loads_in
+from fleetloom.sources.warehouse import Outputs, Warehouse, loads_in
 
-Outputs = Sequence[tuple[TableSpec, DataFrame]]
-
-
-def replace_loads(warehouse: Warehouse, loads: Collection[str], outputs: Outputs) -> None:
-    """Replace the same loads in several tables, side by side."""
-    writes = (partial(warehouse.table(spec).replace, rows, loads) for spec, rows in outputs)
-    together(warehouse.spark, *writes)
+log = logging.getLogger(__name__)
 
 
 def set_up(warehouse: Warehouse) -> None:
@@ -38,9 +33,11 @@ def load_breadcrumbs(
     ``raw`` must hold whole batches, because they replace what was loaded for their days before.
     Any ``days`` are replaced as well, even if ``raw`` has no records for them.
     """
-    checked = check_breadcrumbs(raw, settings)
-    with cached(checked.readings) as readings:
-        replace_loads(warehouse, loads_in(readings).union(days), _breadcrumb_outputs(checked))
+    with check_breadcrumbs(raw, settings).held() as checked:
+        # Finding the loads runs the validation; the outputs are planned meanwhile.
+        steps = partial(loads_in, checked.readings), partial(_breadcrumb_outputs, checked)
+        loads, outputs = together(warehouse.spark, *steps)
+        warehouse.replace(loads.union(days), outputs)
 
 
 def _breadcrumb_outputs(checked: CheckedBreadcrumbs) -> Outputs:
@@ -67,7 +64,7 @@ def load_stops(
             (tables.STOP_QUARANTINE, checked.quarantine()),
             (tables.STOP_REPORT, checked.report()),
         ]
-        replace_loads(warehouse, loads_in(records).union(days), outputs)
+        warehouse.replace(loads_in(records).union(days), outputs)
 
 
 def backfill(
@@ -86,11 +83,9 @@ def load_feed_files(folder: str, warehouse: Warehouse, settings: Settings = DEFA
     """
     load = f"files-{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
     elements = read_feed_files(warehouse.spark, folder).withColumnRenamed("file", "batch_id")
-    with cached(elements):
-        checked = check_breadcrumbs(decode_elements(elements), settings)
-        with cached(checked.readings) as readings:
-            readings.count()
-            one_per_file = elements.where(F.coalesce("record_no", F.lit(0)) == 0)
-            outputs = [*_breadcrumb_outputs(checked), (tables.FEED_FILES, one_per_file)]
-            labelled = [(spec, rows.withColumn("load_id", F.lit(load))) for spec, rows in outputs]
-            replace_loads(warehouse, [load], labelled)
+    with cached(elements), check_breadcrumbs(decode_elements(elements), settings).held() as checked:
+        log.info("Loading %d readings from %s", checked.readings.count(), folder)
+        one_per_file = elements.where(F.coalesce("record_no", F.lit(0)) == 0)
+        outputs = [*_breadcrumb_outputs(checked), (tables.FEED_FILES, one_per_file)]
+        labelled = [(spec, rows.withColumn("load_id", F.lit(load))) for spec, rows in outputs]
+        warehouse.replace([load], labelled)

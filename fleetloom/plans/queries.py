@@ -11,8 +11,19 @@ from pyspark.sql import functions as F
 
 from fleetloom import schemas
 from fleetloom.operators.keyed import lookup
-from fleetloom.plans import archives, daily, exports, history, loads, publishing, tables, trip_view
-from fleetloom.quality.breadcrumbs import RULES, check_breadcrumbs
+from fleetloom.plans import (
+    archives,
+    counts,
+    daily,
+    exports,
+    history,
+    loads,
+    publishing,
+    screening,
+    tables,
+    trip_view,
+)
+from fleetloom.quality.breadcrumbs import check_breadcrumbs
 from fleetloom.quality.stops import check_stops
 from fleetloom.runtime import cached, scratch_path, staged
 from fleetloom.settings import DEFAULTS, Profile, Settings
@@ -20,7 +31,7 @@ from fleetloom.sources import feeds, pages, records
 from fleetloom.sources.brokers import FolderBroker
 from fleetloom.sources.database import embedded_database
 from fleetloom.sources.inputs import read_for_parsing, read_stored, read_table
-from fleetloom.sources.warehouse import Warehouse
+from fleetloom.sources.warehouse import TableSpec, Warehouse
 
 LITERAL = replace(DEFAULTS, profile=Profile.LITERAL)
 
@@ -39,7 +50,7 @@ def _loaded_stops(spark: SparkSession, data_dir: str, settings: Settings) -> War
     return warehouse
 
 
-def _written(spec: tables.TableSpec, rows: DataFrame, batch_type: str = "date") -> DataFrame:
+def _written(spec: TableSpec, rows: DataFrame, batch_type: str = "date") -> DataFrame:
     table = Warehouse.scratch(rows.sparkSession).table(spec)
     table.write(rows)
     return table.read(batch_type)
@@ -61,9 +72,11 @@ def trip_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def breadcrumb_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading that a load drops, with the first rule that it fails."""
-    table = _loaded_breadcrumbs(spark, data_dir, DEFAULTS).table(tables.BREADCRUMB_QUARANTINE)
-    return table.read("date").select("seq", "batch_id", "trip_id", "rule")
+    """Every reading that validation drops, with the first rule that it fails."""
+    warehouse = Warehouse.scratch(spark)
+    screening.screen_breadcrumbs(read_for_parsing(spark, data_dir, "breadcrumb_records"), warehouse)
+    dropped = warehouse.table(tables.BREADCRUMB_QUARANTINE).read("date")
+    return dropped.select("seq", "batch_id", "trip_id", "rule")
 
 
 def breadcrumb_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +101,11 @@ def stop_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stop record that a load drops, with the first rule that it fails."""
-    table = _loaded_stops(spark, data_dir, DEFAULTS).table(tables.STOP_QUARANTINE)
-    return table.read("date").select("seq", "batch_id", "trip_id", "rule")
+    """Every stop record that validation drops, with the first rule that it fails."""
+    warehouse = Warehouse.scratch(spark)
+    screening.screen_stops(read_table(spark, data_dir, "stop_records"), warehouse)
+    dropped = warehouse.table(tables.STOP_QUARANTINE).read("date")
+    return dropped.select("seq", "batch_id", "trip_id", "rule")
 
 
 def stop_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +138,14 @@ def breadcrumb_backfill(
 ) -> DataFrame:
     """Load all readings, reprocess the last days under a new limit, and compare row counts."""
     warehouse = _loaded_breadcrumbs(spark, data_dir, DEFAULTS)
-
-    def loaded(spec: tables.TableSpec) -> DataFrame:
-        return warehouse.table(spec).read("date").withColumn("n", F.lit(1))
-
-    counts = daily.tally_by_batch(loaded(tables.BREADCRUMB_REPORT), n=loaded(tables.BREADCRUMB))
-    before = staged(counts, "rows-before")
+    loaded, batches = warehouse.table(tables.BREADCRUMB), warehouse.table(tables.BREADCRUMB_REPORT)
+    before = counts.count_by_batch(batches.read("date"), count=loaded.read("date"))
+    before = staged(before, "rows-before")
     last = before.agg(F.max("batch_id")).first()[0] or dt.date.today()
     first = last - dt.timedelta(days - 1)
     raw = read_for_parsing(spark, data_dir, "breadcrumb_records")
     loads.backfill(raw, warehouse, first, last, replace(DEFAULTS, speed_limit_mph=speed_limit_mph))
-    both = daily.tally_by_batch(before, rows_before=before, rows_after=loaded(tables.BREADCRUMB))
+    both = counts.count_by_batch(before, rows_before=before, rows_after=loaded.read("date"))
     reprocessed = (F.col("batch_id") >= first).alias("reprocessed")
     return both.select("batch_id", reprocessed, "rows_before", "rows_after")
 
@@ -148,16 +160,8 @@ def breadcrumb_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fetched feed as files and load each as its own batch; returns counts per file."""
     warehouse = Warehouse.scratch(spark)
     loads.load_feed_files(_saved_feed_files(spark, data_dir), warehouse)
-    report = warehouse.table(tables.BREADCRUMB_REPORT).read()
-    first_rule, last_rule = (report.where(F.col("rule") == r) for r in (RULES[0], RULES[-1]))
-    counted = {
-        "records": first_rule.withColumn("n", F.col("checked")),
-        "clean_records": last_rule.withColumn("n", F.col("checked") - F.col("failed")),
-        "breadcrumb_rows": warehouse.table(tables.BREADCRUMB).read().withColumn("n", F.lit(1)),
-        "trip_rows": warehouse.table(tables.TRIP).read().withColumn("n", F.lit(1)),
-    }
-    per_file = daily.tally_by_batch(warehouse.table(tables.FEED_FILES).read(), **counted)
-    return per_file.select(feeds.response_id_of("batch_id").alias("response_id"), *counted)
+    per_file = counts.file_counts(warehouse).withColumnRenamed("batch_id", "response_id")
+    return per_file.withColumn("response_id", feeds.response_id_of("response_id"))
 
 
 def breadcrumb_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The warehouse tables that batch jobs write. Each also has ``batch_id`` and ``load_id``."""
 
 from fleetloom import schemas
+from fleetloom.quality.casting import TEXT_FIELDS, TYPED_FIELDS
 from fleetloom.sources.warehouse import TableSpec
 
 BREADCRUMB = TableSpec("BreadCrumb", schemas.BREADCRUMB)
@@ -18,6 +19,15 @@ def _quarantine(name: str, raw_fields: schemas.Columns) -> TableSpec:
 BREADCRUMB_QUARANTINE = _quarantine("breadcrumb_quarantine", schemas.RAW_BREADCRUMB)
 STOP_QUARANTINE = _quarantine("stop_quarantine", schemas.RAW_STOP)
 
+# What validation kept, record by record.
+CLEAN_READINGS = TableSpec(
+    "clean_readings",
+    {"tstamp": "timestamp"}
+    | {name: sql_type for name, (_, sql_type) in TYPED_FIELDS.items()}
+    | dict.fromkeys(TEXT_FIELDS, "string"),
+)
+CLEAN_STOPS = TableSpec("clean_stops", schemas.STOP_RECORD)
+
 _REPORT = {"rule": "string", "checked": "bigint", "failed": "bigint"}
 BREADCRUMB_REPORT = TableSpec("breadcrumb_report", _REPORT)
 STOP_REPORT = TableSpec("stop_report", _REPORT)

@@ -16,54 +16,72 @@ clock_time     the time of day is missing or negative
 Three audits flag trips without dropping them: ``few_satellites``, ``too_far``, ``many_vehicles``.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom import schemas
 from fleetloom.functions.clock import day_class
+from fleetloom.operators.barriers import shared
 from fleetloom.operators.keyed import lookup
 from fleetloom.operators.sequence import counter_block, flag_not_rising
-from fleetloom.quality.casting import TEXT_FIELDS, TYPED_FIELDS, cast_breadcrumbs, reading_time
+from fleetloom.quality.casting import (
+    TEXT_FIELDS,
+    TYPED_FIELDS,
+    cast_breadcrumbs,
+    reading_time,
+    typed_field,
+)
 from fleetloom.quality.rules import first_failed, funnel, report_line, with_arrival
+from fleetloom.runtime import cached
 from fleetloom.settings import DEFAULTS, Profile, Settings
 
-RECORD_RULES = ["junk", "no_position", "speed_heading", "speed_limit"]
-RULES = [*RECORD_RULES, "repeat", "odometer", "heading_range", "clock_time"]
+RULES = [
+    "junk",
+    "no_position",
+    "speed_heading",
+    "speed_limit",
+    "repeat",
+    "odometer",
+    "heading_range",
+    "clock_time",
+]
 AUDITS = ["few_satellites", "too_far", "many_vehicles"]
 
 
 def check_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> "CheckedBreadcrumbs":
     """Validate raw readings: ``batch_id``, ``seq``, optionally ``origin``, and the 14 fields."""
     raw = with_arrival(raw)
-    # Copies collapse before the shuffle, so a unit stuck on one message costs a row per task.
-    # They all share a verdict. Aggregating it keeps later filters from being pushed below the
-    # shuffle, where each would parse the text again.
-    distinct = (
-        cast_breadcrumbs(raw, settings)
-        .groupBy("batch_id", *TYPED_FIELDS, *TEXT_FIELDS, "junk")
-        .agg(
-            F.min("arrival").alias("arrival"),
-            F.count("*").alias("copies"),
-            F.bool_and(_record_rule(settings).isNull()).alias("sound"),
-        )
-    )
     flagged = flag_not_rising(
-        distinct,
+        shared(_collapse_copies(cast_breadcrumbs(raw, settings), settings)),
         ["batch_id", "trip_id"],
         "arrival",
         counter_block(F.col("arrival")),
         value="meters",
-        among=F.col("sound"),
+        among=F.col("rule").isNull(),
         flag="odometer_broken",
     )
-    early_rule = F.when(~F.col("sound"), _record_rule(settings)).when(
-        F.col("odometer_broken") & F.col("trip_id").isNotNull(), "odometer"
-    )
-    readings = flagged.withColumn("rule", early_rule).drop("sound", "odometer_broken")
+    odometer = F.when(F.col("odometer_broken") & F.col("trip_id").isNotNull(), "odometer")
+    readings = flagged.withColumn("rule", F.coalesce("rule", odometer)).drop("odometer_broken")
     ranges = _literal_ranges if settings.profile == Profile.LITERAL else _intended_ranges
-    return CheckedBreadcrumbs(raw, ranges(readings.drop("junk"), settings), settings)
+    return CheckedBreadcrumbs(raw, ranges(readings, settings), settings)
+
+
+def _collapse_copies(typed: DataFrame, settings: Settings) -> DataFrame:
+    """Judge each record by itself, and merge the sound ones that are equal into their first copy.
+
+    Copies merge before the shuffle, so a unit that is stuck on one message costs a row per task.
+    """
+    failed_alone = F.when(F.col("rule").isNotNull(), F.col("arrival")).alias("_alone")
+    return (
+        typed.withColumn("rule", _record_rule(settings))
+        .groupBy("batch_id", *TYPED_FIELDS, *TEXT_FIELDS, "rule", failed_alone)
+        .agg(F.min("arrival").alias("arrival"), F.count("*").alias("copies"))
+        .drop("_alone")
+    )
 
 
 def _record_rule(settings: Settings) -> Column:
@@ -116,25 +134,27 @@ def _literal_ranges(readings: DataFrame, settings: Settings) -> DataFrame:
 
 def records_dropped_by(rule: str) -> Column:
     """Aggregate over checked readings: the raw records whose first failed rule is this one."""
-    failed, copies = F.col("rule"), F.col("copies")
-    if rule == "repeat":
-        return F.sum(F.when(failed.isin(RECORD_RULES), 0).otherwise(copies - 1))
-    return F.sum(F.when(failed == rule, copies if rule in RECORD_RULES else 1).otherwise(0))
+    return F.sum(F.col("copies") - 1) if rule == "repeat" else F.count_if(F.col("rule") == rule)
 
 
 @dataclass(frozen=True)
 class CheckedBreadcrumbs:
     """The outcome of validation, from which every table of a load follows.
 
-    ``readings`` has one row per distinct typed record of a batch: ``copies`` counts how often it
-    came, while ``arrival`` and ``rule`` describe its first copy. ``rule`` is null if that copy is
-    clean. Cache ``readings`` before asking for several results.
+    ``readings`` holds every typed record but the repeats, with its first failed ``rule``, or null
+    if it is clean. ``copies`` counts the record together with its repeats.
     """
 
     raw: DataFrame
     readings: DataFrame
     settings: Settings
 
+    @contextmanager
+    def held(self) -> Iterator["CheckedBreadcrumbs"]:
+        """Validate only once for several tables. The text fields, which none has, are left out."""
+        with cached(self.readings.drop(*TEXT_FIELDS)) as readings:
+            yield replace(self, readings=readings)
+
     def clean(self) -> DataFrame:
         """The typed readings that pass all rules, with their event time ``tstamp``."""
         passed = self.readings.where(F.col("rule").isNull()).drop("rule", "copies")
@@ -161,16 +181,12 @@ class CheckedBreadcrumbs:
 
     def quarantine(self) -> DataFrame:
         """Every dropped record with its place, its first failed rule and its raw fields."""
-        first_copies = self.readings.select("batch_id", "arrival", "copies", "rule")
-        dropped = (
-            lookup(self.raw, first_copies, ["arrival", "batch_id"])
-            .where(F.col("rule").isNotNull() | F.col("copies").isNull())
-            .withColumn("record", F.struct(*schemas.RAW_BREADCRUMB))
-        )
-        rule = F.coalesce("rule", _record_rule(self.settings), F.lit("repeat"))
-        return cast_breadcrumbs(dropped, self.settings).select(
-            "batch_id", "origin", "seq", "trip_id", rule.alias("rule"), "record"
-        )
+        verdicts = self.readings.select("arrival", "batch_id", "rule", F.lit(True).alias("found"))
+        rule = F.when(F.col("found"), F.col("rule")).otherwise("repeat")
+        judged = lookup(self.raw, verdicts, ["arrival", "batch_id"]).withColumn("rule", rule)
+        record = F.struct(*schemas.RAW_BREADCRUMB).alias("record")
+        dropped = judged.where(F.col("rule").isNotNull())
+        return dropped.select("batch_id", "origin", "seq", typed_field("trip_id"), "rule", record)
 
     def audits(self) -> DataFrame:
         """The trips of each batch that an audit flags, with the evidence."""

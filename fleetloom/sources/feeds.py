@@ -1,11 +1,21 @@
 """The GPS feed as it is fetched: JSON arrays, in a table of responses or in saved files."""
 
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.json_text import array_elements, is_array
-from fleetloom.sources.files import read_whole_files
-from fleetloom.sources.records import BREADCRUMB_FEED, decode, parse_once
+from fleetloom.operators.barriers import parse_once
+from fleetloom.runtime import ship_with_tasks
+from fleetloom.sources.files import mounted_path, read_whole_files
+from fleetloom.sources.records import BREADCRUMB_FEED, decode
+
+ship_with_tasks(__name__)
 
 HTTP_OK = 200
 
@@ -34,15 +44,34 @@ def decode_elements(elements: DataFrame) -> DataFrame:
 
 
 def save_bodies(responses: DataFrame, folder: str) -> None:
-    """Save each usable body verbatim, plus a final line feed, under ``response_id=<id>/``."""
+    """Save each usable body verbatim, as a file named after its response, in a new shared folder.
+
+    On a mounted file system the tasks write the files themselves. Anywhere else Spark's text
+    writer does, which is slower, gives each file a folder and ends it with a line feed.
+    """
     delivered = responses.where(F.col("status") == HTTP_OK)
     usable = parse_once(delivered, "usable", is_array(F.col("body"))).where("usable")
-    usable.select("response_id", "body").write.partitionBy("response_id").text(folder)
+    bodies = usable.select("response_id", "body")
+    if mounted := mounted_path(responses.sparkSession, folder):
+        Path(mounted).mkdir(parents=True)
+        bodies.mapInArrow(partial(_write_bodies, mounted), "response_id bigint").count()
+    else:
+        bodies.write.partitionBy("response_id").text(folder)
+
+
+def _write_bodies(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for response_id, body in zip(batch["response_id"].to_pylist(), batch["body"]):
+            # A hidden draft first, so that a lost or repeated task leaves no partial file.
+            draft = Path(folder, f".{uuid.uuid4().hex}")
+            draft.write_bytes(body.as_buffer())
+            draft.replace(Path(folder, f"response_id={response_id}.json"))
+        yield batch.select(["response_id"])
 
 
 def response_id_of(file: str) -> Column:
     """The response that a file written by :func:`save_bodies` holds, given its path."""
-    return F.regexp_extract(file, r"response_id=(-?[0-9]+)/[^/]+$", 1).try_cast("bigint")
+    return F.regexp_extract(file, r".*response_id=(-?[0-9]+)", 1).try_cast("bigint")
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:

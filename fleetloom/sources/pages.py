@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.html import elements, text_of, without_comments
+from fleetloom.operators.barriers import parse_once
 from fleetloom.sources.feeds import HTTP_OK
 from fleetloom.sources.files import read_whole_files
 
@@ -35,11 +36,8 @@ def extract_stops(pages: DataFrame, cells: tuple[int, int, int] = RECORD_CELLS)
     row with a null ``trip_no``, and with a fault unless it is merely blank.
     """
     route, direction, code = (text_of(F.get("cells", place)) for place in cells)
-    texts = (
-        _trip_blocks(pages)
-        .withColumn("cells", _first_data_cells(F.col("table")))
-        .withColumns({"route": route, "way": direction, "code": code})
-    )
+    blocks = parse_once(_trip_blocks(pages), "cells", _first_data_cells(F.col("table")))
+    texts = blocks.withColumns({"route": route, "way": direction, "code": code})
     typed = texts.withColumns(
         {
             "route_num": _integer("route", "bigint"),

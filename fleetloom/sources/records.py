@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetloom import schemas
 from fleetloom.functions.json_text import is_json, is_object, object_fields, utf8_text
+from fleetloom.operators.barriers import parse_once
 from fleetloom.settings import BREADCRUMB_TOPIC, STOP_TOPIC
 
 
@@ -23,11 +24,6 @@ BREADCRUMB_FEED = Feed(BREADCRUMB_TOPIC, schemas.RAW_BREADCRUMB, schemas.BREADCR
 STOP_FEED = Feed(STOP_TOPIC, schemas.RAW_STOP, schemas.STOP_JSON_KEYS)
 
 
-def parse_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a costly column such that a filter on it does not compute it a second time."""
-    return rows.withColumn(name, F.explode(F.array(parsed)))
-
-
 def decode(rows: DataFrame, text: Column, feed: Feed) -> DataFrame:
     """Add the feed's raw fields and ``is_record``, which is false unless the text is an object.
 

@@ -7,13 +7,14 @@ loads that it processed, so running it again, or finishing an interrupted run, d
 import hashlib
 import logging
 import threading
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.runtime import scratch_path
+from fleetloom.runtime import scratch_path, together
 from fleetloom.schemas import Columns, ddl
 from fleetloom.sources import files
 
@@ -43,13 +44,16 @@ class TableSpec:
     subpartitions: Columns = field(default_factory=dict)
 
 
+Outputs = Sequence[tuple[TableSpec, DataFrame]]
+
+
 class Warehouse:
     """A database under one root folder. Tables are created when they are first asked for."""
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or f"fleetloom_{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+        self.database = database or f"fleetloom_{hashlib.sha1(self.root.encode()).hexdigest()[:12]}"
         self._tables: dict[str, Table] = {}
         self._lock = threading.Lock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION ?", [self.root])
@@ -67,6 +71,11 @@ class Warehouse:
                 self._tables[spec.name] = Table(self.spark, name, folder, spec)
             return self._tables[spec.name]
 
+    def replace(self, loads: Collection[str], outputs: Outputs) -> None:
+        """Replace the same loads in several tables, side by side."""
+        writes = (partial(self.table(spec).replace, rows, loads) for spec, rows in outputs)
+        together(self.spark, *writes)
+
     def qualified(self, name: str) -> str:
         """The SQL name of one of the warehouse's tables or views."""
         return f"`{self.database}`.`{name}`"

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from fleetloom import schemas
 from fleetloom.analytics.points import has_plausible_speed
 from fleetloom.functions.clock import time_slot
+from fleetloom.operators.barriers import parse_once
 from fleetloom.operators.keyed import latest_per_key, lookup
 from fleetloom.operators.sequence import counter_block, look_back, previous
 from fleetloom.quality.casting import cast_stops, reading_time, typed_field
 from fleetloom.runtime import spread
-from fleetloom.sources.records import parse_once
 from fleetloom.sources.versioned import VersionedTable, day_part, hash_part
 from fleetloom.sources.warehouse import TableSpec, Warehouse
 from fleetloom.streaming.running import StreamJob, add_once, for_each_batch
@@ -93,11 +93,11 @@ def track_route_speeds(
         add_once(table, routed, by_route, epoch)
 
     def periods() -> DataFrame:
-        period = F.window("pane_start", f"{slide_s * panes_per_period} seconds", f"{slide_s} seconds")
-        panes = table.read().withColumn("period_start", period["start"])
-        return add_up(panes, "route_id", "period_start").selectExpr(
-            "route_id", "period_start", "readings", "speed_sum / readings AS mean_speed", "max_speed"
-        )
+        length, slide = f"{slide_s * panes_per_period} seconds", f"{slide_s} seconds"
+        panes = table.read().withColumn("period_start", F.window("pane_start", length, slide).start)
+        mean = (F.col("speed_sum") / F.col("readings")).alias("mean_speed")
+        key = ["route_id", "period_start"]
+        return add_up(panes, *key).select(*key, "readings", mean, "max_speed")
 
     return StreamJob(for_each_batch(raw, f"{folder}/checkpoint", store), periods)
 

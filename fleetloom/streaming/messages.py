@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from fleetloom import schemas
 from fleetloom.functions.json_text import is_object
 from fleetloom.monitoring.topics import IDLE_GAP_SECONDS
-from fleetloom.operators.keyed import latest_per_key, lookup
+from fleetloom.operators.keyed import latest_per_key
 from fleetloom.operators.sessions import merge_spans
-from fleetloom.runtime import cached
 from fleetloom.sources.records import batch_of_message, payload_bytes, payload_text
 from fleetloom.sources.versioned import VersionedTable, hash_part
-from fleetloom.sources.warehouse import TableSpec, Warehouse, loads_in
-from fleetloom.streaming.running import StreamJob, add_once, for_each_batch
+from fleetloom.sources.warehouse import TableSpec, Warehouse
+from fleetloom.streaming.running import StreamJob, add_once, first_seen, for_each_batch
 
 log = logging.getLogger(__name__)
 
@@ -97,19 +96,13 @@ def cut_idle_batches(
 
 
 def pass_distinct_payloads(messages: DataFrame, folder: str) -> StreamJob:
-    """Pass on one message per topic, key and value, however late a copy of it comes.
-
-    The output doubles as the memory of what has passed, and only the days that a micro-batch
-    touches are consulted. So no state store grows without end.
-    """
+    """Pass on one message per topic, key and value, however late a copy of it comes."""
     identity = ["value_sha256", "topic", "msg_key"]
     passed = Warehouse(messages.sparkSession, folder).table(PASSED_MESSAGES)
 
     def store(deliveries: DataFrame, epoch: int) -> None:
-        with cached(deliveries.dropDuplicates(identity)) as distinct:
-            earlier = passed.read(loads=loads_in(distinct)).where(F.col("epoch") < epoch)
-            unseen = lookup(distinct, earlier.select(*identity), identity, "left_anti")
-            passed.write(unseen.withColumn("epoch", F.lit(epoch)))
+        with first_seen(deliveries, identity, passed, epoch) as unseen:
+            passed.write(unseen)
 
     hashed = messages.where("msg_value IS NOT NULL").withColumns(
         {"batch_id": batch_of_message(), "value_sha256": F.sha2("msg_value", 256)}

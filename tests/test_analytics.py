@@ -1,7 +1,6 @@
 """The analyses that SQL cannot state, against brute force or their error bounds."""
 
 import bisect
-import datetime as dt
 import itertools
 import statistics
 from collections import Counter, defaultdict
@@ -75,7 +74,7 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     assert {row.batch_id: row.records for row in found} == Counter(row[0] for row in readings)
     for day, _, *estimates in found:
         exact = [
-            len({row[field] for row in readings if day - dt.timedelta(days) < row[0] <= day} - {None})
+            len({row[field] for row in readings if 0 <= (day - row[0]).days < days} - {None})
             for days in (1, 7)
             for field in (1, 2, 3)
         ]

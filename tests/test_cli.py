@@ -29,7 +29,7 @@ def test_publishing_and_consuming_equals_the_daily_run(spark, run, tiny_dir, tmp
 
 
 def test_one_day_is_loaded_exported_and_backfilled(spark, run, tiny_dir, warehouse):
-    ((day, rows),) = ask(tiny_dir, "SELECT batch_id, count(*) FROM new_breadcrumbs GROUP BY 1 LIMIT 1")
+    day, rows = min(ask(tiny_dir, "SELECT batch_id, count(*) FROM new_breadcrumbs GROUP BY 1"))
     where = f"--warehouse {warehouse.root}"
     run(f"load --data {tiny_dir} --day {day} {where}")
     with embedded_database(spark) as database:

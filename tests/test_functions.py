@@ -73,10 +73,11 @@ def test_missing_is_not_junk(spark):
         ("2099-01-01", 0, "2099-01-01 08:00", 0, "Weekday"),
     ],
 )
-def test_event_time_counts_elapsed_seconds_from_local_midnight(spark, day, seconds, utc, hour, kind):
+def test_event_time_is_elapsed_since_local_midnight(spark, day, seconds, utc, hour, kind):
     time = clock.event_time(F.lit(dt.date.fromisoformat(day)), F.lit(seconds))
-    found = spark.range(1).select(F.unix_seconds(time), clock.local_hour(time), clock.day_class(time))
-    assert tuple(found.first()) == (dt.datetime.fromisoformat(f"{utc}+00:00").timestamp(), hour, kind)
+    fields = F.unix_seconds(time), clock.local_hour(time), clock.day_class(time)
+    epoch_seconds = dt.datetime.fromisoformat(f"{utc}+00:00").timestamp()
+    assert tuple(spark.range(1).select(*fields).first()) == (epoch_seconds, hour, kind)
 
 
 def test_great_circle_crosses_the_date_line_and_reaches_the_antipode(spark):
@@ -158,7 +159,8 @@ def test_members_keep_every_key(spark, json_texts):
 
 def test_array_elements_are_the_same_values(spark, json_texts):
     texts = [*json_texts, '["7", null, ' + "[" * 40 + "]" * 40 + "]"]
-    for text, elements in zip(texts, evaluate(spark, json_text.array_elements(F.col("text")), texts)):
+    found = evaluate(spark, json_text.array_elements(F.col("text")), texts)
+    for text, elements in zip(texts, found):
         value = standard_json(text)
         parsed = elements and [json.loads(element) for element in elements]
         assert parsed == (value if type(value) is list else None), text

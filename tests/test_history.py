@@ -9,7 +9,12 @@ from tests.builders import MONDAY, TUESDAY, table
 from tests.support import bag
 
 FAR_TRIP = 5_000_000
-STORED = [(3, 1, 7, "Weekday", 0), (9, 1, 8, "Weekday", 0), (4, None, 7, None, 0), (5, FAR_TRIP, 7, None, 0)]
+STORED = [
+    (3, 1, 7, "Weekday", 0),
+    (9, 1, 8, "Weekday", 0),
+    (4, None, 7, None, 0),
+    (5, FAR_TRIP, 7, None, 0),
+]
 NEW = [
     (TUESDAY, 1, 2, 21, "Weekday", 0),
     (MONDAY, 900_000, 1, 11, "Weekday", 0),
@@ -82,7 +87,9 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(begin, new):
     ],
     ids=["uniquify", "append", "merge"],
 )
-def test_an_interrupted_change_is_invisible_and_can_be_repeated(begin, new, monkeypatch, kind, change, rows_after):
+def test_an_interrupted_change_is_invisible_and_can_be_repeated(
+    begin, new, monkeypatch, kind, change, rows_after
+):
     def crash(*_):
         raise OSError("connection lost")
 

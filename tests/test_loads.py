@@ -45,7 +45,8 @@ def test_a_backfill_can_empty_its_days_and_does_not_touch_others(spark, warehous
 def test_snapshots_keep_repeats_spell_out_nulls_and_can_become_empty(spark, warehouse):
     loads.load_stops(reports(spark, *[{"route_num": None}] * 2, {"batch_id": TUESDAY}), warehouse)
     (snapshot,) = files_of(warehouse, tables.STOP_SNAPSHOT, MONDAY)
-    assert [json.loads(line)["route_num"] for line in snapshot.read_text().splitlines()] == [None] * 2
+    lines = snapshot.read_text().splitlines()
+    assert [json.loads(line)["route_num"] for line in lines] == [None, None]
 
     loads.load_stops(reports(spark, {"direction": "2"}), warehouse)
     assert rows_per_batch(warehouse, tables.STOP_SNAPSHOT) == {TUESDAY: 1}
@@ -68,20 +69,24 @@ def test_files_are_separate_batches_and_folders_append(warehouse, tmp_path):
     for folder in "aba":
         loads.load_feed_files(str(tmp_path / folder), warehouse)
     assert warehouse.table(tables.BREADCRUMB).read().count() == 3
-    assert bag(warehouse.table(tables.FEED_FILES).read(), "fault") == {(None,): 3, ("not_an_array",): 1}
+    loaded_files = warehouse.table(tables.FEED_FILES).read()
+    assert bag(loaded_files, "fault") == {(None,): 3, ("not_an_array",): 1}
 
 
 def test_a_refetch_replaces_only_its_own_day_and_source(spark, warehouse):
     def archive(*responses):
-        archives.archive_feed(feeds.split_responses(table(spark, "feed_responses", responses)), warehouse)
+        elements = feeds.split_responses(table(spark, "feed_responses", responses))
+        archives.archive_feed(elements, warehouse)
         return bag(warehouse.table(tables.FEED_ARCHIVE).read(), "response_id", "element")
 
-    archive((1, MONDAY, 1, 200, "[1.50, 1.50]"), (2, MONDAY, 2, 200, '["a"]'), (3, TUESDAY, 1, 200, "[3]"))
+    archive((1, MONDAY, 1, 200, "[1.50, 1.50]"), (2, MONDAY, 2, 200, '["a"]'))
+    archive((3, TUESDAY, 1, 200, "[3]"))
     others = {(2, '"a"'): 1, (3, "3"): 1}
     assert archive((4, MONDAY, 1, 503, "[4]")) == {(1, "1.50"): 2, **others}
     assert archive((5, MONDAY, 1, 200, "[]")) == {(5, None): 1, **others}
     assert archive((1, MONDAY, 1, 200, "[1.50, 1.50]")) == {(5, None): 1, **others}
-    assert bag(warehouse.table(tables.FEED_FAULTS).read(), "response_id", "fault") == {(4, "bad_status"): 1}
+    faults = warehouse.table(tables.FEED_FAULTS).read()
+    assert bag(faults, "response_id", "fault") == {(4, "bad_status"): 1}
 
 
 def test_pages_can_come_from_files(spark, warehouse, tmp_path):
@@ -89,16 +94,18 @@ def test_pages_can_come_from_files(spark, warehouse, tmp_path):
     folder.mkdir()
     (folder / "a.html").write_text(page((100000001, " 7 ", "", ""), (100000002, "7X", 0, "W")))
     (folder / "b.html").write_text(page((100000003, 7, 0, "W")) + "<h3>Notice</h3>")
-    archives.archive_stops(pages.extract_stops(pages.read_page_files(spark, str(folder), MONDAY)), warehouse)
+    fetched = pages.read_page_files(spark, str(folder), MONDAY)
+    archives.archive_stops(pages.extract_stops(fetched), warehouse)
     archived = warehouse.table(tables.STOP_ARCHIVE).read("date").drop("page_id")
     assert bag(archived) == {(MONDAY, 0, 100000001, 7, None, "nan"): 1}
     faults = warehouse.table(tables.PAGE_FAULTS).read()
     assert bag(faults, "fault") == {("bad_route",): 1, ("count_mismatch",): 1}
 
 
-def test_days_run_one_by_one_after_an_interruption_equal_a_single_run(spark, warehouse, monkeypatch):
+def test_day_by_day_runs_with_an_interruption_equal_one_run(spark, warehouse, monkeypatch):
     body, html = feed_body({}), page((100000001, 7, 0, "W"))
-    responses = table(spark, "feed_responses", [(1, MONDAY, 1, 200, body), (2, TUESDAY, 1, 200, body)])
+    replies = [(1, MONDAY, 1, 200, body), (2, TUESDAY, 1, 200, body)]
+    responses = table(spark, "feed_responses", replies)
     fetched = table(spark, "stop_pages", [(1, MONDAY, 1, 500, None), (2, TUESDAY, 1, 200, html)])
     write = Table.write
 
@@ -116,7 +123,8 @@ def test_days_run_one_by_one_after_an_interruption_equal_a_single_run(spark, war
     at_once = Warehouse.scratch(spark)
     counts = daily.run_daily(responses, fetched, at_once)
     assert bag(counts) == {(MONDAY, 1, 0, 1, 1, 0, 1): 1, (TUESDAY, 1, 1, 1, 1, 1, 1): 1}
-    for spec in (tables.BREADCRUMB, tables.TRIP, tables.STOP, tables.FEED_ARCHIVE, tables.PAGE_FAULTS):
+    fetch_tables = tables.FEED_ARCHIVE, tables.PAGE_FAULTS
+    for spec in (tables.BREADCRUMB, tables.TRIP, tables.STOP, *fetch_tables):
         assert bag(warehouse.table(spec).read()) == bag(at_once.table(spec).read())
 
 

@@ -119,7 +119,8 @@ def corner_route(tmp_path_factory):
         while True:
             stalled = stalls > 0 and along_m > 700
             aside_m = 300 if trip == DETOUR and 200 < along_m < 600 else 0
-            latitude, longitude = on_corner_route(along_m + dice.gauss(0, 2), aside_m + dice.gauss(0, 2))
+            fix = along_m + dice.gauss(0, 2), aside_m + dice.gauss(0, 2)
+            latitude, longitude = on_corner_route(*fix)
             row = {"id": len(rows), "trip_id": trip, "tstamp": NOON + dt.timedelta(seconds=seconds)}
             speed = 0.0 if stalled else pace * 2.24
             rows.append(row | {"latitude": latitude, "longitude": longitude, "speed": speed})

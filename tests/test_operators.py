@@ -43,7 +43,8 @@ def test_look_back_equals_a_window_over_the_whole_group(spark, dice, block_size)
     rows = spark.createDataFrame(data, "key int, place int, value int")
     value = F.col("value")
     measures = {"last": previous("value"), "total": sum_before(value), "top": max_before(value)}
-    found = look_back(rows, ["key"], ["place"], counter_block(F.col("place"), block_size), **measures)
+    block = counter_block(F.col("place"), block_size)
+    found = look_back(rows, ["key"], ["place"], block, **measures)
 
     whole = Window.partitionBy("key").orderBy("place")
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
@@ -58,13 +59,16 @@ def test_a_fall_is_found_inside_and_between_blocks(spark, block_size):
     data = [(key, place, v) for key, values in series.items() for place, v in enumerate(values)]
     rows = spark.createDataFrame(data, "key string, place int, value int")
     block = counter_block(F.col("place"), block_size)
-    flagged = flag_not_rising(rows, ["key"], "place", block, value="value", among=F.lit(True), flag="bad")
+    flagged = flag_not_rising(
+        rows, ["key"], "place", block, value="value", among=F.lit(True), flag="bad"
+    )
     assert bag(flagged.where("bad"), "key") == {("early",): 4, ("seam",): 4, ("hole",): 2}
 
 
 def test_null_keys_supersede_nothing(spark):
     data = [(1, 5, "old"), (2, 5, None), (3, None, "a"), (4, None, "a")]
-    once = drop_superseded(spark.createDataFrame(data, "id int, key int, v string"), ["key"], ["id"])
+    rows = spark.createDataFrame(data, "id int, key int, value string")
+    once = drop_superseded(rows, ["key"], ["id"])
     assert bag(once) == bag(drop_superseded(once, ["key"], ["id"])) == Counter(data[1:])
 
 
@@ -84,7 +88,7 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark,
 
 
 def test_middle_values_are_exact(spark, dice):
-    groups = {size: [dice.choice([0.0, dice.uniform(0, 5)]) for _ in range(size)] for size in range(1, 40)}
+    groups = {n: [dice.choice([0.0, dice.uniform(0, 5)]) for _ in range(n)] for n in range(1, 40)}
     rows = spark.createDataFrame([(k, v) for k in groups for v in groups[k]], ["key", "value"])
     expected = [(k, statistics.median_low(v), statistics.median_high(v)) for k, v in groups.items()]
     assert bag(middle_values(rows, ["key"], "value", F.floor("value"))) == Counter(expected)
@@ -92,26 +96,27 @@ def test_middle_values_are_exact(spark, dice):
 
 def test_a_gap_of_exactly_the_limit_stays_in_the_session(spark):
     seconds = [0, 0, 10, 20, 30.000001, 39, 100]
-    rows = spark.createDataFrame([("k", NOON + dt.timedelta(seconds=s)) for s in seconds], ["k", "at"])
+    data = [("k", NOON + dt.timedelta(seconds=offset)) for offset in seconds]
+    rows = spark.createDataFrame(data, ["k", "at"])
     labelled = label_sessions(rows, ["k"], "at", 10).orderBy("at").collect()
     assert [row.session_no for row in labelled] == [1, 1, 1, 1, 2, 2, 3]
 
 
 def test_a_long_span_bridges_the_short_ones_inside_it(spark):
-    spans = spark.createDataFrame([(0, 100), (20, 21), (50, 51), (110, 110), (121, 121)], ["a", "b"])
-    timed = spans.selectExpr(
-        "0 AS k", "timestamp_seconds(a) AS first_time", "timestamp_seconds(b) AS last_time", "1 AS n"
-    )
+    spans = [(0, 100), (20, 21), (50, 51), (110, 110), (121, 121)]
+    data = [("k", *(NOON + dt.timedelta(seconds=end) for end in span), 1) for span in spans]
+    timed = spark.createDataFrame(data, ["k", "first_time", "last_time", "n"])
     assert bag(merge_spans(timed, ["k"], 10, ["n"]), "n") == {(4,): 1, (1,): 1}
 
 
-@pytest.mark.parametrize("latitude, longitude, width", [(40, -119, 0.02), (0, 180, 0.02), (89.99, 0, 180)])
-def test_near_join_finds_each_close_pair_once(spark, dice, latitude, longitude, width):
+@pytest.mark.parametrize("north, east, width", [(40, -119, 0.02), (0, 180, 0.02), (89.99, 0, 180)])
+def test_near_join_finds_each_close_pair_once(spark, dice, north, east, width):
     places = [
-        (latitude + dice.uniform(-0.01, 0.01), (longitude + dice.uniform(-width, width) + 180) % 360 - 180)
+        (north + dice.uniform(-0.01, 0.01), (east + dice.uniform(-width, width) + 180) % 360 - 180)
         for _ in range(400)
     ]
-    rows = spark.createDataFrame([(n, *p) for n, p in enumerate(places)], ["n", "latitude", "longitude"])
+    data = [(n, *place) for n, place in enumerate(places)]
+    rows = spark.createDataFrame(data, ["n", "latitude", "longitude"])
     expected = Counter(
         (i, j)
         for i, a in enumerate(places)
@@ -129,7 +134,8 @@ def test_components_span_tasks(spark, dice, configure):
     scattered = [(dice.randrange(1_000, 1_400), dice.randrange(1_000, 1_400)) for _ in range(200)]
     edges = [*chain, *star, *scattered, (5_000, 5_000)]
     found = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(edges, ["src", "dst"])).collect():
+    graph = spark.createDataFrame(edges, ["src", "dst"])
+    for node, component in connected_components(graph).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, brute_force.components(edges)))
 
@@ -143,15 +149,17 @@ def test_shortest_paths_may_leave_a_tile_and_return(spark, dice):
 
 
 @pytest.mark.parametrize("points_per_task", [90, 10_000])
-def test_simplification_is_the_same_however_tracks_are_split(spark, dice, configure, points_per_task):
+def test_simplification_does_not_depend_on_task_size(spark, dice, configure, points_per_task):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     points = []
-    for trip, (length, stride) in enumerate([(1, 1e-4), (2, 1e-4), (300, 1e-4), (200, 0), (50, 3e-4)]):
+    walks = [(1, 1e-4), (2, 1e-4), (300, 1e-4), (200, 0), (50, 3e-4)]
+    for trip, (length, stride) in enumerate(walks):
         latitude, longitude = 60.0, 10.0
         for _ in range(length):
             latitude += dice.uniform(-stride, stride)
             longitude += dice.uniform(-stride, 2 * stride)
             points.append((len(points), trip, latitude, longitude))
     rows = spark.createDataFrame(points, ["id", "trip_id", "latitude", "longitude"])
-    kept = simplify_tracks(rows.withColumn("tstamp", F.timestamp_seconds("id")), 15, points_per_task)
+    timed = rows.withColumn("tstamp", F.timestamp_seconds("id"))
+    kept = simplify_tracks(timed, 15, points_per_task)
     assert sorted(row.id for row in kept.collect()) == brute_force.simplified_ids(points, 15)

@@ -32,10 +32,9 @@ def test_every_element_of_a_usable_response_is_published_unchanged(spark, odd_di
 
     messages = breadcrumb_feed_publish(spark, odd_dir).collect()
     assert len(messages) == len(expected) > 0
-    assert expected == {
-        (m.response_id, m.record_no): (m.msg_key, json.loads(m.msg_value), (m.trip_text, m.time_text))
-        for m in messages
-    }
+    for sent in messages:
+        found = sent.msg_key, json.loads(sent.msg_value), (sent.trip_text, sent.time_text)
+        assert found == expected.pop((sent.response_id, sent.record_no))
 
 
 def test_replayed_files_keep_their_order_and_offsets_continue(spark, tmp_path):
@@ -90,6 +89,7 @@ def test_database_rows_read_back_as_written(spark, odd_dir):
             exports.set_up_database(database)
             rejected = exports.append_to_database(database, breadcrumbs, trips, stops)
         assert set(bag(rejected, "service_key")) == {("Public holiday",)}
-        for name, rows, copies in [("BreadCrumb", breadcrumbs, 2), ("Trip", trips, 2), ("Stop", fitting, 1)]:
+        sent = [("BreadCrumb", breadcrumbs, 2), ("Trip", trips, 2), ("Stop", fitting, 1)]
+        for name, rows, copies in sent:
             expected = Counter(dict.fromkeys(bag(rows.drop("id")), copies))
             assert bag(database.read(name, "trip_id")) == expected

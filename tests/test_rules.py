@@ -23,8 +23,8 @@ def each(field, *values, **fixed):
 BREADCRUMB_CASES = {
     "junk": (each("gps_satellites", "ERR", "nan"), ["junk", OK], None),
     "position": (each("gps_latitude", ""), ["no_position"], [OK]),
-    "heading without speed": (each("velocity", "", None), [OK, "speed_heading"], [OK, "speed_limit"]),
-    "speed without heading": (each("direction", ""), ["speed_heading"], [OK]),
+    "heading only": (each("velocity", "", None), [OK, "speed_heading"], [OK, "speed_limit"]),
+    "speed only": (each("direction", ""), ["speed_heading"], [OK]),
     "neither": (each("velocity", None, direction=None), ["speed_limit"], None),
     "speed": (each("velocity", "35.7", "35.8", "-1"), [OK, "speed_limit", OK], None),
     "respelt repeat": (each("meters", "5", "5.0", act_time="1"), [OK, "repeat"], None),
@@ -98,14 +98,16 @@ def test_audits_flag_trips_without_dropping_them(spark):
         *each("vehicle_id", "1", "", event_no_trip="6"),
     )
     checked = check_breadcrumbs(raw)
-    flags = {row.trip_id: [name for name in AUDITS if row[name]] for row in checked.audits().collect()}
-    assert flags == {1: ["few_satellites"], 2: ["few_satellites"], 4: ["too_far"], 5: ["many_vehicles"]}
+    flagged = checked.audits().collect()
+    flags = {(row.trip_id, name) for row in flagged for name in AUDITS if row[name]}
+    few, far, many = AUDITS
+    assert len(flagged) == 4 and flags == {(1, few), (2, few), (4, far), (5, many)}
     assert checked.clean().count() == raw.count()
 
 
 def test_a_sound_trip_becomes_breadcrumbs_and_one_trip_row(spark):
     checked = check_breadcrumbs(readings(spark, *each("velocity", "", "9", "8")))
-    rows = checked.breadcrumbs().orderBy("tstamp").select(F.unix_seconds("tstamp"), "speed").collect()
+    rows = sorted(checked.breadcrumbs().select(F.unix_seconds("tstamp"), "speed").collect())
     noon_pacific = dt.datetime(2023, 11, 3, 19, tzinfo=dt.timezone.utc).timestamp()
     assert [seconds - noon_pacific for seconds, _ in rows] == [0, 5, 10]
     assert [speed for _, speed in rows] == pytest.approx([0, 20.132424, 17.895488])
