@@ -1,12 +1,14 @@
 """One row per key: picking it, and attaching it to many rows without a straggling task."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SALTS = 4_096
+
 
 def any_null(columns: Sequence[str]) -> Column:
     """True where at least one of the columns is null."""
@@ -46,3 +48,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     other = table.withColumnsRenamed({key: f"_other_{key}" for key in keys})
     matches = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
     return rows.join(other, matches, how).drop(*(f"_other_{key}" for key in keys))
+
+
+def with_group_figures(
+    rows: DataFrame, key: str, salt_by: str, **figures: tuple[Callable[..., Column], Column]
+) -> DataFrame:
+    """Attach each key's sums, minima or maxima to its rows, even if one key holds all of them.
+
+    A figure is an aggregate function and its input. ``salt_by`` names a column with many values,
+    by which the key's rows are spread out.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
+    partial = (function(value).alias(name) for name, (function, value) in figures.items())
+    group = Window.partitionBy(key)
+    whole = {name: function(name).over(group) for name, (function, _) in figures.items()}
+    per_salt = salted.groupBy(key, "_salt").agg(*partial).withColumns(whole)
+    return lookup(salted, per_salt, [key, "_salt"]).drop("_salt")

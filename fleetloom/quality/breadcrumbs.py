@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fleetloom import schemas
 from fleetloom.functions.clock import day_class
 from fleetloom.operators.barriers import shared
-from fleetloom.operators.keyed import lookup
+from fleetloom.operators.keyed import lookup, with_group_figures
 from fleetloom.operators.sequence import counter_block, flag_not_rising
 from fleetloom.quality.casting import (
     TEXT_FIELDS,
@@ -111,25 +111,23 @@ def _literal_ranges(readings: DataFrame, settings: Settings) -> DataFrame:
     Once set off, the heading filter also takes due north and missing headings with it.
     """
     heading_passes = F.col("direction").between(1, settings.max_heading)
-    triggers = (
-        readings.where(F.col("rule").isNull())
-        .groupBy("batch_id")
-        .agg(
-            (F.count_if(~F.col("direction").between(0, settings.max_heading)) == 0).alias("calm"),
-            F.min("act_time").alias("earliest"),
-            F.min(F.when(heading_passes, F.col("act_time"))).alias("earliest_left"),
-        )
+    remains = F.col("rule").isNull()
+    out_of_range = remains & ~F.col("direction").between(0, settings.max_heading)
+    with_triggers = with_group_figures(
+        readings,
+        "batch_id",
+        salt_by="arrival",
+        calm=(F.min, ~out_of_range.eqNullSafe(True)),
+        earliest=(F.min, F.when(remains, F.col("act_time"))),
+        earliest_left=(F.min, F.when(remains & heading_passes, F.col("act_time"))),
     )
     earliest = F.when(F.col("calm"), F.col("earliest")).otherwise(F.col("earliest_left"))
     rules = {
         "heading_range": F.col("calm") | heading_passes,
         "clock_time": (earliest >= 0) | (F.col("act_time") >= 0),
     }
-    return (
-        lookup(readings, triggers, ["batch_id"])
-        .withColumn("rule", F.coalesce("rule", first_failed(rules)))
-        .select(*readings.columns)
-    )
+    judged = with_triggers.withColumn("rule", F.coalesce("rule", first_failed(rules)))
+    return judged.select(*readings.columns)
 
 
 def records_dropped_by(rule: str) -> Column:

@@ -14,12 +14,14 @@ minority_service_key  the service code is not the batch's most frequent one
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom import schemas
 from fleetloom.functions.service import SERVICE_LABELS, is_service_code, service_label
-from fleetloom.operators.keyed import lookup
+from fleetloom.operators.barriers import shared
+from fleetloom.operators.keyed import lookup, with_group_figures
+from fleetloom.operators.sequence import counter_block
 from fleetloom.quality.casting import cast_stops
 from fleetloom.quality.rules import first_failed, funnel, with_arrival
 from fleetloom.settings import DEFAULTS, Profile, Settings
@@ -33,6 +35,10 @@ RULES = [
     "minority_service_key",
 ]
 
+_CODES = list(SERVICE_LABELS)
+# Verdicts return to the records by trip and block of arrival, so that no join key is hot.
+_PIECE = ["trip_id", "batch_id", "block"]
+
 
 def record_rule() -> Column:
     """The first failure among the rules that need only the typed record itself."""
@@ -52,48 +58,53 @@ def check_stops(raw: DataFrame, settings: Settings = DEFAULTS) -> "CheckedStops"
     literal = settings.profile == Profile.LITERAL
     kept_raw = with_arrival(raw).withColumn("record", F.struct(*schemas.RAW_STOP))
     records = cast_stops(kept_raw).withColumn("rule", record_rule())
-    trips = _judge_trips(records.where(F.col("rule").isNull()), literal)
+    blocked = records.withColumn("block", counter_block(F.col("arrival")))
+    pieces = _with_route_conflicts(blocked.where(F.col("rule").isNull()), literal)
+    votes = {f"votes_{code}": (F.sum, F.expr(f"IF(conflict, 0, {code})")) for code in _CODES}
+    pieces = with_group_figures(pieces, "batch_id", salt_by="trip_id", **votes)
+    verdicts = pieces.select(*_PIECE, "conflict", _winning_code(literal).alias("batch_code"))
 
-    trip_key = ["trip_id", "batch_id"]
-    judged = lookup(records, trips.where("conflict").select(*trip_key, "conflict"), trip_key)
-    judged = lookup(judged, _batch_codes(trips, literal), ["batch_id"])
     group_rules = {
-        "route_conflict": F.col("conflict").isNull(),
+        "route_conflict": ~F.col("conflict"),
         "minority_service_key": F.col("service_key") == F.col("batch_code"),
     }
-    judged = judged.withColumn("rule", F.coalesce("rule", first_failed(group_rules)))
+    rule = F.coalesce("rule", first_failed(group_rules))
+    judged = lookup(blocked, verdicts, _PIECE).withColumn("rule", rule)
     return CheckedStops(judged.select(*records.columns))
 
 
-def _judge_trips(sound: DataFrame, literal: bool) -> DataFrame:
-    """Per batch and trip: whether its routes ``conflict``, and its records per service code.
+def _with_route_conflicts(sound: DataFrame, literal: bool) -> DataFrame:
+    """Per piece of a trip: its records per service code, and whether the trip's routes conflict.
 
     In legacy loads, one conflict in a batch also takes the trips that have no route at all.
     """
-    trips = sound.groupBy("batch_id", "trip_id").agg(
-        (~F.min("route_num").eqNullSafe(F.max("route_num"))).alias("conflict"),
-        F.min("route_num").isNull().alias("routeless"),
-        *(F.count_if(F.col("service_key") == code).alias(code) for code in SERVICE_LABELS),
+    pieces = sound.groupBy(*_PIECE).agg(
+        F.min("route_num").alias("lowest"),
+        F.max("route_num").alias("highest"),
+        *(F.count_if(F.col("service_key") == code).alias(code) for code in _CODES),
     )
+    trip = Window.partitionBy("trip_id", "batch_id")
+    lowest, highest = F.min("lowest").over(trip), F.max("highest").over(trip)
+    findings = {"conflict": ~lowest.eqNullSafe(highest), "routeless": lowest.isNull()}
+    pieces = shared(pieces.withColumns(findings))
     if not literal:
-        return trips
-    batches = trips.groupBy("batch_id").agg(F.bool_or("conflict").alias("any_conflict"))
-    swept = F.col("any_conflict") & F.col("routeless")
-    return lookup(trips, batches, ["batch_id"]).withColumn("conflict", F.col("conflict") | swept)
+        return pieces
+    any_conflict = (F.max, F.col("conflict"))
+    pieces = with_group_figures(pieces, "batch_id", salt_by="trip_id", any_conflict=any_conflict)
+    return pieces.withColumn("conflict", F.expr("conflict OR (any_conflict AND routeless)"))
 
 
-def _batch_codes(trips: DataFrame, literal: bool) -> DataFrame:
-    """The one service code of each batch: the most frequent, ties to the last in the alphabet.
+def _winning_code(literal: bool) -> Column:
+    """The code with the most votes in its column, ties going to the last in the alphabet.
 
     Legacy loads take the alphabetically last code present, however rare it is.
     """
 
     def ballot(code: str) -> Column:
-        votes = F.least(F.sum(code), F.lit(1)) if literal else F.sum(code)
-        return F.struct(votes.alias("votes"), F.lit(code).alias("code"))
+        votes = F.col(f"votes_{code}")
+        return F.struct((votes > 0 if literal else votes).alias("rank"), F.lit(code).alias("code"))
 
-    winner = F.greatest(*map(ballot, SERVICE_LABELS))["code"]
-    return trips.where(~F.col("conflict")).groupBy("batch_id").agg(winner.alias("batch_code"))
+    return F.greatest(*map(ballot, SERVICE_LABELS))["code"]
 
 
 @dataclass(frozen=True)

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetloom.catalog import all_queries
 from fleetloom.quality.breadcrumbs import check_breadcrumbs
-from fleetloom.runtime import scratch_path, staged
+from fleetloom.quality.stops import check_stops
+from fleetloom.runtime import cached, scratch_path, staged
+from fleetloom.settings import Profile, Settings
 from fleetloom.sources.inputs import read_table
+from tests.builders import READING, REPORT
 
 # The JVM leaves longer methods to its interpreter, which makes parsing three times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -60,6 +64,27 @@ def test_analyses_read_each_table_once_and_stay_distributed(
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
 
 
+@pytest.mark.parametrize("profile", Profile)
+@pytest.mark.parametrize(
+    "record, validate",
+    [
+        (READING, lambda raw, settings: check_breadcrumbs(raw, settings).readings),
+        (REPORT, lambda raw, settings: check_stops(raw, settings).records),
+    ],
+    ids=["breadcrumbs", "stops"],
+)
+def test_one_batch_with_a_dominant_trip_is_spread_over_the_tasks(spark, profile, record, validate):
+    fields = {name: F.lit(value) for name, value in record.items()}
+    trip = F.expr("string(IF(id % 3 = 0, 0, id))")
+    varied = {"event_no_trip": trip, "meters": F.expr("string(id)"), "trip_id": trip}
+    fields |= {name: column for name, column in varied.items() if name in record}
+    fields |= {"seq": F.col("id") * 500, "batch_id": F.lit(1)}
+    raw = spark.range(0, 30_000, numPartitions=8).withColumns(fields)
+    with cached(validate(raw.drop("id"), Settings(profile=profile))) as judged:
+        per_task = [n for _, n in judged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 30_000 / 4
+
+
 def test_one_day_of_the_wide_table_is_read_alone(spark, tiny_dir, capsys):
     wide = all_queries()["breadcrumbs_with_route"](spark, tiny_dir)
     plan = plan_of(wide.where("local_date = DATE '2023-11-01'"), capsys)
