@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.catalog import all_queries
-from fleetloom.plans import daily, exports, loads, publishing, tables
+from fleetloom.plans import daily, exports, history, loads, publishing, tables
 from fleetloom.settings import BREADCRUMB_TOPIC, DEFAULTS, STOP_TOPIC, Settings
 from fleetloom.sources.brokers import Broker, FolderBroker, KafkaBroker
 from fleetloom.sources.database import Database
+from fleetloom.sources.feeds import save_bodies
 from fleetloom.sources.inputs import read_for_parsing, read_table
 from fleetloom.sources.warehouse import Warehouse
 from fleetloom.streaming import consumers, messages
@@ -40,6 +41,11 @@ def load(spark: SparkSession, args: Arguments) -> None:
     daily.load_both_feeds(breadcrumbs, stops, _warehouse(spark, args), _settings(args))
 
 
+def save_files(spark: SparkSession, args: Arguments) -> None:
+    """Save the usable GPS responses as JSON files in a new folder."""
+    save_bodies(_of_day(read_for_parsing(spark, args.data, "feed_responses"), args), args.folder)
+
+
 def load_files(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of saved GPS feed files."""
     loads.load_feed_files(args.folder, _warehouse(spark, args), _settings(args))
@@ -51,6 +57,21 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     loads.backfill(raw, _warehouse(spark, args), args.first, args.last, _settings(args))
 
 
+def append(spark: SparkSession, args: Arguments) -> None:
+    """Append new batches to the numbered history in a folder."""
+    _history(history.NumberedHistory, spark, args).append(_new_rows(spark, args))
+
+
+def uniquify(spark: SparkSession, args: Arguments) -> None:
+    """Remove repeats from the numbered history in a folder."""
+    _history(history.NumberedHistory, spark, args).uniquify()
+
+
+def upsert(spark: SparkSession, args: Arguments) -> None:
+    """Merge new batches into the merged history in a folder."""
+    _history(history.MergedHistory, spark, args).merge(_new_rows(spark, args))
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Archive one fetched feed and publish it to its topic."""
     table, job = {
@@ -110,6 +131,21 @@ def _settings(args: Arguments) -> Settings:
     return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
 
 
+def _history(kind: type, spark: SparkSession, args: Arguments):
+    """The history in the folder, which on first use starts from the stored table."""
+    layout = history.LAYOUTS[args.table]
+    opened = kind(spark, args.folder, layout)
+    if opened.table.is_new():
+        opened.adopt(read_table(spark, args.data, layout.stored_table))
+    return opened
+
+
+def _new_rows(spark: SparkSession, args: Arguments) -> DataFrame:
+    layout = history.LAYOUTS[args.table]
+    raw = _of_day(read_for_parsing(spark, args.data, layout.raw_table), args)
+    return layout.new_rows(raw, _settings(args))
+
+
 def _broker(spark: SparkSession, args: Arguments) -> Broker:
     if args.kafka:
         return KafkaBroker(spark, args.kafka, args.partitions, args.kafka_options)
@@ -145,6 +181,11 @@ def _folder_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("folder")
 
 
+def _history_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", choices=history.LAYOUTS)
+    parser.add_argument("folder", help="where the table's history is kept")
+
+
 def _warehouse_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="root folder of the tables")
     parser.add_argument("--database", help="the warehouse's name in Spark's catalog")
@@ -184,8 +225,12 @@ def _query_options(parser: argparse.ArgumentParser) -> None:
 _COMMANDS: dict[Callable, list[Callable]] = {
     run_daily: [_data_option, _day_option, _warehouse_options, _rule_options],
     load: [_data_option, _day_option, _warehouse_options, _rule_options],
+    save_files: [_folder_option, _data_option, _day_option],
     load_files: [_folder_option, _warehouse_options, _rule_options],
     backfill: [_data_option, _range_options, _warehouse_options, _rule_options],
+    append: [_history_options, _data_option, _day_option, _rule_options],
+    uniquify: [_history_options, _data_option],
+    upsert: [_history_options, _data_option, _day_option, _rule_options],
     publish: [_data_option, _day_option, _warehouse_options, _broker_options],
     replay: [_folder_option, _day_option, _broker_options],
     consume: [_broker_options, _stream_option, _warehouse_options, _rule_options],

@@ -10,9 +10,9 @@ from fleetloom.plans.archives import archive_feed, archive_stops
 from fleetloom.plans.counts import daily_counts
 from fleetloom.plans.loads import load_breadcrumbs, load_stops
 from fleetloom.plans.trip_view import define_view
-from fleetloom.runtime import cached, together
+from fleetloom.runtime import cached, staged, together
 from fleetloom.settings import DEFAULTS, Settings
-from fleetloom.sources.feeds import decode_elements, split_responses
+from fleetloom.sources.feeds import decode_elements, raw_readings, split_responses
 from fleetloom.sources.pages import extract_stops, is_stop_record
 from fleetloom.sources.warehouse import Warehouse, loads_in
 
@@ -56,14 +56,14 @@ def run_daily(
 
 
 def _run_gps_feed(responses: DataFrame, warehouse: Warehouse, settings: Settings) -> None:
-    with cached(split_responses(responses)) as elements:
-        days = loads_in(elements)
-        raw = decode_elements(elements).withColumnRenamed("response_id", "origin")
-        together(
-            warehouse.spark,
-            lambda: archive_feed(elements, warehouse),
-            lambda: load_breadcrumbs(raw, warehouse, settings, days),
-        )
+    # Staged and not cached, since Spark would not share validation's shuffle above a cache.
+    elements = staged(decode_elements(split_responses(responses)), "feed-elements")
+    raw = raw_readings(elements).withColumnRenamed("response_id", "origin")
+    together(
+        warehouse.spark,
+        lambda: archive_feed(elements, warehouse),
+        lambda: load_breadcrumbs(raw, warehouse, settings, loads_in(elements)),
+    )
 
 
 def _run_stop_report(pages: DataFrame, warehouse: Warehouse, settings: Settings) -> None:

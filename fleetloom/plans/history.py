@@ -18,22 +18,50 @@ from pyspark.sql import functions as F
 from fleetloom import schemas
 from fleetloom.operators.keyed import drop_superseded
 from fleetloom.operators.sequence import counter_block, look_back, sum_before
+from fleetloom.quality.breadcrumbs import check_breadcrumbs
+from fleetloom.quality.stops import check_stops
 from fleetloom.runtime import cached
+from fleetloom.settings import Settings
 from fleetloom.sources.versioned import VersionedTable, day_part, id_range_part
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its natural key, and the part that rows of one key are stored in."""
+    """What sets the three tables apart. ``part`` stores the rows of a natural ``key`` together."""
 
     columns: schemas.Columns
     key: list[str]
     part: Callable[[], Column]
-
-
-BREADCRUMBS = Layout(schemas.BREADCRUMB, ["trip_id", "tstamp"], lambda: day_part("tstamp"))
-TRIPS = Layout(schemas.TRIP, ["trip_id", "route_id"], lambda: id_range_part("trip_id"))
-STOPS = Layout(schemas.STOP, ["trip_id"], lambda: id_range_part("trip_id"))
+    stored_table: str
+    raw_table: str
+    new_rows: Callable[[DataFrame, Settings], DataFrame]
+
+
+BREADCRUMBS = Layout(
+    columns=schemas.BREADCRUMB,
+    key=["trip_id", "tstamp"],
+    part=lambda: day_part("tstamp"),
+    stored_table="stored_breadcrumbs",
+    raw_table="breadcrumb_records",
+    new_rows=lambda raw, settings: check_breadcrumbs(raw, settings).breadcrumbs(),
+)
+TRIPS = Layout(
+    columns=schemas.TRIP,
+    key=["trip_id", "route_id"],
+    part=lambda: id_range_part("trip_id"),
+    stored_table="stored_trips",
+    raw_table="breadcrumb_records",
+    new_rows=lambda raw, settings: check_breadcrumbs(raw, settings).trips(),
+)
+STOPS = Layout(
+    columns=schemas.STOP,
+    key=["trip_id"],
+    part=lambda: id_range_part("trip_id"),
+    stored_table="stored_stops",
+    raw_table="stop_records",
+    new_rows=lambda raw, settings: check_stops(raw, settings).stops(),
+)
+LAYOUTS = {"BreadCrumb": BREADCRUMBS, "Trip": TRIPS, "Stop": STOPS}
 
 
 def number_rows(rows: DataFrame, first_ids: Mapping[dt.date, int]) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from fleetloom.plans import tables
 from fleetloom.quality.breadcrumbs import CheckedBreadcrumbs, check_breadcrumbs
 from fleetloom.quality.stops import check_stops
-from fleetloom.runtime import cached, together
+from fleetloom.runtime import cached, staged, together
 from fleetloom.settings import DEFAULTS, Settings
-from fleetloom.sources.feeds import decode_elements, read_feed_files
+from fleetloom.sources.feeds import decode_elements, raw_readings, read_feed_files
 from fleetloom.sources.warehouse import Outputs, Warehouse, loads_in
 
 log = logging.getLogger(__name__)
@@ -83,9 +83,10 @@ def load_feed_files(folder: str, warehouse: Warehouse, settings: Settings = DEFA
     """
     load = f"files-{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
     elements = read_feed_files(warehouse.spark, folder).withColumnRenamed("file", "batch_id")
-    with cached(elements), check_breadcrumbs(decode_elements(elements), settings).held() as checked:
+    decoded = staged(decode_elements(elements).drop("element"), "feed-elements")
+    with check_breadcrumbs(raw_readings(decoded), settings).held() as checked:
         log.info("Loading %d readings from %s", checked.readings.count(), folder)
-        one_per_file = elements.where(F.coalesce("record_no", F.lit(0)) == 0)
+        one_per_file = decoded.where(F.coalesce("record_no", F.lit(0)) == 0)
         outputs = [*_breadcrumb_outputs(checked), (tables.FEED_FILES, one_per_file)]
         labelled = [(spec, rows.withColumn("load_id", F.lit(load))) for spec, rows in outputs]
         warehouse.replace([load], labelled)

@@ -282,88 +282,67 @@ def fixed_trip_uniquified(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(trip_view.fixed_trips_without_repeats(trips, stops), "fixed-trip")
 
 
-def _uniquified(stored: DataFrame, layout: history.Layout) -> DataFrame:
-    spark = stored.sparkSession
+def _uniquified(spark: SparkSession, data_dir: str, layout: history.Layout) -> DataFrame:
     table = history.NumberedHistory(spark, scratch_path(spark, "history"), layout)
-    table.adopt(stored)
+    table.adopt(read_table(spark, data_dir, layout.stored_table))
     table.uniquify()
     return table.read().drop("batch_id")
 
 
 def uniquify_breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored BreadCrumb table with only the latest load of each trip and time."""
-    return _uniquified(read_table(spark, data_dir, "stored_breadcrumbs"), history.BREADCRUMBS)
+    return _uniquified(spark, data_dir, history.BREADCRUMBS)
 
 
 def uniquify_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Trip table with only the latest row of each trip and route."""
-    return _uniquified(read_table(spark, data_dir, "stored_trips"), history.TRIPS)
+    return _uniquified(spark, data_dir, history.TRIPS)
 
 
 def uniquify_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Stop table with only the latest row of each trip."""
-    return _uniquified(read_table(spark, data_dir, "stored_stops"), history.STOPS)
+    return _uniquified(spark, data_dir, history.STOPS)
 
 
-Change = tuple[DataFrame, DataFrame, history.Layout]
-
-
-def _breadcrumb_change(spark: SparkSession, data_dir: str) -> Change:
-    new = check_breadcrumbs(read_for_parsing(spark, data_dir, "breadcrumb_records")).breadcrumbs()
-    return read_table(spark, data_dir, "stored_breadcrumbs"), new, history.BREADCRUMBS
-
-
-def _trip_change(spark: SparkSession, data_dir: str) -> Change:
-    new = check_breadcrumbs(read_for_parsing(spark, data_dir, "breadcrumb_records")).trips()
-    return read_table(spark, data_dir, "stored_trips"), new, history.TRIPS
-
-
-def _stop_change(spark: SparkSession, data_dir: str) -> Change:
-    new = check_stops(read_table(spark, data_dir, "stop_records")).stops()
-    return read_table(spark, data_dir, "stored_stops"), new, history.STOPS
-
-
-def _appended(stored: DataFrame, new: DataFrame, layout: history.Layout) -> DataFrame:
-    spark = stored.sparkSession
+def _appended(spark: SparkSession, data_dir: str, layout: history.Layout) -> DataFrame:
     table = history.NumberedHistory(spark, scratch_path(spark, "history"), layout)
-    table.adopt(stored)
-    table.append(new)
+    table.adopt(read_table(spark, data_dir, layout.stored_table))
+    table.append(layout.new_rows(read_for_parsing(spark, data_dir, layout.raw_table), DEFAULTS))
     return table.read()
 
 
 def breadcrumb_append_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored BreadCrumb table after appending the new batches under rising ids."""
-    return _appended(*_breadcrumb_change(spark, data_dir))
+    return _appended(spark, data_dir, history.BREADCRUMBS)
 
 
 def trip_append_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Trip table after appending the new batches under rising ids."""
-    return _appended(*_trip_change(spark, data_dir))
+    return _appended(spark, data_dir, history.TRIPS)
 
 
 def stop_append_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Stop table after appending the new batches under rising ids."""
-    return _appended(*_stop_change(spark, data_dir))
+    return _appended(spark, data_dir, history.STOPS)
 
 
-def _merged(stored: DataFrame, new: DataFrame, layout: history.Layout) -> DataFrame:
-    spark = stored.sparkSession
+def _merged(spark: SparkSession, data_dir: str, layout: history.Layout) -> DataFrame:
     table = history.MergedHistory(spark, scratch_path(spark, "history"), layout)
-    table.adopt(stored)
-    table.merge(new)
+    table.adopt(read_table(spark, data_dir, layout.stored_table))
+    table.merge(layout.new_rows(read_for_parsing(spark, data_dir, layout.raw_table), DEFAULTS))
     return table.read()
 
 
 def breadcrumb_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored BreadCrumb table after merging new readings in by trip and time."""
-    return _merged(*_breadcrumb_change(spark, data_dir))
+    return _merged(spark, data_dir, history.BREADCRUMBS)
 
 
 def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Trip table after merging new trips in by trip and route."""
-    return _merged(*_trip_change(spark, data_dir))
+    return _merged(spark, data_dir, history.TRIPS)
 
 
 def stop_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Stop table after merging new stop records in by trip."""
-    return _merged(*_stop_change(spark, data_dir))
+    return _merged(spark, data_dir, history.STOPS)

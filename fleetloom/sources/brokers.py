@@ -63,7 +63,7 @@ class FolderBroker:
     spark: SparkSession
     path: str
     partitions: int = 64
-    files_per_trigger: int = 1_000
+    files_per_trigger: int | None = None
 
     def publish(self, outgoing: DataFrame) -> int:
         """Append the messages, continuing each partition's offsets without holes."""
@@ -89,8 +89,9 @@ class FolderBroker:
 
     def subscribe(self, *topics: str) -> DataFrame:
         """Stream the topics' messages, oldest file first."""
-        reader = self.spark.readStream.schema(schemas.ddl(schemas.MESSAGE))
-        stream = reader.option("maxFilesPerTrigger", self.files_per_trigger).parquet(self.path)
+        stream = files.stream_parquet(
+            self.spark, self.path, schemas.MESSAGE, self.files_per_trigger
+        )
         return stream.where(F.col("topic").isin(*topics))
 
 

@@ -38,9 +38,14 @@ def split_responses(responses: DataFrame) -> DataFrame:
 
 
 def decode_elements(elements: DataFrame) -> DataFrame:
-    """The elements that are objects, as raw readings whose ``seq`` is their place in the array."""
-    decoded = decode(elements, F.col("element"), BREADCRUMB_FEED).where("is_record")
-    return decoded.withColumn("seq", F.col("record_no").cast("bigint")).drop("element", "is_record")
+    """Add the raw breadcrumb fields to split responses. Every row stays."""
+    return decode(elements, F.col("element"), BREADCRUMB_FEED)
+
+
+def raw_readings(decoded: DataFrame) -> DataFrame:
+    """The decoded elements that are objects; their ``seq`` is their place in the array."""
+    objects = decoded.where("is_record").drop("element", "is_record")
+    return objects.withColumn("seq", F.col("record_no").cast("bigint"))
 
 
 def save_bodies(responses: DataFrame, folder: str) -> None:

@@ -5,6 +5,8 @@ from contextlib import closing
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.schemas import Columns, ddl
+
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under the folder: its path ``file`` and its whole ``text``."""
@@ -12,6 +14,16 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
 
 
+def stream_parquet(
+    spark: SparkSession, path: str, columns: Columns, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream Parquet files, oldest first. By default a micro-batch takes all that are waiting."""
+    reader = spark.readStream.schema(ddl(columns))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom import schemas
 from fleetloom.runtime import spread
+from fleetloom.sources.files import stream_parquet
 
 _DECODED = {"seq": "bigint", "batch_id": "date"}
 _STORED = {"id": "bigint"}
@@ -40,16 +41,14 @@ def read_stored(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw input table, spread over the cores if it has too few splits to keep them busy."""
-    return spread(read_table(spark, data_dir, name), _SPREAD_BY[name])
+    rows = read_table(spark, data_dir, name)
+    return spread(rows, _SPREAD_BY[name]) if name in _SPREAD_BY else rows
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1_000
+    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """One input table as a stream, from its oldest file on."""
-    return (
-        spark.readStream.schema(schemas.ddl(INPUT_TABLES[name]))
-        .option("maxFilesPerTrigger", files_per_trigger)
-        # The file source takes a folder or a pattern. The braces make a lone file a pattern.
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    # The file source takes a folder or a pattern. The braces make a lone file a pattern.
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return stream_parquet(spark, pattern, INPUT_TABLES[name], files_per_trigger)

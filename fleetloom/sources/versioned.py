@@ -49,6 +49,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, columns: Columns, part: Column):
         self.spark, self.path, self.columns = spark, path.rstrip("/"), columns
         self._part = F.coalesce(part.cast("string"), F.lit("none")).alias("part")
+        if self._current().get("columns", columns) != columns:
+            raise ValueError(f"{self.path} holds a table with other columns")
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of all parts or of some. Later commits do not change the result."""
@@ -74,6 +76,7 @@ class VersionedTable:
         parted = rows.select(*self.columns, self._part).hint("rebalance", "part")
         parted.write.partitionBy("part").parquet(f"{self.path}/{version}")
         after = {
+            "columns": self.columns,
             "parts": before.get("parts", {}) | dict.fromkeys(self._parts_in(version), version),
             "notes": before.get("notes", {}) | notes,
         }

@@ -31,7 +31,8 @@ def load_of_batch() -> Column:
 
 def loads_in(rows: DataFrame) -> set[str]:
     """The loads that the rows' batches belong to: at most one per calendar day."""
-    return {load for (load,) in rows.select(load_of_batch()).distinct().collect()}
+    batches = rows.select("batch_id").distinct()
+    return {load for (load,) in batches.select(load_of_batch()).distinct().collect()}
 
 
 @dataclass(frozen=True)

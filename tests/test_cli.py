@@ -6,6 +6,7 @@ import pytest
 
 from fleetloom.cli import main
 from fleetloom.plans import tables
+from fleetloom.plans.history import STOPS, MergedHistory, NumberedHistory
 from fleetloom.sources.database import embedded_database
 from fleetloom.sources.warehouse import Warehouse
 from tests.builders import feed_body
@@ -52,6 +53,22 @@ def test_saved_files_are_loaded_replayed_and_dumped(run, warehouse, tmp_path):
     assert f"[{dumped.read_text().strip()}]" == feed_body({})
 
 
+def test_saved_bodies_are_unchanged(run, odd_dir, tmp_path):
+    run(f"save-files {tmp_path}/saved --data {odd_dir}")
+    usable = ask(odd_dir, "SELECT body FROM feed_responses NATURAL JOIN usable_responses")
+    assert sorted((file.read_text(),) for file in tmp_path.glob("saved/*")) == sorted(usable)
+
+
+def test_an_upsert_equals_an_append_and_a_clean_up(spark, run, odd_dir, tmp_path):
+    for command, folder in [("append", "numbered"), ("uniquify", "numbered"), ("upsert", "merged")]:
+        run(f"{command} Stop {tmp_path}/{folder} --data {odd_dir}")
+    numbered = NumberedHistory(spark, f"{tmp_path}/numbered", STOPS).read()
+    merged = MergedHistory(spark, f"{tmp_path}/merged", STOPS).read()
+    assert bag(numbered, *STOPS.columns) == bag(merged, *STOPS.columns) != {}
+    with pytest.raises(ValueError, match="other columns"):
+        run(f"uniquify Trip {tmp_path}/numbered --data {odd_dir}")
+
+
 def test_a_query_is_run_by_name(spark, run, tiny_dir, tmp_path):
     run(f"query daily_volume_check --data {tiny_dir} --output {tmp_path}/volumes")
     assert spark.read.parquet(f"{tmp_path}/volumes").where("feed_missing").count() > 0
