@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.functions.clock import day_class
-from fleetloom.monitoring import consistency, fetches, records, topics
+from fleetloom.monitoring import consistency, fetches, profiles, records, topics
 from fleetloom.quality.breadcrumbs import check_breadcrumbs
 from fleetloom.quality.casting import TYPED_FIELDS, cast_breadcrumbs, reading_time
 from fleetloom.sources import pages
@@ -72,6 +72,11 @@ def trip_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_breadcrumbs(read_for_parsing(spark, data_dir, "breadcrumb_records")).audits()
 
 
+def rule_profile_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that only the intended or only the literal rules drop, by batch and rule."""
+    return profiles.verdict_changes(read_for_parsing(spark, data_dir, "breadcrumb_records"))
+
+
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, junk, range and length of each raw breadcrumb field per batch."""
     return records.profile_fields(read_for_parsing(spark, data_dir, "breadcrumb_records"))

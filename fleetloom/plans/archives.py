@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators.keyed import lookup
 from fleetloom.plans import tables
+from fleetloom.sources.feeds import is_first_row
 from fleetloom.sources.pages import is_stop_record
 from fleetloom.sources.warehouse import Table, Warehouse, loads_in
 
@@ -30,7 +31,7 @@ def archive_feed(elements: DataFrame, warehouse: Warehouse) -> None:
 
 def latest_usable_responses(elements: DataFrame) -> DataFrame:
     """Per day and source: the last usable ``response_id``, and how many others it ``replaced``."""
-    usable = elements.where(F.col("fault").isNull() & (F.coalesce("record_no", F.lit(0)) == 0))
+    usable = elements.where(F.col("fault").isNull() & is_first_row())
     return usable.groupBy(*_ENTRY).agg(
         F.max("response_id").alias("response_id"), (F.count("*") - 1).alias("replaced")
     )

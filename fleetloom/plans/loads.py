@@ -14,7 +14,7 @@ from fleetloom.quality.breadcrumbs import CheckedBreadcrumbs, check_breadcrumbs
 from fleetloom.quality.stops import check_stops
 from fleetloom.runtime import cached, staged, together
 from fleetloom.settings import DEFAULTS, Settings
-from fleetloom.sources.feeds import decode_elements, raw_readings, read_feed_files
+from fleetloom.sources.feeds import decode_elements, is_first_row, raw_readings, read_feed_files
 from fleetloom.sources.warehouse import Outputs, Warehouse, loads_in
 
 log = logging.getLogger(__name__)
@@ -78,15 +78,22 @@ def backfill(
 def load_feed_files(folder: str, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
     """Load saved feed files without a broker. Each file is a batch, named by its path.
 
-    The folder as a whole is one load, so loading it again adds nothing and loading another
-    folder appends.
+    Files that were loaded before are skipped. They are recorded as loaded last of all, so the run
+    after an interrupted one takes over its load and replaces whatever it had written.
     """
-    load = f"files-{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
+    loaded_files = warehouse.table(tables.FEED_FILES)
+    earlier_loads = loaded_files.loads()
+    load = f"files-{len(earlier_loads) + 1}"
     elements = read_feed_files(warehouse.spark, folder).withColumnRenamed("file", "batch_id")
+    if earlier_loads:
+        elements = elements.join(loaded_files.read(), "batch_id", "left_anti")
     decoded = staged(decode_elements(elements).drop("element"), "feed-elements")
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("load_id", F.lit(load))
+
     with check_breadcrumbs(raw_readings(decoded), settings).held() as checked:
         log.info("Loading %d readings from %s", checked.readings.count(), folder)
-        one_per_file = decoded.where(F.coalesce("record_no", F.lit(0)) == 0)
-        outputs = [*_breadcrumb_outputs(checked), (tables.FEED_FILES, one_per_file)]
-        labelled = [(spec, rows.withColumn("load_id", F.lit(load))) for spec, rows in outputs]
-        warehouse.replace([load], labelled)
+        outputs = [(spec, labelled(rows)) for spec, rows in _breadcrumb_outputs(checked)]
+        warehouse.replace([load], outputs)
+    loaded_files.write(labelled(decoded.where(is_first_row())))

@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 from enum import Enum
 
+# The topics that the GPS feed and the stop report are published to.
 BREADCRUMB_TOPIC = "breadcrumb_data"
 STOP_TOPIC = "stop_event"
 
+# The feeds' zone and date spelling, the speed conversion, and the speed that no bus reaches.
 LOCAL_ZONE = "America/Los_Angeles"
 FEED_DATE_FORMAT = "d-MMM-yy"
 MPH_PER_METRE_PER_SECOND = 2.236936

@@ -37,6 +37,11 @@ def split_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def is_first_row() -> Column:
+    """Picks exactly one row of each split response."""
+    return F.coalesce("record_no", F.lit(0)) == 0
+
+
 def decode_elements(elements: DataFrame) -> DataFrame:
     """Add the raw breadcrumb fields to split responses. Every row stays."""
     return decode(elements, F.col("element"), BREADCRUMB_FEED)

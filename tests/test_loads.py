@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from fleetloom.plans import archives, daily, loads, tables, trip_view
+from fleetloom.plans import archives, daily, loads, screening, tables, trip_view
 from fleetloom.settings import Settings
 from fleetloom.sources import feeds, pages
+from fleetloom.sources.inputs import read_table
 from fleetloom.sources.warehouse import Table, Warehouse
 from tests.builders import MONDAY, TUESDAY, feed_body, page, readings, reports, table
 from tests.support import bag
@@ -31,6 +32,22 @@ def test_a_batch_loaded_again_adds_nothing_and_another_batch_appends(spark, ware
     assert bag(quarantine, "rule", "record.meters") == {("junk", "?"): 2}
 
 
+def test_screening_accounts_for_every_record(spark, warehouse, odd_dir):
+    jobs = {
+        "breadcrumb_records": screening.screen_breadcrumbs,
+        "stop_records": screening.screen_stops,
+    }
+    sides = [
+        (tables.BREADCRUMB_QUARANTINE, tables.CLEAN_READINGS),
+        (tables.STOP_QUARANTINE, tables.CLEAN_STOPS),
+    ]
+    for (name, screen), specs in zip(jobs.items(), sides):
+        raw = read_table(spark, odd_dir, name)
+        screen(raw, warehouse)
+        sizes = [warehouse.table(spec).read().count() for spec in specs]
+        assert all(sizes) and sum(sizes) == raw.count()
+
+
 def test_a_backfill_can_empty_its_days_and_does_not_touch_others(spark, warehouse):
     raw = readings(spark, {}, {"batch_id": TUESDAY})
     loads.load_breadcrumbs(raw, warehouse)
@@ -61,7 +78,7 @@ def test_tables_outlive_their_catalog_until_set_up_drops_stop(spark, warehouse):
     assert rows_per_batch(reopened, tables.STOP) == {}
 
 
-def test_files_are_separate_batches_and_folders_append(warehouse, tmp_path):
+def test_files_are_separate_batches_and_each_is_loaded_once(warehouse, tmp_path):
     for name in ("a/1.json", "a/2.json", "b/1.json"):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(feed_body({}, {}))
@@ -69,8 +86,12 @@ def test_files_are_separate_batches_and_folders_append(warehouse, tmp_path):
     for folder in "aba":
         loads.load_feed_files(str(tmp_path / folder), warehouse)
     assert warehouse.table(tables.BREADCRUMB).read().count() == 3
+
+    (tmp_path / "a/3.json").write_text(feed_body({}))
+    loads.load_feed_files(str(tmp_path / "a"), warehouse)
+    assert warehouse.table(tables.BREADCRUMB).read().count() == 4
     loaded_files = warehouse.table(tables.FEED_FILES).read()
-    assert bag(loaded_files, "fault") == {(None,): 3, ("not_an_array",): 1}
+    assert bag(loaded_files, "fault") == {(None,): 4, ("not_an_array",): 1}
 
 
 def test_a_refetch_replaces_only_its_own_day_and_source(spark, warehouse):

@@ -1,11 +1,12 @@
 """Each quality rule at its limits, in the intended and in the literal profile."""
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetloom.monitoring.profiles import verdict_changes
 from fleetloom.quality.breadcrumbs import AUDITS, check_breadcrumbs
 from fleetloom.quality.stops import check_stops
 from fleetloom.settings import Profile, Settings
@@ -87,6 +88,18 @@ def test_first_failed_rule(spark, profile, cases, build, check):
     }
 
 
+def test_differences_between_the_profiles_are_listed_by_rule(spark):
+    records, expected = [], Counter()
+    for offset, (batch, intended, literal) in enumerate(BREADCRUMB_CASES.values()):
+        day = MONDAY + dt.timedelta(offset)
+        records += [{**record, "batch_id": day} for record in batch]
+        for strict, lax in zip(intended, literal or intended):
+            if (strict is OK) != (lax is OK):
+                expected[day, "intended" if strict else "literal", strict or lax] += 1
+    changes = verdict_changes(readings(spark, *records)).collect()
+    assert {row[:3]: row.records for row in changes} == expected != {}
+
+
 def test_audits_flag_trips_without_dropping_them(spark):
     raw = readings(
         spark,
