@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.catalog import all_queries
 from fleetloom.plans import daily, exports, history, loads, publishing, tables
+from fleetloom.session import session_builder
 from fleetloom.settings import BREADCRUMB_TOPIC, DEFAULTS, STOP_TOPIC, Settings
 from fleetloom.sources.brokers import Broker, FolderBroker, KafkaBroker
 from fleetloom.sources.database import Database
@@ -253,4 +254,4 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fleetloom").setLevel(logging.INFO)
-    args.job(SparkSession.builder.appName("fleetloom").getOrCreate(), args)
+    args.job(session_builder().getOrCreate(), args)

@@ -84,7 +84,7 @@ def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_and_replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late readings arrive and how many were already sent, within and across batches."""
-    return records.lateness_and_replays(read_table(spark, data_dir, "breadcrumb_records"))
+    return records.lateness_and_replays(read_for_parsing(spark, data_dir, "breadcrumb_records"))
 
 
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,9 +96,10 @@ class NumberedHistory:
                 if str(day) not in appended:
                     first_ids[day], last_id = last_id + 1, last_id + size
             if first_ids:
-                new = number_rows(rows.where(F.col("batch_id").isin(*first_ids)), first_ids)
-                batches = [*appended, *map(str, first_ids)]
-                self.table.merge(new, lambda both: both, last_id=last_id, batches=batches)
+                new = rows.where(F.col("batch_id").isin(*first_ids))
+                numbered = number_rows(new, first_ids).drop("arrival")
+                grown = self.table.read(self.table.parts_of(new)).unionByName(numbered)
+                self.table.commit(grown, last_id=last_id, batches=[*appended, *map(str, first_ids)])
 
     def uniquify(self) -> None:
         """Keep only the highest id of each natural key. Rows with a null in the key all stay."""

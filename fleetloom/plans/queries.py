@@ -244,7 +244,7 @@ def stop_page_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the messages that are not JSON objects in a dead-letter table, with the reason."""
-    rejected = records.rejected_messages(read_table(spark, data_dir, "topic_messages"))
+    rejected = records.rejected_messages(read_for_parsing(spark, data_dir, "topic_messages"))
     letters = rejected.withColumn("batch_id", records.batch_of_message())
     return _written(tables.DEAD_LETTERS, letters, "string").select(
         *schemas.MESSAGE_ID, "reason", records.payload_bytes().alias("value_bytes")

@@ -4,7 +4,7 @@ from fleetloom import schemas
 from fleetloom.quality.casting import TEXT_FIELDS, TYPED_FIELDS
 from fleetloom.sources.warehouse import TableSpec
 
-BREADCRUMB = TableSpec("BreadCrumb", schemas.BREADCRUMB)
+BREADCRUMB = TableSpec("BreadCrumb", schemas.BREADCRUMB, sorted_by=["trip_id", "tstamp"])
 TRIP = TableSpec("Trip", schemas.TRIP)
 STOP = TableSpec("Stop", schemas.STOP)
 

@@ -68,5 +68,6 @@ def decode_messages(messages: DataFrame, feed: Feed) -> DataFrame:
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that are not records, whole and with a ``reason``. Redeliveries count once."""
-    rejected = messages.where(~is_object(payload_text())).dropDuplicates(schemas.MESSAGE_ID)
+    judged = parse_once(messages, "is_record", is_object(payload_text()))
+    rejected = judged.where("NOT is_record").drop("is_record").dropDuplicates(schemas.MESSAGE_ID)
     return rejected.withColumn("reason", reject_reason())

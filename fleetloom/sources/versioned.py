@@ -61,6 +61,10 @@ class VersionedTable:
         ]
         return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
 
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that these rows belong in."""
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
         return not self._current()
@@ -90,8 +94,7 @@ class VersionedTable:
         Returns those parts.
         """
         with cached(changes.select(*self.columns)) as new:
-            parts = {part for (part,) in new.select(self._part).distinct().collect()}
-            if parts:
+            if parts := self.parts_of(new):
                 self.commit(combine(self.read(parts).unionByName(new)), **notes)
         return parts
 

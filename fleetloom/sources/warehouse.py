@@ -37,12 +37,17 @@ def loads_in(rows: DataFrame) -> set[str]:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and layout. ``subpartitions`` divide each load further."""
+    """A table's name and layout.
+
+    ``subpartitions`` divide each load further. ``sorted_by`` orders the rows of each file, which
+    makes it smaller and lets readers skip most of it when they look for a value.
+    """
 
     name: str
     columns: Columns
     file_format: str = "parquet"
     subpartitions: Columns = field(default_factory=dict)
+    sorted_by: Sequence[str] = ()
 
 
 Outputs = Sequence[tuple[TableSpec, DataFrame]]
@@ -118,6 +123,7 @@ class Table:
             # Files of even size: small loads share a task and large ones are split.
             .hint("rebalance", "load_id")
             .observe(written, F.count("*").alias("rows"), F.collect_set("load_id").alias("loads"))
+            .sortWithinPartitions(*self._partitions, *self.spec.sorted_by)
             .write.insertInto(self.name, overwrite=True)
         )
         outcome = written.get

@@ -3,8 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from fleetloom.session import session_builder
 from fleetloom.sources.warehouse import Warehouse
 from tests import odd_tables
 
@@ -13,7 +13,8 @@ from tests import odd_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
