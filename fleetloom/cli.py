@@ -19,13 +19,33 @@ from fleetloom.settings import BREADCRUMB_TOPIC, DEFAULTS, STOP_TOPIC, Settings
 from fleetloom.sources.brokers import Broker, FolderBroker, KafkaBroker
 from fleetloom.sources.database import Database
 from fleetloom.sources.feeds import save_bodies
-from fleetloom.sources.inputs import read_for_parsing, read_table
+from fleetloom.sources.inputs import read_for_parsing, read_table, stream_table
 from fleetloom.sources.warehouse import Warehouse
-from fleetloom.streaming import consumers, messages
+from fleetloom.streaming import consumers, fleet, messages, trips
 from fleetloom.streaming.running import ProgressLogger, StreamJob
 
 Arguments = argparse.Namespace
 
+# The streaming jobs, each with the input tables that it needs besides its stream.
+_MESSAGE_JOBS = {
+    "dump": (messages.dump_text, []),
+    "counts": (messages.count_messages, []),
+    "idle-batches": (messages.cut_idle_batches, []),
+    "distinct-payloads": (messages.pass_distinct_payloads, []),
+    "fixed-trip": (trips.match_trips, []),
+    "stop-reports": (trips.apply_stop_reports, ["stored_stops"]),
+}
+_READING_JOBS = {
+    "positions": (fleet.track_last_positions, []),
+    "route-speeds": (fleet.track_route_speeds, ["stop_records"]),
+    "odometers": (fleet.alert_on_odometers, []),
+}
+
+
+def set_up(spark: SparkSession, args: Arguments) -> None:
+    """Drop the warehouse's Stop table with all its rows, and create it anew."""
+    loads.set_up(_warehouse(spark, args))
+
 
 def run_daily(spark: SparkSession, args: Arguments) -> None:
     """Archive and load the fetched feeds."""
@@ -95,10 +115,16 @@ def consume(spark: SparkSession, args: Arguments) -> None:
     _run_stream(spark, job(stream, _warehouse(spark, args), _settings(args)), args)
 
 
-def dump(spark: SparkSession, args: Arguments) -> None:
-    """Dump a topic to text files in a folder."""
-    stream = _broker(spark, args).subscribe(args.topic)
-    _run_stream(spark, messages.dump_text(stream, args.folder), args)
+def watch(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on both topics, keeping its output and checkpoint in a folder."""
+    stream = _broker(spark, args).subscribe(BREADCRUMB_TOPIC, STOP_TOPIC)
+    _run_stream(spark, _stream_job(_MESSAGE_JOBS, stream, args), args)
+
+
+def track(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on decoded readings, keeping its output and checkpoint in a folder."""
+    stream = stream_table(spark, args.data, "breadcrumb_records")
+    _run_stream(spark, _stream_job(_READING_JOBS, stream, args), args)
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -153,6 +179,14 @@ def _broker(spark: SparkSession, args: Arguments) -> Broker:
     return FolderBroker(spark, args.topic_folder, args.partitions)
 
 
+def _stream_job(jobs: dict, stream: DataFrame, args: Arguments) -> StreamJob:
+    job, needed = jobs[args.name]
+    if needed and not args.data:
+        raise SystemExit(f"{args.name} needs --data, a folder with {', '.join(needed)}")
+    inputs = (read_table(stream.sparkSession, args.data, table) for table in needed)
+    return job(stream, *inputs, args.folder)
+
+
 def _run_stream(spark: SparkSession, job: StreamJob, args: Arguments) -> None:
     if args.every:
         spark.streams.addListener(ProgressLogger())
@@ -199,8 +233,21 @@ def _rule_options(parser: argparse.ArgumentParser) -> None:
         parser.add_argument(flag, type=field.type, default=default, help=f"default: {shown}")
 
 
-def _broker_options(parser: argparse.ArgumentParser) -> None:
+def _watch_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=_MESSAGE_JOBS)
+    parser.add_argument("--data", help="folder with the input tables, if the job needs any")
+
+
+def _track_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=_READING_JOBS)
+
+
+def _topic_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic", choices=[BREADCRUMB_TOPIC, STOP_TOPIC], required=True)
+    _broker_options(parser)
+
+
+def _broker_options(parser: argparse.ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     where.add_argument("--topic-folder", help="folder that stands in for a broker")
@@ -224,6 +271,7 @@ def _query_options(parser: argparse.ArgumentParser) -> None:
 
 
 _COMMANDS: dict[Callable, list[Callable]] = {
+    set_up: [_warehouse_options],
     run_daily: [_data_option, _day_option, _warehouse_options, _rule_options],
     load: [_data_option, _day_option, _warehouse_options, _rule_options],
     save_files: [_folder_option, _data_option, _day_option],
@@ -232,10 +280,11 @@ _COMMANDS: dict[Callable, list[Callable]] = {
     append: [_history_options, _data_option, _day_option, _rule_options],
     uniquify: [_history_options, _data_option],
     upsert: [_history_options, _data_option, _day_option, _rule_options],
-    publish: [_data_option, _day_option, _warehouse_options, _broker_options],
-    replay: [_folder_option, _day_option, _broker_options],
-    consume: [_broker_options, _stream_option, _warehouse_options, _rule_options],
-    dump: [_folder_option, _broker_options, _stream_option],
+    publish: [_data_option, _day_option, _warehouse_options, _topic_options],
+    replay: [_folder_option, _day_option, _topic_options],
+    consume: [_topic_options, _stream_option, _warehouse_options, _rule_options],
+    watch: [_watch_options, _folder_option, _broker_options, _stream_option],
+    track: [_track_option, _folder_option, _data_option, _stream_option],
     export: [_day_option, _warehouse_options, _database_options],
     query: [_query_options, _data_option],
 }

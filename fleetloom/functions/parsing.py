@@ -15,13 +15,15 @@ _BLANK = r"(?i)\A *+(?:nan)? *+\z"
 _DIGITS = r"\A-?[0-9]+\z"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"\A *+{_MANTISSA}(?:[eE][+-]?[0-9]++)? *+\z"
+_ZERO = rf"\A(?![^eE]*[1-9]){_NUMBER}"
 _FEED_DATE = r"\A *+[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2} *+\z"
 
 # This type holds every bigint. The pattern keeps out fractions so small that it would lose them.
 _EXACT = "decimal(38,19)"
+_NO_FRACTION = "." + "0" * 19
 _MAYBE_WHOLE = (
-    rf"\A *+(?:{_MANTISSA}[eE]\+?[0-9]{{1,4}}"
-    r"|[+-]?(?:[0-9]++\.?0*+|\.0++)(?:[eE]-0*1?[0-9])?) *+\z"
+    rf"\A *+(?:{_MANTISSA}[eE]\+?0*[0-9]{{1,4}}"
+    r"|[+-]?[0-9]++\.?0*+(?:[eE]-0*1?[0-9])?) *+\z"
 )
 
 
@@ -43,13 +45,13 @@ def to_double(text: str) -> Column:
 
 def to_whole(text: str, sql_type: str = "bigint") -> Column:
     """A whole number that fits the type: ``16``, ``16.0`` and ``1.6e1`` are all 16."""
-    exact = f"try_cast({text} AS {_EXACT})"
-    return F.expr(f"""
-        CASE
-          WHEN {text} RLIKE r'{_DIGITS}' THEN try_cast({text} AS {sql_type})
-          WHEN {text} RLIKE r'{_MAYBE_WHOLE}' AND {exact} % 1 = 0
-            THEN try_cast({exact} AS {sql_type})
-        END""")
+    in_full = f"try_cast(try_cast({text} AS {_EXACT}) AS string)"
+    digits = f"""
+        CASE WHEN {text} RLIKE r'{_DIGITS}' THEN {text}
+             WHEN {text} RLIKE r'{_ZERO}' THEN '0'
+             WHEN {text} RLIKE r'{_MAYBE_WHOLE}' THEN replace({in_full}, '{_NO_FRACTION}')
+        END"""
+    return F.expr(f"try_cast({digits} AS {sql_type})")
 
 
 def to_date(text: str, date_format: str = FEED_DATE_FORMAT) -> Column:

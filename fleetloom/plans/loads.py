@@ -71,6 +71,8 @@ def backfill(
     raw: DataFrame, warehouse: Warehouse, first: dt.date, last: dt.date, settings: Settings
 ) -> None:
     """Load the readings of a range of days again, under new settings. Other days stay as is."""
+    if first > last:
+        raise ValueError(f"The range from {first} to {last} has no days")
     days = [str(first + dt.timedelta(offset)) for offset in range((last - first).days + 1)]
     load_breadcrumbs(raw.where(F.col("batch_id").between(first, last)), warehouse, settings, days)
 

@@ -1,5 +1,7 @@
 """Column names and SQL types of the data at each stage: fetched, published, decoded, loaded."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 Columns = dict[str, str]
 
 
@@ -8,6 +10,12 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
 
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """An empty frame with these columns."""
+    nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
+    return spark.range(0).selectExpr(*nulls)
+
+
 # One fetch of the GPS feed, and one fetch of the stop report.
 _FETCH = {"batch_id": "date", "source_id": "bigint", "status": "int"}
 FEED_RESPONSE = {"response_id": "bigint", **_FETCH, "body": "string"}

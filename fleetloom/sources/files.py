@@ -35,11 +35,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and any above it, unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The path as the operating system knows it; None if it is on HDFS or an object store."""
-    file_system, location = _resolve(spark, path)
-    uri = file_system.makeQualified(location).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
+    scheme, _, rest = absolute(spark, path).partition(":")
+    return rest if scheme == "file" else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

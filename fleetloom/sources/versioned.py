@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.clock import local_date
 from fleetloom.runtime import cached
-from fleetloom.schemas import Columns, ddl
+from fleetloom.schemas import Columns, ddl, no_rows
 from fleetloom.sources import files
 
 _POINTER = "_current.json"
@@ -59,6 +59,8 @@ class VersionedTable:
             for part, version in self._current().get("parts", {}).items()
             if parts is None or part in parts
         ]
+        if not folders:
+            return no_rows(self.spark, self.columns)
         return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
 
     def parts_of(self, rows: DataFrame) -> set[str]:

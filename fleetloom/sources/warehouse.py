@@ -10,6 +10,7 @@ import threading
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,11 +59,13 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = files.absolute(spark, root)
         self.database = database or f"fleetloom_{hashlib.sha1(self.root.encode()).hexdigest()[:12]}"
         self._tables: dict[str, Table] = {}
         self._lock = threading.Lock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION ?", [self.root])
+        if database and unquote(spark.catalog.getDatabase(database).locationUri) != self.root:
+            raise ValueError(f"The database {database} belongs to another folder than {root}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -151,6 +154,7 @@ class Table:
         )
 
     def _create(self) -> None:
+        files.make_folder(self.spark, self.folder)
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self._columns)})
                 USING {self.spec.file_format}
@@ -160,5 +164,5 @@ class Table:
             [self.folder],
         )
         # A session without a lasting catalog finds the loads of earlier sessions on disk.
-        if files.exists(self.spark, self.folder):
+        if files.list_names(self.spark, self.folder):
             self.spark.catalog.recoverPartitions(self.name)

@@ -32,6 +32,7 @@ def test_publishing_and_consuming_equals_the_daily_run(spark, run, tiny_dir, tmp
 def test_one_day_is_loaded_exported_and_backfilled(spark, run, tiny_dir, warehouse):
     day, rows = min(ask(tiny_dir, "SELECT batch_id, count(*) FROM new_breadcrumbs GROUP BY 1"))
     where = f"--warehouse {warehouse.root}"
+    run(f"set-up {where}")
     run(f"load --data {tiny_dir} --day {day} {where}")
     with embedded_database(spark) as database:
         run(f"export --url {database.url} --set-up --day {day} {where}")
@@ -48,7 +49,7 @@ def test_saved_files_are_loaded_replayed_and_dumped(run, warehouse, tmp_path):
     assert warehouse.table(tables.TRIP).read().count() == 1
     topic = f"--topic breadcrumb_data --topic-folder {tmp_path}/topics"
     run(f"replay {tmp_path}/saved {topic}")
-    run(f"dump {tmp_path}/dump {topic}")
+    run(f"watch dump {tmp_path}/dump --topic-folder {tmp_path}/topics")
     (dumped,) = tmp_path.glob("dump/lines/topic=breadcrumb_data/part-*")
     assert f"[{dumped.read_text().strip()}]" == feed_body({})
 
@@ -69,6 +70,12 @@ def test_an_upsert_equals_an_append_and_a_clean_up(spark, run, odd_dir, tmp_path
         run(f"uniquify Trip {tmp_path}/numbered --data {odd_dir}")
 
 
+def test_a_second_run_of_a_stream_finds_nothing_new(run, tiny_dir, tmp_path):
+    for _ in range(2):
+        run(f"track route-speeds {tmp_path}/speeds --data {tiny_dir}")
+    assert len(list(tmp_path.glob("speeds/panes/v*"))) == 1
+
+
 def test_a_query_is_run_by_name(spark, run, tiny_dir, tmp_path):
     run(f"query daily_volume_check --data {tiny_dir} --output {tmp_path}/volumes")
     assert spark.read.parquet(f"{tmp_path}/volumes").where("feed_missing").count() > 0

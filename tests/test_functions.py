@@ -5,7 +5,9 @@ The broken JSON in here is made up for the tests.
 
 import datetime as dt
 import json
+import math
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ WHOLE = {
     "1.6e1": 16,
     "160E-1": 16,
     "-0": 0,
+    "0.0": 0,
+    "5e-1": None,
     "9223372036854775807.0": 2**63 - 1,
     "9007199254740993": 2**53 + 1,
     **dict.fromkeys(["9223372036854775808", "0.5", "1e-30", "1e999", "1.00000000000000000000001"]),
@@ -52,6 +56,20 @@ def test_typing(spark, configure, ansi, sql_type, cases):
     assert dict(zip(cases, evaluate(spark, parsing.to_type("text", sql_type), cases))) == cases
 
 
+def test_random_spellings_agree_with_exact_arithmetic(spark):
+    dice = random.Random(2)
+    texts = {"".join(dice.choices("0001259..eE+- ", k=dice.randint(1, 6))) for _ in range(40_000)}
+    typed = F.struct(parsing.to_whole("text"), parsing.to_double("text"))
+    for text, found in zip(texts, evaluate(spark, typed, texts)):
+        try:
+            exact, nearest = Fraction(text), float(text)
+        except ValueError:
+            assert tuple(found) == (None, None), text
+            continue
+        whole = exact if exact.denominator == 1 and abs(exact) < 2**63 else None
+        assert tuple(found) == (whole, nearest if math.isfinite(nearest) else None), text
+
+
 def test_an_int_must_fit(spark):
     texts = ["2147483647", "2147483648", "3e9"]
     assert evaluate(spark, parsing.to_whole("text", "int"), texts) == [2**31 - 1, None, None]

@@ -1,6 +1,7 @@
 """Loads, archives and the view: what reruns replace, and what they leave alone."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from fleetloom.plans import archives, daily, loads, screening, tables, trip_view
 from fleetloom.settings import Settings
 from fleetloom.sources import feeds, pages
+from fleetloom.sources.files import mounted_path
 from fleetloom.sources.inputs import read_table
 from fleetloom.sources.warehouse import Table, Warehouse
 from tests.builders import MONDAY, TUESDAY, feed_body, page, readings, reports, table
@@ -19,7 +21,8 @@ def rows_per_batch(warehouse, spec):
 
 
 def files_of(warehouse, spec, day):
-    return sorted(Path(warehouse.table(spec).folder).glob(f"load_id={day}/part-*"))
+    folder = mounted_path(warehouse.spark, warehouse.table(spec).folder)
+    return sorted(Path(folder).glob(f"load_id={day}/part-*"))
 
 
 def test_a_batch_loaded_again_adds_nothing_and_another_batch_appends(spark, warehouse):
@@ -78,6 +81,15 @@ def test_tables_outlive_their_catalog_until_set_up_drops_stop(spark, warehouse):
     assert rows_per_batch(reopened, tables.STOP) == {}
 
 
+def test_a_database_belongs_to_one_folder_however_that_is_spelt(spark, tmp_path):
+    root = tmp_path / "the lake's 100%"
+    loads.load_stops(reports(spark, {}), Warehouse(spark, os.path.relpath(root), "spelling"))
+    assert (root / "Stop" / f"load_id={MONDAY}").is_dir()
+    assert rows_per_batch(Warehouse(spark, f"{root}/", "spelling"), tables.STOP) == {MONDAY: 1}
+    with pytest.raises(ValueError, match="another folder"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), "spelling")
+
+
 def test_files_are_separate_batches_and_each_is_loaded_once(warehouse, tmp_path):
     for name in ("a/1.json", "a/2.json", "b/1.json"):
         (tmp_path / name).parent.mkdir(exist_ok=True)

@@ -31,7 +31,8 @@ def test_validation_scans_and_parses_its_input_once(spark, tiny_dir, capsys, res
 
 
 def test_generated_parsing_code_is_short_enough_to_be_compiled(spark, tiny_dir, capsys):
-    rows = check_breadcrumbs(read_table(spark, tiny_dir, "breadcrumb_records")).breadcrumbs()
+    raw = read_table(spark, tiny_dir, "breadcrumb_records").withColumn("origin", F.col("seq") % 4)
+    rows = check_breadcrumbs(raw).breadcrumbs()
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, capsys, "codegen"))
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
