@@ -3,6 +3,6 @@ WITH gaps AS (
   FROM topic_messages
   WINDOW timeline AS (PARTITION BY topic ORDER BY msg_time)
 )
-SELECT *, 1 + count(*) FILTER (silence > 10000000) OVER timeline AS batch_no
+SELECT *, (sum(if(silence <= 10000000, 0, 1)) OVER timeline)::BIGINT AS batch_no
 FROM gaps
 WINDOW timeline AS (PARTITION BY topic ORDER BY msg_time)

@@ -1,12 +1,12 @@
 -- screened_readings := literally_screened_readings
-WITH headed AS (
-  SELECT * FROM sequenced_readings
-  WHERE rule IS NULL
-  QUALIFY direction BETWEEN 1 AND 359
-       OR count(*) FILTER (direction < 0 OR direction > 359) OVER (PARTITION BY batch_id) = 0
+WITH remaining AS (
+  SELECT * FROM sequenced_readings WHERE rule IS NULL
+), headed AS (
+  SELECT * FROM remaining
+  WHERE direction BETWEEN 1 AND 359
+     OR batch_id NOT IN (SELECT batch_id FROM remaining WHERE direction < 0 OR direction > 359)
 )
 SELECT DISTINCT batch_id, tstamp, latitude, longitude, direction, speed, trip_id
 FROM headed
-WINDOW batch AS (PARTITION BY batch_id)
-QUALIFY act_time >= 0
-     OR (count(*) FILTER (act_time < 0) OVER batch = 0 AND count(act_time) OVER batch > 0)
+WHERE act_time >= 0
+   OR batch_id IN (SELECT batch_id FROM headed GROUP BY batch_id HAVING bool_and(act_time >= 0))
