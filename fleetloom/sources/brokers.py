@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetloom import schemas
 from fleetloom.operators.keyed import lookup
-from fleetloom.operators.sequence import look_back, sum_before
+from fleetloom.operators.sequence import counter_block, look_back, sum_before
 from fleetloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ class FolderBroker:
             outgoing.withColumn("msg_partition", _partition_of_origin(self.partitions)),
             log_key,
             ["origin", "position"],
-            F.col("origin"),
+            F.struct("origin", counter_block(F.col("position"))),
             msg_offset=sum_before(F.lit(1)),
         )
         if files.exists(self.spark, self.path):

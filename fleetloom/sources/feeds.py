@@ -18,6 +18,7 @@ from fleetloom.sources.records import BREADCRUMB_FEED, decode
 ship_with_tasks(__name__)
 
 HTTP_OK = 200
+LARGE_BODY_BYTES = 4 * 2**20
 
 
 def split_responses(responses: DataFrame) -> DataFrame:
@@ -27,6 +28,18 @@ def split_responses(responses: DataFrame) -> DataFrame:
     disappears: an empty or unusable one keeps a single row without an element, and ``fault``
     tells what is wrong with the latter.
     """
+    return _split_evenly(responses.withColumn("size", F.octet_length("body")))
+
+
+def _split_evenly(sized: DataFrame) -> DataFrame:
+    """Deal out the elements of large bodies, one of which can hold a whole day, to all tasks."""
+    is_large = F.col("size").isNotNull() & (F.col("size") > LARGE_BODY_BYTES)
+    small, large = (_split(sized.where(which).drop("size")) for which in (~is_large, is_large))
+    tasks = sized.sparkSession.sparkContext.defaultParallelism
+    return small.unionByName(large.repartition(tasks, "record_no"))
+
+
+def _split(responses: DataFrame) -> DataFrame:
     delivered = F.col("status").eqNullSafe(HTTP_OK)
     split = responses.withColumn("_elements", F.when(delivered, array_elements(F.col("body"))))
     fault = F.when(~delivered, "bad_status").when(F.col("_elements").isNull(), "not_an_array")
@@ -87,4 +100,4 @@ def response_id_of(file: str) -> Column:
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The elements of all JSON-array files under a folder, by ``file``, split like responses."""
     saved = read_whole_files(spark, folder).withColumnRenamed("text", "body")
-    return split_responses(saved.withColumn("status", F.lit(HTTP_OK))).drop("status")
+    return _split_evenly(saved.withColumn("status", F.lit(HTTP_OK))).drop("status")

@@ -10,8 +10,10 @@ from fleetloom.quality.breadcrumbs import check_breadcrumbs
 from fleetloom.quality.stops import check_stops
 from fleetloom.runtime import cached, scratch_path, staged
 from fleetloom.settings import Profile, Settings
+from fleetloom.sources.feeds import LARGE_BODY_BYTES, split_responses
 from fleetloom.sources.inputs import read_table
-from tests.builders import READING, REPORT
+from tests.builders import MONDAY, READING, REPORT, feed_body, table
+from tests.support import bag
 
 # The JVM leaves longer methods to its interpreter, which makes parsing three times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -86,6 +88,15 @@ def test_one_batch_with_a_dominant_trip_is_spread_over_the_tasks(spark, profile,
     assert sum(per_task) == 30_000 and max(per_task) < 30_000 / 4
 
 
+def test_the_elements_of_a_large_response_are_spread_over_the_tasks(spark):
+    body = feed_body(*[{}] * 16_000)
+    assert len(body) > LARGE_BODY_BYTES
+    responses = table(spark, "feed_responses", [(1, MONDAY, 1, 200, body), (2, MONDAY, 1, 0, None)])
+    elements = split_responses(responses).withColumn("task", F.spark_partition_id())
+    assert bag(elements, "record_no") == {(place,): 1 for place in [*range(16_000), None]}
+    assert max(bag(elements, "task").values()) < 2 * 16_000 / spark.sparkContext.defaultParallelism
+
+
 def test_one_day_of_the_wide_table_is_read_alone(spark, tiny_dir, capsys):
     wide = all_queries()["breadcrumbs_with_route"](spark, tiny_dir)
     plan = plan_of(wide.where("local_date = DATE '2023-11-01'"), capsys)
