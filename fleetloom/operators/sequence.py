@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetloom.operators.keyed import lookup
+
 ROWS_PER_BLOCK = 65_536
 
 
@@ -110,8 +112,7 @@ def flag_not_rising(
     current = F.col(value)
     falls_between = F.col("low") < F.lag("high").over(in_group.orderBy("_block"))
     broken = (
-        blocked.withColumn("_among", among)
-        .where("_among")
+        blocked.where(among)
         .withColumn("falls", current.isNull() | (current < F.lag(current).over(in_block)))
         .groupBy(*keys, "_block")
         .agg(
@@ -122,10 +123,7 @@ def flag_not_rising(
         .withColumn("falls", F.col("falls") | falls_between)
         .withColumn(flag, F.bool_or("falls").over(in_group))
         .where(flag)
-        .select(F.struct(*keys, "_block").alias("_piece"), flag)
-    )
-    return (
-        blocked.join(broken, F.struct(*keys, "_block") == F.col("_piece"), "left")
-        .withColumn(flag, F.col(flag).isNotNull())
-        .drop("_block", "_piece")
+        .select(*keys, "_block", flag)
     )
+    flagged = lookup(blocked, broken, [*keys, "_block"])
+    return flagged.withColumn(flag, F.col(flag).isNotNull()).drop("_block")

@@ -57,7 +57,7 @@ def check_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> "Checked
     raw = with_arrival(raw)
     flagged = flag_not_rising(
         shared(_collapse_copies(cast_breadcrumbs(raw, settings), settings)),
-        ["batch_id", "trip_id"],
+        ["trip_id", "batch_id"],
         "arrival",
         counter_block(F.col("arrival")),
         value="meters",
@@ -149,7 +149,7 @@ class CheckedBreadcrumbs:
 
     @contextmanager
     def held(self) -> Iterator["CheckedBreadcrumbs"]:
-        """Validate only once for several tables. The text fields, which none has, are left out."""
+        """Cache the readings for the block, without the text fields that loads do not need."""
         with cached(self.readings.drop(*TEXT_FIELDS)) as readings:
             yield replace(self, readings=readings)
 
@@ -179,6 +179,7 @@ class CheckedBreadcrumbs:
 
     def quarantine(self) -> DataFrame:
         """Every dropped record with its place, its first failed rule and its raw fields."""
+        # The records that have no verdict are those that were merged into an earlier copy.
         verdicts = self.readings.select("arrival", "batch_id", "rule", F.lit(True).alias("found"))
         rule = F.when(F.col("found"), F.col("rule")).otherwise("repeat")
         judged = lookup(self.raw, verdicts, ["arrival", "batch_id"]).withColumn("rule", rule)

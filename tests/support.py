@@ -5,7 +5,7 @@ from collections import Counter
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from fleetloom.sources.inputs import INPUT_TABLES
 from fleetloom.specifications import with_steps
@@ -25,7 +25,7 @@ def ask(data_dir: str, statement: str) -> list[tuple]:
     return connect(data_dir).sql(with_steps(statement)).fetchall()
 
 
-def bag(rows: DataFrame, *columns: str) -> Counter:
+def bag(rows: DataFrame, *columns: Column | str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, rows.select(*columns or "*").collect()))
 

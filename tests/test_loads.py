@@ -2,6 +2,7 @@
 
 import json
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,21 @@ def files_of(warehouse, spec, day):
     return sorted(Path(folder).glob(f"load_id={day}/part-*"))
 
 
+@contextmanager
+def failing_write(monkeypatch, spec):
+    """Expect the block to fail because one table cannot be written."""
+    write = Table.write
+
+    def write_or_fail(self, rows):
+        if self.spec is spec:
+            raise OSError("disk full")
+        return write(self, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "write", write_or_fail)
+        yield
+
+
 def test_a_batch_loaded_again_adds_nothing_and_another_batch_appends(spark, warehouse):
     for day in (MONDAY, MONDAY, TUESDAY):
         loads.load_breadcrumbs(readings(spark, {}, {}, {"meters": "?"}, day=day), warehouse)
@@ -106,6 +122,29 @@ def test_files_are_separate_batches_and_each_is_loaded_once(warehouse, tmp_path)
     assert bag(loaded_files, "fault") == {(None,): 4, ("not_an_array",): 1}
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_saved_bodies_read_back_as_their_responses(spark, odd_dir, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(feeds, "mounted_path", lambda *_: None)
+    responses = read_table(spark, odd_dir, "feed_responses")
+    feeds.save_bodies(responses, f"{tmp_path}/saved")
+    saved = feeds.read_feed_files(spark, f"{tmp_path}/saved")
+    usable = feeds.split_responses(responses).where("fault IS NULL")
+    found = bag(saved, feeds.response_id_of("file"), "record_no", "element")
+    assert found == bag(usable, "response_id", "record_no", "element") != {}
+
+
+def test_an_interrupted_file_load_is_finished_without_doubling(warehouse, tmp_path, monkeypatch):
+    (tmp_path / "saved").mkdir()
+    (tmp_path / "saved/1.json").write_text(feed_body({}))
+    with failing_write(monkeypatch, tables.TRIP):
+        loads.load_feed_files(f"{tmp_path}/saved", warehouse)
+    (tmp_path / "saved/2.json").write_text(feed_body({}))
+    loads.load_feed_files(f"{tmp_path}/saved", warehouse)
+    for spec in (tables.BREADCRUMB, tables.TRIP):
+        assert list(bag(warehouse.table(spec).read(), "batch_id").values()) == [1, 1]
+
+
 def test_a_refetch_replaces_only_its_own_day_and_source(spark, warehouse):
     def archive(*responses):
         elements = feeds.split_responses(table(spark, "feed_responses", responses))
@@ -140,15 +179,7 @@ def test_day_by_day_runs_with_an_interruption_equal_one_run(spark, warehouse, mo
     replies = [(1, MONDAY, 1, 200, body), (2, TUESDAY, 1, 200, body)]
     responses = table(spark, "feed_responses", replies)
     fetched = table(spark, "stop_pages", [(1, MONDAY, 1, 500, None), (2, TUESDAY, 1, 200, html)])
-    write = Table.write
-
-    def fail_on_trip(self, rows):
-        if self.spec is tables.TRIP:
-            raise OSError("disk full")
-        return write(self, rows)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "write", fail_on_trip)
+    with failing_write(monkeypatch, tables.TRIP):
         daily.run_daily(responses, fetched, warehouse, day=MONDAY)
     for day in (MONDAY, TUESDAY):
         daily.run_daily(responses, fetched, warehouse, day=day)

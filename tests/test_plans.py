@@ -12,6 +12,7 @@ from fleetloom.runtime import cached, scratch_path, staged
 from fleetloom.settings import Profile, Settings
 from fleetloom.sources.feeds import LARGE_BODY_BYTES, split_responses
 from fleetloom.sources.inputs import read_table
+from fleetloom.sources.warehouse import TableSpec
 from tests.builders import MONDAY, READING, REPORT, feed_body, table
 from tests.support import bag
 
@@ -97,6 +98,13 @@ def test_the_elements_of_a_large_response_are_spread_over_the_tasks(spark):
     assert max(bag(elements, "task").values()) < 2 * 16_000 / spark.sparkContext.defaultParallelism
 
 
+def test_one_large_day_is_written_by_many_tasks(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    written = warehouse.table(TableSpec("numbers", {"id": "bigint"}, sorted_by=["id"]))
+    written.write(spark.range(0, 80_000, numPartitions=8).withColumn("batch_id", F.lit(MONDAY)))
+    assert len(written.read().inputFiles()) == 8
+
+
 def test_one_day_of_the_wide_table_is_read_alone(spark, tiny_dir, capsys):
     wide = all_queries()["breadcrumbs_with_route"](spark, tiny_dir)
     plan = plan_of(wide.where("local_date = DATE '2023-11-01'"), capsys)
