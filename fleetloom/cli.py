@@ -103,6 +103,15 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     job(fetched, _warehouse(spark, args), _broker(spark, args))
 
 
+def republish(spark: SparkSession, args: Arguments) -> None:
+    """Publish a day of one feed's archive again, by default today."""
+    job = {
+        BREADCRUMB_TOPIC: publishing.replay_feed_archive,
+        STOP_TOPIC: publishing.replay_stop_archive,
+    }[args.topic]
+    job(_warehouse(spark, args), _broker(spark, args), args.day or dt.date.today())
+
+
 def replay(spark: SparkSession, args: Arguments) -> None:
     """Publish a folder of saved JSON-array files under a day, by default today."""
     publishing.replay_files(spark, args.folder, _broker(spark, args), args.day, args.topic)
@@ -281,6 +290,7 @@ _COMMANDS: dict[Callable, list[Callable]] = {
     uniquify: [_history_options, _data_option],
     upsert: [_history_options, _data_option, _day_option, _rule_options],
     publish: [_data_option, _day_option, _warehouse_options, _topic_options],
+    republish: [_day_option, _warehouse_options, _topic_options],
     replay: [_folder_option, _day_option, _topic_options],
     consume: [_topic_options, _stream_option, _warehouse_options, _rule_options],
     watch: [_watch_options, _folder_option, _broker_options, _stream_option],

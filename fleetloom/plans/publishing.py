@@ -41,6 +41,13 @@ def replay_files(
         return broker.publish(_element_messages(elements, topic, day, "file"))
 
 
+def replay_feed_archive(warehouse: Warehouse, broker: Broker, day: dt.date) -> int:
+    """Publish one day's archived GPS feed again, under that day's key."""
+    archived = warehouse.table(tables.FEED_ARCHIVE).read(loads=[str(day)])
+    messages = _element_messages(archived, BREADCRUMB_TOPIC, F.col("batch_id"), "response_id")
+    return broker.publish(messages)
+
+
 def publish_stop_pages(pages: DataFrame, warehouse: Warehouse, broker: Broker) -> int:
     """Archive the trips of fetched stop reports, then publish them."""
     with cached(extract_stops(pages)) as extracted:

@@ -82,6 +82,7 @@ class VersionedTable:
         parted = rows.select(*self.columns, self._part).hint("rebalance", "part")
         parted.write.partitionBy("part").parquet(f"{self.path}/{version}")
         after = {
+            "version": version,
             "columns": self.columns,
             "parts": before.get("parts", {}) | dict.fromkeys(self._parts_in(version), version),
             "notes": before.get("notes", {}) | notes,
@@ -102,13 +103,15 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """Folders that current rows no longer come from, for a retention job to clear."""
-        current = self._current().get("parts", {})
-        return [
-            f"{self.path}/{version}/part={part}"
-            for version in self._versions()
-            for part in self._parts_in(version)
-            if version < current.get(part, "")
-        ]
+        pointer = self._current()
+        current, folders = pointer.get("parts", {}), []
+        for version in self._versions():
+            if version in current.values():
+                stale = (part for part in self._parts_in(version) if current[part] != version)
+                folders += [f"{self.path}/{version}/part={part}" for part in stale]
+            elif version < pointer.get("version", ""):
+                folders.append(f"{self.path}/{version}")
+        return folders
 
     def _versions(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if name.startswith("v")]

@@ -78,6 +78,15 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(begin, new):
     assert len(before) == 3 and superseded in replaced
 
 
+def test_no_current_row_lies_in_a_superseded_folder(begin, new):
+    history = begin(MergedHistory)
+    for _ in range(2):
+        history.merge(new)
+    superseded = history.table.superseded()
+    assert f"{history.table.path}/v00000002" in superseded
+    assert not any(f"{old}/" in file for old in superseded for file in history.read().inputFiles())
+
+
 @pytest.mark.parametrize(
     "kind, change, rows_after",
     [

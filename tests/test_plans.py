@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,13 @@ def test_one_day_of_the_wide_table_is_read_alone(spark, tiny_dir, capsys):
     assert re.search(r"PartitionFilters: \[.*local_date#\d+ = 2023-11-01", plan)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "a")
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_path(spark, "a") != scratch_path(spark, "a")

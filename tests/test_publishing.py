@@ -54,6 +54,16 @@ def test_replayed_files_keep_their_order_and_offsets_continue(spark, tmp_path):
         assert partition.deliveries == partition.messages == partition.last_offset + 1
 
 
+def test_an_archived_day_replays_its_latest_gps_responses(spark, warehouse, tmp_path):
+    replies = [(1, MONDAY, 1, 200, "[1]"), (2, MONDAY, 1, 200, '[{"é":\n1.50}, null]')]
+    responses = table(spark, "feed_responses", [*replies, (3, TUESDAY, 1, 200, "[3]")])
+    live, replayed = (FolderBroker(spark, str(tmp_path / name)) for name in ("live", "replayed"))
+    assert publishing.publish_feed(responses, warehouse, live) == 4
+    assert publishing.replay_feed_archive(warehouse, replayed, MONDAY) == 2
+    sent = replayed.messages().orderBy("msg_offset").collect()
+    assert [message.msg_value.decode() for message in sent] == ['{"é":\n1.50}', "null"]
+
+
 def test_an_archived_day_replays_the_same_stop_messages(spark, warehouse, tmp_path):
     html = page((100000001, 7, "", "W"), (100000001, 7, "", "W"))
     fetched = table(spark, "stop_pages", [(1, MONDAY, 1, 200, html), (2, TUESDAY, 1, 200, html)])
