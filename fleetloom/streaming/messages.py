@@ -35,7 +35,8 @@ def dump_text(messages: DataFrame, folder: str) -> StreamJob:
 
     def read_lines() -> DataFrame:
         reader = messages.sparkSession.read.schema("value string, topic string")
-        dumped = reader.text(f"{folder}/lines", lineSep="\n").selectExpr("topic", "value AS line")
+        files = reader.text(f"{folder}/lines", lineSep="\n")
+        dumped = files.selectExpr("coalesce(topic, '') AS topic", "value AS line")
         # Before the first file there is no folder to take the topic from.
         return dumped if dumped.inputFiles() else dumped.where("false")
 

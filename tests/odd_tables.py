@@ -33,10 +33,10 @@ ODD_FIELDS = {
     "opd_date": ["5-nov-23", " 04-NOV-23 ", "31-NOV-23", "004-NOV-23", "12-MAR-23", "01-JAN-99"],
     "velocity": ["", "0", "35.7", "35.8", "29.1", "-1", "1e1", ".5"],
     "direction": ["0", "359", "360", "-1", "90.0", "90.5", "+45", "3000000000"],
-    "act_time": ["-1", "0", "90000", "8.64e4"],
+    "act_time": ["-1", "0", "90000", "8.64e4", "2147483647"],
     "radio_quality": ["schwach ü 𝄞", "nan", 'a "b": 1.50, \\'],
     "schedule_deviation": ["-60", "-61", "300", "300.5"],
-    "vehicle_id": [" 7 ", "7.0", "8"],
+    "vehicle_id": [" 7 ", "7.0", "8", "-9223372036854775808"],
 }
 BROKEN_PAYLOADS = [None, b"", b" ", b"{}", b"[{}]", b"17", b'"x"', b"null", b"{'a': 1}", b'{"a":']
 BROKEN_PAYLOADS += [b"{} {}", b"{},{}", b"\xff\xfe{}", b"one\ntwo\r\n", b'{"a":1,"a":null}']
@@ -131,7 +131,8 @@ def _messages(dice: random.Random) -> list[dict]:
         payloads = {
             "breadcrumb_data": [_as_json(dice, reading) for reading in _readings(dice, 8)],
             "stop_event": _stop_reports(dice),
-            "other topic": [{"trip_id": 1}],
+            "other/topic": [{"trip_id": 1}],
+            "": [],
         }
         for topic, records in payloads.items():
             values = [json.dumps(record, ensure_ascii=False).encode() for record in records]
