@@ -68,10 +68,7 @@ def _pick_stops(spots: DataFrame) -> DataFrame:
     """Spots that keep the spacing and cover all others, with the points that each one covers."""
     chosen = []
     while True:
-        in_space = spots.withColumns(dict(zip(_AXES, space_axes())))
-        tile = F.struct(*(F.floor(F.col(axis) / _TILE_M) for axis in _AXES)).alias("tile")
-        picks = in_space.groupBy("route_id", tile).applyInPandas(_pick_in_tile, spots.schema)
-        picks = staged(picks, "picks")
+        picks = staged(_pick_by_tile(spots), "picks")
         clashes = near_join(picks, picks, ["route_id"], SPACING_M)
         beaten = clashes.where(
             "(points, latitude, longitude) < (other_points, other_latitude, other_longitude)"
@@ -84,6 +81,15 @@ def _pick_stops(spots: DataFrame) -> DataFrame:
             return reduce(DataFrame.unionByName, chosen)
 
 
+def _pick_by_tile(spots: DataFrame) -> DataFrame:
+    tile = F.xxhash64(*(F.floor(F.col(axis) / _TILE_M) for axis in _AXES))
+    tiled = spots.withColumns(dict(zip(_AXES, space_axes()))).withColumn("tile", tile)
+    # Spots are few bytes but much work, so Spark must not merge their partitions by size.
+    tasks = spots.sparkSession.sparkContext.defaultParallelism
+    tiles = tiled.repartition(tasks, "route_id", "tile").groupBy("route_id", "tile")
+    return tiles.applyInPandas(_pick_in_tile, spots.schema)
+
+
 def _pick_in_tile(spots: pd.DataFrame) -> pd.DataFrame:
     """Around the busiest open spot, pick the spot nearest the crowd's centre; then repeat."""
     spots = spots.sort_values(["points", *POSITION], ascending=False)

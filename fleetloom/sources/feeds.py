@@ -94,7 +94,8 @@ def _write_bodies(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def response_id_of(file: str) -> Column:
     """The response that a file written by :func:`save_bodies` holds, given its path."""
-    return F.regexp_extract(file, r".*response_id=(-?[0-9]+)", 1).try_cast("bigint")
+    name = F.substring_index(file, "response_id=", -1)
+    return F.regexp_extract(name, r"\A-?[0-9]+", 0).try_cast("bigint")
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
