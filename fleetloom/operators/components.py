@@ -49,13 +49,13 @@ def _contract(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFra
         held.append(batch)
         count += len(batch)
         if count >= _EDGES_IN_MEMORY:
-            yield _leaders(pd.concat(held), seed)
+            yield local_leaders(pd.concat(held), seed)
             held, count = [], 0
     if held:
-        yield _leaders(pd.concat(held), seed)
+        yield local_leaders(pd.concat(held), seed)
 
 
-def _leaders(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+def local_leaders(edges: pd.DataFrame, seed: int = 0) -> pd.DataFrame:
     """Union-find on arrays, in which the node with the lowest hash leads its component."""
     nodes, ends = np.unique(edges[["src", "dst"]].to_numpy().ravel(), return_inverse=True)
     by_hash = np.argsort(pd.util.hash_array(nodes + seed))

@@ -50,6 +50,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(other, matches, how).drop(*(f"_other_{key}" for key in keys))
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left"
+) -> DataFrame:
+    """Like :func:`lookup`, but a hot key is spread out however few bytes its rows take.
+
+    ``salt_by`` names a column with many values. A row of the table is copied only for the salts
+    that occur with its key, so rare keys cost no more than before. The rows are read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
+    per_salt = lookup(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    return lookup(salted, per_salt, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_figures(
     rows: DataFrame, key: str, salt_by: str, **figures: tuple[Callable[..., Column], Column]
 ) -> DataFrame:
