@@ -74,5 +74,11 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, draft = _resolve(spark, f"{path}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if not file_system.rename(draft, _resolve(spark, path)[1]):
-        raise OSError(f"Could not publish {path}")
+    rename(spark, f"{path}.draft", path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that was just written its final name."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not publish {new_path}")
