@@ -90,7 +90,8 @@ class Merges:
         self.ids = np.array([model["vocab"][spelling] for spelling in spellings], np.uint32)
         self.length = np.array(lengths)
         self.right_part = np.array([-1] * 512 + [right for _, right in parts])
-        self._pairs = pd.Index([left * self.size + right for left, right in parts])
+        self._merge_of = {left * self.size + right: n for n, (left, right) in enumerate(parts, 512)}
+        self._pairs = pd.Index(list(self._merge_of))
 
     def encode_prefixes(self, data: np.ndarray, offsets: np.ndarray) -> PrefixTable:
         """Solve all words together, one byte deeper at each step."""
@@ -108,12 +109,11 @@ class Merges:
             table.final_last[new], table.final_count[new] = final
             longer = starts + depth < ends
             starts, ends, parents = starts[longer], ends[longer], parents[longer]
-        known: dict[tuple[int, int], int] = {}
         for start, end in zip(starts.tolist(), ends.tolist()):
             table.node[start + depth : end] = np.arange(nodes, nodes + end - start - depth)
             for at, byte in enumerate(data[start + depth : end].tolist(), start + depth):
-                table.last[nodes], table.count[nodes] = self._extend_one(table, start, at, byte, known)
-                final = self._extend_one(table, start, at, byte + 256, known)
+                table.last[nodes], table.count[nodes] = self._extend_one(table, start, at, byte)
+                final = self._extend_one(table, start, at, byte + 256)
                 table.final_last[nodes], table.final_count[nodes] = final
                 nodes += 1
         return table
@@ -158,16 +158,17 @@ class Merges:
             tokens[growing] = joined[joined >= 0]
         return tokens, table.count[table.node_of(starts, depth - self.length[tokens])] + 1
 
-    def _extend_one(
-        self, table: PrefixTable, start: int, at: int, token: int, known: dict[tuple[int, int], int]
-    ) -> tuple[int, int]:
-        """:meth:`_extend` for the one prefix from ``start`` to ``at``, remembering the joins."""
+    def _extend_one(self, table: PrefixTable, start: int, at: int, token: int) -> tuple[int, int]:
+        """:meth:`_extend` for the one prefix that runs from ``start`` to ``at``."""
         while (edge := at - self.length.item(token)) >= start:
             before = table.node.item(edge)
-            pair = table.last.item(before), token
-            if pair not in known:
-                known[pair] = self._joined(*np.array(pair)[:, None]).item()
-            if known[pair] < 0:
+            neighbour, deadline, joined = table.last.item(before), self.size, None
+            while neighbour >= 0:
+                merged = self._merge_of.get(neighbour * self.size + token, deadline)
+                if merged < deadline:
+                    joined = merged
+                neighbour, deadline = self.right_part.item(neighbour), neighbour
+            if joined is None:
                 return token, table.count.item(before) + 1
-            token = known[pair]
+            token = joined
         return token, 1

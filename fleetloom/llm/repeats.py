@@ -73,13 +73,15 @@ def repeated_spans(
     return _covered_bytes(marks.union(cleared), min_bytes)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, trigger_contexts: int = TRIGGER_CONTEXTS
+) -> DataFrame:
     """Every row's ``doc_id``, ``n_bytes``, removed ``spans`` and remaining bytes, ``kept``.
 
     All occurrences go, the first one too, and matches never cross documents. Null and short texts
     lose nothing. Repeated rows are copies of each other like any others.
     """
-    rows = _with_kept_parts(keyed_texts(docs), repeated_spans(docs, min_bytes))
+    rows = _with_kept_parts(keyed_texts(docs), repeated_spans(docs, min_bytes, trigger_contexts))
     return rows.select(
         "doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),

@@ -30,7 +30,7 @@ def plan_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     split it: it holds one document above the limit, or repeats of one row. A null id hashes like
     any other value. An empty table gives one empty shard.
     """
-    sizes = staged(docs.select(_address().alias("address"), _size().alias("n_bytes")), "sizes")
+    sizes = staged(docs.select(address().alias("address"), _size().alias("n_bytes")), "sizes")
     (total,) = sizes.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     must_split = (F.col("n_bytes") > max_bytes) & (F.col("lowest") < F.col("highest"))
 
@@ -76,7 +76,7 @@ def assign_shards(docs: DataFrame, shards: DataFrame) -> DataFrame:
         .groupBy("slot")
         .agg(F.collect_list(F.struct("depth", "prefix", "shard")).alias("entries"))
     )
-    rows = docs.select(F.struct("*").alias("row"), _address().alias("address"))
+    rows = docs.select(F.struct("*").alias("row"), address().alias("address"))
     rows = join_findings(rows.withColumn("slot", _prefix(F.col("address"), bits)), directory, ["slot"])
     entry = f"filter(entries, e -> shiftright(address, {ADDRESS_BITS} - e.depth) = e.prefix)[0]"
     assigned = F.col("row").withField("shard", F.expr(entry)["shard"])
@@ -101,7 +101,7 @@ def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return spark.read.schema(stored.add("shard", "string")).parquet(f"{folder}/data")
 
 
-def _address() -> Column:
+def address() -> Column:
     """The hash of the id, with last bits from the text that part different texts of one id."""
     by_id = F.shiftrightunsigned(
         F.xxhash64(F.col("doc_id").cast("bigint")), 64 - ADDRESS_BITS + _TEXT_BITS

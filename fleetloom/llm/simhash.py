@@ -10,6 +10,7 @@ again on the bits that its mask ignored, so buckets stay bounded and no link is
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
@@ -94,11 +95,12 @@ def covering_family(bits: int, radius: int) -> list[int]:
     Every bit gets a non-zero vector of ``radius + 1`` binary digits. Any ``radius`` vectors are
     orthogonal to some non-zero vector, and each of those selects one subset.
     """
-    vectors = 2 ** (radius + 1) - 1
+    # Unit vectors come first, so that no subset holds all of even a few bits.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     values = [-(1 << 63) if bit == 63 else 1 << bit for bit in range(64) if bits >> bit & 1]
     subsets = {
-        sum(v for n, v in enumerate(values) if ((n % vectors + 1) & table).bit_count() % 2 == 0)
-        for table in range(1, vectors + 1)
+        sum(value for value, own in zip(values, cycle(vectors)) if (own & vector).bit_count() % 2 == 0)
+        for vector in vectors
     }
     return sorted(subsets)
 
