@@ -73,10 +73,11 @@ _STEM_LETTERS = 5
 _NEAR_WORDS = 4
 
 # A term joins a lexicon if this share of its documents is toxic, and chance explains that badly:
-# its evidence is the log-likelihood ratio against the overall share. It is sure from _SURE on.
+# its evidence is the log-likelihood ratio against the overall share. So many terms are tried that
+# some reach a few units by luck, so a term counts half only at _EVEN_ODDS.
 _MIN_PRECISION = 0.75
 _MIN_EVIDENCE = 3.0
-_SURE = 12.0
+_EVEN_ODDS = 8.0
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,7 @@ def train_toxicity_model(
     for_trees = described.where("fold > 0") if can_spare_a_fold else described
     for_calibration = described.where("fold = 0") if can_spare_a_fold else described
     booster = GBTClassifier(
-        maxIter=trees, maxDepth=3, maxBins=256, stepSize=0.3, featureSubsetStrategy="0.5", seed=1
+        maxIter=trees, maxDepth=3, maxBins=256, stepSize=0.2, minInstancesPerNode=3, seed=1
     )
     fitted = booster.setCheckpointInterval(-1).fit(for_trees)
     isotonic = IsotonicRegression(featuresCol="margin", predictionCol="score")
@@ -240,8 +241,9 @@ def measure_texts(texts: pa.Array, folds: np.ndarray, lexicon: pa.Table) -> dict
     """The ``FEATURES`` of some texts, each by the lexicon column that ``folds`` names."""
     owners, numbers, tokens = _tokens(texts)
     words, disguised = _plain_words(tokens)
-    strength = pc.list_flatten(lexicon["evidence"]).to_numpy().reshape(-1, _FOLDS + 1)
-    strength = np.vstack([np.minimum(strength / _SURE, 1), np.zeros(_FOLDS + 1)])
+    evidence = pc.list_flatten(lexicon["evidence"]).to_numpy().reshape(-1, _FOLDS + 1)
+    strength = (evidence > 0) / (1 + np.exp(_EVEN_ODDS - evidence))
+    strength = np.vstack([strength, np.zeros(_FOLDS + 1)])
 
     def each(per_distinct_token: pa.Array) -> np.ndarray:
         return per_distinct_token.to_numpy(zero_copy_only=False)[numbers]
@@ -274,12 +276,12 @@ def measure_texts(texts: pa.Array, folds: np.ndarray, lexicon: pa.Table) -> dict
     n_words = np.maximum(total(None), 1)
     n_characters = np.maximum(total(each(pc.utf8_length(tokens))), 1)
     return {
-        "lexicon_density": total(weight**2) / n_words,
+        "lexicon_density": total(weight) / n_words,
         "insult_density": total(insult) / n_words,
-        "word_evidence": total(by_word**2) / n_words,
-        "stem_evidence": total(by_stem**2) / n_words,
+        "word_evidence": total(by_word) / n_words,
+        "stem_evidence": total(by_stem) / n_words,
         "strongest_evidence": strongest,
-        "distinct_lexicon_words": np.bincount(owners[first_hits], weight[first_hits] ** 2, len(texts)),
+        "distinct_lexicon_words": np.bincount(owners[first_hits], weight[first_hits], len(texts)),
         "second_person_rate": total(addressing) / n_words,
         "second_person_proximity": total(weight * addressed) / np.maximum(total(weight), 1),
         "capital_rate": occurrences(r"\p{Lu}") / n_characters,
