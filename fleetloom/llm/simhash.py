@@ -8,6 +8,7 @@ Copies collapse into one fingerprint before the search. A bucket that is still c
 again on the bits that its mask ignored, so buckets stay bounded and no link is lost.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import cycle
@@ -112,14 +113,10 @@ def hamming_links(prints: DataFrame, radius: int = 3, bucket_rows: int = 1_024)
     pending = prints.select("fingerprint", F.lit(ALL_BITS).cast("bigint").alias("ignored"))
     masks, bounded, bucket = [ALL_BITS], [], ["ignored", "shared"]
     while masks:
-        families = prints.sparkSession.createDataFrame(
-            pa.table({"ignored": masks, "family": [covering_family(m, radius) for m in masks]})
-        )
-        placed = (
-            pending.join(F.broadcast(families), "ignored")
-            .select("fingerprint", F.explode("family").alias("ignored"))
-            .withColumn("shared", F.expr("fingerprint & ~ignored"))
-        )
+        families = json.dumps({mask: covering_family(mask, radius) for mask in masks})
+        family = F.from_json(F.lit(families), "map<string, array<bigint>>")[F.expr("string(ignored)")]
+        placed = pending.select("fingerprint", F.explode(family).alias("ignored"))
+        placed = placed.withColumn("shared", F.expr("fingerprint & ~ignored"))
         if bounded:
             placed = placed.distinct()
         sizes = placed.groupBy(*bucket).count()
