@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.llm.batches import binary_array, portions, ranges
 from fleetloom.llm.bpe import read_vocabulary
-from fleetloom.llm.corpus import keyed_texts
+from fleetloom.llm.corpus import join_findings, keyed_texts
 from fleetloom.llm.tokens import BatchEncoder
 from fleetloom.runtime import staged
 
@@ -55,16 +55,18 @@ def pack_pieces(
 ) -> DataFrame:
     """Every piece with all its columns, its ``sequence_id`` and its gapless ``offset`` there.
 
-    Those two replace columns of the same names. Ties go by ``doc_id`` and ``piece``, so the result
-    does not depend on partitioning. A task holds one group of about ``group_pieces`` rows, even if
-    all pieces have the same id or none. An empty table gives no sequences.
+    Those two replace columns of the same names. Ties go by ``doc_id`` and ``piece``, so if these
+    are unique, the result does not depend on partitioning. A task holds one group of about
+    ``group_pieces`` rows, even if all pieces have the same id or none. An empty table gives no
+    sequences.
     """
     pieces = staged(pieces.drop("sequence_id", "offset"), "pieces")
-    groups = max(1, math.ceil(pieces.count() / group_pieces))
-    # Identical rows would hash alike, so each of them gets a copy number to hash as well.
-    counted = pieces.select(F.struct("*").alias("row")).groupBy("row").count()
-    copies = counted.select("row", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
-    dealt = copies.select(F.pmod(F.xxhash64("row", "copy"), F.lit(groups)).alias("group"), "row")
+    groups, key = max(1, math.ceil(pieces.count() / group_pieces)), ["doc_id", "piece"]
+    # Rows of one key hash alike, so a key with very many is dealt by their stored places instead.
+    crowded = pieces.groupBy(*key).count().where(F.col("count") > group_pieces // 8)
+    rows = pieces.select(*key, F.struct("*").alias("row"), "_metadata.row_index")
+    lot = F.xxhash64(*key, F.when(F.col("count").isNotNull(), F.col("row_index")))
+    dealt = join_findings(rows, crowded, key).select(F.pmod(lot, F.lit(groups)).alias("group"), "row")
     placed = dealt.select("row", *(F.lit(0).cast("bigint").alias(n) for n in ("sequence_id", "offset")))
 
     def pack(group: pa.Table) -> pa.Table:

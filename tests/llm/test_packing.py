@@ -73,13 +73,23 @@ def test_sequences_hold_every_document_whole(spark):
     assert len(fills) <= 1.02 * math.ceil(sum(fills.values()) / 128)
 
 
-def test_ties_and_identical_rows_pack_alike_on_any_partitioning(spark):
-    rows = [(None, 0, 5, "mine")] * 60 + [(n, 0, 3 + n % 2, "mine") for n in range(60)]
-    pieces = spark.createDataFrame(rows, "doc_id bigint, piece int, length bigint, group string")
+def pieces_of(spark, rows):
+    return spark.createDataFrame(rows, "doc_id bigint, piece int, length bigint, group string")
+
+
+def test_ties_pack_alike_on_any_partitioning(spark):
+    rows = [(n, 0, 3 + n % 2, "mine") for n in range(120)]
+    pieces = pieces_of(spark, rows)
     one, other = (bag(packing.pack_pieces(pieces.repartition(n), 12, 40)) for n in (1, 5))
     assert one == other
     assert Counter(row[:4] for row in one.elements()) == Counter(rows)
 
 
+def test_identical_rows_all_stay_and_do_not_meet_in_one_group(spark):
+    pieces = pieces_of(spark, [(None, 0, 1, "mine")] * 400).coalesce(1)
+    per_sequence = bag(packing.pack_pieces(pieces, 400, group_pieces=50), "sequence_id")
+    assert per_sequence.total() == 400 and max(per_sequence.values()) < 100
+
+
 def test_an_empty_table(spark):
     assert packing.pack_pieces(packing.cut_documents(table(spark, []))).count() == 0
