@@ -7,7 +7,8 @@
   place only if the text was exactly one value.
 * It reads on after some errors. So a result counts only if no corrupt record is reported.
 * It respells values that are read as strings: ``1.50`` becomes ``1.5``, and ``"7"`` can no
-  longer be told from ``7``. Where the spelling matters, it is cut from the text by pattern.
+  longer be told from ``7``. Where the spelling matters, it is cut from the text itself, by
+  counting brackets over its tokens.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,17 +27,16 @@ _CHECKSUM_KEY = "_checksum"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NO_BRACKETS = rf'(?:{_STRING}|[^"\[\]{{}}]++)'
 
+# The tokens of an array's inside. A flat record is one token, which makes the usual feed cheap.
+_ARRAY_TOKEN = rf'[\[{{]{_NO_BRACKETS}*+[\]}}]|{_STRING}|[\[\]{{}}]|[\s,]++|[^\s,"\[\]{{}}]++'
+_SEPARATOR = r"\A[\s,]"
 
-def _bracketed(depth: int) -> str:
-    inner = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
-
-
-_NESTED = _bracketed(depth=12)
-_NEXT_ELEMENT = rf'\G\s*+[\[,]\s*+({_NESTED}|{_STRING}|[^\s,"\[\]{{}}]++)'
+# The tokens of any text, valid or not: brackets, and whatever lies between them.
+_ANY_TOKEN = rf"(?s)(?:\A\s*+\{{)?{_NO_BRACKETS}++|."
 _NEXT_NUMBER_MEMBER = (
-    rf'\G((?:\A\s*+\{{)?(?:{_STRING}|{_NESTED}|[^"\[{{:]++|:(?!\s*+[-0-9]))*+:\s*+)({_NUMBER})'
+    rf'\G((?:\A\s*+\{{)?(?:{_STRING}|[^"\[{{:]++|:(?!\s*+[-0-9]))*+:\s*+)({_NUMBER})'
 )
 _RESPELT_NUMBER = r":\s*+(?:-0|-?[0-9]++[.eE])"
 
@@ -68,33 +68,28 @@ def object_fields(text: Column, keys: Sequence[str]) -> Column:
     Every value is text, and a number reads as it was written. Absent keys and JSON nulls are
     null. Of a repeated key the last value counts.
     """
-    numbers_quoted = F.when(
-        text.rlike(_RESPELT_NUMBER), F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"')
-    ).otherwise(text)
-    return _let(numbers_quoted, lambda exact: _parse_object(exact, _text_struct(keys)))
+    return _let(_numbers_quoted(text), lambda exact: _parse_object(exact, _text_struct(keys)))
 
 
 def object_members(text: Column) -> Column:
-    """All top-level members as a map of text, repeated keys too; null unless it is one object."""
-    return _parse_object(text, "map<string,string>")
+    """All top-level members as a map of text, repeated keys too; null unless it is one object.
 
+    A number reads as it was written.
+    """
+    return _let(_numbers_quoted(text), lambda exact: _parse_object(exact, "map<string,string>"))
 
-def array_elements(text: Column) -> Column:
-    """The JSON text of each element, as written; null unless the text is one standard array.
 
-    An array that nests too deeply for the pattern is split by the parser instead.
-    """
-    written = F.regexp_extract_all(text, F.lit(_NEXT_ELEMENT), 1)
-    reprinted = F.transform(
-        F.try_parse_json(text).try_cast("array<variant>"),
-        lambda value: F.coalesce(F.to_json(value), F.lit("null")),
-    )
+def array_length(text: Column) -> Column:
+    """The number of elements; null unless the text is one standard array."""
+    return F.array_size(_parse_array(text))
 
-    def split(count: Column) -> Column:
-        checked = _let(written, lambda cut: F.when(F.size(cut) == count, cut).otherwise(reprinted))
-        return F.when(count.isNotNull(), checked)
 
-    return _let(F.array_size(_parse_array(text)), split)
+def array_elements(text: Column) -> Column:
+    """The JSON text of each element, as written; null unless the text is one standard array."""
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    inside = _let(trimmed, lambda whole: F.substring(whole, 2, F.length(whole) - 2))
+    outermost = _let(F.regexp_extract_all(inside, F.lit(_ARRAY_TOKEN), 0), _join_bracketed)
+    return F.when(is_array(text), F.filter(outermost, lambda token: ~token.rlike(_SEPARATOR)))
 
 
 def to_object(*columns: Column | str) -> Column:
@@ -107,6 +102,55 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def _numbers_quoted(text: Column) -> Column:
+    """An object's text with its top-level numbers in quotes, if the parser would respell any."""
+
+    def quote(tokens: Column) -> Column:
+        def quoted(token: Column, place: Column) -> Column:
+            is_nested = (place > 0) & token.startswith("{")
+            exact = F.regexp_replace(token, _NEXT_NUMBER_MEMBER, '$1"$2"')
+            return F.when(is_nested, token).otherwise(exact)
+
+        return F.concat_ws("", F.transform(_join_bracketed(tokens), quoted))
+
+    tokens = F.regexp_extract_all(text, F.lit(_ANY_TOKEN), 0)
+    return F.when(text.rlike(_RESPELT_NUMBER), _let(tokens, quote)).otherwise(text)
+
+
+def _join_bracketed(tokens: Column) -> Column:
+    """Join the tokens from each outermost opening bracket to its closing one, at any depth.
+
+    The depth is back at zero after the k-th closing bracket just if the next opening one comes
+    later, so comparing the two lists of places finds the outermost pairs in one pass.
+    """
+
+    def places_of(*brackets: str) -> Column:
+        places = F.transform(tokens, lambda token, place: F.when(token.isin(*brackets), place))
+        return F.array_compact(places)
+
+    def join(opens: Column, closes: Column) -> Column:
+        end = F.size(tokens)
+        starts = F.filter(opens, lambda at, k: at > F.coalesce(F.get(closes, k - 1), F.lit(-1)))
+        ends = F.filter(closes, lambda at, k: at < F.coalesce(F.get(opens, k + 1), end))
+        edges = F.sort_array(F.concat(starts, F.transform(ends, lambda at: at + 1)))
+        stretches = F.zip_with(
+            F.array_prepend(edges, 0),
+            F.array_append(edges, end),
+            lambda start, stop: F.slice(tokens, start + 1, stop - start),
+        )
+
+        def whole_if_bracketed(stretch: Column, k: Column) -> Column:
+            return F.when(k % 2 == 1, F.array(F.concat_ws("", stretch))).otherwise(stretch)
+
+        return F.flatten(F.transform(stretches, whole_if_bracketed))
+
+    def join_if_any(opens: Column) -> Column:
+        joined = _let(places_of("]", "}"), lambda closes: join(opens, closes))
+        return F.when(F.size(opens) > 0, joined).otherwise(tokens)
+
+    return _let(places_of("[", "{"), join_if_any)
+
+
 def _text_struct(keys: Sequence[str]) -> str:
     return f"struct<{ddl(dict.fromkeys([*keys, _CHECKSUM_KEY], 'string'))}>"
 

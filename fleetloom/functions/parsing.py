@@ -18,13 +18,8 @@ _NUMBER = rf"\A *+{_MANTISSA}(?:[eE][+-]?[0-9]++)? *+\z"
 _ZERO = rf"\A(?![^eE]*[1-9]){_NUMBER}"
 _FEED_DATE = r"\A *+[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2} *+\z"
 
-# This type holds every bigint. The pattern keeps out fractions so small that it would lose them.
-_EXACT = "decimal(38,19)"
-_NO_FRACTION = "." + "0" * 19
-_MAYBE_WHOLE = (
-    rf"\A *+(?:{_MANTISSA}[eE]\+?0*[0-9]{{1,4}}"
-    r"|[+-]?[0-9]++\.?0*+(?:[eE]-0*1?[0-9])?) *+\z"
-)
+# As many trailing zeros as a bigint can have, by their number.
+_ZEROS = f"array({', '.join(repr('0' * count) for count in range(19))})"
 
 
 def is_missing(text: str) -> Column:
@@ -44,12 +39,21 @@ def to_double(text: str) -> Column:
 
 
 def to_whole(text: str, sql_type: str = "bigint") -> Column:
-    """A whole number that fits the type: ``16``, ``16.0`` and ``1.6e1`` are all 16."""
-    in_full = f"try_cast(try_cast({text} AS {_EXACT}) AS string)"
+    """A whole number that fits the type: ``16``, ``16.0`` and ``1.6e1`` are all 16.
+
+    The decimal point is moved as text, so neither long digits nor large exponents lose anything.
+    """
+    # Plain string functions, because every pattern adds much to the generated code.
+    number = f"translate({text}, 'E ', 'e')"
+    mantissa = f"substring_index({number}, 'e', 1)"
+    significant = f"rtrim('0', replace({mantissa}, '.'))"
+    before_point = f"substring_index({mantissa}, '.', 1)"
+    exponent = f"try_cast(split_part({number} || 'e0', 'e', 2) AS int)"
+    zeros = f"try_cast(bigint({exponent}) + length({before_point}) - length({significant}) AS int)"
     digits = f"""
         CASE WHEN {text} RLIKE r'{_DIGITS}' THEN {text}
              WHEN {text} RLIKE r'{_ZERO}' THEN '0'
-             WHEN {text} RLIKE r'{_MAYBE_WHOLE}' THEN replace({in_full}, '{_NO_FRACTION}')
+             WHEN {text} RLIKE r'{_NUMBER}' THEN {significant} || get({_ZEROS}, {zeros})
         END"""
     return F.expr(f"try_cast({digits} AS {sql_type})")
 

@@ -30,6 +30,12 @@ WHOLE = {
     "-0": 0,
     "0.0": 0,
     "5e-1": None,
+    "100000000000000000000e-20": 1,
+    "-1" + "0" * 400 + "e-398": -100,
+    "0." + "0" * 400 + "25e402": 25,
+    "-9.223372036854775808E+18": -(2**63),
+    "1e18": 10**18,
+    "1e99999999999999999999": None,
     "9223372036854775807.0": 2**63 - 1,
     "9007199254740993": 2**53 + 1,
     **dict.fromkeys(["9223372036854775808", "0.5", "1e-30", "1e999", "1.00000000000000000000001"]),
@@ -137,6 +143,7 @@ def json_texts():
         "[]",
         "{}",
         "12",
+        '{"c": [[{"a": 2.0}], {"b": [3.0]}], "a": 1.0, "d": {}, "b": 1E2}',
     ]
     dice = random.Random(5)
     pieces = [*"{}[],:\"\\' \n\t0.e-x", "", "", "NaN", "/**/", "\ufeff", "{}"]
