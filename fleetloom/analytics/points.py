@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.clock import SECONDS_PER_HOUR, time_slot
 from fleetloom.functions.geo import is_located
-from fleetloom.operators.keyed import latest_per_key
-from fleetloom.operators.sequence import look_back, previous
+from fleetloom.operators.barriers import shared
+from fleetloom.operators.keyed import latest_per_key, salted_lookup
+from fleetloom.operators.sequence import counter_block, look_back, previous
 from fleetloom.settings import SPEED_LIMIT_MPH
 
 POSITION = ["latitude", "longitude"]
@@ -47,6 +48,16 @@ def with_previous(
     return look_back(points, track, ["tstamp"], hour_block(), **measures)
 
 
+def points_of_trips(points: DataFrame, trips: DataFrame) -> DataFrame:
+    """The track points of these trips, with the trips' columns. Long trips are split by the hour."""
+    return salted_lookup(shared(points), trips, ["trip_id"], hour_block(), "inner")
+
+
+def with_trip_details(readings: DataFrame, trips: DataFrame) -> DataFrame:
+    """Every stored reading with its trip's columns. Large trips are split by ranges of ``id``."""
+    return salted_lookup(readings, trips, ["trip_id"], counter_block(F.col("id"), 4_096))
+
+
 def trip_times(breadcrumbs: DataFrame) -> DataFrame:
     """``start_time`` and ``end_time`` of every trip that has a timed reading."""
     known = breadcrumbs.where("trip_id IS NOT NULL AND tstamp IS NOT NULL")

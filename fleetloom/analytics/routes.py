@@ -8,8 +8,10 @@ from fleetloom.analytics.points import (
     hour_block,
     known_by_trip,
     located_points,
+    points_of_trips,
     track_points,
     trip_times,
+    with_trip_details,
 )
 from fleetloom.functions.clock import local_date, local_hour, seconds_between
 from fleetloom.functions.parsing import to_double
@@ -22,6 +24,8 @@ from fleetloom.runtime import staged
 
 LINE = ["route_id", "direction"]
 
+_CELL_POINTS = 64
+
 
 def speed_by_hour(breadcrumbs: DataFrame, stops: DataFrame) -> DataFrame:
     """Speeds per route, direction, service type and local hour; every point weighs the same."""
@@ -53,9 +57,9 @@ def speed_percentiles(
 
     Readings without a route form one group.
     """
-    speeds = breadcrumbs.where(has_plausible_speed()).select("trip_id", "speed")
+    speeds = breadcrumbs.where(has_plausible_speed()).select("id", "trip_id", "speed")
     sketch = F.percentile_approx("speed", [percent / 100 for percent in percents], 1_000)
-    routes = lookup(speeds, known_by_trip(stops, "route_id"), ["trip_id"]).groupBy("route_id")
+    routes = with_trip_details(speeds, known_by_trip(stops, "route_id")).groupBy("route_id")
     return routes.agg(
         F.count("*").alias("readings"),
         *(sketch[place].alias(f"p{percent}") for place, percent in enumerate(percents)),
@@ -137,9 +141,10 @@ def bunching(
     breadcrumbs: DataFrame, stops: DataFrame, metres: float = 100, seconds: float = 5
 ) -> DataFrame:
     """Pairs of trips on one route and direction that were this close in space and time."""
-    routed = lookup(located_points(breadcrumbs), known_by_trip(stops, *LINE), ["trip_id"], "inner")
+    routed = points_of_trips(located_points(breadcrumbs), known_by_trip(stops, *LINE))
     points = shared(routed.drop("id"))
-    encounters = near_join(points, points, LINE, metres, seconds).where("trip_id < other_trip_id")
+    encounters = near_join(points, points, LINE, metres, seconds, cell_rows=_CELL_POINTS)
+    encounters = encounters.where("trip_id < other_trip_id")
     pair = [F.col("trip_id").alias("trip_a"), F.col("other_trip_id").alias("trip_b")]
     return encounters.groupBy(*pair, *LINE).agg(
         F.count("*").alias("encounters"),

@@ -11,10 +11,11 @@ from fleetloom.analytics.points import (
     located_points,
     track_points,
     with_previous,
+    with_trip_details,
 )
 from fleetloom.functions.clock import local_date, seconds_between, time_slot
 from fleetloom.functions.geo import great_circle_m, is_located
-from fleetloom.operators.keyed import latest_per_key, lookup
+from fleetloom.operators.keyed import latest_per_key
 from fleetloom.operators.sequence import counter_block, look_back, previous, sum_before
 from fleetloom.operators.sessions import merge_spans
 from fleetloom.settings import MPH_PER_METRE_PER_SECOND, SPEED_LIMIT_MPH
@@ -26,7 +27,7 @@ def readings_with_route(breadcrumbs: DataFrame, trips: DataFrame, stops: DataFra
     details = latest_by_trip(trips, "vehicle_id").join(
         reports.withColumnRenamed("direction", "trip_direction"), "trip_id", "full"
     )
-    return lookup(breadcrumbs.withColumn("local_date", local_date("tstamp")), details, ["trip_id"])
+    return with_trip_details(breadcrumbs.withColumn("local_date", local_date("tstamp")), details)
 
 
 def summarise_trips(breadcrumbs: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:

@@ -36,6 +36,12 @@ def great_circle_m(start: str, end: str = "") -> Column:
     return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
 
 
+def bearing(start: str, end: str = "") -> Column:
+    """The direction of a short step between two positions, in radians clockwise from north."""
+    (lat_a, lon_a), (lat_b, lon_b) = _degrees(start), _degrees(end)
+    return F.atan2((lon_b - lon_a) * F.cos(F.radians(lat_a)), lat_b - lat_a)
+
+
 def space_axes(prefix: str = "") -> list[Column]:
     """Metres from the Earth's centre along x, y and z.
 

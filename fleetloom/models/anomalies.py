@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.analytics.points import has_plausible_speed
+from fleetloom.analytics.points import has_plausible_speed, hour_block
 from fleetloom.analytics.routes import LINE
 from fleetloom.functions.clock import seconds_between
 from fleetloom.operators.keyed import lookup
+from fleetloom.operators.sequence import look_back, sum_before
 
 # Per kind of anomaly: the trait that shows it, whether high (1) or low (-1) values are suspect,
 # and the least spread to assume, so that very uniform routes do not turn noise into alarms.
@@ -19,6 +20,12 @@ _SYMPTOMS = {
 }
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
+# A detour is a run of so many successive points, all at least so far off the line.
+_DETOUR_POINTS = 3
+_OFF_LINE_M = 40.0
+
+_STRETCH_M = 100
+
 
 def score_trips(placed: DataFrame) -> DataFrame:
     """Each trip's traits, its ``score`` and the ``symptom`` behind that score.
@@ -27,7 +34,7 @@ def score_trips(placed: DataFrame) -> DataFrame:
     the worst trait's distance from the route's median, in robust standard deviations; ordinary
     trips stay below about 4.
     """
-    traits = _trip_traits(placed)
+    traits = _trip_traits(placed).join(_detours(placed), "trip_id", "left").fillna(0.0, "detour_m")
     quartiles = (
         F.percentile_approx(trait, [0.25, 0.5, 0.75], 1_000).alias(f"usual_{trait}")
         for trait, _, _ in _SYMPTOMS.values()
@@ -47,7 +54,8 @@ def score_trips(placed: DataFrame) -> DataFrame:
 
 def _trip_traits(placed: DataFrame) -> DataFrame:
     points = placed.withColumn("speed", F.when(has_plausible_speed(), F.col("speed")))
-    stretch = [*LINE, "vertex_no"]
+    points = points.withColumn("stretch", F.floor(F.col("along_m") / _STRETCH_M))
+    stretch = [*LINE, "stretch"]
     profile = points.groupBy(*stretch).agg(F.avg("speed").alias("usual_speed"))
     covered = F.try_divide(F.max("along_m") - F.min("along_m"), F.max("length_m"))
     return (
@@ -55,11 +63,28 @@ def _trip_traits(placed: DataFrame) -> DataFrame:
         .groupBy("trip_id", *LINE)
         .agg(
             F.count("*").alias("points"),
-            # A percentile, so that a single wild fix is no detour.
-            F.percentile_approx("offset_m", 0.9, 1_000).alias("detour_m"),
             F.avg(F.abs(F.col("speed") - F.col("usual_speed"))).alias("speed_gap_mph"),
             seconds_between(F.min("tstamp"), F.max("tstamp")).alias("duration_s"),
             F.avg((F.col("speed") == 0).cast("int")).alias("standing_share"),
             covered.alias("covered_share"),
         )
     )
+
+
+def _detours(placed: DataFrame) -> DataFrame:
+    """Per trip that left its line, how far off it ran, however small a part of the trip that was.
+
+    A single wild fix makes no run, and does not move the median of one.
+    """
+    off_line = F.col("offset_m") >= _OFF_LINE_M
+    # Successive points off the line have seen the same number of points on it.
+    on_line = sum_before((~off_line).cast("int"))
+    points = placed.select("trip_id", "tstamp", "offset_m")
+    runs = (
+        look_back(points, ["trip_id"], ["tstamp"], hour_block(), run=on_line)
+        .where(off_line)
+        .groupBy("trip_id", "run")
+        .agg(F.count("*").alias("points"), F.percentile_approx("offset_m", 0.5).alias("offset_m"))
+    )
+    detours = runs.where(F.col("points") >= _DETOUR_POINTS)
+    return detours.groupBy("trip_id").agg(F.max("offset_m").alias("detour_m"))

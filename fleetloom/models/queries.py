@@ -12,17 +12,24 @@ from fleetloom.analytics.points import (
     known_by_trip,
     latest_by_trip,
     located_points,
+    points_of_trips,
     track_points,
     trip_times,
+    with_trip_details,
 )
 from fleetloom.analytics.routes import LINE
 from fleetloom.functions.clock import seconds_between
 from fleetloom.models.anomalies import score_trips
 from fleetloom.models.route_classifier import RouteClassifier, track_signs
-from fleetloom.models.route_shapes import fit_centre_lines, place_on_lines
+from fleetloom.models.route_shapes import (
+    VERTEX_SPACING_M,
+    fit_centre_lines,
+    place_on_lines,
+    with_progress,
+)
 from fleetloom.models.running_times import ArrivalModel, DurationModel
 from fleetloom.models.stop_locations import discover_stops
-from fleetloom.operators.keyed import lookup
+from fleetloom.operators.keyed import any_null, lookup
 from fleetloom.runtime import staged
 from fleetloom.sources.inputs import read_stored
 
@@ -40,7 +47,7 @@ def _routed_trips(breadcrumbs: DataFrame, stops: DataFrame) -> DataFrame:
 
 def _points_on_lines(breadcrumbs: DataFrame, stops: DataFrame) -> DataFrame:
     points = located_points(breadcrumbs, "speed")
-    return lookup(points, known_by_trip(stops, *LINE), ["trip_id"], "inner")
+    return staged(with_progress(points_of_trips(points, known_by_trip(stops, *LINE))), "points")
 
 
 def route_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +75,7 @@ def arrival_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     breadcrumbs, stops = read_stored(spark, data_dir, "breadcrumbs", "stops")
     trips, points = _routed_trips(breadcrumbs, stops), track_points(breadcrumbs, *POSITION)
     model = ArrivalModel.fit(points, trips.where(~_is_held_out()))
-    predicted = model.predict(lookup(points, trips.where(_is_held_out()), ["trip_id"], "inner"))
+    predicted = model.predict(points_of_trips(points, trips.where(_is_held_out())))
     actual = seconds_between("tstamp", "end_time").alias("actual_s")
     return predicted.select("trip_id", "tstamp", actual, "predicted_s")
 
@@ -77,25 +84,37 @@ def stop_location_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's stops, found by clustering the places where its buses stand."""
     breadcrumbs, stops = read_stored(spark, data_dir, "breadcrumbs", "stops")
     standing = located_points(breadcrumbs, "speed").where("speed = 0")
-    return discover_stops(lookup(standing, known_by_trip(stops, "route_id"), ["trip_id"], "inner"))
+    return discover_stops(points_of_trips(standing, known_by_trip(stops, "route_id")))
 
 
-def route_centre_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_centre_lines(
+    spark: SparkSession, data_dir: str, spacing_m: float = VERTEX_SPACING_M
+) -> DataFrame:
     """The vertices of each route's centre line per direction, to draw a network map from."""
-    return fit_centre_lines(_points_on_lines(*read_stored(spark, data_dir, "breadcrumbs", "stops")))
+    points = _points_on_lines(*read_stored(spark, data_dir, "breadcrumbs", "stops"))
+    return fit_centre_lines(points, spacing_m)
 
 
-def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_shape_inference(
+    spark: SparkSession, data_dir: str, spacing_m: float = VERTEX_SPACING_M
+) -> DataFrame:
     """Every reading with its distance along, and away from, its route's learnt centre line."""
     breadcrumbs, stops = read_stored(spark, data_dir, "breadcrumbs", "stops")
+    points = _points_on_lines(breadcrumbs, stops)
+    lines = staged(fit_centre_lines(points, spacing_m), "lines")
     readings = breadcrumbs.select("id", "trip_id", "tstamp", *POSITION)
-    routed = lookup(readings, known_by_trip(stops, *LINE), ["trip_id"])
-    return place_on_lines(routed, staged(route_centre_lines(spark, data_dir), "lines"))
+    routed = with_trip_details(readings, known_by_trip(stops, *LINE))
+    # A reading without a trip or a time has no progress. Its id keeps it from a common null key.
+    moment, progress = ["trip_id", "tstamp"], ["driven_m", "trip_m", "course"]
+    apart = F.when(any_null(moment), F.col("id")).alias("apart")
+    known = lookup(routed.select("*", apart), points.select(*moment, apart, *progress), [*moment, "apart"])
+    return place_on_lines(staged(known.drop("apart"), "readings"), lines).drop(*progress)
 
 
-def anomalous_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomalous_trip_scores(
+    spark: SparkSession, data_dir: str, spacing_m: float = VERTEX_SPACING_M
+) -> DataFrame:
     """How unusual each trip's track and speeds are for its route, and in what way."""
     points = _points_on_lines(*read_stored(spark, data_dir, "breadcrumbs", "stops"))
-    points = staged(points, "points")
-    lines = staged(fit_centre_lines(points), "lines")
+    lines = staged(fit_centre_lines(points, spacing_m), "lines")
     return score_trips(staged(place_on_lines(points, lines), "placed"))

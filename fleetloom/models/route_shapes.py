@@ -1,52 +1,108 @@
 """Learning each route's centre line per direction, and placing readings along it.
 
-Every point gets its progress: the share of its trip's driven distance that lies behind it. Points
+Every point gets its progress: the share of its trip's driven distance that lies behind it. Trips
 of equal progress are at the same place on the road whatever the traffic was, so their median
-position is a vertex of the line. Medians ignore detours, partial trips and wild fixes.
+position is a vertex of the line. Medians ignore detours and wild fixes.
+
+A route may pass one place twice, on a loop or an out-and-back spur. Among the segments near a
+reading, its course and its progress therefore decide.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetloom.analytics.points import POSITION, hour_block, with_previous
+from fleetloom.analytics.points import POSITION, hour_block, points_of_trips, with_previous
 from fleetloom.analytics.routes import LINE
 from fleetloom.functions.clock import seconds_between
-from fleetloom.functions.geo import great_circle_m, is_located, map_cell, project_on_segment
+from fleetloom.functions.geo import bearing, great_circle_m, is_located, map_cell, project_on_segment
 from fleetloom.operators.keyed import lookup
 from fleetloom.operators.sequence import look_back, sum_before
 from fleetloom.runtime import staged
 from fleetloom.settings import MPH_PER_METRE_PER_SECOND, SPEED_LIMIT_MPH
 
-_SNAP_CELLS_PER_DEGREE = 10_000
+VERTEX_SPACING_M = 15.0
 
+# Trips shape a line if their length is this close to the usual one. Others ran only part of it.
+_LENGTH_TOLERANCE = 0.2
+# Interpolation cuts corners. With this many trips, the median of their nearest real fixes is dense
+# enough, and lies on the road. Long steps are interpolated all the same.
+_TRIPS_FOR_FIXES = 5
+_LONG_STEP_M = 80.0
+# Over shorter steps, the jitter of the fixes hides the course.
+_MIN_COURSE_STEP_M = 10.0
 
-def fit_centre_lines(points: DataFrame, vertices: int = 64) -> DataFrame:
-    """The vertices of each line in order, with ``along_m`` and the line's whole ``length_m``.
+_SEARCH_CELLS_PER_DEGREE = 2_000
+_SNAPS_PER_SEARCH_CELL = 5
+_SEARCH_CELL = [*LINE, "cell_y", "cell_x"]
+_SNAP_CELL = [*LINE, "snap_y", "snap_x"]
+
+# Segments compete for a reading if they are at most this much farther off than the nearest. Against
+# them count, in metres, running the opposite way, and lying far from the trip's own progress.
+_RIVAL_M = 20.0
+_WRONG_WAY_M = 50.0
+_OFF_PROGRESS_M = 10.0
+_PROGRESS_SCALE_M = 100.0
+
+
+def with_progress(points: DataFrame) -> DataFrame:
+    """Add how far each trip has come: ``driven_m`` of ``trip_m``, its last step and its ``course``.
 
-    ``points`` are located track points with their speed, route and direction.
+    ``points`` are located track points with their speed.
     """
     step_m = great_circle_m("previous_")
     mph = step_m / seconds_between("previous_tstamp", "tstamp") * MPH_PER_METRE_PER_SECOND
-    # The position of a standing bus jitters, which must not count as distance.
-    driven = F.when(F.col("speed") == 0, 0.0).otherwise(F.coalesce(step_m, F.lit(0.0)))
-    sound = with_previous(points, *POSITION).where(F.coalesce(mph < SPEED_LIMIT_MPH, F.lit(True)))
-    steps = sound.select("trip_id", "tstamp", *LINE, *POSITION, driven.alias("step_m"))
-    steps = staged(steps, "steps")
+    # Neither the jitter of a standing bus nor the leap to a wild fix counts as distance.
+    moved = (mph < SPEED_LIMIT_MPH) & ~F.col("speed").eqNullSafe(0)
+    steps = with_previous(points, *POSITION).withColumn("step_m", F.when(moved, step_m).otherwise(0))
+    steps = staged(steps.drop("previous_tstamp"), "steps")
 
     totals = steps.groupBy("trip_id").agg(F.sum("step_m").alias("trip_m"))
     behind = sum_before(F.col("step_m"))
-    measured = look_back(steps, ["trip_id"], ["tstamp"], hour_block(), behind_m=behind)
-    progress = F.coalesce(F.try_divide(F.col("behind_m") + F.col("step_m"), "trip_m"), F.lit(0.0))
+    measured = look_back(steps, ["trip_id"], ["tstamp"], hour_block(), driven_m=behind)
+    return points_of_trips(measured, totals).withColumns(
+        {
+            "driven_m": F.col("driven_m") + F.col("step_m"),
+            "course": F.when(F.col("step_m") >= _MIN_COURSE_STEP_M, bearing("previous_")),
+        }
+    )
+
+
+def fit_centre_lines(progressed: DataFrame, spacing_m: float = VERTEX_SPACING_M) -> DataFrame:
+    """The vertices of each line in order, with ``along_m`` and the line's whole ``length_m``.
+
+    Takes the result of :func:`with_progress`, with route and direction. A line of any length gets
+    a vertex about every ``spacing_m``, and every trip gives a position for each of them.
+    """
+    trips = progressed.groupBy("trip_id", *LINE).agg(F.max("trip_m").alias("length"))
+    usual = trips.groupBy(*LINE).agg(
+        F.percentile_approx("length", 0.6, 1_000).alias("usual_m"),
+        (F.count("*") >= _TRIPS_FOR_FIXES).alias("busy"),
+    )
+    typical = F.abs(F.col("length") - F.col("usual_m")) <= _LENGTH_TOLERANCE * F.col("usual_m")
+    stages = F.ceil(F.col("usual_m") / spacing_m).alias("stages")
+    shaping = lookup(trips, usual, LINE).where(typical).select("trip_id", "busy", stages)
+
+    def stage_at(metres: Column) -> Column:
+        return F.round(F.coalesce(F.try_divide(metres, "trip_m"), F.lit(0.0)) * F.col("stages"), 6)
+
+    spans = points_of_trips(progressed, shaping).withColumns(
+        {"start": stage_at(F.col("driven_m") - F.col("step_m")), "end": stage_at(F.col("driven_m"))}
+    )
+    first, last = F.ceil("start"), F.floor("end")
+    covers = (first <= last) & ((F.col("step_m") > 0) | (F.col("trip_m") == 0))
+    share = F.try_divide(F.col("stage") - F.col("start"), F.col("end") - F.col("start"))
+    share = F.when(F.col("busy") & (F.col("step_m") < _LONG_STEP_M), F.rint(share)).otherwise(share)
+    passed = {axis: F.coalesce(_between("previous_", "", axis, share), axis) for axis in POSITION}
     centres = (
-        lookup(measured, totals, ["trip_id"])
-        .groupBy(*LINE, F.rint(progress * (vertices - 1)).alias("stage"))
-        .agg(*(F.percentile_approx(axis, 0.5, 1_000).alias(axis) for axis in POSITION))
+        spans.withColumn("stage", F.explode(F.when(covers, F.sequence(first, last))))
+        .groupBy(*LINE, "stage")
+        .agg(*(F.percentile_approx(at, 0.5, 1_000).alias(axis) for axis, at in passed.items()))
     )
 
     line = Window.partitionBy(*LINE)
     in_order = line.orderBy("stage")
     before = {f"previous_{axis}": F.lag(axis).over(in_order) for axis in POSITION}
-    leg_m = F.coalesce(step_m, F.lit(0.0))
+    leg_m = F.coalesce(great_circle_m("previous_"), F.lit(0.0))
     return centres.withColumns(before).select(
         *LINE,
         F.row_number().over(in_order).alias("vertex_no"),
@@ -60,43 +116,82 @@ def place_on_lines(readings: DataFrame, lines: DataFrame) -> DataFrame:
     """Add where each reading lies on the centre line of its route and direction.
 
     That is the ``vertex_no`` it has passed, ``along_m``, ``offset_m`` from the line, the line's
-    ``length_m`` and the position on the line; all null without a line or a usable position. The
-    nearest segment is searched once per ten-metre cell, so that search does not grow with traffic.
+    ``length_m`` and the position on the line; all null without a line or a usable position.
+    Readings have a unique ``id``, and the columns of :func:`with_progress`, which may be null.
+    They are read several times, so they are worth storing first.
     """
+    placeable = is_located() & F.col("route_id").isNotNull() & F.col("direction").isNotNull()
+    snap = map_cell(_SEARCH_CELLS_PER_DEGREE * _SNAPS_PER_SEARCH_CELL).values()
+    celled = readings.where(placeable).withColumns(dict(zip(("snap_y", "snap_x"), snap)))
+    rivals = _rival_segments(celled.select(*_SNAP_CELL).distinct(), _segments(lines))
+
+    share, offset = project_on_segment("start_", "end_", F.col("start_latitude"))
+    options = lookup(celled, rivals, _SNAP_CELL).withColumns({"share": share, "offset_m": offset})
+    on_line = {name: _between("start_", "end_", name, F.col("share")) for name in ("along_m", *POSITION)}
+    expected_m = F.try_divide("driven_m", "trip_m") * F.col("length_m")
+    penalties = (
+        _WRONG_WAY_M * (1 - F.cos(F.col("course") - bearing("start_", "end_"))) / 2,
+        _OFF_PROGRESS_M * F.log1p(F.abs(on_line["along_m"] - expected_m) / _PROGRESS_SCALE_M),
+    )
+    place = F.struct(
+        (F.col("offset_m") + sum(F.coalesce(p, F.lit(0.0)) for p in penalties)).alias("cost"),
+        "vertex_no",
+        on_line["along_m"].alias("along_m"),
+        "offset_m",
+        "length_m",
+        *(on_line[axis].alias(f"line_{axis}") for axis in POSITION),
+    )
+    best = options.groupBy(*readings.columns).agg(F.min(place).alias("place"))
+    placed = best.select(*readings.columns, "place.*").drop("cost")
+    return placed.unionByName(readings.where(~placeable), allowMissingColumns=True)
+
+
+def _between(start: str, end: str, name: str, share: Column) -> Column:
+    return F.col(start + name) + share * (F.col(end + name) - F.col(start + name))
+
+
+def _segments(lines: DataFrame) -> DataFrame:
+    """Each vertex with the next. Only a line of a single vertex has a segment of no length."""
     in_order = Window.partitionBy(*LINE).orderBy("vertex_no")
     vertex = [*POSITION, "along_m"]
-    segment = F.struct(
+    segments = lines.select(
+        *LINE,
         "vertex_no",
         "length_m",
         *(F.col(name).alias(f"start_{name}") for name in vertex),
         *(F.coalesce(F.lead(name).over(in_order), name).alias(f"end_{name}") for name in vertex),
     )
-    segments = lines.select(*LINE, segment.alias("segment")).select("*", "segment.*")
-    share, offset = project_on_segment("start_", "end_", F.col("start_latitude"))
+    return segments.where("end_along_m > start_along_m OR vertex_no = 1")
 
-    grid = map_cell(_SNAP_CELLS_PER_DEGREE)
-    celled = readings.withColumns({name: F.when(is_located(), axis) for name, axis in grid.items()})
-    cell = [*LINE, *grid]
-    centre = {axis: (F.col(n) + 0.5) / _SNAP_CELLS_PER_DEGREE for axis, n in zip(POSITION, grid)}
-    nearest = (
-        celled.select(*cell)
-        .dropna()
-        .distinct()
-        .withColumns(centre)
-        .join(segments, LINE)
-        .groupBy(*cell)
-        .agg(F.min_by("vertex_no", offset + F.col("vertex_no") * 1e-9).alias("vertex_no"))
-    )
-    matched = lookup(lookup(celled, nearest, cell), segments, [*LINE, "vertex_no"])
 
-    def on_segment(name: str):
-        return F.col(f"start_{name}") + share * (F.col(f"end_{name}") - F.col(f"start_{name}"))
+def _rival_segments(snaps: DataFrame, segments: DataFrame) -> DataFrame:
+    """The segments that compete for the readings of each ten-metre cell.
 
-    return matched.select(
-        *readings.columns,
-        "vertex_no",
-        on_segment("along_m").alias("along_m"),
-        offset.alias("offset_m"),
-        "length_m",
-        *(on_segment(axis).alias(f"line_{axis}") for axis in POSITION),
+    They are found through a coarser grid, so the search grows neither with traffic nor with the
+    length of the line. Only the coarse cells that are off the line are compared with all of it.
+    """
+
+    def from_centre(rows: DataFrame, cell: list[str], cells_per_degree: int) -> DataFrame:
+        centre = {axis: (F.col(n) + 0.5) / cells_per_degree for axis, n in zip(POSITION, cell[-2:])}
+        _, offset = project_on_segment("start_", "end_", F.col("start_latitude"))
+        return rows.withColumns(centre).withColumn("away_m", offset).drop(*POSITION)
+
+    coarse = {f"cell_{n}": F.floor(F.col(f"snap_{n}") / _SNAPS_PER_SEARCH_CELL) for n in "yx"}
+    snaps = snaps.withColumns({name: cell.cast("int") for name, cell in coarse.items()})
+    near = segments.withColumns({n: _between("start_", "end_", n, F.lit(0.5)) for n in POSITION})
+    for name, cell in map_cell(_SEARCH_CELLS_PER_DEGREE).items():
+        near = near.withColumn(name, F.explode(F.sequence(cell - 1, cell + 1)))
+    near = near.drop(*POSITION)
+    astray = snaps.select(*_SEARCH_CELL).distinct().join(near, _SEARCH_CELL, "left_anti")
+    nearest = (
+        from_centre(astray.join(segments, LINE), _SEARCH_CELL, _SEARCH_CELLS_PER_DEGREE)
+        .groupBy(*_SEARCH_CELL)
+        .agg(F.min_by("vertex_no", F.col("away_m") + F.col("vertex_no") * 1e-9).alias("vertex_no"))
     )
+    offered = near.unionByName(nearest.join(segments, [*LINE, "vertex_no"]))
+
+    snaps_per_degree = _SEARCH_CELLS_PER_DEGREE * _SNAPS_PER_SEARCH_CELL
+    measured = from_centre(snaps.join(offered, _SEARCH_CELL), _SNAP_CELL, snaps_per_degree)
+    least = F.min("away_m").over(Window.partitionBy(*_SEARCH_CELL, "snap_y", "snap_x"))
+    rivals = measured.withColumn("beyond_m", F.col("away_m") - least)
+    return rivals.where(F.col("beyond_m") <= _RIVAL_M).select("snap_y", "snap_x", *segments.columns)

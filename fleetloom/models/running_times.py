@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.analytics.points import points_of_trips
 from fleetloom.analytics.routes import LINE
 from fleetloom.functions.clock import local_hour, seconds_between
 from fleetloom.functions.geo import is_located, map_cell
@@ -83,7 +84,7 @@ class ArrivalModel:
     @classmethod
     def fit(cls, points: DataFrame, trips: DataFrame) -> "ArrivalModel":
         """Learn from the points of ``trips``, which have a route, a direction and their times."""
-        seen = lookup(_with_place(points.where(is_located())), trips, ["trip_id"], "inner")
+        seen = points_of_trips(_with_place(points.where(is_located())), trips)
         # A trip counts once per cell, however long it stood there.
         to_go = F.avg(seconds_between("tstamp", "end_time")).alias("to_go_s")
         passes = seen.groupBy(*_PLACE, "trip_id").agg(to_go)

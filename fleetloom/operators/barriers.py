@@ -15,6 +15,19 @@ def parse_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
-def shared(rows: DataFrame) -> DataFrame:
-    """The same rows, such that all their uses in a query reuse one shuffle, without a cache."""
-    return rows.select(F.inline(F.array(F.struct("*"))))
+def shared(rows: DataFrame, *partitioned_by: str) -> DataFrame:
+    """The same rows, such that all their uses in a query reuse one shuffle, without a cache.
+
+    Spark goes on knowing of a partitioning by the named columns.
+    """
+    others = (name for name in rows.columns if name not in partitioned_by)
+    return rows.select(*partitioned_by, F.inline(F.array(F.struct(*others))))
+
+
+def compiled_apart(value: Column) -> Column:
+    """The same value, such that a projection computes it in a method of its own.
+
+    The JVM leaves very long methods to its interpreter. Spark moves an expression out of the
+    stage's main method if it occurs twice, and still evaluates it only once.
+    """
+    return F.least(value, value)

@@ -51,12 +51,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Column | str, how: str = "left"
 ) -> DataFrame:
     """Like :func:`lookup`, but a hot key is spread out however few bytes its rows take.
 
-    ``salt_by`` names a column with many values. A row of the table is copied only for the salts
-    that occur with its key, so rare keys cost no more than before. The rows are read twice.
+    ``salt_by`` should vary much within a hot key and little within others, since a row of the
+    table is copied once for every salt that occurs with its key. The rows are read twice.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
     per_salt = lookup(salted.select(*keys, "_salt").distinct(), table, keys, "inner")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.clock import MICROS_PER_SECOND, seconds_between
 from fleetloom.functions.geo import great_circle_m, space_axes
+from fleetloom.operators.keyed import lookup
 
 # The width of a cell in units of the search distance. Wider cells mean fewer copies of each
 # row, and more pairs that have to be measured.
-_CELL_WIDTH = 8
+_CELL_WIDTH = 6
+_CELL_DURATION = 2
 _REACH = 1.001
 
 
@@ -20,31 +22,42 @@ def near_join(
     keys: Sequence[str],
     metres: float,
     seconds: float | None = None,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """Every pair with equal keys within ``metres``, and ``seconds`` by ``tstamp`` if given.
 
     The columns of ``others`` get the prefix ``other_``, and ``distance_m`` is added. A row lies
     in one cell while the others are copied to every cell in their reach, so each pair is found
-    exactly once, and only near neighbours are ever compared.
+    exactly once, and only near neighbours are ever compared. A cell with more than ``cell_rows``
+    rows, such as a busy terminus, is split into shares of about that many.
     """
 
     def axes(prefix: str) -> dict[str, Column]:
-        scaled = [axis / metres for axis in space_axes(prefix)]
+        scaled = {f"_{name}": axis / metres for name, axis in zip("xyz", space_axes(prefix))}
         if seconds is not None:
-            scaled.append(F.unix_micros(f"{prefix}tstamp") / (seconds * MICROS_PER_SECOND))
-        return {f"_axis{number}": axis for number, axis in enumerate(scaled)}
+            scaled["_time"] = F.unix_micros(f"{prefix}tstamp") / (seconds * MICROS_PER_SECOND)
+        return scaled
 
-    def cell(coordinate: Column) -> Column:
-        return F.floor(coordinate / _CELL_WIDTH)
+    def cell(name: str, coordinate: Column) -> Column:
+        return F.floor(coordinate / (_CELL_DURATION if name == "_time" else _CELL_WIDTH))
 
-    home = {name: cell(axis) for name, axis in axes("").items()}
+    home = {name: cell(name, axis) for name, axis in axes("").items()}
     renames = {name: f"other_{name}" for name in others.columns if name not in keys}
     copies = others.withColumnsRenamed(renames).withColumns(axes("other_"))
     for name in home:
-        in_reach = F.sequence(cell(F.col(name) - _REACH), cell(F.col(name) + _REACH))
+        in_reach = F.sequence(cell(name, F.col(name) - _REACH), cell(name, F.col(name) + _REACH))
         copies = copies.withColumn(name, F.explode(in_reach))
 
-    pairs = rows.withColumns(home).join(copies, [*keys, *home]).drop(*home)
+    placed, meeting = rows.withColumns(home), [*keys, *home]
+    if cell_rows:
+        shares = placed.groupBy(*meeting).agg(F.ceil(F.count("*") / cell_rows).alias("_shares"))
+        own_share = F.pmod(F.xxhash64(*rows.columns), F.col("_shares"))
+        every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
+        placed = lookup(placed, shares, meeting, "inner").withColumn("_shares", own_share)
+        copies = lookup(copies, shares, meeting, "inner").withColumn("_shares", every_share)
+        meeting.append("_shares")
+
+    pairs = placed.join(copies, meeting).drop(*home, "_shares")
     if seconds is not None:
         pairs = pairs.where(F.abs(seconds_between("other_tstamp", "tstamp")) <= seconds)
     measured = pairs.withColumn("distance_m", great_circle_m("other_"))

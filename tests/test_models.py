@@ -8,12 +8,16 @@ import statistics
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetloom.analytics.points import POSITION, track_points, trip_times
 from fleetloom.models import queries
+from fleetloom.models.running_times import ArrivalModel
+from fleetloom.sources.inputs import read_stored
 from tests import odd_tables
 from tests.brute_force import metres
 from tests.builders import NOON
-from tests.support import ask
+from tests.support import ask, bag
 
 
 def test_routes_are_told_from_tracks(spark, sample_dir):
@@ -159,6 +163,70 @@ def test_a_detour_and_a_breakdown_score_highest(spark, corner_route):
     assert flagged[DETOUR] == "detour" and flagged[BREAKDOWN] in ("standstill", "overrun")
 
 
+def street_grid(along_m: float) -> tuple[float, float]:
+    """Metres north and east on a made-up staircase of 400 m blocks."""
+    pairs, rest = divmod(along_m, 800)
+    return 400 * pairs + min(rest, 400), 400 * pairs + max(rest - 400, 0)
+
+
+def spur(along_m: float) -> tuple[float, float]:
+    """A made-up road north, which the route leaves after 1 km for 600 m east and back."""
+    return min(along_m, 1_000) + max(along_m - 2_200, 0), max(600 - abs(along_m - 1_600), 0)
+
+
+GRID, SPUR, STRAIGHT = 1, 2, 3
+LONG_DETOUR, WILD_FIX = 301, 302
+
+
+@pytest.fixture(scope="module")
+def long_routes(tmp_path_factory):
+    """The folder with noisy trips on three routes, and each reading's true distance along it."""
+    shapes = {GRID: (street_grid, 20_000), SPUR: (spur, 3_000), STRAIGHT: (lambda m: (m, 0), 12_000)}
+    dice, rows, stops, truth = random.Random(9), [], [], {}
+    for route, (shape, length_m) in shapes.items():
+        for trip in range(100 * route, 100 * route + 25):
+            stops.append({"id": trip, "trip_id": trip, "route_id": route, "direction": 0})
+            pace = dice.uniform(6, 9)
+            for step in range(math.ceil(length_m / (5 * pace)) + 1):
+                along_m = truth[len(rows)] = min(5 * pace * step, length_m)
+                north, east = (axis + dice.gauss(0, 2) for axis in shape(along_m))
+                if trip == LONG_DETOUR and 5_000 < along_m < 6_000 or (trip, step) == (WILD_FIX, 50):
+                    east += 400 if trip == LONG_DETOUR else 9_000
+                fix = {"latitude": 1 + north / 111_195, "longitude": 30 + east / 111_195}
+                row = {"id": len(rows), "trip_id": trip, "speed": pace * 2.24}
+                rows.append(row | fix | {"tstamp": NOON + dt.timedelta(seconds=5 * step)})
+    tables = {"stored_breadcrumbs": rows, "stored_stops": stops}
+    return odd_tables.write(tmp_path_factory.mktemp("long"), tables), truth
+
+
+def test_long_winding_routes_and_spurs_are_followed(spark, long_routes):
+    folder, truth = long_routes
+    placed = queries.route_shape_inference(spark, folder).collect()
+    (grid_length,) = {row.length_m for row in placed if row.route_id == GRID}
+    assert grid_length == pytest.approx(20_000, rel=0.02)
+    assert max(abs(row.along_m - truth[row.id]) for row in placed if row.route_id == SPUR) < 50
+
+
+def test_a_short_detour_on_a_long_route_ranks_first_but_no_wild_fix(spark, long_routes):
+    scores = queries.anomalous_trip_scores(spark, long_routes[0]).where("score > 4").collect()
+    assert [(row.trip_id, row.symptom) for row in scores] == [(LONG_DETOUR, "detour")]
+
+
+def test_later_points_do_not_change_an_arrival_prediction(spark, corner_route):
+    breadcrumbs, stops = read_stored(spark, corner_route[0], "breadcrumbs", "stops")
+    trips = trip_times(breadcrumbs).join(stops.drop("id"), "trip_id").withColumn("duration_s", F.lit(300.0))
+    points = track_points(breadcrumbs, *POSITION)
+    model = ArrivalModel.fit(points, trips.where("trip_id != 5"))
+
+    def predicted(seen):
+        so_far = trip_times(seen).join(stops.drop("id"), "trip_id")
+        return set(bag(model.predict(seen.join(so_far, "trip_id")), "id", "predicted_s"))
+
+    whole = points.where("trip_id = 5")
+    early = predicted(whole.orderBy("tstamp").limit(10))
+    assert len(early) == 10 and early < predicted(whole)
+
+
 def test_odd_tracks_get_finite_scores_and_places(spark, odd_dir):
     scores = queries.anomalous_trip_scores(spark, odd_dir).collect()
     assert scores and all(0 <= row.score < math.inf for row in scores)

@@ -124,7 +124,8 @@ def test_near_join_finds_each_close_pair_once(spark, dice, north, east, width):
         if brute_force.metres(a, b) <= 100
     )
     assert len(expected) > len(places)
-    assert bag(near_join(rows, rows, [], 100), "n", "other_n") == expected
+    for cell_rows in (None, 3):
+        assert bag(near_join(rows, rows, [], 100, cell_rows=cell_rows), "n", "other_n") == expected
 
 
 def test_components_span_tasks(spark, dice, configure):
