@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.analytics import network, routes, trips, vehicles
+from fleetloom.analytics import network, ridership, routes, trips, vehicles
 from fleetloom.analytics.points import located_points
 from fleetloom.operators.simplify import simplify_tracks
 from fleetloom.quality.breadcrumbs import CheckedBreadcrumbs, check_breadcrumbs
 from fleetloom.quality.stops import check_stops
 from fleetloom.runtime import scratch_path
+from fleetloom.sources.feeds import decode_elements, raw_readings, split_responses
 from fleetloom.sources.inputs import read_for_parsing, read_stored, read_table
 
 
@@ -118,3 +119,24 @@ def slow_zone_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest riding time from the busiest place to everywhere that buses reach."""
     return network.travel_times_from_hub(read_table(spark, data_dir, "stored_breadcrumbs"))
+
+
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ridership.stop_calls(read_for_parsing(spark, data_dir, "stop_pages"))
+
+
+def stop_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boardings and alightings per route and physical stop."""
+    return ridership.stop_totals(_calls(spark, data_dir))
+
+
+def trip_passenger_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How crowded each trip gets, where it peaks, and how far its counts fail to add up."""
+    return ridership.passenger_loads(_calls(spark, data_dir))
+
+
+def stop_call_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported call placed on its bus's GPS track, to map where passengers board."""
+    elements = decode_elements(split_responses(read_for_parsing(spark, data_dir, "feed_responses")))
+    raw = raw_readings(elements).withColumnRenamed("response_id", "origin")
+    return ridership.call_positions(_calls(spark, data_dir), check_breadcrumbs(raw).clean())

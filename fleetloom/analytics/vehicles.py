@@ -1,6 +1,6 @@
 """Analyses of the fleet, vehicle by vehicle."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.analytics.points import known_by_trip, trip_times
@@ -26,12 +26,8 @@ def daily_distance(clean: DataFrame, limit_m: int = DEFAULTS.max_trip_meters) ->
 
 def sensor_health(checked: CheckedBreadcrumbs) -> DataFrame:
     """Per vehicle: how many of its raw records validation drops and why, and its GPS quality."""
-
-    def mean_over_copies(value: Column) -> Column:
-        return F.sum(value * F.col("copies")) / F.sum(F.when(value.isNotNull(), F.col("copies")))
-
     readings = checked.readings.where("vehicle_id IS NOT NULL")
-    records = F.sum("copies")
+    records = F.count("*")
     return (
         readings.withColumn("hdop", to_double("gps_hdop"))
         .groupBy("vehicle_id")
@@ -39,8 +35,8 @@ def sensor_health(checked: CheckedBreadcrumbs) -> DataFrame:
             records.alias("records"),
             *(records_dropped_by(r).alias(r) for r in ("no_position", "speed_limit", "odometer")),
             ((records - F.count_if(F.col("rule").isNull())) / records).alias("dropped_share"),
-            mean_over_copies(F.col("satellites")).alias("mean_satellites"),
-            mean_over_copies(F.col("hdop")).alias("mean_hdop"),
+            F.avg("satellites").alias("mean_satellites"),
+            F.avg("hdop").alias("mean_hdop"),
         )
     )
 

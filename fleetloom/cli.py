@@ -5,7 +5,8 @@ import datetime as dt
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import fields
 from pathlib import Path
 
@@ -13,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.catalog import all_queries
-from fleetloom.plans import daily, exports, history, loads, publishing, tables
+from fleetloom.monitoring.topics import IDLE_GAP_SECONDS
+from fleetloom.plans import bursts, daily, exports, history, loads, publishing
+from fleetloom.plans.numbered import NumberedWarehouse
 from fleetloom.session import session_builder
 from fleetloom.settings import BREADCRUMB_TOPIC, DEFAULTS, STOP_TOPIC, Settings
 from fleetloom.sources.brokers import Broker, FolderBroker, KafkaBroker
 from fleetloom.sources.database import Database
 from fleetloom.sources.feeds import save_bodies
 from fleetloom.sources.inputs import read_for_parsing, read_table, stream_table
+from fleetloom.sources.pages import extract_stops, read_page_files, save_stop_records
 from fleetloom.sources.warehouse import Warehouse
 from fleetloom.streaming import consumers, fleet, messages, trips
 from fleetloom.streaming.running import ProgressLogger, StreamJob
@@ -51,15 +55,29 @@ def run_daily(spark: SparkSession, args: Arguments) -> None:
     """Archive and load the fetched feeds."""
     responses = _of_day(read_for_parsing(spark, args.data, "feed_responses"), args)
     pages = _of_day(read_for_parsing(spark, args.data, "stop_pages"), args)
-    counts = daily.run_daily(responses, pages, _warehouse(spark, args), _settings(args))
-    counts.orderBy(F.desc("batch_id")).show()
+    with _batch_warehouse(spark, args) as warehouse:
+        counts = daily.run_daily(responses, pages, warehouse, _settings(args))
+        counts.orderBy(F.desc("batch_id")).show()
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load the decoded records of both feeds."""
     breadcrumbs = _of_day(read_for_parsing(spark, args.data, "breadcrumb_records"), args)
     stops = _of_day(read_table(spark, args.data, "stop_records"), args)
-    daily.load_both_feeds(breadcrumbs, stops, _warehouse(spark, args), _settings(args))
+    with _batch_warehouse(spark, args) as warehouse:
+        daily.load_both_feeds(breadcrumbs, stops, warehouse, _settings(args))
+
+
+def load_bursts(spark: SparkSession, args: Arguments) -> None:
+    """Load the stored messages of both topics in batches that silence closes."""
+    stored = read_table(spark, args.data, "topic_messages")
+    bursts.load_idle_batches(stored, _warehouse(spark, args), _settings(args), args.silence)
+
+
+def extract_files(spark: SparkSession, args: Arguments) -> None:
+    """Extract a folder of saved stop pages into JSON files that can be replayed."""
+    saved = read_page_files(spark, args.folder, dt.date.today())
+    save_stop_records(extract_stops(saved), args.output)
 
 
 def save_files(spark: SparkSession, args: Arguments) -> None:
@@ -118,10 +136,11 @@ def replay(spark: SparkSession, args: Arguments) -> None:
 
 
 def consume(spark: SparkSession, args: Arguments) -> None:
-    """Keep the warehouse current from a topic."""
+    """Keep the warehouse, and any relational database, current from a topic."""
     job = consumers.consume_stops if args.topic == STOP_TOPIC else consumers.consume_breadcrumbs
     stream = _broker(spark, args).subscribe(args.topic)
-    _run_stream(spark, job(stream, _warehouse(spark, args), _settings(args)), args)
+    database = Database(spark, args.url, args.properties) if args.url else None
+    _run_stream(spark, job(stream, _warehouse(spark, args), _settings(args), database), args)
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
@@ -137,13 +156,9 @@ def track(spark: SparkSession, args: Arguments) -> None:
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
-    """Append loaded days to a relational database."""
-    database = Database(spark, args.url, args.properties)
-    if args.set_up:
-        exports.set_up_database(database)
-    warehouse, days = _warehouse(spark, args), [str(args.day)] if args.day else None
-    specs = (tables.BREADCRUMB, tables.TRIP, tables.STOP)
-    exports.append_to_database(database, *(warehouse.table(s).read(loads=days) for s in specs))
+    """Copy loaded days to a relational database, in place of any earlier copy of them."""
+    database, days = Database(spark, args.url, args.properties), args.day and [str(args.day)]
+    exports.mirror_loads(_warehouse(spark, args), database, loads=days)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -163,6 +178,16 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
 
 
+@contextmanager
+def _batch_warehouse(spark: SparkSession, args: Arguments) -> Iterator[Warehouse]:
+    """The warehouse for a load of whole batches. A numbered one loses its repeats afterwards."""
+    if args.numbered:
+        yield (warehouse := NumberedWarehouse(spark, args.warehouse, args.database))
+        warehouse.uniquify()
+    else:
+        yield _warehouse(spark, args)
+
+
 def _settings(args: Arguments) -> Settings:
     return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
 
@@ -185,7 +210,7 @@ def _new_rows(spark: SparkSession, args: Arguments) -> DataFrame:
 def _broker(spark: SparkSession, args: Arguments) -> Broker:
     if args.kafka:
         return KafkaBroker(spark, args.kafka, args.partitions, args.kafka_options)
-    return FolderBroker(spark, args.topic_folder, args.partitions)
+    return FolderBroker(spark, args.topic_folder)
 
 
 def _stream_job(jobs: dict, stream: DataFrame, args: Arguments) -> StreamJob:
@@ -261,17 +286,33 @@ def _broker_options(parser: argparse.ArgumentParser) -> None:
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     where.add_argument("--topic-folder", help="folder that stands in for a broker")
     parser.add_argument("--kafka-options", type=_json_file, default={}, metavar="JSON_FILE")
-    parser.add_argument("--partitions", type=int, default=64, help="partitions of the topic")
+    parser.add_argument("--partitions", type=int, default=64, help="partitions of the Kafka topic")
 
 
 def _stream_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running at this interval, like '1 minute'")
 
 
-def _database_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--url", required=True, help="JDBC URL")
+def _database_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--url", required=required, help="JDBC URL")
     parser.add_argument("--properties", type=_json_file, default={}, metavar="JSON_FILE")
-    parser.add_argument("--set-up", action="store_true", help="drop and recreate Stop first")
+
+
+def _mirror_options(parser: argparse.ArgumentParser) -> None:
+    _database_options(parser, required=False)
+
+
+def _numbered_option(parser: argparse.ArgumentParser) -> None:
+    purpose = "append under rising ids and remove repeats across batches; always or never use it"
+    parser.add_argument("--numbered", action="store_true", help=purpose)
+
+
+def _silence_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--silence", type=int, default=IDLE_GAP_SECONDS, metavar="SECONDS")
+
+
+def _output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="new folder for the files")
 
 
 def _query_options(parser: argparse.ArgumentParser) -> None:
@@ -281,8 +322,10 @@ def _query_options(parser: argparse.ArgumentParser) -> None:
 
 _COMMANDS: dict[Callable, list[Callable]] = {
     set_up: [_warehouse_options],
-    run_daily: [_data_option, _day_option, _warehouse_options, _rule_options],
-    load: [_data_option, _day_option, _warehouse_options, _rule_options],
+    run_daily: [_data_option, _day_option, _warehouse_options, _numbered_option, _rule_options],
+    load: [_data_option, _day_option, _warehouse_options, _numbered_option, _rule_options],
+    load_bursts: [_data_option, _silence_option, _warehouse_options, _rule_options],
+    extract_files: [_folder_option, _output_option],
     save_files: [_folder_option, _data_option, _day_option],
     load_files: [_folder_option, _warehouse_options, _rule_options],
     backfill: [_data_option, _range_options, _warehouse_options, _rule_options],
@@ -292,7 +335,7 @@ _COMMANDS: dict[Callable, list[Callable]] = {
     publish: [_data_option, _day_option, _warehouse_options, _topic_options],
     republish: [_day_option, _warehouse_options, _topic_options],
     replay: [_folder_option, _day_option, _topic_options],
-    consume: [_topic_options, _stream_option, _warehouse_options, _rule_options],
+    consume: [_topic_options, _stream_option, _warehouse_options, _mirror_options, _rule_options],
     watch: [_watch_options, _folder_option, _broker_options, _stream_option],
     track: [_track_option, _folder_option, _data_option, _stream_option],
     export: [_day_option, _warehouse_options, _database_options],

@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.sources.feeds import split_responses
+from fleetloom.functions.json_text import array_length
+from fleetloom.sources.feeds import HTTP_OK, fault_of
 
 
 def source_health(responses: DataFrame) -> DataFrame:
     """Per depot endpoint: failed fetches by kind, and the days that no refetch made up for."""
-    fetches = (
-        split_responses(responses)
-        .groupBy("source_id", "batch_id", "response_id", "fault")
-        .agg(F.count("record_no").alias("elements"))
-    )
+    elements = F.when(F.col("status") == HTTP_OK, array_length(F.col("body")))
+    fetches = responses.withColumn("elements", elements).withColumn("fault", fault_of("elements"))
     counters = {
         "fetches": F.count("*"),
         "bad_status": F.count_if(F.col("fault") == "bad_status"),
         "not_an_array": F.count_if(F.col("fault") == "not_an_array"),
-        "elements": F.sum("elements"),
+        "elements": F.coalesce(F.sum("elements"), F.lit(0)),
     }
     days = fetches.groupBy("source_id", "batch_id").agg(
         *(counter.alias(name) for name, counter in counters.items()),

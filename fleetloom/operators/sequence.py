@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetloom.operators.keyed import lookup
+from fleetloom.operators.barriers import shared
 
 ROWS_PER_BLOCK = 65_536
 
@@ -103,18 +103,19 @@ def flag_not_rising(
 ) -> DataFrame:
     """Flag every row of the groups in which ``value`` is ever null or falls along ``order``.
 
-    Only rows that satisfy ``among`` are compared. The verdict returns to the rows by group *and*
-    block, so that join has no hot key either.
+    Only rows that satisfy ``among`` are compared. The rows are shuffled once, into *pieces* of one
+    group and block. The verdict returns to them there, so that join has no hot key either.
     """
-    blocked = rows.withColumn("_block", block)
-    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
-    in_group = Window.partitionBy(*keys)
+    pieces = rows.withColumn("_piece", F.struct(*keys, block.alias("_block")))
+    pieces = shared(pieces.repartition("_piece"), "_piece")
+    in_piece = Window.partitionBy("_piece").orderBy(order)
+    in_group = Window.partitionBy(*(f"_piece.{key}" for key in keys))
     current = F.col(value)
-    falls_between = F.col("low") < F.lag("high").over(in_group.orderBy("_block"))
+    falls_between = F.col("low") < F.lag("high").over(in_group.orderBy("_piece._block"))
     broken = (
-        blocked.where(among)
-        .withColumn("falls", current.isNull() | (current < F.lag(current).over(in_block)))
-        .groupBy(*keys, "_block")
+        pieces.where(among)
+        .withColumn("falls", current.isNull() | (current < F.lag(current).over(in_piece)))
+        .groupBy("_piece")
         .agg(
             F.bool_or("falls").alias("falls"),
             F.min(current).alias("low"),
@@ -123,7 +124,7 @@ def flag_not_rising(
         .withColumn("falls", F.col("falls") | falls_between)
         .withColumn(flag, F.bool_or("falls").over(in_group))
         .where(flag)
-        .select(*keys, "_block", flag)
+        .select("_piece", flag)
     )
-    flagged = lookup(blocked, broken, [*keys, "_block"])
-    return flagged.withColumn(flag, F.col(flag).isNotNull()).drop("_block")
+    flagged = pieces.join(broken, "_piece", "left")
+    return flagged.withColumn(flag, F.col(flag).isNotNull()).drop("_piece")

@@ -29,7 +29,7 @@ def load_both_feeds(
         lambda: load_breadcrumbs(raw_breadcrumbs, warehouse, settings),
         lambda: load_stops(raw_stops, warehouse, settings),
     )
-    return define_view(warehouse)
+    return define_view(warehouse, profile=settings.profile)
 
 
 def run_daily(
@@ -50,7 +50,7 @@ def run_daily(
         lambda: _run_gps_feed(responses, warehouse, settings),
         lambda: _run_stop_report(pages, warehouse, settings),
     )
-    define_view(warehouse)
+    define_view(warehouse, profile=settings.profile)
     fetch_days = responses.select("batch_id").union(pages.select("batch_id"))
     return daily_counts(warehouse, fetch_days)
 

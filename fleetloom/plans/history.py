@@ -97,13 +97,19 @@ class NumberedHistory:
                     first_ids[day], last_id = last_id + 1, last_id + size
             if first_ids:
                 new = rows.where(F.col("batch_id").isin(*first_ids))
-                numbered = number_rows(new, first_ids).drop("arrival")
-                grown = self.table.read(self.table.parts_of(new)).unionByName(numbered)
-                self.table.commit(grown, last_id=last_id, batches=[*appended, *map(str, first_ids)])
+                batches = [*appended, *map(str, first_ids)]
+                self.table.append(number_rows(new, first_ids), last_id=last_id, batches=batches)
 
     def uniquify(self) -> None:
-        """Keep only the highest id of each natural key. Rows with a null in the key all stay."""
-        self.table.commit(drop_superseded(self.read(), self.layout.key, ["id"]))
+        """Keep only the highest id of each natural key. Rows with a null in the key all stay.
+
+        Only the parts that have had new rows since the last time are rewritten.
+        """
+        notes, parts = self.table.notes(), None
+        if "unique_up_to" in notes:
+            parts = self.table.parts_of(self.read().where(F.col("id") > notes["unique_up_to"]))
+        unique = drop_superseded(self.table.read(parts), self.layout.key, ["id"])
+        self.table.commit(unique, unique_up_to=notes.get("last_id", 0))
 
     def read(self) -> DataFrame:
         """The current rows."""

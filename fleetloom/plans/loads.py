@@ -1,13 +1,12 @@
 """Loading raw records into the warehouse. Batch jobs and stream consumers both end up here."""
 
 import datetime as dt
-import hashlib
-import logging
 from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetloom.plans import tables
 from fleetloom.quality.breadcrumbs import CheckedBreadcrumbs, check_breadcrumbs
@@ -17,8 +16,6 @@ from fleetloom.settings import DEFAULTS, Settings
 from fleetloom.sources.feeds import decode_elements, is_first_row, raw_readings, read_feed_files
 from fleetloom.sources.warehouse import Outputs, Warehouse, loads_in
 
-log = logging.getLogger(__name__)
-
 
 def set_up(warehouse: Warehouse) -> None:
     """Start a warehouse's Stop table afresh, dropping any rows that it had."""
@@ -31,22 +28,37 @@ def load_breadcrumbs(
     """Validate readings once and write BreadCrumb, Trip, the quarantine and the report.
 
     ``raw`` must hold whole batches, because they replace what was loaded for their days before.
-    Any ``days`` are replaced as well, even if ``raw`` has no records for them.
+    Any ``days`` are replaced as well, even if ``raw`` has no records for them. Records may name
+    another ``load_id`` than the day of their batch; each load is then judged apart.
     """
-    with check_breadcrumbs(raw, settings).held() as checked:
+    with check_breadcrumbs(_scoped(raw), settings).held() as checked:
         # Finding the loads runs the validation; the outputs are planned meanwhile.
-        steps = partial(loads_in, checked.readings), partial(_breadcrumb_outputs, checked)
+        steps = partial(loads_in, _unscoped(checked.readings)), partial(_outputs_of, checked)
         loads, outputs = together(warehouse.spark, *steps)
         warehouse.replace(loads.union(days), outputs)
 
 
-def _breadcrumb_outputs(checked: CheckedBreadcrumbs) -> Outputs:
-    return [
+def _scoped(raw: DataFrame) -> DataFrame:
+    """Tuck any ``load_id`` into ``batch_id``, which validation carries to all of its results."""
+    if "load_id" not in raw.columns:
+        return raw
+    return raw.withColumn("batch_id", F.struct("batch_id", "load_id")).drop("load_id")
+
+
+def _unscoped(rows: DataFrame) -> DataFrame:
+    if not isinstance(rows.schema["batch_id"].dataType, StructType):
+        return rows
+    return rows.select("batch_id.*", *(name for name in rows.columns if name != "batch_id"))
+
+
+def _outputs_of(checked: CheckedBreadcrumbs) -> Outputs:
+    outputs = [
         (tables.BREADCRUMB, checked.breadcrumbs()),
         (tables.TRIP, checked.trips()),
         (tables.BREADCRUMB_QUARANTINE, checked.quarantine()),
         (tables.BREADCRUMB_REPORT, checked.report()),
     ]
+    return [(spec, _unscoped(rows)) for spec, rows in outputs]
 
 
 def load_stops(
@@ -56,7 +68,7 @@ def load_stops(
 
     Days are replaced as in :func:`load_breadcrumbs`.
     """
-    checked = check_stops(raw, settings)
+    checked = check_stops(_scoped(raw), settings)
     with cached(checked.records) as records:
         outputs = [
             (tables.STOP, checked.stops()),
@@ -64,7 +76,8 @@ def load_stops(
             (tables.STOP_QUARANTINE, checked.quarantine()),
             (tables.STOP_REPORT, checked.report()),
         ]
-        warehouse.replace(loads_in(records).union(days), outputs)
+        loads = loads_in(_unscoped(records)).union(days)
+        warehouse.replace(loads, [(spec, _unscoped(rows)) for spec, rows in outputs])
 
 
 def backfill(
@@ -80,22 +93,17 @@ def backfill(
 def load_feed_files(folder: str, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
     """Load saved feed files without a broker. Each file is a batch, named by its path.
 
-    Files that were loaded before are skipped. They are recorded as loaded last of all, so the run
-    after an interrupted one takes over its load and replaces whatever it had written.
+    Files that were loaded before are skipped, while unreadable ones, which may have been only half
+    written, are tried again. They are recorded last of all, so the run after an interrupted one
+    takes over its load and replaces whatever it had written.
     """
     loaded_files = warehouse.table(tables.FEED_FILES)
     earlier_loads = loaded_files.loads()
     load = f"files-{len(earlier_loads) + 1}"
     elements = read_feed_files(warehouse.spark, folder).withColumnRenamed("file", "batch_id")
     if earlier_loads:
-        elements = elements.join(loaded_files.read(), "batch_id", "left_anti")
+        elements = elements.join(loaded_files.read().where("fault IS NULL"), "batch_id", "left_anti")
     decoded = staged(decode_elements(elements).drop("element"), "feed-elements")
-
-    def labelled(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("load_id", F.lit(load))
-
-    with check_breadcrumbs(raw_readings(decoded), settings).held() as checked:
-        log.info("Loading %d readings from %s", checked.readings.count(), folder)
-        outputs = [(spec, labelled(rows)) for spec, rows in _breadcrumb_outputs(checked)]
-        warehouse.replace([load], outputs)
-    loaded_files.write(labelled(decoded.where(is_first_row())))
+    decoded = decoded.withColumn("load_id", F.lit(load))
+    load_breadcrumbs(raw_readings(decoded), warehouse, settings, [load])
+    loaded_files.write(decoded.where(is_first_row()))

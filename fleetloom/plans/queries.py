@@ -6,13 +6,14 @@ Each runs its job into a new folder in shared scratch space and returns what it
 import datetime as dt
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom import schemas
 from fleetloom.operators.keyed import lookup
 from fleetloom.plans import (
     archives,
+    bursts,
     counts,
     daily,
     exports,
@@ -23,14 +24,16 @@ from fleetloom.plans import (
     tables,
     trip_view,
 )
+from fleetloom.plans.numbered import NumberedWarehouse
 from fleetloom.quality.breadcrumbs import check_breadcrumbs
 from fleetloom.quality.stops import check_stops
 from fleetloom.runtime import cached, scratch_path, staged
-from fleetloom.settings import DEFAULTS, Profile, Settings
+from fleetloom.settings import DEFAULTS, STOP_TOPIC, Profile, Settings
 from fleetloom.sources import feeds, pages, records
 from fleetloom.sources.brokers import FolderBroker
 from fleetloom.sources.database import embedded_database
 from fleetloom.sources.inputs import read_for_parsing, read_stored, read_table
+from fleetloom.sources.text_files import key_in_path
 from fleetloom.sources.warehouse import TableSpec, Warehouse
 
 LITERAL = replace(DEFAULTS, profile=Profile.LITERAL)
@@ -50,6 +53,12 @@ def _loaded_stops(spark: SparkSession, data_dir: str, settings: Settings) -> War
     return warehouse
 
 
+def _load_both_feeds(warehouse: Warehouse, data_dir: str, settings: Settings) -> DataFrame:
+    breadcrumbs = read_for_parsing(warehouse.spark, data_dir, "breadcrumb_records")
+    stops = read_table(warehouse.spark, data_dir, "stop_records")
+    return daily.load_both_feeds(breadcrumbs, stops, warehouse, settings)
+
+
 def _written(spec: TableSpec, rows: DataFrame, batch_type: str = "date") -> DataFrame:
     table = Warehouse.scratch(rows.sparkSession).table(spec)
     table.write(rows)
@@ -116,12 +125,43 @@ def stop_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeds_to_fixed_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """From both raw feeds: which vehicle ran each trip, on which route, which way and when."""
-    view = daily.load_both_feeds(
-        read_for_parsing(spark, data_dir, "breadcrumb_records"),
-        read_table(spark, data_dir, "stop_records"),
-        Warehouse.scratch(spark),
+    return _load_both_feeds(Warehouse.scratch(spark), data_dir, DEFAULTS).select(*schemas.TRIP)
+
+
+def warehouse_load_and_uniquify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both feeds under rising ids and remove repeats; returns the view with reading counts."""
+    warehouse = NumberedWarehouse.scratch(spark)
+    _load_both_feeds(warehouse, data_dir, DEFAULTS)
+    warehouse.uniquify()
+    per_trip = (
+        warehouse.table(tables.BREADCRUMB)
+        .read()
+        .groupBy("trip_id")
+        .agg(F.count("*").alias("breadcrumb_rows"), F.max("id").alias("last_breadcrumb_id"))
     )
-    return view.select(*schemas.TRIP)
+    view = spark.table(warehouse.qualified(trip_view.VIEW_NAME))
+    trips = view.select("trip_row_id", "stop_row_id", *schemas.TRIP)
+    return lookup(trips, per_trip, ["trip_id"]).fillna(0, "breadcrumb_rows")
+
+
+def fixed_trip_literal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FIXED_TRIP under the literal rules, and the Trip rows that it leaves out."""
+    warehouse = Warehouse.scratch(spark)
+    view = _load_both_feeds(warehouse, data_dir, LITERAL).withColumn("in_view", F.lit(True))
+    trips, stops = (warehouse.table(spec).read() for spec in (tables.TRIP, tables.STOP))
+    own = {"service_key": "trip_service_key", "direction": "trip_direction"}
+    unmatched = trips.join(stops, "trip_id", "left_anti").withColumnsRenamed(own)
+    both = view.unionByName(unmatched.withColumn("in_view", F.lit(False)), allowMissingColumns=True)
+    trip = ["trip_id", "route_id", "vehicle_id", *own.values()]
+    return both.select(F.col("batch_id").cast("date"), *trip, *own, "in_view")
+
+
+def idle_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both topics in batches that ten seconds of silence close; returns all three tables."""
+    warehouse = Warehouse.scratch(spark)
+    bursts.load_idle_batches(read_table(spark, data_dir, "topic_messages"), warehouse)
+    loaded = tables.side_by_side(lambda spec: warehouse.table(spec).read("timestamp"))
+    return loaded.withColumnRenamed("batch_id", "batch_start")
 
 
 def daily_run_from_landed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,16 +270,27 @@ def stop_page_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     broker = _scratch_broker(spark)
     fetched = read_for_parsing(spark, data_dir, "stop_pages")
     publishing.publish_stop_pages(fetched, Warehouse.scratch(spark), broker)
+    return _published_stops(broker, F.col("origin").cast("bigint"), "trip_no")
+
+
+def stop_archive_replay(
+    spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2023, 12, 1)
+) -> DataFrame:
+    """Save pages as files, extract those into JSON files and replay these; returns the messages."""
+    saved_pages, saved_records = (scratch_path(spark, name) for name in ("pages", "stop-files"))
+    pages.save_pages(read_for_parsing(spark, data_dir, "stop_pages"), saved_pages)
+    extracted = pages.extract_stops(pages.read_page_files(spark, saved_pages, run_date))
+    pages.save_stop_records(extracted, saved_records)
+    broker = _scratch_broker(spark)
+    publishing.replay_files(spark, saved_records, broker, run_date, STOP_TOPIC)
+    return _published_stops(broker, key_in_path("origin", "page_id"), "record_no")
+
+
+def _published_stops(broker: FolderBroker, page_id: Column, position: str) -> DataFrame:
     record = F.from_json("msg_value", schemas.ddl(schemas.STOP_RECORD))
+    place = page_id.alias("page_id"), F.col("position").alias(position)
     messages = _published(broker).withColumn("record", record)
-    return messages.select(
-        F.col("origin").cast("bigint").alias("page_id"),
-        F.col("position").alias("trip_no"),
-        "topic",
-        "msg_key",
-        "msg_value",
-        "record.*",
-    )
+    return messages.select(*place, "topic", "msg_key", "msg_value", "record.*")
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +316,7 @@ def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_stored(spark, data_dir, "breadcrumbs", "trips", "stops")
     with embedded_database(spark) as database:
         exports.set_up_database(database)
-        exports.append_to_database(database, *stored)
+        exports.append_to_database(database, *stored, scratch_path(spark, "database-rejects"))
         return staged(exports.database_summary(database), "database-summary")
 
 

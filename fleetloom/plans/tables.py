@@ -1,5 +1,10 @@
 """The warehouse tables that batch jobs write. Each also has ``batch_id`` and ``load_id``."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from fleetloom import schemas
 from fleetloom.quality.casting import TEXT_FIELDS, TYPED_FIELDS
 from fleetloom.sources.warehouse import TableSpec
@@ -7,6 +12,7 @@ from fleetloom.sources.warehouse import TableSpec
 BREADCRUMB = TableSpec("BreadCrumb", schemas.BREADCRUMB, sorted_by=["trip_id", "tstamp"])
 TRIP = TableSpec("Trip", schemas.TRIP)
 STOP = TableSpec("Stop", schemas.STOP)
+LOADED = (BREADCRUMB, TRIP, STOP)
 
 
 def _quarantine(name: str, raw_fields: schemas.Columns) -> TableSpec:
@@ -55,3 +61,17 @@ STOP_ARCHIVE = TableSpec(
     "stop_archive", {"page_id": "bigint", "trip_no": "int"} | schemas.STOP_RECORD, "json"
 )
 STOP_SNAPSHOT = TableSpec("stop_snapshot", schemas.STOP_RECORD, "json")
+
+
+def rejects_of(spec: TableSpec) -> TableSpec:
+    """The rows of a table that a relational database cannot hold, with the reason."""
+    return TableSpec(f"{spec.name.lower()}_database_rejects", spec.columns | {"reason": "string"})
+
+
+def side_by_side(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
+    """The three loaded tables as one, by ``table_name``. Columns that a table lacks are null."""
+    first, *others = (read(spec).withColumn("table_name", F.lit(spec.name)) for spec in LOADED)
+    for rows in others:
+        first = first.unionByName(rows, allowMissingColumns=True)
+    columns = dict.fromkeys(["trip_id", *BREADCRUMB.columns, *TRIP.columns])
+    return first.select("table_name", "batch_id", *columns)

@@ -2,7 +2,8 @@
 
 The GPS feed tells only which vehicle ran a trip. The view joins Trip to Stop on the trip id, so
 unmatched trips vanish and repeats on either side multiply. ``trip_route_id`` is Trip's own
-placeholder route, which legacy reports show in place of the real one.
+placeholder route, which legacy reports show in place of the real one. So does the view of the
+literal profile, which also has the rest of the Trip row, for reconciling.
 """
 
 import logging
@@ -14,15 +15,21 @@ from fleetloom.functions.service import SERVICE_LABELS, is_service_type
 from fleetloom.operators.keyed import drop_superseded, latest_per_key, lookup
 from fleetloom.plans import tables
 from fleetloom.plans.history import STOPS, TRIPS
+from fleetloom.settings import Profile
 from fleetloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 VIEW_NAME = "FIXED_TRIP"
 
+_VIEW_COLUMNS = {
+    Profile.INTENDED: """trip_id, stop.route_id, trip.vehicle_id, stop.service_key, stop.direction,
+        trip.route_id AS trip_route_id""",
+    Profile.LITERAL: """trip_id, trip.route_id, trip.vehicle_id, stop.service_key, stop.direction,
+        trip.batch_id, trip.service_key AS trip_service_key, trip.direction AS trip_direction""",
+}
 _VIEW_QUERY = """
-    SELECT trip_id, stop.route_id, trip.vehicle_id, stop.service_key, stop.direction,
-           trip.route_id AS trip_route_id
+    SELECT {columns}
     FROM {trips} AS trip JOIN {stops} AS stop USING (trip_id)
     WHERE IF(stop.service_key NOT IN ({labels}), {on_unknown_label}, true)
 """
@@ -32,9 +39,12 @@ class UnknownServiceLabel(ValueError):
     """A Stop row's service label is not one of the service types."""
 
 
-def _view_query(trips: str, stops: str, strict: bool) -> str:
+def _view_query(
+    trips: str, stops: str, strict: bool, columns: str = _VIEW_COLUMNS[Profile.INTENDED]
+) -> str:
     fail = "raise_error(concat('Unknown service label: ', stop.service_key))"
     return _VIEW_QUERY.format(
+        columns=columns,
         trips=trips,
         stops=stops,
         labels=", ".join(f"'{label}'" for label in SERVICE_LABELS.values()),
@@ -42,14 +52,20 @@ def _view_query(trips: str, stops: str, strict: bool) -> str:
     )
 
 
-def define_view(warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def define_view(
+    warehouse: Warehouse, strict: bool = False, profile: Profile = Profile.INTENDED
+) -> DataFrame:
     """Define FIXED_TRIP in the warehouse's database and return its rows.
 
     The view leaves out stop rows with an unknown label; if ``strict``, reading one fails.
     """
     name = warehouse.qualified(VIEW_NAME)
     trips, stops = warehouse.table(tables.TRIP).name, warehouse.table(tables.STOP).name
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_view_query(trips, stops, strict)}")
+    columns = _VIEW_COLUMNS[profile]
+    if "id" in warehouse.spark.table(trips).columns:
+        columns += ", trip.id AS trip_row_id, stop.id AS stop_row_id"
+    query = _view_query(trips, stops, strict, columns)
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
     return warehouse.spark.table(name)
 
 

@@ -20,22 +20,21 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom import schemas
 from fleetloom.functions.clock import day_class
-from fleetloom.operators.barriers import shared
-from fleetloom.operators.keyed import lookup, with_group_figures
+from fleetloom.operators.keyed import with_group_figures
 from fleetloom.operators.sequence import counter_block, flag_not_rising
 from fleetloom.quality.casting import (
     TEXT_FIELDS,
     TYPED_FIELDS,
     cast_breadcrumbs,
+    raw_record,
     reading_time,
-    typed_field,
 )
-from fleetloom.quality.rules import first_failed, funnel, report_line, with_arrival
+from fleetloom.quality.rules import first_failed, funnel, place_of_arrival, report_line, with_arrival
 from fleetloom.runtime import cached
 from fleetloom.settings import DEFAULTS, Profile, Settings
 
@@ -51,12 +50,16 @@ RULES = [
 ]
 AUDITS = ["few_satellites", "too_far", "many_vehicles"]
 
+_CONTENT = ["batch_id", *TYPED_FIELDS, *TEXT_FIELDS]
+
 
 def check_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> "CheckedBreadcrumbs":
     """Validate raw readings: ``batch_id``, ``seq``, optionally ``origin``, and the 14 fields."""
-    raw = with_arrival(raw)
+    typed = cast_breadcrumbs(with_arrival(raw), settings).select(
+        "arrival", "spelling", _record_rule(settings).alias("rule"), *_CONTENT
+    )
     flagged = flag_not_rising(
-        shared(_collapse_copies(cast_breadcrumbs(raw, settings), settings)),
+        _flag_repeats(typed),
         ["trip_id", "batch_id"],
         "arrival",
         counter_block(F.col("arrival")),
@@ -67,21 +70,24 @@ def check_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> "Checked
     odometer = F.when(F.col("odometer_broken") & F.col("trip_id").isNotNull(), "odometer")
     readings = flagged.withColumn("rule", F.coalesce("rule", odometer)).drop("odometer_broken")
     ranges = _literal_ranges if settings.profile == Profile.LITERAL else _intended_ranges
-    return CheckedBreadcrumbs(raw, ranges(readings, settings), settings)
+    return CheckedBreadcrumbs(ranges(readings, settings), settings)
 
 
-def _collapse_copies(typed: DataFrame, settings: Settings) -> DataFrame:
-    """Judge each record by itself, and merge the sound ones that are equal into their first copy.
+def _flag_repeats(typed: DataFrame) -> DataFrame:
+    """Give the rule ``repeat`` to every sound record that equals an earlier one.
 
-    Copies merge before the shuffle, so a unit that is stuck on one message costs a row per task.
+    Copies first meet within a block of arrivals, and only each block's first goes on to meet the
+    others. A unit that is stuck on one message thus stays spread over the tasks.
     """
-    failed_alone = F.when(F.col("rule").isNotNull(), F.col("arrival")).alias("_alone")
-    return (
-        typed.withColumn("rule", _record_rule(settings))
-        .groupBy("batch_id", *TYPED_FIELDS, *TEXT_FIELDS, "rule", failed_alone)
-        .agg(F.min("arrival").alias("arrival"), F.count("*").alias("copies"))
-        .drop("_alone")
-    )
+    block = counter_block(F.col("arrival"))
+    for scope in (block, F.when(F.col("rule").isNotNull(), block)):
+        # The hash leads the sort key, so that sorting seldom has to compare the fields.
+        scoped = typed.withColumn("_scope", scope)
+        hashed = scoped.withColumn("_hash", F.xxhash64("_scope", *_CONTENT)).repartition("_hash")
+        copies = Window.partitionBy("_hash", "_scope", "rule", *_CONTENT).orderBy("arrival")
+        repeat = F.when(F.row_number().over(copies) > 1, "repeat")
+        typed = hashed.withColumn("rule", F.coalesce("rule", repeat)).drop("_hash", "_scope")
+    return typed
 
 
 def _record_rule(settings: Settings) -> Column:
@@ -132,30 +138,30 @@ def _literal_ranges(readings: DataFrame, settings: Settings) -> DataFrame:
 
 def records_dropped_by(rule: str) -> Column:
     """Aggregate over checked readings: the raw records whose first failed rule is this one."""
-    return F.sum(F.col("copies") - 1) if rule == "repeat" else F.count_if(F.col("rule") == rule)
+    return F.count_if(F.col("rule") == rule)
 
 
 @dataclass(frozen=True)
 class CheckedBreadcrumbs:
     """The outcome of validation, from which every table of a load follows.
 
-    ``readings`` holds every typed record but the repeats, with its first failed ``rule``, or null
-    if it is clean. ``copies`` counts the record together with its repeats.
+    ``readings`` holds every typed record with its first failed ``rule``, or null if it is clean.
     """
 
-    raw: DataFrame
     readings: DataFrame
     settings: Settings
 
     @contextmanager
     def held(self) -> Iterator["CheckedBreadcrumbs"]:
-        """Cache the readings for the block, without the text fields that loads do not need."""
-        with cached(self.readings.drop(*TEXT_FIELDS)) as readings:
+        """Cache the readings for the block, with text only where the quarantine needs it."""
+        dropped = F.col("rule").isNotNull()
+        texts = {name: F.when(dropped, F.col(name)) for name in ("spelling", *TEXT_FIELDS)}
+        with cached(self.readings.withColumns(texts)) as readings:
             yield replace(self, readings=readings)
 
     def clean(self) -> DataFrame:
         """The typed readings that pass all rules, with their event time ``tstamp``."""
-        passed = self.readings.where(F.col("rule").isNull()).drop("rule", "copies")
+        passed = self.readings.where(F.col("rule").isNull()).drop("rule", "spelling")
         return passed.withColumn("tstamp", reading_time(self.settings))
 
     def breadcrumbs(self) -> DataFrame:
@@ -179,13 +185,9 @@ class CheckedBreadcrumbs:
 
     def quarantine(self) -> DataFrame:
         """Every dropped record with its place, its first failed rule and its raw fields."""
-        # The records that have no verdict are those that were merged into an earlier copy.
-        verdicts = self.readings.select("arrival", "batch_id", "rule", F.lit(True).alias("found"))
-        rule = F.when(F.col("found"), F.col("rule")).otherwise("repeat")
-        judged = lookup(self.raw, verdicts, ["arrival", "batch_id"]).withColumn("rule", rule)
-        record = F.struct(*schemas.RAW_BREADCRUMB).alias("record")
-        dropped = judged.where(F.col("rule").isNotNull())
-        return dropped.select("batch_id", "origin", "seq", typed_field("trip_id"), "rule", record)
+        dropped = self.readings.where(F.col("rule").isNotNull())
+        place = place_of_arrival(dropped)
+        return dropped.select("batch_id", *place, "trip_id", "rule", raw_record().alias("record"))
 
     def audits(self) -> DataFrame:
         """The trips of each batch that an audit flags, with the evidence."""
@@ -196,7 +198,7 @@ class CheckedBreadcrumbs:
         """Per batch and rule, how many records (for audits: trips) were checked and failed."""
         counters = ["received", *RULES]
         per_trip = self._per_trip(
-            F.sum("copies").alias("received"),
+            F.count("*").alias("received"),
             *(records_dropped_by(rule).alias(rule) for rule in RULES),
         )
         per_batch = per_trip.groupBy("batch_id").agg(

@@ -1,10 +1,14 @@
 """From the text fields of decoded records to typed columns."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.clock import event_time
 from fleetloom.functions.parsing import is_junk, to_double, to_type, to_whole
+from fleetloom.operators.barriers import compiled_apart
+from fleetloom.schemas import RAW_BREADCRUMB
 from fleetloom.settings import DEFAULTS, MPH_PER_METRE_PER_SECOND, Settings
 
 # Typed column of a reading: the raw field that it is read from, and its type.
@@ -29,33 +33,72 @@ def typed_field(name: str, settings: Settings = DEFAULTS) -> Column:
 
     ``speed`` is in miles per hour. A trip's first reading has an empty velocity, which means 0.
     """
+    return _typed_value(name, settings).alias(name)
+
+
+def typed_fields(names: Iterable[str], settings: Settings = DEFAULTS) -> list[Column]:
+    """Many typed columns for one projection, whose code would together be too long to compile."""
+    values = {name: _typed_value(name, settings) for name in names}
+    return [
+        (compiled_apart(value) if TYPED_FIELDS[name][1].endswith("int") else value).alias(name)
+        for name, value in values.items()
+    ]
+
+
+def _typed_value(name: str, settings: Settings) -> Column:
     field, sql_type = TYPED_FIELDS[name]
     if name == "speed":
-        velocity = to_double(f"IF({field} = '', '0', {field})")
-        return (velocity * MPH_PER_METRE_PER_SECOND).alias(name)
-    return to_type(field, sql_type, settings.date_format).alias(name)
+        return to_double(f"IF({field} = '', '0', {field})") * MPH_PER_METRE_PER_SECOND
+    return to_type(field, sql_type, settings.date_format)
 
 
 def cast_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the raw fields by typed ones. Text fields and other columns stay; no row is dropped.
 
     ``junk`` tells whether any field is unreadable, and ``junk_fields`` names those raw fields in
-    alphabetical order.
+    alphabetical order. ``spelling`` holds just those raw fields that their typed values do not
+    give back, which lets :func:`raw_record` restore all of them without carrying their text.
     """
     sources = {field: name for name, (field, _) in TYPED_FIELDS.items()}
     others = [column for column in raw.columns if column not in sources]
     typed = raw.select(
         *others,
         *(F.expr(f"{field} AS raw_{field}") for field in sources),
-        *(typed_field(name, settings) for name in TYPED_FIELDS),
+        *typed_fields(TYPED_FIELDS, settings),
     )
     junk = {field: is_junk(f"raw_{field}", name) for field, name in sorted(sources.items())}
     names = F.array_compact(F.array(*(F.when(found, field) for field, found in junk.items())))
+    unusual = (
+        F.nullif(F.col(f"raw_{field}"), _usual_spelling(name)).alias(field)
+        for field, name in sources.items()
+    )
     return typed.select(
-        *others, *TYPED_FIELDS, F.greatest(*junk.values()).alias("junk"), names.alias("junk_fields")
+        *others,
+        *TYPED_FIELDS,
+        F.greatest(*junk.values()).alias("junk"),
+        names.alias("junk_fields"),
+        F.struct(*unusual).alias("spelling"),
     )
 
 
+def raw_record() -> Column:
+    """A typed reading's 14 fields as a struct, exactly as they were written."""
+    restored = {
+        field: F.coalesce(f"spelling.{field}", _usual_spelling(name))
+        for name, (field, _) in TYPED_FIELDS.items()
+    }
+    return F.struct(*(restored.get(field, F.col(field)).alias(field) for field in RAW_BREADCRUMB))
+
+
+def _usual_spelling(name: str) -> Column:
+    """How the feed normally writes the field behind a typed column."""
+    if name == "service_date":
+        return F.expr("upper(date_format(service_date, 'dd-MMM-yy'))")
+    if name == "speed":
+        return F.expr(f"string(try_cast(speed / {MPH_PER_METRE_PER_SECOND}D + 0.5D AS int))")
+    return F.expr(f"string({name})")
+
+
 def reading_time(settings: Settings = DEFAULTS) -> Column:
     """The instant of a typed reading."""
     return event_time(F.col("service_date"), F.col("act_time"), settings.time_zone)

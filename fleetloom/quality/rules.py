@@ -4,6 +4,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# Each origin has a range of arrivals that holds every positive bigint, and some negative ones.
+_ABOVE_ANY_SEQ = 10**19
+_BELOW_ANY_SEQ = _ABOVE_ANY_SEQ - 2**63
 
 
 def with_arrival(raw: DataFrame) -> DataFrame:
@@ -14,8 +19,18 @@ def with_arrival(raw: DataFrame) -> DataFrame:
     """
     if "origin" not in raw.columns:
         return raw.withColumns({"origin": F.lit(None).cast("bigint"), "arrival": F.col("seq")})
-    above_any_seq = F.lit(str(10**19)).cast("decimal(20,0)")
-    return raw.withColumn("arrival", F.col("origin") * above_any_seq + F.col("seq"))
+    return raw.withColumn("arrival", F.expr(f"origin * {_ABOVE_ANY_SEQ} + seq"))
+
+
+def place_of_arrival(rows: DataFrame) -> list[Column]:
+    """The ``origin`` and ``seq`` that the rows' ``arrival`` was made of."""
+    if not isinstance(rows.schema["arrival"].dataType, DecimalType):
+        return [F.expr("bigint(NULL) AS origin"), F.expr("arrival AS seq")]
+    seq = f"pmod(arrival + {_BELOW_ANY_SEQ}, {_ABOVE_ANY_SEQ}) - {_BELOW_ANY_SEQ}"
+    return [
+        F.expr(f"(arrival - ({seq})) DIV {_ABOVE_ANY_SEQ} AS origin"),
+        F.expr(f"bigint({seq}) AS seq"),
+    ]
 
 
 def first_failed(rules: Mapping[str, Column]) -> Column:

@@ -24,7 +24,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetloom-"))
         root = context.getCheckpointDir()
@@ -63,6 +63,12 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in running]
 
 
+def task_count(spark: SparkSession) -> int:
+    """The partitions for a shuffle before costly work, which Spark must not merge by their size."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the parsing that follows.
 

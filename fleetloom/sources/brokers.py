@@ -10,12 +10,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom import schemas
-from fleetloom.operators.keyed import lookup
-from fleetloom.operators.sequence import counter_block, look_back, sum_before
 from fleetloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -43,10 +41,6 @@ class Broker(Protocol):
         """Stream the topics from their earliest message, or from the reader's checkpoint."""
 
 
-def _partition_of_origin(partitions: int) -> Column:
-    return F.pmod(F.hash("origin"), F.lit(partitions))
-
-
 def _deliver(messages: DataFrame, sink: str, options: Mapping[str, str]) -> int:
     sent = Observation()
     counted = messages.observe(sent, F.count("*").alias("messages"))
@@ -62,35 +56,29 @@ class FolderBroker:
 
     spark: SparkSession
     path: str
-    partitions: int = 64
     files_per_trigger: int | None = None
 
     def publish(self, outgoing: DataFrame) -> int:
-        """Append the messages, continuing each partition's offsets without holes."""
-        log_key = ["topic", "msg_partition"]
-        numbered = look_back(
-            outgoing.withColumn("msg_partition", _partition_of_origin(self.partitions)),
-            log_key,
-            ["origin", "position"],
-            F.struct("origin", counter_block(F.col("position"))),
-            msg_offset=sum_before(F.lit(1)),
-        )
-        if files.exists(self.spark, self.path):
-            ends = self.messages().groupBy(*log_key).agg((F.max("msg_offset") + 1).alias("end"))
-            continued = F.col("msg_offset") + F.coalesce("end", F.lit(0))
-            numbered = lookup(numbered, ends, log_key).withColumn("msg_offset", continued)
+        """Append the messages as a new partition, whose offsets rise with origin and position.
+
+        Offsets have holes, and nothing that was published before is read.
+        """
+        number = len(files.list_names(self.spark, self.path))
+        place = {"msg_partition": F.lit(number), "msg_offset": F.monotonically_increasing_id()}
+        numbered = outgoing.orderBy("origin", "position").withColumns(place)
         stamped = numbered.withColumn("msg_time", F.current_timestamp())
         typed = (F.col(name).cast(sql_type) for name, sql_type in _FOLDER_MESSAGE.items())
-        return _deliver(stamped.select(*typed), "parquet", {"path": self.path})
+        return _deliver(stamped.select(*typed), "parquet", {"path": f"{self.path}/{number:08d}"})
 
     def messages(self) -> DataFrame:
         """Everything published so far, with the origin and position of each message."""
-        return self.spark.read.schema(schemas.ddl(_FOLDER_MESSAGE)).parquet(self.path)
+        reader = self.spark.read.schema(schemas.ddl(_FOLDER_MESSAGE))
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def subscribe(self, *topics: str) -> DataFrame:
         """Stream the topics' messages, oldest file first."""
         stream = files.stream_parquet(
-            self.spark, self.path, schemas.MESSAGE, self.files_per_trigger
+            self.spark, f"{self.path}/*", schemas.MESSAGE, self.files_per_trigger
         )
         return stream.where(F.col("topic").isin(*topics))
 
@@ -126,7 +114,7 @@ def to_kafka_rows(outgoing: DataFrame, partitions: int) -> DataFrame:
     ordered = outgoing.repartition("origin").sortWithinPartitions("origin", "position")
     return ordered.select(
         "topic",
-        _partition_of_origin(partitions).alias("partition"),
+        F.pmod(F.hash("origin"), F.lit(partitions)).alias("partition"),
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),
     )

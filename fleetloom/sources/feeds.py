@@ -1,24 +1,19 @@
 """The GPS feed as it is fetched: JSON arrays, in a table of responses or in saved files."""
 
-import uuid
-from collections.abc import Iterator
-from functools import partial
-from pathlib import Path
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.json_text import array_elements, is_array
 from fleetloom.operators.barriers import parse_once
-from fleetloom.runtime import ship_with_tasks
-from fleetloom.sources.files import mounted_path, read_whole_files
+from fleetloom.runtime import task_count
+from fleetloom.sources.files import read_whole_files
 from fleetloom.sources.records import BREADCRUMB_FEED, decode
-
-ship_with_tasks(__name__)
+from fleetloom.sources.text_files import key_in_path, save_texts
 
 HTTP_OK = 200
-LARGE_BODY_BYTES = 4 * 2**20
+
+# Neighbouring records are much alike, so they are dealt out in runs, which compress well.
+_RUN_ELEMENTS = 128
 
 
 def split_responses(responses: DataFrame) -> DataFrame:
@@ -26,28 +21,23 @@ def split_responses(responses: DataFrame) -> DataFrame:
 
     A response is usable if its status is 200 and its whole body is one JSON array. No response
     disappears: an empty or unusable one keeps a single row without an element, and ``fault``
-    tells what is wrong with the latter.
+    tells what is wrong with the latter. One body can hold a whole day, so the elements are dealt
+    out to all tasks for the decoding that follows.
     """
-    return _split_evenly(responses.withColumn("size", F.octet_length("body")))
-
+    others = [name for name in responses.columns if name != "body"]
+    elements = F.when(F.col("status") == HTTP_OK, array_elements(F.col("body")))
+    split = responses.withColumn("_elements", elements).withColumn("fault", fault_of("_elements"))
+    rows = split.select(
+        *others, "fault", F.posexplode_outer("_elements").alias("record_no", "element")
+    )
+    run = F.floor(F.col("record_no") / _RUN_ELEMENTS)
+    return rows.repartition(task_count(rows.sparkSession), *others, run)
 
-def _split_evenly(sized: DataFrame) -> DataFrame:
-    """Deal out the elements of large bodies, one of which can hold a whole day, to all tasks."""
-    is_large = F.col("size").isNotNull() & (F.col("size") > LARGE_BODY_BYTES)
-    small, large = (_split(sized.where(which).drop("size")) for which in (~is_large, is_large))
-    tasks = sized.sparkSession.sparkContext.defaultParallelism
-    return small.unionByName(large.repartition(tasks, "record_no"))
 
-
-def _split(responses: DataFrame) -> DataFrame:
-    delivered = F.col("status").eqNullSafe(HTTP_OK)
-    split = responses.withColumn("_elements", F.when(delivered, array_elements(F.col("body"))))
-    fault = F.when(~delivered, "bad_status").when(F.col("_elements").isNull(), "not_an_array")
-    return split.withColumn("fault", fault).select(
-        *(name for name in responses.columns if name != "body"),
-        "fault",
-        F.posexplode_outer("_elements").alias("record_no", "element"),
-    )
+def fault_of(parsed: str) -> Column:
+    """Why a response is unusable, given a column that is null unless its body is an array."""
+    failed = ~F.col("status").eqNullSafe(HTTP_OK)
+    return F.when(failed, "bad_status").when(F.col(parsed).isNull(), "not_an_array")
 
 
 def is_first_row() -> Column:
@@ -67,38 +57,18 @@ def raw_readings(decoded: DataFrame) -> DataFrame:
 
 
 def save_bodies(responses: DataFrame, folder: str) -> None:
-    """Save each usable body verbatim, as a file named after its response, in a new shared folder.
-
-    On a mounted file system the tasks write the files themselves. Anywhere else Spark's text
-    writer does, which is slower, gives each file a folder and ends it with a line feed.
-    """
+    """Save each usable body verbatim, as a file named after its response, in a new shared folder."""
     delivered = responses.where(F.col("status") == HTTP_OK)
     usable = parse_once(delivered, "usable", is_array(F.col("body"))).where("usable")
-    bodies = usable.select("response_id", "body")
-    if mounted := mounted_path(responses.sparkSession, folder):
-        Path(mounted).mkdir(parents=True)
-        bodies.mapInArrow(partial(_write_bodies, mounted), "response_id bigint").count()
-    else:
-        bodies.write.partitionBy("response_id").text(folder)
-
-
-def _write_bodies(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for response_id, body in zip(batch["response_id"].to_pylist(), batch["body"]):
-            # A hidden draft first, so that a lost or repeated task leaves no partial file.
-            draft = Path(folder, f".{uuid.uuid4().hex}")
-            draft.write_bytes(body.as_buffer())
-            draft.replace(Path(folder, f"response_id={response_id}.json"))
-        yield batch.select(["response_id"])
+    save_texts(usable, "response_id", "body", folder, ".json")
 
 
 def response_id_of(file: str) -> Column:
     """The response that a file written by :func:`save_bodies` holds, given its path."""
-    name = F.substring_index(file, "response_id=", -1)
-    return F.regexp_extract(name, r"\A-?[0-9]+", 0).try_cast("bigint")
+    return key_in_path(file, "response_id")
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The elements of all JSON-array files under a folder, by ``file``, split like responses."""
     saved = read_whole_files(spark, folder).withColumnRenamed("text", "body")
-    return _split_evenly(saved.withColumn("status", F.lit(HTTP_OK))).drop("status")
+    return split_responses(saved.withColumn("status", F.lit(HTTP_OK))).drop("status")

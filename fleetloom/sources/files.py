@@ -8,11 +8,9 @@ from fleetloom.schemas import Columns, ddl
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under the folder: its path ``file``, its ``size`` and its whole ``text``."""
+    """One row per file under the folder: its path ``file`` and its whole ``text``."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_size AS size", "value AS text"
-    )
+    return files.selectExpr("_metadata.file_path AS file", "value AS text")
 
 
 def stream_parquet(

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.html import elements, text_of, without_comments
+from fleetloom.functions.json_text import to_object
 from fleetloom.operators.barriers import parse_once
+from fleetloom.schemas import STOP_RECORD
 from fleetloom.sources.feeds import HTTP_OK
 from fleetloom.sources.files import read_whole_files
+from fleetloom.sources.text_files import key_in_path, save_texts
 
 # The cells of a table row, counted from 0, that hold route, direction and service code.
 RECORD_CELLS = (3, 4, 5)
@@ -18,10 +21,26 @@ _BLANK = r"\A\s*\z"
 _INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 
 
+def save_pages(pages: DataFrame, folder: str) -> None:
+    """Save each delivered page verbatim, as a file named after it, in a new shared folder."""
+    save_texts(pages.where(_is_delivered()), "page_id", "html", folder, ".html")
+
+
+def save_stop_records(extracted: DataFrame, folder: str) -> None:
+    """Save each page's records, in document order, as a file that holds one JSON array."""
+    records = F.sort_array(F.collect_list(F.struct("trip_no", to_object(*STOP_RECORD).alias("json"))))
+    array = F.concat(F.lit("["), F.concat_ws(",\n", records["json"]), F.lit("]"))
+    arrays = extracted.where(is_stop_record()).groupBy("page_id").agg(array.alias("records"))
+    save_texts(arrays, "page_id", "records", folder, ".json")
+
+
 def read_page_files(spark: SparkSession, folder: str, day: dt.date) -> DataFrame:
-    """The HTML files under a folder as pages fetched on that day, identified by their paths."""
+    """The HTML files under a folder as pages fetched on that day.
+
+    A page keeps the id under which it was saved. Any other file is identified by its path.
+    """
     return read_whole_files(spark, folder).select(
-        F.xxhash64("file").alias("page_id"),
+        F.coalesce(key_in_path("file", "page_id"), F.xxhash64("file")).alias("page_id"),
         F.lit(day).alias("batch_id"),
         F.lit(0).cast("bigint").alias("source_id"),
         F.lit(HTTP_OK).alias("status"),
@@ -69,6 +88,14 @@ def extract_all_rows(pages: DataFrame) -> DataFrame:
     return rows.where(F.col("row_no") > 0).withColumn("cells", cells).drop("row")
 
 
+def extract_reports(pages: DataFrame) -> DataFrame:
+    """Every trip's table as ``data_rows``: the text cells of each row after the first."""
+    table_rows = F.filter(elements(F.col("table"), "tr"), lambda _, row_no: row_no > 0)
+    cells = F.transform(table_rows, lambda row: F.transform(elements(row, "td", "th"), text_of))
+    reports = parse_once(_trip_blocks(pages), "data_rows", cells)
+    return reports.select("page_id", "trip_no", "trip_id", "data_rows")
+
+
 def extraction_counts(pages: DataFrame, cells: tuple[int, int, int] = RECORD_CELLS) -> DataFrame:
     """What each delivered page yields. Counts that drift apart mean that the layout changed."""
 

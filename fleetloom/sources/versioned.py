@@ -7,8 +7,8 @@ a change is written beside the old data and only then switched on::
     <path>/v00000001/part=2023-11-06/    current
     <path>/v00000002/part=2023-11-05/    current, once v00000002/_current.json exists
 
-A version holds only the parts that changed, and its last file says where all current parts are.
-A table has one writer at a time.
+A version holds only the parts that it replaced or added to, and its last file says where all
+current rows are. A table has one writer at a time.
 """
 
 import json
@@ -30,7 +30,7 @@ def day_part(instant: str) -> Column:
     return local_date(instant)
 
 
-def id_range_part(id_column: str, ids_per_range: int = 2**20, parts: int = 64) -> Column:
+def id_range_part(id_column: str, ids_per_range: int = 2**13, parts: int = 4_096) -> Column:
     """A bounded number of parts in which ids issued at about the same time stay together."""
     return F.pmod(F.floor(F.col(id_column) / ids_per_range), F.lit(parts))
 
@@ -52,14 +52,18 @@ class VersionedTable:
         if self._current().get("columns", columns) != columns:
             raise ValueError(f"{self.path} holds a table with other columns")
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows of all parts or of some. Later commits do not change the result."""
-        folders = [
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """Where the current rows of all parts, or of some, are."""
+        return [
             f"{self.path}/{version}/part={part}"
-            for part, version in self._current().get("parts", {}).items()
+            for part, versions in self._current().get("parts", {}).items()
             if parts is None or part in parts
+            for version in versions
         ]
-        if not folders:
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all parts or of some. Later commits do not change the result."""
+        if not (folders := self.folders(parts)):
             return no_rows(self.spark, self.columns)
         return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
 
@@ -77,14 +81,24 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, **notes: object) -> None:
         """Replace the parts that the rows fall into, and update the notes along with them."""
+        self._commit(rows, notes, keep=False)
+
+    def append(self, rows: DataFrame, **notes: object) -> None:
+        """Add the rows in new files, neither reading nor rewriting any earlier ones."""
+        self._commit(rows, notes, keep=True)
+
+    def _commit(self, rows: DataFrame, notes: dict, keep: bool) -> None:
         before = self._current()
         version = f"v{max((int(name[1:]) for name in self._versions()), default=0) + 1:08d}"
         parted = rows.select(*self.columns, self._part).hint("rebalance", "part")
         parted.write.partitionBy("part").parquet(f"{self.path}/{version}")
+        parts = before.get("parts", {})
+        for part in self._parts_in(version):
+            parts[part] = [*parts.get(part, []), version] if keep else [version]
         after = {
             "version": version,
             "columns": self.columns,
-            "parts": before.get("parts", {}) | dict.fromkeys(self._parts_in(version), version),
+            "parts": parts,
             "notes": before.get("notes", {}) | notes,
         }
         files.publish_text(self.spark, f"{self.path}/{version}/{_POINTER}", json.dumps(after))
@@ -106,8 +120,8 @@ class VersionedTable:
         pointer = self._current()
         current, folders = pointer.get("parts", {}), []
         for version in self._versions():
-            if version in current.values():
-                stale = (part for part in self._parts_in(version) if current[part] != version)
+            if any(version in versions for versions in current.values()):
+                stale = (part for part in self._parts_in(version) if version not in current[part])
                 folders += [f"{self.path}/{version}/part={part}" for part in stale]
             elif version < pointer.get("version", ""):
                 folders.append(f"{self.path}/{version}")

@@ -2,6 +2,9 @@
 
 Every table is partitioned by ``load_id``, normally the publish day. A job overwrites exactly the
 loads that it processed, so running it again, or finishing an interrupted run, doubles nothing.
+
+A consumer cuts a day into *slices*, named ``<day>.<anything>``, to replace them one by one. Naming
+a day, to read or to replace it, includes its slices.
 """
 
 import hashlib
@@ -30,10 +33,20 @@ def load_of_batch() -> Column:
     return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text).otherwise(UNDATED_LOAD)
 
 
+def with_load(rows: DataFrame) -> DataFrame:
+    """The rows with a ``load_id``: their own if they have one, or else that of their batch."""
+    return rows if "load_id" in rows.columns else rows.withColumn("load_id", load_of_batch())
+
+
 def loads_in(rows: DataFrame) -> set[str]:
-    """The loads that the rows' batches belong to: at most one per calendar day."""
-    batches = rows.select("batch_id").distinct()
-    return {load for (load,) in batches.select(load_of_batch()).distinct().collect()}
+    """The loads that the rows belong to: one per calendar day, or per slice of one."""
+    batches = rows.select("load_id" if "load_id" in rows.columns else "batch_id").distinct()
+    return {load for (load,) in with_load(batches).select("load_id").distinct().collect()}
+
+
+def day_of(load: str) -> str:
+    """The load that a slice is part of. Any other load is its own."""
+    return load.partition(".")[0]
 
 
 @dataclass(frozen=True)
@@ -102,11 +115,17 @@ class Table:
 
     def read(self, batch_type: str = "string", loads: Collection[str] | None = None) -> DataFrame:
         """The current rows of all loads or of some, with ``batch_id`` cast to its own type."""
+        rows = self.stored(loads)
+        return rows.withColumn("batch_id", F.col("batch_id").cast(batch_type)).drop("load_id")
+
+    def stored(self, loads: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, but with the columns as they are stored."""
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        if loads is not None:
-            rows = rows.where(F.col("load_id").isin(sorted(loads)))
-        return rows.withColumn("batch_id", F.col("batch_id").cast(batch_type)).drop("load_id")
+        if loads is None:
+            return rows
+        load, names = F.col("load_id"), sorted(loads)
+        return rows.where(load.isin(names) | F.substring_index(load, ".", 1).isin(names))
 
     def loads(self) -> set[str]:
         """The loads that have been written, from the catalog."""
@@ -118,9 +137,7 @@ class Table:
 
         Rows without a ``load_id`` column go to the load of their batch.
         """
-        if "load_id" not in rows.columns:
-            rows = rows.withColumn("load_id", load_of_batch())
-        written = Observation()
+        rows, written = with_load(rows), Observation()
         (
             rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self._columns.items()))
             # Files of even size: small loads share a task and large ones are split.
@@ -134,8 +151,12 @@ class Table:
         return set(outcome["loads"])
 
     def replace(self, rows: DataFrame, loads: Collection[str]) -> None:
-        """Make the rows the whole content of these loads, even where that is nothing."""
-        stored = self.loads().intersection(loads)
+        """Make the rows the whole content of these loads, even where that is nothing.
+
+        A day is stored either whole or in slices, so each form also displaces the other.
+        """
+        days = set(map(day_of, loads))
+        stored = {load for load in self.loads() if {load, day_of(load)} & {*loads} or load in days}
         for load in stored - self.write(rows):
             self._empty(load)
 

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from fleetloom import schemas
 from fleetloom.analytics.points import has_plausible_speed
 from fleetloom.functions.clock import time_slot
-from fleetloom.operators.barriers import parse_once
+from fleetloom.operators.barriers import shared
 from fleetloom.operators.keyed import latest_per_key, lookup
 from fleetloom.operators.sequence import counter_block, look_back, previous
-from fleetloom.quality.casting import cast_stops, reading_time, typed_field
-from fleetloom.runtime import spread
+from fleetloom.quality.casting import cast_stops, reading_time, typed_fields
+from fleetloom.runtime import spread, staged
 from fleetloom.sources.versioned import VersionedTable, day_part, hash_part
-from fleetloom.sources.warehouse import TableSpec, Warehouse
+from fleetloom.sources.warehouse import TableSpec, Warehouse, loads_in
 from fleetloom.streaming.running import StreamJob, add_once, for_each_batch
+from fleetloom.streaming.slices import TripSlices
 
 ODOMETER_READINGS = TableSpec(
     "odometer_readings",
@@ -33,8 +34,7 @@ _PANE = {
 
 
 def _typed(raw: DataFrame, *names: str) -> DataFrame:
-    typed = parse_once(raw, "typed", F.struct(*map(typed_field, names)))
-    return typed.select("seq", "batch_id", "typed.*")
+    return shared(raw.select("seq", "batch_id", *typed_fields(names)))
 
 
 def _timed(raw: DataFrame, *names: str) -> DataFrame:
@@ -70,7 +70,7 @@ def track_route_speeds(
     panes. A reading that is late by any amount updates its pane.
     """
     reports = cast_stops(raw_stops).selectExpr("trip_id", "seq", "route_num AS route_id").dropna()
-    routes = latest_per_key(reports, ["trip_id"], ["seq"]).drop("seq")
+    routes = staged(latest_per_key(reports, ["trip_id"], ["seq"]).drop("seq"), "routes")
     table = VersionedTable(raw.sparkSession, f"{folder}/panes", _PANE, day_part("pane_start"))
 
     def add_up(rows: DataFrame, *keys: str) -> DataFrame:
@@ -106,15 +106,18 @@ def alert_on_odometers(raw: DataFrame, folder: str) -> StreamJob:
     """Keep one alert per batch and trip whose odometer has run backwards.
 
     A late reading can land between any two others, so readings are kept in a table, and the
-    trips that a micro-batch touches are judged again.
+    trips that a micro-batch touches are judged again from their slices of it.
     """
     trip = ["batch_id", "trip_id"]
-    seen = Warehouse(raw.sparkSession, folder).table(ODOMETER_READINGS)
+    warehouse = Warehouse(raw.sparkSession, folder)
+    seen, slices = warehouse.table(ODOMETER_READINGS), TripSlices(warehouse)
     alerts = VersionedTable(raw.sparkSession, f"{folder}/alerts", _ALERT, F.col("batch_id"))
 
     def store(new: DataFrame, epoch: int) -> None:
-        readings = _typed(new, "trip_id", "meters").dropna()
-        known = seen.read("date", seen.write(readings.withColumn("epoch", F.lit(epoch))))
+        readings = _typed(new, "trip_id", "meters").dropna().withColumn("epoch", F.lit(epoch))
+        written = seen.write(slices.place(readings, loads_in(new), epoch))
+        slices.remember(seen.stored(written), epoch)
+        known = seen.read("date", written)
         touched = known.where(F.col("epoch") == epoch).select(*trip).distinct()
         falls = _first_falls(lookup(known, touched, trip, "left_semi"), trip)
         current = falls.withColumn("epoch", F.lit(epoch).cast("bigint"))

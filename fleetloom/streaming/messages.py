@@ -17,6 +17,8 @@ from fleetloom.streaming.running import StreamJob, add_once, first_seen, for_eac
 
 log = logging.getLogger(__name__)
 
+_VALUES_PER_FILE = 50_000
+
 PASSED_MESSAGES = TableSpec(
     "passed_messages",
     schemas.MESSAGE | {"value_sha256": "string"},
@@ -35,13 +37,15 @@ def dump_text(messages: DataFrame, folder: str) -> StreamJob:
 
     def read_lines() -> DataFrame:
         reader = messages.sparkSession.read.schema("value string, topic string")
-        files = reader.text(f"{folder}/lines", lineSep="\n")
-        dumped = files.selectExpr("coalesce(topic, '') AS topic", "value AS line")
+        # Whole files, because the line reader would drop a byte-order mark that starts one.
+        files = reader.text(f"{folder}/lines", wholetext=True)
+        each_line = F.explode(F.regexp_extract_all("value", F.lit("([^\n]*+)\n"), 1))
+        dumped = files.select(F.coalesce("topic", F.lit("")).alias("topic"), each_line.alias("line"))
         # Before the first file there is no folder to take the topic from.
         return dumped if dumped.inputFiles() else dumped.where("false")
 
     options = {"path": f"{folder}/lines", "checkpointLocation": f"{folder}/checkpoint"}
-    return StreamJob(writer.options(**options), read_lines)
+    return StreamJob(writer.options(**options, maxRecordsPerFile=_VALUES_PER_FILE), read_lines)
 
 
 def count_messages(messages: DataFrame, folder: str) -> StreamJob:

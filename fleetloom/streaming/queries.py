@@ -8,7 +8,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.runtime import scratch_path
+from fleetloom.plans.tables import side_by_side
+from fleetloom.runtime import scratch_path, staged
+from fleetloom.sources.database import embedded_database
 from fleetloom.sources.inputs import read_table, stream_table
 from fleetloom.sources.records import payload_bytes
 from fleetloom.sources.warehouse import Warehouse
@@ -32,6 +34,15 @@ def stop_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.consume_stops(topics, Warehouse.scratch(spark)).catch_up()
 
 
+def stream_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume both topics into an embedded database; returns its three tables, read back."""
+    topics, warehouse = stream_table(spark, data_dir, "topic_messages"), Warehouse.scratch(spark)
+    with embedded_database(spark) as database:
+        for consume in (consumers.consume_breadcrumbs, consumers.consume_stops):
+            consume(topics, warehouse, database=database).catch_up()
+        return staged(side_by_side(lambda spec: database.read(spec.name, "trip_id")), "database")
+
+
 def raw_topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump all topics to text files, for inspection and recovery; returns their lines."""
     return _caught_up(messages.dump_text, stream_table(spark, data_dir, "topic_messages"))

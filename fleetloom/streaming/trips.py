@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from fleetloom import schemas
 from fleetloom.analytics.points import latest_by_trip
 from fleetloom.functions.service import service_label
-from fleetloom.operators.keyed import latest_per_key
+from fleetloom.operators.keyed import latest_per_key, lookup
 from fleetloom.quality.casting import cast_stops, typed_field
 from fleetloom.quality.stops import record_rule
-from fleetloom.runtime import spread
+from fleetloom.runtime import cached, spread
 from fleetloom.sources.records import BREADCRUMB_FEED, STOP_FEED, Feed, decode, payload_text
 from fleetloom.sources.versioned import VersionedTable, id_range_part
 from fleetloom.streaming.running import StreamJob, for_each_batch
@@ -34,25 +34,34 @@ def _sightings(messages: DataFrame) -> DataFrame:
     return readings.select(typed_field("trip_id"), typed_field("vehicle_id")).dropna()
 
 
+def _matched(sightings: DataFrame, reports: DataFrame) -> DataFrame:
+    """Pair the facts of one frame that name a vehicle with those of another that name none."""
+    vehicles = sightings.where("vehicle_id IS NOT NULL").select("trip_id", "vehicle_id")
+    return vehicles.join(reports.where("vehicle_id IS NULL").select(*schemas.STOP), "trip_id")
+
+
 def match_trips(messages: DataFrame, folder: str) -> StreamJob:
     """Join both topics, adding a trip's vehicle and route as soon as both have been seen.
 
     The two sides may be any time apart, so their distinct facts wait in a table rather than in
-    a state store. Each micro-batch joins only the ranges of trip ids that it touched.
+    a state store. A micro-batch reads only the ranges of trip ids that it touches, and appends its
+    new facts and their matches; nothing is rewritten.
     """
     spark, part = messages.sparkSession, id_range_part("trip_id")
     facts = VersionedTable(spark, f"{folder}/facts", schemas.TRIP, part)
     matches = VersionedTable(spark, f"{folder}/matches", schemas.TRIP, part)
 
-    def store(deliveries: DataFrame, _epoch: int) -> None:
+    def store(deliveries: DataFrame, epoch: int) -> None:
         seen = _sightings(spread(deliveries, "msg_offset"))
         reported = _stop_reports(deliveries).select(*schemas.STOP)
-        new = seen.unionByName(reported, allowMissingColumns=True).distinct()
-        if touched := facts.merge(new, lambda rows: rows.distinct()):
-            known = facts.read(touched)
-            vehicles = known.where("vehicle_id IS NOT NULL").select("trip_id", "vehicle_id")
-            reports = known.where("vehicle_id IS NULL").select(*schemas.STOP)
-            matches.commit(vehicles.join(reports, "trip_id"))
+        with cached(seen.unionByName(reported, allowMissingColumns=True).distinct()) as arrived:
+            known = facts.read(facts.parts_of(arrived))
+            new = lookup(arrived, known, list(schemas.TRIP), "left_anti")
+            # Matches go first: after a restart between the two, the same facts are still new.
+            if epoch > matches.notes().get("epoch", -1):
+                found = _matched(new, known.unionByName(new)).union(_matched(known, new))
+                matches.append(found, epoch=epoch)
+            facts.append(new)
 
     return StreamJob(for_each_batch(messages, f"{folder}/checkpoint", store), matches.read)
 

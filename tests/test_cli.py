@@ -22,7 +22,7 @@ def test_publishing_and_consuming_equals_the_daily_run(spark, run, tiny_dir, tmp
     run(f"run-daily --data {tiny_dir} --warehouse {tmp_path}/direct")
     for topic in ("breadcrumb_data", "stop_event"):
         options = f"--topic {topic} --topic-folder {tmp_path}/topics --warehouse {tmp_path}/live"
-        run(f"publish --data {tiny_dir} --partitions 1 {options}")
+        run(f"publish --data {tiny_dir} {options}")
         run(f"consume {options}")
     direct, live = (Warehouse(spark, f"{tmp_path}/{name}") for name in ("direct", "live"))
     for spec in (tables.BREADCRUMB, tables.TRIP, tables.STOP):
@@ -35,7 +35,8 @@ def test_one_day_is_loaded_exported_and_backfilled(spark, run, tiny_dir, warehou
     run(f"set-up {where}")
     run(f"load --data {tiny_dir} --day {day} {where}")
     with embedded_database(spark) as database:
-        run(f"export --url {database.url} --set-up --day {day} {where}")
+        for _ in range(2):
+            run(f"export --url {database.url} --day {day} {where}")
         assert database.read("BreadCrumb", "trip_id").count() == rows
     days = f"--first {day - dt.timedelta(1)} --last {day}"
     run(f"backfill --data {tiny_dir} {days} --speed-limit-mph -99 --profile literal {where}")

@@ -78,6 +78,23 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(begin, new):
     assert len(before) == 3 and superseded in replaced
 
 
+def test_an_append_leaves_all_earlier_files_in_place(begin, new):
+    history = begin(NumberedHistory)
+    before = set(history.read().inputFiles())
+    history.append(new)
+    assert before < set(history.read().inputFiles()) and not history.table.superseded()
+
+
+def test_a_clean_up_rewrites_only_the_parts_with_new_rows(begin, new):
+    history = begin(NumberedHistory)
+    history.uniquify()
+    before = set(history.read().inputFiles())
+    history.append(new.where("trip_id = 1"))
+    history.uniquify()
+    assert len(before - set(history.read().inputFiles())) == 1
+    assert bag(history.read().where("trip_id = 1"), "route_id") == {(11,): 1}
+
+
 def test_no_current_row_lies_in_a_superseded_folder(begin, new):
     history = begin(MergedHistory)
     for _ in range(2):

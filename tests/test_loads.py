@@ -1,19 +1,23 @@
 """Loads, archives and the view: what reruns replace, and what they leave alone."""
 
+import datetime as dt
 import json
 import os
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetloom.plans import archives, daily, loads, screening, tables, trip_view
+from fleetloom.plans import archives, bursts, daily, loads, screening, tables, trip_view
+from fleetloom.plans.numbered import NumberedWarehouse
+from fleetloom.quality.breadcrumbs import check_breadcrumbs
 from fleetloom.settings import Settings
-from fleetloom.sources import feeds, pages
+from fleetloom.sources import feeds, pages, text_files
 from fleetloom.sources.files import mounted_path
 from fleetloom.sources.inputs import read_table
 from fleetloom.sources.warehouse import Table, Warehouse
-from tests.builders import MONDAY, TUESDAY, feed_body, page, readings, reports, table
+from tests.builders import MONDAY, NOON, TUESDAY, feed_body, page, readings, reports, table
 from tests.support import bag
 
 
@@ -125,13 +129,68 @@ def test_files_are_separate_batches_and_each_is_loaded_once(warehouse, tmp_path)
 @pytest.mark.parametrize("mounted", [True, False])
 def test_saved_bodies_read_back_as_their_responses(spark, odd_dir, tmp_path, monkeypatch, mounted):
     if not mounted:
-        monkeypatch.setattr(feeds, "mounted_path", lambda *_: None)
+        monkeypatch.setattr(text_files, "mounted_path", lambda *_: None)
     responses = read_table(spark, odd_dir, "feed_responses")
     feeds.save_bodies(responses, f"{tmp_path}/saved")
     saved = feeds.read_feed_files(spark, f"{tmp_path}/saved")
     usable = feeds.split_responses(responses).where("fault IS NULL")
     found = bag(saved, feeds.response_id_of("file"), "record_no", "element")
     assert found == bag(usable, "response_id", "record_no", "element") != {}
+    files = (file for file in tmp_path.glob("saved/**/[!._]*") if file.is_file())
+    bodies = responses.join(usable, "response_id", "left_semi").collect()
+    assert sorted(file.read_bytes() for file in files) == sorted(r.body.encode() for r in bodies)
+
+
+def test_a_half_written_file_is_loaded_once_it_is_complete(warehouse, tmp_path):
+    (tmp_path / "saved").mkdir()
+    body = feed_body({}, {"act_time": "43205"})
+    for content, rows in [(body[:99], 0), (body, 2), (body, 2)]:
+        (tmp_path / "saved/1.json").write_text(content)
+        loads.load_feed_files(f"{tmp_path}/saved", warehouse)
+        assert warehouse.table(tables.BREADCRUMB).read().count() == rows
+
+
+def test_the_quarantine_holds_every_field_as_it_was_written(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "breadcrumb_records")
+    twice = raw.withColumn("origin", F.explode(F.lit([-1, 2**62])))
+    quarantine = check_breadcrumbs(twice).quarantine().where(F.col("origin") == 2**62)
+    assert bag(quarantine, "seq", "batch_id", "record.*") == bag(raw)
+
+
+def test_a_numbered_warehouse_keeps_one_row_of_what_two_days_sent(spark, tmp_path):
+    def load(day, route):
+        warehouse = NumberedWarehouse(spark, str(tmp_path))
+        sent = readings(spark, {}, {}, day=day), reports(spark, {"route_num": route}, day=day)
+        daily.load_both_feeds(*sent, warehouse)
+        return warehouse
+
+    def view_of(warehouse):
+        view = spark.table(warehouse.qualified("FIXED_TRIP"))
+        return bag(view, "trip_row_id", "stop_row_id", "route_id")
+
+    load(MONDAY, "7")
+    warehouse = load(TUESDAY, "8")
+    assert len(view_of(warehouse)) == 4
+    warehouse.uniquify()
+    assert view_of(warehouse) == view_of(load(MONDAY, "7")) == {(2, 2, 8): 1}
+    assert bag(warehouse.table(tables.BREADCRUMB).read(), "id") == {(3,): 1, (4,): 1}
+
+
+def test_a_pause_cuts_a_trip_into_batches_that_are_judged_apart(spark, warehouse):
+    values = [feed_body({"meters": meters})[1:-1] for meters in ("500", "499")]
+    timed = [(0, values[0]), (10, "no record"), (20, values[1]), (30.5, values[1])]
+    rows = [
+        ("breadcrumb_data", 0, offset, NOON + dt.timedelta(seconds=at), None, value.encode())
+        for offset, (at, value) in enumerate(timed)
+    ]
+
+    def starts(gap_seconds):
+        bursts.load_idle_batches(table(spark, "topic_messages", rows * 2), warehouse, gap_seconds=gap_seconds)
+        loaded = warehouse.table(tables.BREADCRUMB).read("timestamp").collect()
+        return sorted(row.batch_id.timestamp() - NOON.timestamp() for row in loaded)
+
+    assert starts(9) == [0, 20, 30.5]
+    assert starts(10) == [30.5]
 
 
 def test_an_interrupted_file_load_is_finished_without_doubling(warehouse, tmp_path, monkeypatch):

@@ -11,7 +11,7 @@ from fleetloom.quality.breadcrumbs import check_breadcrumbs
 from fleetloom.quality.stops import check_stops
 from fleetloom.runtime import cached, scratch_path, staged
 from fleetloom.settings import Profile, Settings
-from fleetloom.sources.feeds import LARGE_BODY_BYTES, split_responses
+from fleetloom.sources.feeds import split_responses
 from fleetloom.sources.inputs import read_table
 from fleetloom.sources.warehouse import TableSpec
 from tests.builders import MONDAY, READING, REPORT, feed_body, table
@@ -28,7 +28,7 @@ def plan_of(rows, capsys, mode="simple"):
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("result", ["breadcrumbs", "trips", "report", "audits"])
+@pytest.mark.parametrize("result", ["breadcrumbs", "trips", "report", "audits", "quarantine"])
 def test_validation_scans_and_parses_its_input_once(spark, tiny_dir, capsys, result):
     checked = check_breadcrumbs(read_table(spark, tiny_dir, "breadcrumb_records"))
     assert plan_of(getattr(checked, result)(), capsys).count("FileScan") == 1
@@ -65,7 +65,7 @@ def test_analyses_read_each_table_once_and_stay_distributed(
 ):
     plan = plan_of(all_queries()[name](spark, sample_dir), capsys)
     assert plan.count("FileScan") == tables_read
-    assert plan.count("partial_min(arrival") <= 1, "validation runs more than once"
+    assert len(re.findall(r"- Exchange hashpartitioning\(_hash", plan)) <= 2, "validation runs more than once"
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
 
 
@@ -90,9 +90,22 @@ def test_one_batch_with_a_dominant_trip_is_spread_over_the_tasks(spark, profile,
     assert sum(per_task) == 30_000 and max(per_task) < 30_000 / 4
 
 
+def test_a_stuck_message_is_spread_over_the_tasks(spark):
+    fields = {name: F.lit(value) for name, value in READING.items()}
+    raw = spark.range(0, 30_000, numPartitions=8).select((F.col("id") * 500).alias("seq"))
+    checked = check_breadcrumbs(raw.withColumns(fields | {"batch_id": F.lit(1)}))
+    with cached(checked.readings) as judged:
+        assert bag(judged, "rule") == {(None,): 1, ("repeat",): 29_999}
+        assert max(bag(judged, F.spark_partition_id()).values()) < 30_000 / 4
+
+
+def test_responses_are_read_once(spark, tiny_dir, capsys):
+    elements = split_responses(read_table(spark, tiny_dir, "feed_responses"))
+    assert plan_of(elements, capsys).count("FileScan") == 1
+
+
 def test_the_elements_of_a_large_response_are_spread_over_the_tasks(spark):
     body = feed_body(*[{}] * 16_000)
-    assert len(body) > LARGE_BODY_BYTES
     responses = table(spark, "feed_responses", [(1, MONDAY, 1, 200, body), (2, MONDAY, 1, 0, None)])
     elements = split_responses(responses).withColumn("task", F.spark_partition_id())
     assert bag(elements, "record_no") == {(place,): 1 for place in [*range(16_000), None]}

@@ -2,18 +2,26 @@
 
 import datetime as dt
 import json
+import math
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from fleetloom import schemas
 from fleetloom.monitoring.topics import audit_offsets
-from fleetloom.plans import exports, publishing
-from fleetloom.plans.queries import breadcrumb_feed_publish
+from fleetloom.plans import exports, loads, publishing, tables
+from fleetloom.plans.queries import (
+    breadcrumb_archive_replay,
+    breadcrumb_feed_publish,
+    legacy_json_export,
+)
 from fleetloom.sources.brokers import FolderBroker, from_kafka_rows, to_kafka_rows
 from fleetloom.sources.database import embedded_database
 from fleetloom.sources.inputs import read_stored
-from tests.builders import MONDAY, TUESDAY, page, table
+from tests import odd_tables
+from tests.builders import MONDAY, TUESDAY, page, readings, table
 from tests.support import bag
 
 
@@ -37,21 +45,21 @@ def test_every_element_of_a_usable_response_is_published_unchanged(spark, odd_di
         assert found == expected.pop((sent.response_id, sent.record_no))
 
 
-def test_replayed_files_keep_their_order_and_offsets_continue(spark, tmp_path):
+def test_replayed_files_keep_their_order_across_publishes(spark, tmp_path):
     (tmp_path / "saved").mkdir()
     for name in "abcde":
         (tmp_path / "saved" / name).write_text(json.dumps(list(range(30)), indent=1))
-    broker = FolderBroker(spark, str(tmp_path / "topics"), partitions=2)
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
     assert publishing.replay_files(spark, str(tmp_path / "saved"), broker, MONDAY) == 150
     assert publishing.replay_files(spark, str(tmp_path / "saved"), broker) == 150
 
-    sent = broker.messages().where("origin LIKE '%/c'").orderBy("msg_offset").collect()
+    sent = broker.messages().where("origin LIKE '%/c'").orderBy(*schemas.MESSAGE_ID).collect()
     days = [MONDAY, dt.date.today()]
     assert [(m.msg_key.decode(), int(m.msg_value)) for m in sent] == [
         (str(day), n) for day in days for n in range(30)
     ]
     for partition in audit_offsets(broker.messages()).collect():
-        assert partition.deliveries == partition.messages == partition.last_offset + 1
+        assert partition.deliveries == partition.messages == 150
 
 
 def test_an_archived_day_replays_its_latest_gps_responses(spark, warehouse, tmp_path):
@@ -91,15 +99,68 @@ def test_kafka_rows_keep_each_origin_in_order_on_one_partition(spark):
     assert dict(from_kafka_rows(received).dtypes) == schemas.MESSAGE
 
 
-def test_database_rows_read_back_as_written(spark, odd_dir):
+def test_database_rows_read_back_as_written(spark, odd_dir, tmp_path):
     breadcrumbs, trips, stops = read_stored(spark, odd_dir, "breadcrumbs", "trips", "stops")
     fitting = stops.where("service_key IS DISTINCT FROM 'Public holiday'")
     with embedded_database(spark) as database:
         for _ in range(2):
             exports.set_up_database(database)
-            rejected = exports.append_to_database(database, breadcrumbs, trips, stops)
-        assert set(bag(rejected, "service_key")) == {("Public holiday",)}
+            rejected = exports.append_to_database(database, breadcrumbs, trips, stops, str(tmp_path))
+        refusals = bag(rejected, "table_name", "reason", F.get_json_object("row", "$.service_key"))
+        assert set(refusals) == {("Stop", "service_key_too_long", "Public holiday")}
         sent = [("BreadCrumb", breadcrumbs, 2), ("Trip", trips, 2), ("Stop", fitting, 1)]
         for name, rows, copies in sent:
             expected = Counter(dict.fromkeys(bag(rows.drop("id")), copies))
             assert bag(database.read(name, "trip_id")) == expected
+
+
+def test_numbers_that_a_database_cannot_hold_are_set_aside(spark, tmp_path):
+    speeds = [1.5, math.nan, math.inf, -math.inf]
+    breadcrumbs = table(spark, "stored_breadcrumbs", [{"speed": speed} for speed in speeds])
+    others = table(spark, "stored_trips", []), table(spark, "stored_stops", [])
+    with embedded_database(spark) as database:
+        exports.set_up_database(database)
+        rejected = exports.append_to_database(database, breadcrumbs, *others, str(tmp_path))
+        assert bag(database.read("BreadCrumb", "trip_id"), "speed") == {(1.5,): 1}
+    assert bag(rejected, "table_name", "reason") == {("BreadCrumb", "speed_not_finite"): 3}
+
+
+def test_a_mirrored_day_replaces_its_earlier_copy_and_no_other(spark, warehouse):
+    def mirrored(*days):
+        exports.mirror_loads(warehouse, database, [tables.BREADCRUMB], [*map(str, days)] or None)
+        return bag(database.read("BreadCrumb", "trip_id"), "batch_id")
+
+    raw = readings(spark, {}, {"velocity": "-1e308"}, {"batch_id": TUESDAY})
+    loads.load_breadcrumbs(raw, warehouse)
+    with embedded_database(spark) as database:
+        assert mirrored() == mirrored(MONDAY) == {(str(MONDAY),): 1, (str(TUESDAY),): 1}
+        rejects = warehouse.table(tables.rejects_of(tables.BREADCRUMB))
+        assert bag(rejects.read(), "speed", "reason") == {(-math.inf, "speed_not_finite"): 1}
+        loads.load_breadcrumbs(readings(spark, {"meters": "?"}), warehouse)
+        assert mirrored(MONDAY) == {(str(TUESDAY),): 1} and rejects.read().isEmpty()
+
+
+def test_a_second_publish_reads_no_earlier_message(spark, tmp_path):
+    outgoing = spark.sql("SELECT 't' topic, 'k' msg_key, 'v' msg_value, 1 origin, 0 position")
+    broker = FolderBroker(spark, str(tmp_path))
+    broker.publish(outgoing)
+    for file in tmp_path.glob("*/part-*"):
+        file.write_text("made unreadable for the test")
+    assert broker.publish(outgoing) == 1
+
+
+@pytest.mark.parametrize("depth", [12, 13, 200])
+def test_one_deep_element_changes_nothing_about_the_others(spark, tmp_path, depth):
+    deep = '[{"a":' * (depth // 2) + "[" * (depth % 2) + '"]"' + "]" * (depth % 2) + "}]" * (depth // 2)
+    numbers = '"VELOCITY": 1.50, "EVENT_NO_TRIP": 9007199254740993.0, "DIRECTION": 16.00000000000000001'
+    elements = ['{"a":1,"a":2}', "1.50", "1e999", deep, f'{{"x": {deep}, {numbers}}}']
+    response = {"response_id": 1, "batch_id": MONDAY, "source_id": 1, "status": 200}
+    body = f" [{' , '.join(elements)}]\n"
+    data_dir = odd_tables.write(tmp_path, {"feed_responses": [response | {"body": body}]})
+
+    published = breadcrumb_feed_publish(spark, data_dir).orderBy("record_no").collect()
+    assert [message.msg_value for message in published] == elements
+    replayed = breadcrumb_archive_replay(spark, data_dir)
+    assert bag(replayed, "velocity") == {(None,): 4, ("1.50",): 1}
+    exported = bag(legacy_json_export(spark, data_dir), "record_no", "trip_id", "direction", "speed")
+    assert exported == {(0, None, None, None): 1, (4, 2**53 + 1, None, 1.5): 1}

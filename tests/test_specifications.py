@@ -38,6 +38,7 @@ def test_every_specification_belongs_to_a_query():
 def test_query_matches_its_specification(results, request, name, folder):
     expected = connect(request.getfixturevalue(folder)).sql(STATEMENTS[name]).to_arrow_table()
     assert_same_rows(results[name, folder].result(), expected)
+    assert expected.num_rows or folder != "sample_dir", "two empty results prove nothing"
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

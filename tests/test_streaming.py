@@ -7,15 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from fleetloom.plans import publishing, tables
+from fleetloom.plans import loads, publishing, tables
 from fleetloom.settings import BREADCRUMB_TOPIC
 from fleetloom.sources.brokers import FolderBroker
+from fleetloom.sources.database import embedded_database
 from fleetloom.sources.inputs import read_table, stream_table
 from fleetloom.sources.records import payload_bytes
 from fleetloom.sources.warehouse import Warehouse
 from fleetloom.specifications import specifications
 from fleetloom.streaming import consumers, fleet, messages, trips
-from tests.builders import MONDAY, feed_body, table
+from tests import odd_tables
+from tests.builders import MONDAY, feed_body, readings, table
 from tests.support import assert_same_rows, bag, connect
 
 
@@ -55,8 +57,10 @@ def test_shuffled_stream_with_a_crash_and_restarts(spark, odd_dir, tmp_path, nam
     arrivals, output = tmp_path / f"{streamed}.parquet", tmp_path / "output"
     arrivals.mkdir()
 
-    for cut in range(2):
-        pq.write_table(rows.take(order[cut::2]), arrivals / f"{cut}.parquet")
+    cuts = 10 if name == "breadcrumb_stream_load" else 2
+    for run in range(2):
+        for cut in range(run, cuts, 2):
+            pq.write_table(rows.take(order[cut::cuts]), arrivals / f"{cut}.parquet")
         stream = stream_table(spark, str(tmp_path), streamed, files_per_trigger=1)
         static = (read_table(spark, odd_dir, other) for other in still)
         result = job(stream, *static, str(output)).catch_up()
@@ -89,6 +93,35 @@ def test_a_late_message_can_withdraw_a_whole_day(spark, warehouse, tmp_path):
     assert bag(warehouse.table(tables.BREADCRUMB_QUARANTINE).read(), "rule") == {("odometer",): 2}
 
 
+def test_a_late_message_leaves_the_files_of_other_trips_alone(spark, warehouse, tmp_path):
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
+
+    def consume(trip_ids, meters):
+        body = feed_body(*({"event_no_trip": str(trip), "meters": meters} for trip in trip_ids))
+        responses = table(spark, "feed_responses", [(1, MONDAY, 1, 200, body)])
+        publishing.publish_feed(responses, warehouse, broker)
+        stream = broker.subscribe(BREADCRUMB_TOPIC)
+        job = consumers.consume_breadcrumbs(stream, warehouse, database=database, buckets=4)
+        return set(job.catch_up().inputFiles())
+
+    with embedded_database(spark) as database:
+        before = consume(range(40), "500")
+        assert len(before) == 4 and len(before - consume([7], "499")) == 1
+        remaining = {(trip,): 1 for trip in range(40) if trip != 7}
+        assert bag(database.read("Trip", "trip_id"), "trip_id") == remaining
+    assert bag(warehouse.table(tables.TRIP).read(loads=[str(MONDAY)]), "trip_id") == remaining
+
+    loads.load_breadcrumbs(readings(spark, {}), warehouse)
+    assert warehouse.table(tables.TRIP).read().count() == 1
+
+
+def test_the_dump_keeps_a_byte_order_mark_that_starts_a_file(spark, tmp_path):
+    message = {"topic": "t", "msg_value": "\ufeff{}\r\n".encode()}
+    data_dir = odd_tables.write(tmp_path, {"topic_messages": [message]})
+    job = messages.dump_text(stream_table(spark, data_dir, "topic_messages"), f"{tmp_path}/dump")
+    assert bag(job.catch_up(), "line") == {("\ufeff{}\r",): 1, ("",): 1}
+
+
 def test_the_dump_counts_what_it_skips(spark, odd_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "fleetloom")
     messages.dump_text(stream_table(spark, odd_dir, "topic_messages"), str(tmp_path)).catch_up()
