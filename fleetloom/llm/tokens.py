@@ -26,7 +26,10 @@ from fleetloom.llm.batches import binary_array, flat_bytes, offsets_of, portions
 from fleetloom.llm.bpe import Merges, PrefixTable, read_vocabulary
 from fleetloom.llm.corpus import keyed_texts
 
+PART_CHARACTERS = 3_000_000
+
 _UNSEEN, _SPACE, _LETTER, _DIGIT, _OTHER = range(5)
+_GAP = re.compile("[ \n]")
 _CONTRACTION = re.compile(r"'(?:s|t|re|ve|m|ll|d)")
 
 # The only character whose lower case is two characters.
@@ -101,25 +104,28 @@ class BatchEncoder:
         texts = [self.composed(text) for text in texts]
         joined = " ".join(texts)
         # A special string stands in the text as a lone digit, whose id is then replaced.
-        words = self._split(self._special.sub(lambda found: "0".ljust(len(found[0])), joined))
-        known, places = self._merges.word_ids(words.table)
-        counts = np.diff(places)[words.distinct]
-        ids, before = known[ranges(places[words.distinct], counts)], offsets_of(counts)
-        dotted = _dotted(joined)
-
-        def ids_before(at: np.ndarray | int) -> np.ndarray:
-            return before[np.searchsorted(words.starts, at + np.searchsorted(dotted, at))]
-
-        for found in self._special.finditer(joined):
-            ids[ids_before(found.start())] = self._special_ids[found[0]]
-        return ids, ids_before(offsets_of(np.array([len(text) + 1 for text in texts])))
+        ordinary = self._special.sub(lambda found: "0".ljust(len(found[0])), joined)
+        specials = [*self._special.finditer(joined)]
+        starts = offsets_of(np.array([len(text) + 1 for text in texts]))
+        places = np.append(starts, [found.start() for found in specials]).astype(np.int64)
+        parts, before = [], np.zeros_like(places)
+        for part in _parts_of(ordinary):
+            ids, earlier = self._encode_ordinary(part, places)
+            parts.append(ids)
+            before, places = before + earlier, places - len(part)
+        ids = np.concatenate(parts)
+        ids[before[len(starts) :]] = [self._special_ids[found[0]] for found in specials]
+        return ids, before[: len(starts)]
 
     def count_prefixes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The token counts of all prefixes of composed texts, and each text's offset among them."""
         offsets = offsets_of(np.array([len(text) + 1 for text in texts]))
         joined = " " + " ".join(texts)
         # Until its last character a special string is ordinary text; then it is one token.
-        counts = self._count_ordinary(self._special.sub(lambda found: found[0][:-1] + " ", joined))
+        ordinary, parts = self._special.sub(lambda found: found[0][:-1] + " ", joined), []
+        for part in _parts_of(ordinary):
+            parts.append(self._count_ordinary(part) + (parts[-1][-1] if parts else 0))
+        counts = np.concatenate(parts)
         if spans := [found.span() for found in self._special.finditer(joined)]:
             before, last = np.array(spans).T - 1
             corrections = np.zeros_like(counts)
@@ -127,6 +133,14 @@ class BatchEncoder:
             counts += np.cumsum(corrections, dtype=np.int32)
         return counts - np.repeat(counts[offsets[:-1]], np.diff(offsets)), offsets
 
+    def _encode_ordinary(self, text: str, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a string, and how many of them come before each of some places in it."""
+        words = self._split(text)
+        known, offsets = self._merges.word_ids(words.table)
+        counts = np.diff(offsets)[words.distinct]
+        earlier = np.searchsorted(words.starts, places + np.searchsorted(_dotted(text), places))
+        return known[ranges(offsets[words.distinct], counts)], offsets_of(counts)[earlier]
+
     def _count_ordinary(self, text: str) -> np.ndarray:
         """The tokens up to and including each character."""
         words = self._split(text)
@@ -190,6 +204,15 @@ class BatchEncoder:
             self._lower[point], self._width[point] = ord(lower), len(lower.encode())
 
 
+def _parts_of(text: str) -> Iterator[str]:
+    """The text cut at white space, so that a very long one needs no more working memory."""
+    start = 0
+    while gap := _GAP.search(text, start + PART_CHARACTERS):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
 def _dotted(text: str) -> np.ndarray:
     return np.array([found.start() for found in re.finditer(_DOTTED_I, text)], np.int64)
 

@@ -9,9 +9,10 @@ segments are shuffled; whole records are decoded where they are read.
 import base64
 import gzip
 import hashlib
+import time
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import quote
 
@@ -57,12 +58,16 @@ _SEGMENT = pa.schema([*_RECORD, *((name, pa.string()) for name in _SEGMENT_FIELD
 
 @dataclass(frozen=True)
 class Layout:
-    """How records are written. Equal payloads of ``revisit_bytes`` or more are stored once."""
+    """How records are written.
+
+    Equal payloads of ``revisit_bytes`` or more are stored once. Records are dated ``date``, by
+    default the time of writing.
+    """
 
     segment_bytes: int = 16 << 10
     chunk_bytes: int = 4 << 10
     revisit_bytes: int = 0
-    date: str = "1970-01-01T00:00:00Z"
+    date: str | None = None
 
 
 def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) -> None:
@@ -72,6 +77,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
     and the others ``revisit`` it. Null html is an empty payload; a null id or URL leaves its field
     out. Repeated rows give records with the same id.
     """
+    layout = replace(layout, date=layout.date or time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()))
     payload = or_empty("html").cast("binary")
     captures = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"),

@@ -53,6 +53,12 @@ def test_enough_words_to_be_solved_together(encoder, library):
     assert_like_library(encoder, library, [*mixed, *runs, *(prose(n, 20) for n in range(60))])
 
 
+def test_texts_that_are_worked_on_in_parts(encoder, library, monkeypatch):
+    monkeypatch.setattr(tokens, "PART_CHARACTERS", 7)
+    draw = random.Random(2)
+    assert_like_library(encoder, library, ["".join(draw.choices(AWKWARD, k=k)) for k in range(60)])
+
+
 def test_very_long_words(encoder, library):
     texts = ["a" * 50_000, prose(1, 5_000).replace(" ", "")]
     assert encoder.encode(texts)[0].tolist() == library(" ".join(texts))
