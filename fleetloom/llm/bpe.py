@@ -128,7 +128,8 @@ class Merges:
         while len(tokens):
             ids[places] = self.ids[tokens]
             lengths = lengths - self.length[tokens]
-            starts, places, lengths = (values[lengths > 0] for values in (starts, places - 1, lengths))
+            more = lengths > 0
+            starts, places, lengths = starts[more], places[more] - 1, lengths[more]
             tokens = table.last[table.node_of(starts, lengths)]
         return ids, offsets
 

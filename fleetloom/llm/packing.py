@@ -66,8 +66,9 @@ def pack_pieces(
     crowded = pieces.groupBy(*key).count().where(F.col("count") > group_pieces // 8)
     rows = pieces.select(*key, F.struct("*").alias("row"), "_metadata.row_index")
     lot = F.xxhash64(*key, F.when(F.col("count").isNotNull(), F.col("row_index")))
-    dealt = join_findings(rows, crowded, key).select(F.pmod(lot, F.lit(groups)).alias("group"), "row")
-    placed = dealt.select("row", *(F.lit(0).cast("bigint").alias(n) for n in ("sequence_id", "offset")))
+    group = F.pmod(lot, F.lit(groups)).alias("group")
+    dealt = join_findings(rows, crowded, key).select(group, "row")
+    placed = dealt.selectExpr("row", "0L AS sequence_id", "0L AS offset")
 
     def pack(group: pa.Table) -> pa.Table:
         return _place(group, groups, capacity)
@@ -197,7 +198,8 @@ def _place(group: pa.Table, groups: int, capacity: int) -> pa.Table:
     offsets = before - np.repeat(before[np.cumsum(sizes) - sizes], sizes)
     sequences = np.repeat(np.arange(len(bins)) * groups + group["group"][0].as_py(), sizes)
     by_length = np.argsort(slots, kind="stable")
-    return pa.table({"row": rows, "sequence_id": sequences[by_length], "offset": offsets[by_length]})
+    places = {"sequence_id": sequences[by_length], "offset": offsets[by_length]}
+    return pa.table({"row": rows} | places)
 
 
 def _cut(

@@ -105,7 +105,8 @@ def order_suffixes(parser: Parser, contexts: pa.Array, trigger_at: np.ndarray) -
     )
     counts = trigger_at[examples] + 1
     skipped = ranges(np.zeros_like(counts), counts)
-    tails = sliding_window_view(phrases, parser.window, axis=1)[np.repeat(examples, counts), skipped]
+    suffixes = sliding_window_view(phrases, parser.window, axis=1)
+    tails = suffixes[np.repeat(examples, counts), skipped]
     dictionary_rank, first_suffix = _dense_ranks(tails), np.cumsum(counts) - counts
 
     # The parse: its suffixes from each trigger on, and what neighbours in their order share.

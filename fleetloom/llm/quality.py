@@ -101,7 +101,8 @@ def certify_cutoffs(
     )
     rungs = staged(rungs, "rungs")
     strata = max(1, rungs.count() // len(TOLERANCES))
-    tested = rungs.withColumn("p_value", binomial_tail(F.col("good_rejected"), F.col("n_good"), risk))
+    p_value = binomial_tail(F.col("good_rejected"), F.col("n_good"), risk)
+    tested = rungs.withColumn("p_value", p_value)
     certified = tested.where(F.col("p_value") <= (1 - confidence) / strata)
     best_first = Window.partitionBy("stratum").orderBy(
         F.col("good_rejected") + F.col("bad_kept"), F.desc("tolerance")

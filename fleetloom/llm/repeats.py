@@ -155,14 +155,17 @@ def _covered_bytes(marks: DataFrame, window: int) -> DataFrame:
     levels = steps.withColumns(
         {"level": F.sum("step").over(in_order), "next": F.lead("first").over(in_order)}
     )
-    covered = levels.where("level > 0 AND next > first").withColumn("last", F.col("next") + window - 2)
+    repeated = levels.where("level > 0 AND next > first")
+    covered = repeated.withColumn("last", F.col("next") + window - 2)
     spans = F.transform(
         "spans", lambda run: F.struct(run["first"].alias("start"), (run["last"] + 1).alias("end"))
     )
     return _runs_per_document(covered, "spans").withColumn("spans", spans)
 
 
-def _with_kept_parts(rows: DataFrame, spans: DataFrame, whole_characters: bool = False) -> DataFrame:
+def _with_kept_parts(
+    rows: DataFrame, spans: DataFrame, whole_characters: bool = False
+) -> DataFrame:
     """Add each row's ``spans`` and the byte strings between them, as ``parts``."""
     rows = join_findings(rows, spans).withColumns(
         {"spans": F.coalesce("spans", F.array()), "octets": F.col("text").cast("binary")}
@@ -233,13 +236,15 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch], parser: Parser) -> Iterator
             lengths = last - first + parser.window
             rows = _located(batch, text, first=first - offsets[text], trigger_at=at - first)
             context = binary_array(data[ranges(first, lengths)], offsets_of(lengths))
-            yield rows.add_column(3, "trigger", pa.array(fingerprint)).append_column("context", context)
+            rows = rows.add_column(3, "trigger", pa.array(fingerprint))
+            yield rows.append_column("context", context)
 
 
 def _lone_windows(batches: Iterator[pa.RecordBatch], parser: Parser) -> Iterator[pa.RecordBatch]:
     """The runs of windows that occur once: in a context seen once, and unlike both neighbours."""
     for batch in whole_groups(batches, "trigger", _CONTEXTS_AT_ONCE):
-        order = order_suffixes(parser, batch["context"], batch["trigger_at"].to_numpy().astype(np.int64))
+        trigger_at = batch["trigger_at"].to_numpy().astype(np.int64)
+        order = order_suffixes(parser, batch["context"], trigger_at)
         like_previous = order.shared >= parser.window
         twinned = like_previous | np.append(like_previous[1:], False)
         offsets = offsets_of(np.bincount(order.context))

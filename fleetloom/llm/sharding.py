@@ -77,7 +77,8 @@ def assign_shards(docs: DataFrame, shards: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("depth", "prefix", "shard")).alias("entries"))
     )
     rows = docs.select(F.struct("*").alias("row"), address().alias("address"))
-    rows = join_findings(rows.withColumn("slot", _prefix(F.col("address"), bits)), directory, ["slot"])
+    slotted = rows.withColumn("slot", _prefix(F.col("address"), bits))
+    rows = join_findings(slotted, directory, ["slot"])
     entry = f"filter(entries, e -> shiftright(address, {ADDRESS_BITS} - e.depth) = e.prefix)[0]"
     assigned = F.col("row").withField("shard", F.expr(entry)["shard"])
     return rows.select(assigned.alias("row")).select("row.*")
@@ -119,7 +120,7 @@ def _prefix(address: Column, depth: int) -> Column:
 
 
 def _weigh_buckets(sizes: DataFrame, top: int, bottom: int) -> DataFrame:
-    """The non-empty buckets of the depths from ``top`` to ``bottom``, summed up from the deepest."""
+    """The non-empty buckets of the depths from ``top`` to ``bottom``, summed from the deepest."""
     deepest = sizes.groupBy(_prefix(F.col("address"), bottom).alias("leaf")).agg(
         F.count("*").alias("n_docs"),
         F.sum("n_bytes").alias("n_bytes"),

@@ -100,7 +100,7 @@ def covering_family(bits: int, radius: int) -> list[int]:
     vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     values = [-(1 << 63) if bit == 63 else 1 << bit for bit in range(64) if bits >> bit & 1]
     subsets = {
-        sum(value for value, own in zip(values, cycle(vectors)) if (own & vector).bit_count() % 2 == 0)
+        sum(bit for bit, own in zip(values, cycle(vectors)) if (own & vector).bit_count() % 2 == 0)
         for vector in vectors
     }
     return sorted(subsets)
@@ -114,7 +114,8 @@ def hamming_links(prints: DataFrame, radius: int = 3, bucket_rows: int = 1_024)
     masks, bounded, bucket = [ALL_BITS], [], ["ignored", "shared"]
     while masks:
         families = json.dumps({mask: covering_family(mask, radius) for mask in masks})
-        family = F.from_json(F.lit(families), "map<string, array<bigint>>")[F.expr("string(ignored)")]
+        by_mask = F.from_json(F.lit(families), "map<string, array<bigint>>")
+        family = by_mask[F.col("ignored").cast("string")]
         placed = pending.select("fingerprint", F.explode(family).alias("ignored"))
         placed = placed.withColumn("shared", F.expr("fingerprint & ~ignored"))
         if bounded:

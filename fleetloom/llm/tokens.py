@@ -70,7 +70,7 @@ def truncated_to(budget: Column | int) -> Column:
 
 
 class _Words(NamedTuple):
-    """The words of a string, each as a range of its characters and a number among distinct words."""
+    """The words of a string, each as a range of characters and a number among distinct words."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -171,7 +171,8 @@ class BatchEncoder:
 
         cut = np.ones(len(kind) + 1, bool)
         cut[1:-1] = (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
-        contractions = [found.span() for found in _CONTRACTION.finditer(lowered) if cut[found.start()]]
+        spans = (found.span() for found in _CONTRACTION.finditer(lowered))
+        contractions = [(start, end) for start, end in spans if cut[start]]
         for start, end in contractions:
             cut[start + 1], cut[end] = False, True
         cuts = np.flatnonzero(cut)

@@ -133,7 +133,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         return keyed_texts(docs).select(*DOCUMENT_KEY, F.lit(model.prior).alias("score"))
     described = _describe(keyed_texts(docs, F.lit(_FOLDS).alias("fold")), model.lexicon)
     vectors = described.withColumn("features", array_to_vector(F.col("measures")))
-    return model.calibration.transform(_margins(model.trees, vectors)).select(*DOCUMENT_KEY, "score")
+    calibrated = model.calibration.transform(_margins(model.trees, vectors))
+    return calibrated.select(*DOCUMENT_KEY, "score")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -298,4 +299,5 @@ def _measure_batches(
         measured = measure_texts(batch["text"], batch["fold"].to_numpy(), lexicon)
         matrix = np.column_stack([measured[name] for name in FEATURES])
         rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), len(FEATURES))
-        yield batch.drop_columns("text").append_column("measures", rows.cast(pa.list_(pa.float64())))
+        measures = rows.cast(pa.list_(pa.float64()))
+        yield batch.drop_columns("text").append_column("measures", measures)

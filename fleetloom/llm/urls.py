@@ -88,7 +88,8 @@ def _with_parts(rows: DataFrame) -> DataFrame:
 
 def _with_features(rows: DataFrame) -> DataFrame:
     grams = [_grams(part, length) for part in ("host", "path") for length in GRAM_LENGTHS]
-    hashing = HashingTF(inputCol="grams", outputCol="seen", numFeatures=HASHED_FEATURES, binary=True)
+    hashing = HashingTF(numFeatures=HASHED_FEATURES, binary=True)
+    hashing.setParams(inputCol="grams", outputCol="seen")
     hashed = hashing.transform(rows.withColumn("grams", F.concat(*grams)))
     return Normalizer(inputCol="seen", outputCol="features").transform(hashed)
 
@@ -108,7 +109,9 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}")
             & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=precedence, reverse=True)
     ]

@@ -92,7 +92,8 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
         F.max(F.struct("page_id", "id"))["id"].alias("original"), F.count("*").alias("n")
     )
     revisits = salted_lookup(shareable, latest.where("n > 1"), ["digest"], "id", "inner")
-    marked = join_findings(captures, revisits.where("id != original").select("id", "original"), ["id"])
+    revisits = revisits.where("id != original").select("id", "original")
+    marked = join_findings(captures, revisits, ["id"])
 
     # Spark's text writer commits files safely on any file system, but ends every value with a
     # separator. A zero byte is chosen, and the members are written without their own last byte.
@@ -151,7 +152,10 @@ def reassemble(segments: DataFrame) -> DataFrame:
     )
     head = (F.col(f"head.{name}") for name in _FIELDS if name != "record_id")
     return grouped.select(
-        F.col("origin").alias("record_id"), *head, fault.alias("fault"), F.col("block").alias("payload")
+        F.col("origin").alias("record_id"),
+        *head,
+        fault.alias("fault"),
+        F.col("block").alias("payload"),
     )
 
 
@@ -176,7 +180,9 @@ def catalogue(records: DataFrame) -> DataFrame:
     )
     everything = listed.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
     return everything.selectExpr(
-        *("page_id", "payload_bytes", "payload_digest", "record_type"), "original AS refers_to", "fault"
+        *("page_id", "payload_bytes", "payload_digest", "record_type"),
+        "original AS refers_to",
+        "fault",
     )
 
 
@@ -206,7 +212,8 @@ def _members(page: dict, layout: Layout) -> Iterator[bytes]:
         yield record_bytes(head | {"WARC-Type": "revisit"} | link, http_response(None, 0))
         return
     block, size = http_response(page["payload"], layout.chunk_bytes), layout.segment_bytes
-    yield record_bytes(head | {"WARC-Segment-Number": 1 if len(block) > size else None}, block[:size])
+    first = head | {"WARC-Segment-Number": 1 if len(block) > size else None}
+    yield record_bytes(first, block[:size])
     for number, start in enumerate(range(size, len(block), size), 2):
         continuation = {
             "WARC-Type": "continuation",

@@ -26,7 +26,8 @@ def brute_force(text, item):
     words, wanted = (re.findall(r"\w+", (t or "").lower()) for t in (text, item))
     close = []
     for shift in range(-len(wanted), len(words)):
-        same = [shift + n for n, word in enumerate(wanted) if words[max(shift + n, 0) : shift + n + 1] == [word] and shift + n >= 0]
+        laid = enumerate(wanted, shift)
+        same = [at for at, word in laid if 0 <= at < len(words) and words[at] == word]
         windows = ([at for at in same if start <= at < start + 13] for start in same)
         close += [window for window in windows if len(window) >= 11]
     return close and (min(map(min, close)), max(map(max, close)), 13 - max(map(len, close)))
@@ -64,7 +65,7 @@ def test_odd_rows_on_both_sides(spark):
     docs = table(spark, odd_rows())
     flagged = flag_contaminated(docs, items)
     assert flagged.count() == len(odd_rows())
-    assert bag(flagged.where("contaminated"), "doc_id", "n_items") == Counter([(9006, 1), (9008, 1)])
+    assert bag(flagged.where("contaminated"), "doc_id", "n_items") == {(9006, 1): 1, (9008, 1): 1}
     kept = drop_contaminated(docs, items)
     assert kept.dtypes == docs.dtypes
     assert bag(docs, "doc_id") - bag(kept, "doc_id") == Counter([(9006,), (9008,)])

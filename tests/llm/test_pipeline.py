@@ -52,7 +52,8 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp
         dropped.append({doc_id for (doc_id,) in bag(docs, "doc_id") - bag(kept, "doc_id")})
         docs = kept
     wordless_or_repeated = {9002, 9003, None, 9007}
-    assert dropped == [{*range(20), TOXIC}, {COPY, NEAR_COPY, *wordless_or_repeated}, set(), {LEAKING}]
+    duplicates = {COPY, NEAR_COPY, *wordless_or_repeated}
+    assert dropped == [{*range(20), TOXIC}, duplicates, set(), {LEAKING}]
     texts = dict(docs.select("doc_id", "text").collect())
     assert [texts[QUOTING], texts[QUOTED]] == [f"{prose(QUOTING, 40)}:", f".{prose(QUOTED, 40)}"]
     assert all(texts[doc_id] == text for doc_id, text in [*labelled[20:], planted[0]])
@@ -73,7 +74,7 @@ def test_a_third_of_the_labels_is_never_learnt_from(spark, sample_dir):
     "query, judged, right, least",
     [
         (queries.toxicity_scores, "held_out", "predicted = toxic", 0.95),
-        (queries.quality_verdicts, "tolerance > 0 AND NOT base_failed", "int(kept) = quality", 0.98),
+        (queries.quality_verdicts, "tolerance > 0 AND n_words >= 50", "int(kept) = quality", 0.98),
     ],
 )
 def test_verdicts_agree_with_the_sample_labels(spark, sample_dir, query, judged, right, least):

@@ -50,7 +50,8 @@ def test_signals_of_random_and_odd_rows(spark):
 @pytest.mark.parametrize("successes, trials", [(0, 59), (3, 200), (930, 20_000)])
 def test_the_binomial_tail_is_exact(spark, successes, trials):
     ways = sum(math.comb(trials, k) * 19 ** (trials - k) for k in range(successes + 1))
-    (found,) = spark.range(1).select(quality.binomial_tail(F.lit(successes), F.lit(trials), 0.05)).first()
+    tail = quality.binomial_tail(F.lit(successes), F.lit(trials), 0.05)
+    (found,) = spark.range(1).select(tail).first()
     assert found == pytest.approx(float(Fraction(ways, 20**trials)), rel=1e-9)
 
 

@@ -98,12 +98,14 @@ def test_edited_copies_with_and_without_crowded_triggers(spark, length, trigger_
 def test_stripping_keeps_columns_and_whole_characters(spark):
     passage = prose(1, 60)
     # The letters on either side share a byte with their counterparts, so the cuts fall inside them.
-    rows = [(1, f"left é{passage}ä one"), (2, f"right ũ{passage}ö two"), (3, passage), (4, None), (5, "")]
+    texts = [f"left é{passage}ä one", f"right ũ{passage}ö two", passage, None, ""]
+    rows = list(enumerate(texts, 1))
     docs = table(spark, rows)
     stripped = strip_repeats(docs)
     assert stripped.dtypes == docs.dtypes
     assert bag(stripped, "doc_id", "text", "n_chars", "spans") == Counter(
-        [(1, "left  one", 9, "mine"), (2, "right  two", 10, "mine"), (4, None, None, "mine"), (5, "", 0, "mine")]
+        (doc_id, text, None if text is None else len(text), "mine")
+        for doc_id, text in [(1, "left  one"), (2, "right  two"), (4, None), (5, "")]
     )
 
 

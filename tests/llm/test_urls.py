@@ -21,7 +21,7 @@ RULES = [
 def labelled(spark, ids):
     def row(page_id):
         draw, blocked = random.Random(page_id), int(page_id % 4 == 0)
-        topic = draw.choice(["casino", "pills", "betting"] if blocked else ["news", "wiki", "garden"])
+        topic = draw.choice(("casino pills betting" if blocked else "news wiki garden").split())
         name = prose(page_id, 1)
         url = draw.choice([f"{name}{topic}.test/{page_id}", f"www.{name}.test/{topic}-{page_id}"])
         return page_id, f"https://{url}", blocked
@@ -42,7 +42,7 @@ def test_unseen_sites_are_judged_by_their_spelling(spark, model):
 
 def test_parts_and_rules_of_odd_urls(spark, model):
     cases = {
-        "HTTP://WWW.Example.NET/en/A?x=/de/#y": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "X://M.Example.NET/en/A?x=/de/#y": ("m.example.net", "/en/A", "example.net/en/", "allow"),
         "https://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "https://net/": ("net", "/", "net/", "block"),
@@ -57,7 +57,7 @@ def test_parts_and_rules_of_odd_urls(spark, model):
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(None, url) for url in cases] * 2, "page_id bigint, url string")
-    pages = pages.withColumns({name: F.lit("mine") for name in ("host", "features", "score", "rule")})
+    pages = pages.withColumns(dict.fromkeys(["host", "features", "score", "rule"], F.lit("mine")))
     found = bag(judge_urls(pages, model, RULES), "host", "path", "rule", "verdict")
     assert found == Counter([*cases.values()] * 2)
 

@@ -20,7 +20,7 @@ CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 
 def pages(spark, rows):
     table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
-    return table.withColumns({name: F.lit("mine") for name in ("id", "digest", "payload", "original")})
+    return table.withColumns(dict.fromkeys(["id", "digest", "payload", "original"], F.lit("mine")))
 
 
 def digest(html):
@@ -33,7 +33,8 @@ def test_chunked_framing_round_trips(payload, chunk_bytes):
 
 
 def test_chunk_extensions_and_trailers_are_skipped():
-    assert http_payload(CHUNKED + b"2;a=b\r\nab\r\nA\r\n0\r\n\r\n56789\r\n0\r\nX: y\r\n\r\n") == b"ab0\r\n\r\n56789"
+    body = b"2;a=b\r\nab\r\nA\r\n0\r\n\r\n56789\r\n0\r\nX: y\r\n\r\n"
+    assert http_payload(CHUNKED + body) == b"ab0\r\n\r\n56789"
     with pytest.raises(MalformedRecord):
         http_payload(CHUNKED + b"5\r\nab\r\n0\r\n\r\n")
 
@@ -52,12 +53,13 @@ def test_pages_round_trip_through_segments_and_revisits(spark, tmp_path):
     folder = str(tmp_path / "archives")
     warc.write_archives(pages(spark, rows), folder, warc.Layout(segment_bytes=150, chunk_bytes=37))
     records = warc.read_archives(spark, folder)
-    payloads = records.where("record_type = 'response'").select("page_id", F.col("payload").cast("string"))
+    payloads = records.where("record_type = 'response'").selectExpr("page_id", "string(payload)")
     assert dict(payloads.collect()) == {7: long, 5: "", 6: lookalike, None: "<p>"}
 
     originals = {1: 7, 3: 7, 4: 5}
     assert bag(warc.catalogue(records)) == Counter(
-        (n, len((html or "").encode()), digest(html), "revisit" if n in originals else "response", originals.get(n), None)
+        (n, len((html or "").encode()), digest(html))
+        + ("revisit" if n in originals else "response", originals.get(n), None)
         for n, _, html in set(rows)
     )
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*/*.warc.gz"))
@@ -78,7 +80,8 @@ def test_segments_are_gathered_from_any_file_and_verified(spark, tmp_path):
     def segments(name, block=block, total=len(block), stated=None):
         head = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Payload-Digest": stated}
         more = {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": name}
-        heads = head | {"Content-Type": "application/http"}, more, more | {"WARC-Segment-Total-Length": total}
+        last = more | {"WARC-Segment-Total-Length": total}
+        heads = head | {"Content-Type": "application/http"}, more, last
         parts = block[:100], block[100:130], block[130:]
         return [record_bytes(heads[n] | {"WARC-Segment-Number": n + 1}, parts[n]) for n in range(3)]
 
