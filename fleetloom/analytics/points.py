@@ -49,7 +49,7 @@ def with_previous(
 
 
 def points_of_trips(points: DataFrame, trips: DataFrame) -> DataFrame:
-    """The track points of these trips, with the trips' columns. Long trips are split by the hour."""
+    """The track points of these trips, with the trips' columns. Long trips are split by hour."""
     return salted_lookup(shared(points), trips, ["trip_id"], hour_block(), "inner")
 
 

@@ -89,8 +89,9 @@ def call_positions(calls: DataFrame, clean: DataFrame, within_s: int = 30) -> Da
 
     gap = F.col("act_time") - arrival
     match = F.struct(F.abs(gap).alias("apart"), gap.alias("gap_s"), *fix)
-    nearest = pairs.groupBy(*calls.columns).agg(F.min(F.when(F.abs(gap) <= within_s, match)).alias("m"))
-    return nearest.selectExpr(*calls.columns, *(f"m.{name}" for name in fix), "int(m.gap_s) AS gap_s")
+    best = F.min(F.when(F.abs(gap) <= within_s, match))
+    found = [best[name].alias(name) for name in fix]
+    return pairs.groupBy(*calls.columns).agg(*found, best["gap_s"].cast("int").alias("gap_s"))
 
 
 def _people(count: str) -> Column:

@@ -107,7 +107,8 @@ def route_shape_inference(
     # A reading without a trip or a time has no progress. Its id keeps it from a common null key.
     moment, progress = ["trip_id", "tstamp"], ["driven_m", "trip_m", "course"]
     apart = F.when(any_null(moment), F.col("id")).alias("apart")
-    known = lookup(routed.select("*", apart), points.select(*moment, apart, *progress), [*moment, "apart"])
+    progressed = points.select(*moment, apart, *progress)
+    known = lookup(routed.select("*", apart), progressed, [*moment, "apart"])
     return place_on_lines(staged(known.drop("apart"), "readings"), lines).drop(*progress)
 
 

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from fleetloom.analytics.points import POSITION, hour_block, points_of_trips, with_previous
 from fleetloom.analytics.routes import LINE
 from fleetloom.functions.clock import seconds_between
-from fleetloom.functions.geo import bearing, great_circle_m, is_located, map_cell, project_on_segment
+from fleetloom.functions.geo import (
+    bearing,
+    great_circle_m,
+    is_located,
+    map_cell,
+    project_on_segment,
+)
 from fleetloom.operators.keyed import lookup
 from fleetloom.operators.sequence import look_back, sum_before
 from fleetloom.runtime import staged
@@ -53,7 +59,8 @@ def with_progress(points: DataFrame) -> DataFrame:
     mph = step_m / seconds_between("previous_tstamp", "tstamp") * MPH_PER_METRE_PER_SECOND
     # Neither the jitter of a standing bus nor the leap to a wild fix counts as distance.
     moved = (mph < SPEED_LIMIT_MPH) & ~F.col("speed").eqNullSafe(0)
-    steps = with_previous(points, *POSITION).withColumn("step_m", F.when(moved, step_m).otherwise(0))
+    driven = F.when(moved, step_m).otherwise(0)
+    steps = with_previous(points, *POSITION).withColumn("step_m", driven)
     steps = staged(steps.drop("previous_tstamp"), "steps")
 
     totals = steps.groupBy("trip_id").agg(F.sum("step_m").alias("trip_m"))
@@ -127,7 +134,7 @@ def place_on_lines(readings: DataFrame, lines: DataFrame) -> DataFrame:
 
     share, offset = project_on_segment("start_", "end_", F.col("start_latitude"))
     options = lookup(celled, rivals, _SNAP_CELL).withColumns({"share": share, "offset_m": offset})
-    on_line = {name: _between("start_", "end_", name, F.col("share")) for name in ("along_m", *POSITION)}
+    on_line = {n: _between("start_", "end_", n, F.col("share")) for n in ("along_m", *POSITION)}
     expected_m = F.try_divide("driven_m", "trip_m") * F.col("length_m")
     penalties = (
         _WRONG_WAY_M * (1 - F.cos(F.col("course") - bearing("start_", "end_"))) / 2,

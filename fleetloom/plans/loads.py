@@ -102,7 +102,8 @@ def load_feed_files(folder: str, warehouse: Warehouse, settings: Settings = DEFA
     load = f"files-{len(earlier_loads) + 1}"
     elements = read_feed_files(warehouse.spark, folder).withColumnRenamed("file", "batch_id")
     if earlier_loads:
-        elements = elements.join(loaded_files.read().where("fault IS NULL"), "batch_id", "left_anti")
+        loaded = loaded_files.read().where("fault IS NULL")
+        elements = elements.join(loaded, "batch_id", "left_anti")
     decoded = staged(decode_elements(elements).drop("element"), "feed-elements")
     decoded = decoded.withColumn("load_id", F.lit(load))
     load_breadcrumbs(raw_readings(decoded), warehouse, settings, [load])

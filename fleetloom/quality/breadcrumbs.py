@@ -34,7 +34,13 @@ from fleetloom.quality.casting import (
     raw_record,
     reading_time,
 )
-from fleetloom.quality.rules import first_failed, funnel, place_of_arrival, report_line, with_arrival
+from fleetloom.quality.rules import (
+    first_failed,
+    funnel,
+    place_of_arrival,
+    report_line,
+    with_arrival,
+)
 from fleetloom.runtime import cached
 from fleetloom.settings import DEFAULTS, Profile, Settings
 

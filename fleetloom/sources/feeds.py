@@ -57,7 +57,7 @@ def raw_readings(decoded: DataFrame) -> DataFrame:
 
 
 def save_bodies(responses: DataFrame, folder: str) -> None:
-    """Save each usable body verbatim, as a file named after its response, in a new shared folder."""
+    """Save each usable body verbatim in a new shared folder, named after its response."""
     delivered = responses.where(F.col("status") == HTTP_OK)
     usable = parse_once(delivered, "usable", is_array(F.col("body"))).where("usable")
     save_texts(usable, "response_id", "body", folder, ".json")

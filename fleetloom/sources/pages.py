@@ -28,7 +28,8 @@ def save_pages(pages: DataFrame, folder: str) -> None:
 
 def save_stop_records(extracted: DataFrame, folder: str) -> None:
     """Save each page's records, in document order, as a file that holds one JSON array."""
-    records = F.sort_array(F.collect_list(F.struct("trip_no", to_object(*STOP_RECORD).alias("json"))))
+    numbered = F.struct("trip_no", to_object(*STOP_RECORD).alias("json"))
+    records = F.sort_array(F.collect_list(numbered))
     array = F.concat(F.lit("["), F.concat_ws(",\n", records["json"]), F.lit("]"))
     arrays = extracted.where(is_stop_record()).groupBy("page_id").agg(array.alias("records"))
     save_texts(arrays, "page_id", "records", folder, ".json")

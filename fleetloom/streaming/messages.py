@@ -40,7 +40,8 @@ def dump_text(messages: DataFrame, folder: str) -> StreamJob:
         # Whole files, because the line reader would drop a byte-order mark that starts one.
         files = reader.text(f"{folder}/lines", wholetext=True)
         each_line = F.explode(F.regexp_extract_all("value", F.lit("([^\n]*+)\n"), 1))
-        dumped = files.select(F.coalesce("topic", F.lit("")).alias("topic"), each_line.alias("line"))
+        topic = F.coalesce("topic", F.lit("")).alias("topic")
+        dumped = files.select(topic, each_line.alias("line"))
         # Before the first file there is no folder to take the topic from.
         return dumped if dumped.inputFiles() else dumped.where("false")
 

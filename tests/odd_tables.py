@@ -177,9 +177,10 @@ def _page(dice: random.Random) -> str | None:
         texts = ["a", "", " b ", *(report[name] for name in ("route_num", "direction"))]
         texts += [f"<i>{report['service_key'] or ''}</i>"]
         texts += [dice.choice(["86170", "86200", " 86331", "86250", "", "-2147483648"])]
-        texts += [dice.choice(["1", "2", "2.0", "x"]), *dice.choices(["0", "3", "9", "-1", "?"], k=2)]
+        texts += [dice.choice(["1", "2", "2.0", "x"]), *dice.choices([*"039?", "-1"], k=2)]
         cells = [f'<TD class="c1">{text or ""}</TD>\n' for text in texts]
-        rows = dice.choice([[cells]] * 4 + [[cells, cells[::-1], cells]] * 2 + [[cells, cells[:2]], [cells[:5], cells], []])
+        odd_rows = [[cells, cells[:2]], [cells[:5], cells], []]
+        rows = dice.choice([[cells]] * 4 + [[cells, cells[::-1], cells]] * 2 + odd_rows)
         body = "".join(f"<tr>{''.join(row)}</tr>" for row in rows)
         heading = f'<h3 id="n123456789">Run 12\n<b>{report["trip_id"]}</b></h3>'
         blocks.append(f"{heading}<Table><thead><tr><th>x</th></tr></thead>{body}</table>")

@@ -185,7 +185,8 @@ def test_a_pause_cuts_a_trip_into_batches_that_are_judged_apart(spark, warehouse
     ]
 
     def starts(gap_seconds):
-        bursts.load_idle_batches(table(spark, "topic_messages", rows * 2), warehouse, gap_seconds=gap_seconds)
+        delivered = table(spark, "topic_messages", rows * 2)
+        bursts.load_idle_batches(delivered, warehouse, gap_seconds=gap_seconds)
         loaded = warehouse.table(tables.BREADCRUMB).read("timestamp").collect()
         return sorted(row.batch_id.timestamp() - NOON.timestamp() for row in loaded)
 

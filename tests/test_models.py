@@ -181,7 +181,11 @@ LONG_DETOUR, WILD_FIX = 301, 302
 @pytest.fixture(scope="module")
 def long_routes(tmp_path_factory):
     """The folder with noisy trips on three routes, and each reading's true distance along it."""
-    shapes = {GRID: (street_grid, 20_000), SPUR: (spur, 3_000), STRAIGHT: (lambda m: (m, 0), 12_000)}
+    shapes = {
+        GRID: (street_grid, 20_000),
+        SPUR: (spur, 3_000),
+        STRAIGHT: (lambda along_m: (along_m, 0), 12_000),
+    }
     dice, rows, stops, truth = random.Random(9), [], [], {}
     for route, (shape, length_m) in shapes.items():
         for trip in range(100 * route, 100 * route + 25):
@@ -190,7 +194,8 @@ def long_routes(tmp_path_factory):
             for step in range(math.ceil(length_m / (5 * pace)) + 1):
                 along_m = truth[len(rows)] = min(5 * pace * step, length_m)
                 north, east = (axis + dice.gauss(0, 2) for axis in shape(along_m))
-                if trip == LONG_DETOUR and 5_000 < along_m < 6_000 or (trip, step) == (WILD_FIX, 50):
+                on_detour = trip == LONG_DETOUR and 5_000 < along_m < 6_000
+                if on_detour or (trip, step) == (WILD_FIX, 50):
                     east += 400 if trip == LONG_DETOUR else 9_000
                 fix = {"latitude": 1 + north / 111_195, "longitude": 30 + east / 111_195}
                 row = {"id": len(rows), "trip_id": trip, "speed": pace * 2.24}
@@ -214,7 +219,8 @@ def test_a_short_detour_on_a_long_route_ranks_first_but_no_wild_fix(spark, long_
 
 def test_later_points_do_not_change_an_arrival_prediction(spark, corner_route):
     breadcrumbs, stops = read_stored(spark, corner_route[0], "breadcrumbs", "stops")
-    trips = trip_times(breadcrumbs).join(stops.drop("id"), "trip_id").withColumn("duration_s", F.lit(300.0))
+    trips = trip_times(breadcrumbs).join(stops.drop("id"), "trip_id")
+    trips = trips.withColumn("duration_s", F.lit(300.0))
     points = track_points(breadcrumbs, *POSITION)
     model = ArrivalModel.fit(points, trips.where("trip_id != 5"))
 

@@ -65,7 +65,8 @@ def test_analyses_read_each_table_once_and_stay_distributed(
 ):
     plan = plan_of(all_queries()[name](spark, sample_dir), capsys)
     assert plan.count("FileScan") == tables_read
-    assert len(re.findall(r"- Exchange hashpartitioning\(_hash", plan)) <= 2, "validation runs more than once"
+    meetings_of_copies = plan.count("- Exchange hashpartitioning(_hash")
+    assert meetings_of_copies <= 2, "validation runs more than once"
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
 
 

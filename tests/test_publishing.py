@@ -105,7 +105,8 @@ def test_database_rows_read_back_as_written(spark, odd_dir, tmp_path):
     with embedded_database(spark) as database:
         for _ in range(2):
             exports.set_up_database(database)
-            rejected = exports.append_to_database(database, breadcrumbs, trips, stops, str(tmp_path))
+            batch = breadcrumbs, trips, stops
+            rejected = exports.append_to_database(database, *batch, str(tmp_path))
         refusals = bag(rejected, "table_name", "reason", F.get_json_object("row", "$.service_key"))
         assert set(refusals) == {("Stop", "service_key_too_long", "Public holiday")}
         sent = [("BreadCrumb", breadcrumbs, 2), ("Trip", trips, 2), ("Stop", fitting, 1)]
@@ -151,8 +152,11 @@ def test_a_second_publish_reads_no_earlier_message(spark, tmp_path):
 
 @pytest.mark.parametrize("depth", [12, 13, 200])
 def test_one_deep_element_changes_nothing_about_the_others(spark, tmp_path, depth):
-    deep = '[{"a":' * (depth // 2) + "[" * (depth % 2) + '"]"' + "]" * (depth % 2) + "}]" * (depth // 2)
-    numbers = '"VELOCITY": 1.50, "EVENT_NO_TRIP": 9007199254740993.0, "DIRECTION": 16.00000000000000001'
+    deep = '"]"'
+    for level in range(depth):
+        deep = f'{{"a": {deep}}}' if (depth - level) % 2 == 0 else f"[{deep}]"
+    numbers = '"VELOCITY":1.50, "EVENT_NO_TRIP": 9007199254740993.0, '
+    numbers += '"DIRECTION": 16.00000000000000001'
     elements = ['{"a":1,"a":2}', "1.50", "1e999", deep, f'{{"x": {deep}, {numbers}}}']
     response = {"response_id": 1, "batch_id": MONDAY, "source_id": 1, "status": 200}
     body = f" [{' , '.join(elements)}]\n"
@@ -162,5 +166,6 @@ def test_one_deep_element_changes_nothing_about_the_others(spark, tmp_path, dept
     assert [message.msg_value for message in published] == elements
     replayed = breadcrumb_archive_replay(spark, data_dir)
     assert bag(replayed, "velocity") == {(None,): 4, ("1.50",): 1}
-    exported = bag(legacy_json_export(spark, data_dir), "record_no", "trip_id", "direction", "speed")
+    columns = "record_no", "trip_id", "direction", "speed"
+    exported = bag(legacy_json_export(spark, data_dir), *columns)
     assert exported == {(0, None, None, None): 1, (4, 2**53 + 1, None, 1.5): 1}

@@ -79,7 +79,8 @@ def test_trip_summary(run):
 
 
 def test_resampling_bridges_sixty_seconds_but_not_more(run):
-    points = [point(at, latitude=north) for at, north in [(-10, 1.0), (50, 7.0), (110.5, 8.0), (180, 9.0)]]
+    latitudes = {-10: 1.0, 50: 7.0, 110.5: 8.0, 180: 9.0}
+    points = [point(at, latitude=latitude) for at, latitude in latitudes.items()]
     assert run("trip_resample", "tick latitude interpolated", stored_breadcrumbs=points) == [
         *((tick, 2 + tick / 10, True) for tick in (0, 15, 30, 45)),
         (180, 9, False),
@@ -96,7 +97,8 @@ def test_a_dwell_survives_thirty_seconds_but_no_unknown_speed(run):
 def test_gaps_exceed_thirty_seconds_and_jumps_reach_eighty_mph(run):
     # Eighty miles an hour are 178.8 m in five seconds.
     points = [point(0), point(30), point(60.5), point(65.5, 178), point(70.5, 357)]
-    found = run("track_gaps_and_jumps", "id gap_s distance_m is_gap is_jump", stored_breadcrumbs=points)
+    columns = "id gap_s distance_m is_gap is_jump"
+    found = run("track_gaps_and_jumps", columns, stored_breadcrumbs=points)
     assert found == [(2, 30.5, 0, True, False), (4, 5, 179, False, True)]
 
 
@@ -189,7 +191,8 @@ def test_slow_cells_touch_at_corners_but_not_across_a_faster_or_thinner_one(run)
 
 
 def test_the_legacy_export_ignores_the_clock_change_and_validates_nothing(run):
-    body = feed_body({"opd_date": "05-NOV-23", "act_time": "90000", "velocity": ""}, {"act_time": "-1"})
+    past_midnight = {"opd_date": "05-NOV-23", "act_time": "90000", "velocity": ""}
+    body = feed_body(past_midnight, {"act_time": "-1"})
     assert run(
         "legacy_json_export",
         "record_no tstamp speed route_id",
