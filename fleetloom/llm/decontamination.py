@@ -128,7 +128,8 @@ def _passages_in_blocks(benchmark: DataFrame, window: int, block_words: int) ->
     """Items cut into overlapping passages, in blocks that exceed the limit by at most one."""
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
     items = parse_once(items, "words", _hashed_words(F.col("text")))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(_PASSAGE_WORDS))
+    size = F.size("words")
+    starts = F.when(size > 0, F.sequence(F.lit(1), size, F.lit(_PASSAGE_WORDS)))
     passages = items.withColumn("start", F.explode(starts)).select(
         "item_id",
         F.xxhash64("item_id", "text", "start").alias("passage"),

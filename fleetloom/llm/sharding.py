@@ -19,7 +19,7 @@ ADDRESS_BITS = 62
 SHARD_BYTES = 16 << 20
 
 _TEXT_BITS = 16
-_BITS_PER_ROUND = 8
+_BITS_PER_PASS = 8
 
 
 def plan_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -34,7 +34,7 @@ def plan_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     (total,) = sizes.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     must_split = (F.col("n_bytes") > max_bytes) & (F.col("lowest") < F.col("highest"))
 
-    # Each round weighs several levels at once. The first reaches the depth at which buckets of
+    # Each pass weighs several levels at once. The first reaches the depth at which buckets of
     # average size fit; later ones see only the documents of buckets that still do not.
     top, bottom, levels = 0, math.ceil(math.log2(total / max_bytes + 1)) + 1, []
     while True:
@@ -44,7 +44,7 @@ def plan_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
             break
         placed = sizes.withColumn("prefix", _prefix(F.col("address"), bottom))
         sizes = staged(placed.join(unsettled, "prefix", "left_semi"), "sizes")
-        top, bottom = bottom + 1, min(bottom + _BITS_PER_ROUND, ADDRESS_BITS)
+        top, bottom = bottom + 1, min(bottom + _BITS_PER_PASS, ADDRESS_BITS)
 
     buckets = reduce(DataFrame.union, levels)
     root = docs.sparkSession.range(0, 1, 1, 1).selectExpr("0 AS depth", "id AS prefix")

@@ -12,7 +12,6 @@ by the lexicon of the others. One fold is also kept from the trees, to calibrate
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.llm.batches import portions
-from fleetloom.llm.corpus import (
-    DOCUMENT_KEY,
-    join_findings,
-    keyed_texts,
-    shingles_of,
-    without,
-    words_of,
-)
+from fleetloom.llm.corpus import DOCUMENT_KEY, join_findings, keyed_texts, shingles_of, words_of
 from fleetloom.operators.barriers import parse_once
 from fleetloom.runtime import staged
 
@@ -108,7 +100,8 @@ def train_toxicity_model(
 
     lexicon = _learn_lexicon(sample, prior)
     # In one partition and a fixed order, so that the fit does not depend on the cluster.
-    described = _describe(sample, lexicon).repartition(1).sortWithinPartitions("toxic", "measures")
+    described = sample.select("fold", "toxic", _measures(lexicon, F.col("fold")).alias("measures"))
+    described = described.repartition(1).sortWithinPartitions("toxic", "measures")
     described = staged(described, "toxicity-features").select(
         "fold", F.col("toxic").alias("label"), array_to_vector(F.col("measures")).alias("features")
     )
@@ -129,17 +122,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text has all features zero and is scored like any other. Rows are scored one
     by one, without a shuffle, so repeats get the same score.
     """
-    if model.trees is None:
-        return keyed_texts(docs).select(*DOCUMENT_KEY, F.lit(model.prior).alias("score"))
-    described = _describe(keyed_texts(docs, F.lit(_FOLDS).alias("fold")), model.lexicon)
-    vectors = described.withColumn("features", array_to_vector(F.col("measures")))
-    calibrated = model.calibration.transform(_margins(model.trees, vectors))
-    return calibrated.select(*DOCUMENT_KEY, "score")
+    return _with_score(keyed_texts(docs), model).select(*DOCUMENT_KEY, "score")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents, with all their columns, that score below the threshold."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    """The documents, with all their columns, that score below the threshold. It takes one scan."""
+    scored = _with_score(keyed_texts(docs, F.struct("*").alias("row")), model)
+    return scored.where(F.col("score") < threshold).select("row.*")
+
+
+def _with_score(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    if model.trees is None:
+        return rows.withColumn("score", F.lit(model.prior))
+    features = array_to_vector(_measures(model.lexicon, F.lit(_FOLDS)))
+    return model.calibration.transform(_margins(model.trees, rows.withColumn("features", features)))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -186,10 +182,18 @@ def _learn_lexicon(sample: DataFrame, prior: float) -> pa.Table:
     return terms.where(best > 0).orderBy(best.desc(), "term").limit(MAX_TERMS).toArrow()
 
 
-def _describe(rows: DataFrame, lexicon: pa.Table) -> DataFrame:
-    """Replace ``text`` by its ``measures``, by the lexicon that has not seen the row's ``fold``."""
-    schema = rows.drop("text").withColumn("measures", F.array(F.lit(None).cast("double"))).schema
-    return rows.mapInArrow(partial(_measure_batches, lexicon=lexicon), schema)
+def _measures(lexicon: pa.Table, fold: Column) -> Column:
+    """The ``FEATURES`` of ``text`` as an array, by the lexicon that has not seen the fold."""
+
+    def measure(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        parts = []
+        for batch in portions([pa.record_batch({"text": texts, "fold": folds})]):
+            measured = measure_texts(batch["text"], batch["fold"].to_numpy(), lexicon)
+            parts.append(np.column_stack([measured[name] for name in FEATURES]).ravel())
+        rows = pa.FixedSizeListArray.from_arrays(np.concatenate(parts), len(FEATURES))
+        return rows.cast(pa.list_(pa.float64()))
+
+    return F.arrow_udf(measure, "array<double>")("text", fold)
 
 
 def _margins(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -290,14 +294,3 @@ def measure_texts(texts: pa.Array, folds: np.ndarray, lexicon: pa.Table) -> dict
         "exclamation_rate": occurrences("[!?]") / n_words,
         "obfuscation_rate": total(each(disguised)) / n_words,
     }
-
-
-def _measure_batches(
-    batches: Iterator[pa.RecordBatch], lexicon: pa.Table
-) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches):
-        measured = measure_texts(batch["text"], batch["fold"].to_numpy(), lexicon)
-        matrix = np.column_stack([measured[name] for name in FEATURES])
-        rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), len(FEATURES))
-        measures = rows.cast(pa.list_(pa.float64()))
-        yield batch.drop_columns("text").append_column("measures", measures)

@@ -41,7 +41,8 @@ def test_edited_passages_are_found_exactly(spark, block_words):
         for at in draw.sample(range(len(passage)), draw.randrange(5)):
             passage[at] = "replaced"
         around = [prose(doc_id + side, draw.choice([0, 20])) for side in (500, 900)]
-        rows.append((doc_id, f"{around[0]} {',\n'.join(passage).upper()}. {around[1]}"))
+        restyled = ",\n".join(passage).upper()
+        rows.append((doc_id, f"{around[0]} {restyled}. {around[1]}"))
     expected = Counter(
         (doc_id, item_id, *found)
         for doc_id, text in rows
