@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.llm.corpus import lower_ascii, or_empty
 from fleetloom.operators.barriers import parse_once
-from fleetloom.runtime import staged
+from fleetloom.runtime import scratch_path, staged
 
 GRAM_LENGTHS = (3, 4, 5)
 HASHED_FEATURES = 1 << 16
@@ -48,7 +48,11 @@ def train_url_model(
     regression = LogisticRegression(
         labelCol="blocked", weightCol="weight", regParam=penalty, standardization=False, maxIter=30
     )
-    return regression.fit(_with_features(_with_parts(sample)).withColumn("weight", weight))
+    fitted = regression.fit(_with_features(_with_parts(sample)).withColumn("weight", weight))
+    # A fresh model holds its session by way of its training summary, and a session that has
+    # observed any metrics cannot be sent to tasks. A stored model has no summary.
+    fitted.save(path := scratch_path(labelled.sparkSession, "url-model"))
+    return LogisticRegressionModel.load(path)
 
 
 def judge_urls(

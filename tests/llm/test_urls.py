@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fleetloom.llm.urls import UrlRule, judge_urls, train_url_model
@@ -69,5 +70,10 @@ def test_without_both_classes_only_the_rules_decide(spark):
     assert bag(judge_urls(pages, None), "verdict") == Counter({("allow",): 8})
 
 
+def test_the_model_works_in_a_session_that_has_observed_metrics(spark, model):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert len(judge_urls(labelled(spark, range(3)), model).collect()) == 3
+
+
 def test_an_empty_table(spark, model):
     assert judge_urls(labelled(spark, []), model, RULES).count() == 0
