@@ -5,9 +5,24 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 PORTION_BYTES = 2 << 20
 
+_BATCH_BYTES = 4 * PORTION_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_python(rows: DataFrame) -> DataFrame:
+    """The same rows, after limiting the session's Arrow batches unless that was set already.
+
+    The default suits narrow rows. With whole texts, both the JVM and the Python workers would
+    hold on to buffers of many times the size that is worked on at once.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
 
 def portions(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PORTION_BYTES
@@ -19,6 +34,8 @@ def portions(
         starts = np.flatnonzero(np.diff(numbers, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and Arrow would keep their peak memory for good.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(

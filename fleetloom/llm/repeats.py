@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from fleetloom.llm.batches import (
     binary_array,
     flat_bytes,
+    for_python,
     offsets_of,
     portions,
     ranges,
@@ -52,7 +53,7 @@ def repeated_spans(
     the same text or another. A span has a ``start`` and an exclusive ``end``. No task holds more
     than ``trigger_contexts`` contexts of one trigger.
     """
-    parser, texts = Parser(min_bytes), keyed_texts(docs)
+    parser, texts = Parser(min_bytes), for_python(keyed_texts(docs))
     sightings = texts.mapInArrow(partial(_sight, parser=parser), f"{_RUN}, trigger bigint, n int")
     recurring = F.sum("n").over(Window.partitionBy("trigger")) > 1
     suspects = sightings.withColumn("recurring", recurring).where("recurring")

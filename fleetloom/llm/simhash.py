@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.llm.batches import whole_groups
+from fleetloom.llm.batches import for_python, whole_groups
 from fleetloom.llm.corpus import (
     DOCUMENT_KEY,
     among,
@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     split = parse_once(keyed_texts(docs), "words", words_of(lower_ascii(F.col("text"))))
     hashes = F.transform(shingles_of(F.col("words"), shingle_words), lambda s: F.xxhash64(s))
     majority = F.arrow_udf(_majority_bits, "bigint")
-    return split.select(*DOCUMENT_KEY, majority(hashes).alias("fingerprint"))
+    return for_python(split).select(*DOCUMENT_KEY, majority(hashes).alias("fingerprint"))
 
 
 def near_duplicate_groups(

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.normalizers import NFC
 
-from fleetloom.llm.batches import binary_array, flat_bytes, offsets_of, portions, ranges
+from fleetloom.llm.batches import (
+    binary_array,
+    flat_bytes,
+    for_python,
+    offsets_of,
+    portions,
+    ranges,
+)
 from fleetloom.llm.bpe import Merges, PrefixTable, read_vocabulary
 from fleetloom.llm.corpus import keyed_texts
 
@@ -48,7 +55,7 @@ def index_prefixes(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     texts = keyed_texts(docs).select("doc_id", "text", F.octet_length("text").alias("n_bytes"))
-    return texts.mapInArrow(partial(_index, definition=definition), _INDEX)
+    return for_python(texts).mapInArrow(partial(_index, definition=definition), _INDEX)
 
 
 def tokens_in_prefix(characters: Column | int) -> Column:

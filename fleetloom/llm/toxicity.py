@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.llm.batches import portions
+from fleetloom.llm.batches import for_python, portions
 from fleetloom.llm.corpus import DOCUMENT_KEY, join_findings, keyed_texts, shingles_of, words_of
 from fleetloom.operators.barriers import parse_once
 from fleetloom.runtime import staged
@@ -98,7 +98,7 @@ def train_toxicity_model(
     if prior in (0, 1):
         return ToxicityModel(prior)
 
-    lexicon = _learn_lexicon(sample, prior)
+    lexicon = _learn_lexicon(for_python(sample), prior)
     # In one partition and a fixed order, so that the fit does not depend on the cluster.
     described = sample.select("fold", "toxic", _measures(lexicon, F.col("fold")).alias("measures"))
     described = described.repartition(1).sortWithinPartitions("toxic", "measures")
@@ -135,7 +135,8 @@ def _with_score(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.trees is None:
         return rows.withColumn("score", F.lit(model.prior))
     features = array_to_vector(_measures(model.lexicon, F.lit(_FOLDS)))
-    return model.calibration.transform(_margins(model.trees, rows.withColumn("features", features)))
+    described = for_python(rows).withColumn("features", features)
+    return model.calibration.transform(_margins(model.trees, described))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetloom.llm.batches import PORTION_BYTES, portions
+from fleetloom.llm.batches import PORTION_BYTES, for_python, portions
 from fleetloom.llm.corpus import join_findings, or_empty
 from fleetloom.llm.warc_format import (
     MalformedRecord,
@@ -97,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
 
     # Spark's text writer commits files safely on any file system, but ends every value with a
     # separator. A zero byte is chosen, and the members are written without their own last byte.
-    members = marked.mapInArrow(partial(_serialise, layout=layout), "value binary")
+    members = for_python(marked).mapInArrow(partial(_serialise, layout=layout), "value binary")
     members.select(F.col("value").cast("string")).write.text(folder, "none", lineSep="\0")
     spark = pages.sparkSession
     for name in list_names(spark, folder):
@@ -117,7 +117,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    files = reader.load(folder).select("path", "content")
+    files = for_python(reader.load(folder).select("path", "content"))
     whole = files.mapInArrow(_read_whole, from_arrow_schema(_RECORD))
     segments = files.mapInArrow(_read_segments, from_arrow_schema(_SEGMENT))
     joined = reassemble(segments).select(*_RECORD.names).mapInArrow(_decode_batches, whole.schema)
