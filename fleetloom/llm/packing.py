@@ -15,12 +15,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.llm.batches import binary_array, portions, ranges
+from fleetloom.llm.batches import binary_array, for_python, portions, ranges
 from fleetloom.llm.bpe import read_vocabulary
 from fleetloom.llm.corpus import join_findings, keyed_texts
 from fleetloom.llm.tokens import BatchEncoder
@@ -32,6 +31,7 @@ GROUP_PIECES = 16_384
 Bin = list[int]
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PLACE = "file bigint, row_index bigint, sequence_id bigint, offset bigint"
 
 
 def cut_documents(
@@ -47,7 +47,7 @@ def cut_documents(
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id)
-    return keyed_texts(docs).select("doc_id", "text").mapInArrow(cut, _PIECE)
+    return for_python(keyed_texts(docs)).select("doc_id", "text").mapInArrow(cut, _PIECE)
 
 
 def pack_pieces(
@@ -56,24 +56,24 @@ def pack_pieces(
     """Every piece with all its columns, its ``sequence_id`` and its gapless ``offset`` there.
 
     Those two replace columns of the same names. Ties go by ``doc_id`` and ``piece``, so if these
-    are unique, the result does not depend on partitioning. A task holds one group of about
-    ``group_pieces`` rows, even if all pieces have the same id or none. An empty table gives no
-    sequences.
+    are unique, the result does not depend on partitioning. A task holds the lengths of one group
+    of about ``group_pieces`` rows, even if all pieces have the same id or none; their ids never
+    reach it. An empty table gives no sequences.
     """
     pieces = staged(pieces.drop("sequence_id", "offset"), "pieces")
     groups, key = max(1, math.ceil(pieces.count() / group_pieces)), ["doc_id", "piece"]
     # Rows of one key hash alike, so a key with very many is dealt by their stored places instead.
     crowded = pieces.groupBy(*key).count().where(F.col("count") > group_pieces // 8)
-    rows = pieces.select(*key, F.struct("*").alias("row"), "_metadata.row_index")
+    stored_at = "xxhash64(_metadata.file_name) AS file", "_metadata.row_index"
+    sized = join_findings(pieces.selectExpr(*key, "length", *stored_at), crowded, key)
     lot = F.xxhash64(*key, F.when(F.col("count").isNotNull(), F.col("row_index")))
-    group = F.pmod(lot, F.lit(groups)).alias("group")
-    dealt = join_findings(rows, crowded, key).select(group, "row")
-    placed = dealt.selectExpr("row", "0L AS sequence_id", "0L AS offset")
+    dealt = sized.withColumn("group", F.pmod(lot, F.lit(groups))).repartition(groups, "group")
 
     def pack(group: pa.Table) -> pa.Table:
         return _place(group, groups, capacity)
 
-    packed = dealt.repartition(groups, "group").groupBy("group").applyInArrow(pack, placed.schema)
+    places = dealt.groupBy("group").applyInArrow(pack, _PLACE)
+    packed = pieces.selectExpr("struct(*) AS row", *stored_at).join(places, ["row_index", "file"])
     return packed.select("row.*", "sequence_id", "offset")
 
 
@@ -184,10 +184,8 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
 
 
 def _place(group: pa.Table, groups: int, capacity: int) -> pa.Table:
-    rows = group["row"].combine_chunks()
-    keys = pa.table({name: rows.field(name) for name in ("length", "doc_id", "piece")})
-    rows = rows.take(pc.sort_indices(keys, [(n, "ascending") for n in keys.column_names]))
-    lengths = rows.field("length").to_pylist()
+    rows = group.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
+    lengths = rows["length"].to_pylist()
     if not all(length and 0 < length <= capacity for length in lengths):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
 
@@ -199,7 +197,7 @@ def _place(group: pa.Table, groups: int, capacity: int) -> pa.Table:
     sequences = np.repeat(np.arange(len(bins)) * groups + group["group"][0].as_py(), sizes)
     by_length = np.argsort(slots, kind="stable")
     places = {"sequence_id": sequences[by_length], "offset": offsets[by_length]}
-    return pa.table({"row": rows} | places)
+    return pa.table({"file": rows["file"], "row_index": rows["row_index"]} | places)
 
 
 def _cut(
