@@ -52,6 +52,9 @@ def repeated_spans(
     A byte is in a span if a string of ``min_bytes`` covers it that also starts anywhere else, in
     the same text or another. A span has a ``start`` and an exclusive ``end``. No task holds more
     than ``trigger_contexts`` contexts of one trigger.
+
+    ``docs`` is read several times, and a retried task must meet its rows in the same order. Pass
+    a stored table, not the result of a shuffle.
     """
     parser, texts = Parser(min_bytes), for_python(keyed_texts(docs))
     sightings = texts.mapInArrow(partial(_sight, parser=parser), f"{_RUN}, trigger bigint, n int")
