@@ -19,6 +19,8 @@ from fleetloom.runtime import ship_with_tasks, staged
 ship_with_tasks(__name__)
 
 _EDGES_IN_MEMORY = 2_000_000
+# A graph that has shrunk this far is finished in one step, not in several more shuffles.
+_LAST_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
@@ -37,9 +39,12 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     rivals = lookup(local, chosen, ["node"]).where("leader != component")
     if rivals.isEmpty():
         return chosen
-    smaller = rivals.selectExpr("leader AS src", "component AS dst").distinct()
-    merged = connected_components(smaller, level + 1).toDF("component", "merged")
-    labelled = lookup(chosen, merged, ["component"])
+    smaller = staged(rivals.selectExpr("leader AS src", "component AS dst").distinct(), "leaders")
+    if smaller.count() <= _LAST_EDGES:
+        merged = smaller.coalesce(1).mapInPandas(partial(_contract, seed=level), local.schema)
+    else:
+        merged = connected_components(smaller, level + 1)
+    labelled = lookup(chosen, merged.toDF("component", "merged"), ["component"])
     return labelled.select("node", F.coalesce("merged", "component").alias("component"))
 
 

@@ -128,7 +128,9 @@ def test_near_join_finds_each_close_pair_once(spark, dice, north, east, width):
         assert bag(near_join(rows, rows, [], 100, cell_rows=cell_rows), "n", "other_n") == expected
 
 
-def test_components_span_tasks(spark, dice, configure):
+@pytest.mark.parametrize("last_edges", [0, 100_000])
+def test_components_span_tasks(spark, dice, configure, monkeypatch, last_edges):
+    monkeypatch.setattr("fleetloom.operators.components._LAST_EDGES", last_edges)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chain = [(n, n + 1) for n in range(600)]
     star = [(-1, 2**62 + n) for n in range(300)]
