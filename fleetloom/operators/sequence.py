@@ -106,16 +106,18 @@ def flag_not_rising(
     Only rows that satisfy ``among`` are compared. The rows are shuffled once, into *pieces* of one
     group and block. The verdict returns to them there, so that join has no hot key either.
     """
-    pieces = rows.withColumn("_piece", F.struct(*keys, block.alias("_block")))
-    pieces = shared(pieces.repartition("_piece"), "_piece")
-    in_piece = Window.partitionBy("_piece").orderBy(order)
-    in_group = Window.partitionBy(*(f"_piece.{key}" for key in keys))
+    # Pieces are placed, sorted and joined by their hash, and told apart by their columns.
+    piece = [*keys, "_block"]
+    hashed = rows.withColumn("_block", block).withColumn("_piece", F.xxhash64(*piece))
+    pieces = shared(hashed.repartition("_piece"), "_piece")
+    in_piece = Window.partitionBy("_piece", *piece).orderBy(order)
+    in_group = Window.partitionBy(*keys)
     current = F.col(value)
-    falls_between = F.col("low") < F.lag("high").over(in_group.orderBy("_piece._block"))
+    falls_between = F.col("low") < F.lag("high").over(in_group.orderBy("_block"))
     broken = (
         pieces.where(among)
         .withColumn("falls", current.isNull() | (current < F.lag(current).over(in_piece)))
-        .groupBy("_piece")
+        .groupBy("_piece", *piece)
         .agg(
             F.bool_or("falls").alias("falls"),
             F.min(current).alias("low"),
@@ -124,7 +126,8 @@ def flag_not_rising(
         .withColumn("falls", F.col("falls") | falls_between)
         .withColumn(flag, F.bool_or("falls").over(in_group))
         .where(flag)
-        .select("_piece", flag)
+        .groupBy("_piece")
+        .agg(F.collect_list(F.struct(*piece)).alias(flag))
     )
-    flagged = pieces.join(broken, "_piece", "left")
-    return flagged.withColumn(flag, F.col(flag).isNotNull()).drop("_piece")
+    listed = F.array_contains(flag, F.struct(*piece)).eqNullSafe(True)
+    return pieces.join(broken, "_piece", "left").withColumn(flag, listed).drop("_piece", "_block")

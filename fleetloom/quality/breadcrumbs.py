@@ -61,11 +61,12 @@ _CONTENT = ["batch_id", *TYPED_FIELDS, *TEXT_FIELDS]
 
 def check_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> "CheckedBreadcrumbs":
     """Validate raw readings: ``batch_id``, ``seq``, optionally ``origin``, and the 14 fields."""
-    typed = cast_breadcrumbs(with_arrival(raw), settings).select(
-        "arrival", "spelling", _record_rule(settings).alias("rule"), *_CONTENT
-    )
+    # The fields travel as one struct, which shuffles and sorts copy without taking it apart.
+    rule, content = _record_rule(settings).alias("rule"), F.struct(*_CONTENT).alias("content")
+    typed = cast_breadcrumbs(with_arrival(raw), settings)
+    once = _flag_repeats(typed.select("arrival", "spelling", rule, content))
     flagged = flag_not_rising(
-        _flag_repeats(typed),
+        once.select("*", "content.trip_id", "content.batch_id", "content.meters"),
         ["trip_id", "batch_id"],
         "arrival",
         counter_block(F.col("arrival")),
@@ -74,7 +75,8 @@ def check_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> "Checked
         flag="odometer_broken",
     )
     odometer = F.when(F.col("odometer_broken") & F.col("trip_id").isNotNull(), "odometer")
-    readings = flagged.withColumn("rule", F.coalesce("rule", odometer)).drop("odometer_broken")
+    judged = flagged.withColumn("rule", F.coalesce("rule", odometer))
+    readings = judged.select("arrival", "spelling", "rule", "content.*")
     ranges = _literal_ranges if settings.profile == Profile.LITERAL else _intended_ranges
     return CheckedBreadcrumbs(ranges(readings, settings), settings)
 
@@ -89,8 +91,8 @@ def _flag_repeats(typed: DataFrame) -> DataFrame:
     for scope in (block, F.when(F.col("rule").isNotNull(), block)):
         # The hash leads the sort key, so that sorting seldom has to compare the fields.
         scoped = typed.withColumn("_scope", scope)
-        hashed = scoped.withColumn("_hash", F.xxhash64("_scope", *_CONTENT)).repartition("_hash")
-        copies = Window.partitionBy("_hash", "_scope", "rule", *_CONTENT).orderBy("arrival")
+        hashed = scoped.withColumn("_hash", F.xxhash64("_scope", "content")).repartition("_hash")
+        copies = Window.partitionBy("_hash", "_scope", "rule", "content").orderBy("arrival")
         repeat = F.when(F.row_number().over(copies) > 1, "repeat")
         typed = hashed.withColumn("rule", F.coalesce("rule", repeat)).drop("_hash", "_scope")
     return typed
