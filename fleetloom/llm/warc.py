@@ -11,7 +11,7 @@ import gzip
 import hashlib
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import quote
@@ -51,6 +51,7 @@ _SEGMENT_FIELDS = {
     "number": "warc-segment-number",
     "total_length": "warc-segment-total-length",
 }
+_BUNDLES_PER_FILE = 32
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _RECORD = pa.schema([*((n, pa.string()) for n in (*_FIELDS, "fault")), ("payload", pa.binary())])
 _SEGMENT = pa.schema([*_RECORD, *((name, pa.string()) for name in _SEGMENT_FIELDS)])
@@ -61,9 +62,11 @@ class Layout:
     """How records are written.
 
     Equal payloads of ``revisit_bytes`` or more are stored once. Records are dated ``date``, by
-    default the time of writing.
+    default the time of writing. A file holds at most ``file_bytes``, provided that 32 segments fit
+    into that; the segments of a long record go on in the next file.
     """
 
+    file_bytes: int = 32 << 20
     segment_bytes: int = 16 << 10
     chunk_bytes: int = 4 << 10
     revisit_bytes: int = 0
@@ -96,9 +99,10 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
     marked = join_findings(captures, revisits, ["id"])
 
     # Spark's text writer commits files safely on any file system, but ends every value with a
-    # separator. A zero byte is chosen, and the members are written without their own last byte.
-    members = for_python(marked).mapInArrow(partial(_serialise, layout=layout), "value binary")
-    members.select(F.col("value").cast("string")).write.text(folder, "none", lineSep="\0")
+    # separator. A zero byte is chosen, and the bundles are written without their own last byte.
+    bundles = for_python(marked).mapInArrow(partial(_serialise, layout=layout), "value binary")
+    writer = bundles.select(F.col("value").cast("string")).write
+    writer.option("maxRecordsPerFile", _BUNDLES_PER_FILE).text(folder, "none", lineSep="\0")
     spark = pages.sparkSession
     for name in list_names(spark, folder):
         if name.endswith(".txt"):
@@ -111,8 +115,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to``,
     ``payload_digest``, ``content_type``, ``fault`` and ``payload``. A revisit has no payload.
     Neither has a record with a fault: ``missing_segment``, ``length_mismatch``, ``bad_framing`` or
-    ``digest_mismatch``. A damaged file gives its records up to the damage, and then one row with
-    the fault ``damaged_file`` and the file as its URL. A task holds one file at a time.
+    ``digest_mismatch``. A segment that names no record is a row of its own, with the fault
+    ``no_origin``. A damaged file gives its records up to the damage, and then one row with the
+    fault ``damaged_file`` and the file as its URL. A task holds one file at a time.
     """
     reader = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
@@ -227,12 +232,25 @@ def _members(page: dict, layout: Layout) -> Iterator[bytes]:
 
 
 def _serialise(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, "payload"):
-        written = (b"".join(_members(page, layout)) for page in batch.to_pylist())
+    pages = (page for batch in portions(batches, "payload") for page in batch.to_pylist())
+    members = (member for page in pages for member in _members(page, layout))
+    for bundle in _bundled(members, layout.file_bytes // _BUNDLES_PER_FILE):
         # A member ends with the top byte of its size. That is zero below 16 MiB, and an empty
         # member follows the rare larger one.
-        values = [(page + _EMPTY_MEMBER if page[-1] else page)[:-1] for page in written]
-        yield pa.record_batch({"value": pa.array(values, pa.binary())})
+        value = (bundle + _EMPTY_MEMBER if bundle[-1] else bundle)[:-1]
+        yield pa.record_batch({"value": pa.array([value], pa.binary())})
+
+
+def _bundled(members: Iterable[bytes], limit: int) -> Iterator[bytes]:
+    """Successive members joined up to the limit. A larger one stands alone."""
+    bundle = bytearray()
+    for member in members:
+        if bundle and len(bundle) + len(member) > limit:
+            yield bytes(bundle)
+            bundle.clear()
+        bundle += member
+    if bundle:
+        yield bytes(bundle)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[dict]:
@@ -241,9 +259,11 @@ def _scan(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[dict]:
         for path, content in zip(batch["path"], batch["content"]):
             try:
                 for fields, block in records_in(content.as_py()):
-                    if (_SEGMENT_FIELDS["number"] in fields) == segmented:
-                        head = {n: fields.get(f) for n, f in (_FIELDS | _SEGMENT_FIELDS).items()}
-                        yield head | {"payload": block}
+                    head = {n: fields.get(f) for n, f in (_FIELDS | _SEGMENT_FIELDS).items()}
+                    numbered = head["number"] is not None
+                    stray = numbered and not (head["origin_id"] or head["record_id"])
+                    if (numbered and not stray) == segmented:
+                        yield head | {"payload": block, "fault": "no_origin" if stray else None}
             except MalformedRecord:
                 if not segmented:
                     yield {"url": path.as_py(), "fault": "damaged_file"}

@@ -112,6 +112,23 @@ def test_segments_are_gathered_from_any_file_and_verified(spark, tmp_path):
     )
 
 
+def test_a_long_record_goes_on_in_further_files(spark, tmp_path):
+    html, layout = prose(2, 60_000), warc.Layout(file_bytes=40_000, segment_bytes=1_000)
+    warc.write_archives(pages(spark, [(1, "u", html)]), str(tmp_path / "a"), layout)
+    sizes = [file.stat().st_size for file in tmp_path.glob("a/*.warc.gz")]
+    assert len(sizes) > 5 and max(sizes) <= layout.file_bytes
+    records = warc.read_archives(spark, str(tmp_path / "a"))
+    assert bag(records, F.col("payload").cast("string"), "fault") == Counter([(html, None)])
+
+
+def test_segments_without_an_origin_are_never_joined(spark, tmp_path):
+    # These records are made up, and lack their ids on purpose.
+    heads = {"WARC-Segment-Number": 1}, {"WARC-Segment-Number": 2, "WARC-Segment-Total-Length": 4}
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(record_bytes(head, b"ab") for head in heads))
+    found = bag(warc.read_archives(spark, str(tmp_path)), "fault", "payload")
+    assert found == {("no_origin", None): 2}
+
+
 def test_an_empty_table(spark, tmp_path):
     warc.write_archives(pages(spark, []), str(tmp_path / "a"))
     assert warc.catalogue(warc.read_archives(spark, str(tmp_path / "a"))).count() == 0
