@@ -57,6 +57,11 @@ class Overlap:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"The masks miss a window whose words {replaced} are replaced.")
 
+    @property
+    def reach(self) -> int:
+        """How far before a seed a window that holds it can start."""
+        return self.window - min(map(len, self.masks))
+
 
 def benchmark_overlaps(
     docs: DataFrame,
@@ -157,13 +162,28 @@ def _with_seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     return placed.withColumn("seed", F.explode(F.array(*seeds)))
 
 
+def _seed_index(passages: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each seed's places, with only one of those in an item that have the same words around them.
+
+    They would all verify alike. Without this, a long run of one phrase in both a document and an
+    item would pair every place of the one with every place of the other.
+    """
+    steps = range(-overlap.reach, overlap.window)
+    around = F.array(*(F.get("words", F.col("at") + step) for step in steps))
+    return (
+        _with_seeds(passages, overlap.masks)
+        .groupBy("seed", "item_id", around.alias("around"))
+        .agg(F.min(F.struct("passage", "at")).alias("place"))
+        .selectExpr("seed", "place.passage", "place.at AS item_at")
+    )
+
+
 def _verified_windows(seeded: DataFrame, passages: DataFrame, overlap: Overlap) -> DataFrame:
     """The windows around the seed hits of one block in which enough words agree."""
-    index = _with_seeds(passages, overlap.masks).selectExpr("seed", "passage", "at AS item_at")
+    index, reach = _seed_index(passages, overlap), overlap.reach
     texts = passages.selectExpr("passage", "item_id", "words AS item_words")
     hits = seeded.join(F.broadcast(index), "seed").join(F.broadcast(texts), "passage")
 
-    reach = overlap.window - min(map(len, overlap.masks))
     agreements = (
         F.when(
             F.get("words", F.col("at") + step) == F.get("item_words", F.col("item_at") + step),

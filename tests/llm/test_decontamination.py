@@ -60,6 +60,12 @@ def test_a_passage_across_the_cut_of_a_long_item(spark):
     assert benchmark_overlaps(docs, benchmark(spark, [(5, item)])).first().item_id == 5
 
 
+def test_long_runs_on_both_sides_are_not_paired_place_by_place(spark):
+    docs, items = table(spark, [(1, "0 1 " * 25_000)]), benchmark(spark, [(5, "1 0 " * 25_000)])
+    found = benchmark_overlaps(docs, items)
+    assert bag(found.drop("checksum")) == Counter([(1, 5, 0, 49_999, 0)])
+
+
 def test_odd_rows_on_both_sides(spark):
     leaked = prose(9006, 30_000)[-300:]
     items = benchmark(spark, [(None, leaked), (2, None), (3, ""), *[(4, prose(9008, 20))] * 2])
