@@ -51,13 +51,13 @@ def repeated_spans(
 
     A byte is in a span if a string of ``min_bytes`` covers it that also starts anywhere else, in
     the same text or another. A span has a ``start`` and an exclusive ``end``. No task holds more
-    than ``trigger_contexts`` contexts of one trigger.
-
-    ``docs`` is read several times, and a retried task must meet its rows in the same order. Pass
-    a stored table, not the result of a shuffle.
+    than ``trigger_contexts`` contexts of one trigger. ``docs`` is read twice, in any order.
     """
     parser, texts = Parser(min_bytes), for_python(keyed_texts(docs))
     sightings = texts.mapInArrow(partial(_sight, parser=parser), f"{_RUN}, trigger bigint, n int")
+    # Sightings depend on which texts share a portion. Were they shuffled directly, a task that is
+    # run again could meet its rows in another order, and its readers would mix the two attempts.
+    sightings = staged(sightings, "sightings")
     recurring = F.sum("n").over(Window.partitionBy("trigger")) > 1
     suspects = sightings.withColumn("recurring", recurring).where("recurring")
     suspects = staged(_runs_per_document(suspects, "suspects"), "suspects")
@@ -215,8 +215,11 @@ def _sight(batches: Iterator[pa.RecordBatch], parser: Parser) -> Iterator[pa.Rec
     for batch in portions(batches):
         data, offsets = flat_bytes(batch["text"])
         found = parser.triggers(data, offsets)
-        keys, examples, which, counts = np.unique_all(found.fingerprint)
+        _, examples, which, counts = np.unique_all(found.fingerprint)
         opens, closes = _stretches(counts[which] > 1, found.text)
+        # In the order of the texts, the document keys take almost no space.
+        examples.sort()
+        keys, counts = found.fingerprint[examples], counts[which[examples]]
         text = found.text[np.append(examples, opens)]
         first = found.first[np.append(examples, opens)] - offsets[text]
         last = found.last[np.append(examples, closes)] - offsets[text]
