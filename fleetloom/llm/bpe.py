@@ -34,16 +34,25 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _FEW_WORDS = 64
 
 
-def read_vocabulary(path: str | None = None) -> str:
-    """The text of a ``tokenizers`` JSON file, by default the usual one in ``TOKENIZER_DIR``."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    definition = Path(path).read_text("utf-8")
+def vocabulary_file(path: str | None = None) -> Path:
+    """The given file, by default the usual one in ``TOKENIZER_DIR``."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+
+
+def has_word_ends(definition: str) -> bool:
+    """Whether a ``tokenizers`` definition has the settings that this module supports."""
     settings = json.loads(definition)
     normalizers = [step["type"] for step in (settings["normalizer"] or {}).get("normalizers", [])]
     first_split = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
     found = normalizers, first_split.get("pattern"), settings["model"].get("end_of_word_suffix")
-    if found != (_NORMALIZERS, {"Regex": _SPLIT_PATTERN}, _WORD_END):
-        raise ValueError(f"{path} is not a lower-casing BPE vocabulary with word ends.")
+    return found == (_NORMALIZERS, {"Regex": _SPLIT_PATTERN}, _WORD_END)
+
+
+def read_vocabulary(path: str | None = None) -> str:
+    """The text of a supported ``tokenizers`` JSON file."""
+    file = vocabulary_file(path)
+    if not has_word_ends(definition := file.read_text("utf-8")):
+        raise ValueError(f"{file} is not a lower-casing BPE vocabulary with word ends.")
     return definition
 
 

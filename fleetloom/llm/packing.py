@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.llm.batches import binary_array, for_python, portions, ranges
-from fleetloom.llm.bpe import read_vocabulary
 from fleetloom.llm.corpus import join_findings, keyed_texts
-from fleetloom.llm.tokens import BatchEncoder
+from fleetloom.llm.encoders import Vocabulary
 from fleetloom.runtime import staged
 
 SEQUENCE_TOKENS = 2_048
@@ -44,8 +43,9 @@ def cut_documents(
 
     A document is its token ids and then ``end_id``, so a null or empty text is a piece of length
     one. ``ids`` holds little-endian unsigned 32-bit numbers. Repeated rows give repeated pieces.
+    ``vocabulary`` is the path of a ``tokenizers`` file or of a SentencePiece model.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    definition = docs.sparkSession.sparkContext.broadcast(tuple(Vocabulary.read(vocabulary)))
     cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id)
     return for_python(keyed_texts(docs)).select("doc_id", "text").mapInArrow(cut, _PIECE)
 
@@ -203,10 +203,10 @@ def _place(group: pa.Table, groups: int, capacity: int) -> pa.Table:
 def _cut(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
+    encode = None
     for batch in portions(batches):
-        encoder = encoder or BatchEncoder(definition.value)
-        ids, offsets = encoder.encode(batch["text"].to_pylist())
+        encode = encode or Vocabulary(*definition.value).encoder()
+        ids, offsets = encode(batch["text"].to_pylist())
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
         offsets = offsets + np.arange(len(offsets))
         counts = -(-np.diff(offsets) // capacity)

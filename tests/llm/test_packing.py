@@ -1,13 +1,16 @@
 """Packing: the local search, and a round trip from documents to sequences."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from fleetloom.llm import packing
@@ -48,6 +51,25 @@ def test_the_search_ends_where_no_exchange_raises_the_squared_fill(lengths):
         assert not any(0 < gain <= 50 - sum(fuller) for gain in gains)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_documents_are_cut_with_other_vocabularies(spark, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = [text or "" for _, text in odd_rows()]
+    if name.endswith(".model"):
+        encodings = SentencePieceProcessor(model_file=path).encode(texts)
+    else:
+        encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+        encodings = [encoding.ids for encoding in encoded]
+    expected = Counter(
+        (doc_id, start, tuple([*ids, 2][start : start + 2_048]))
+        for (doc_id, _), ids in zip(odd_rows(), encodings)
+        for start in range(0, len(ids) + 1, 2_048)
+    )
+    pieces = packing.cut_documents(table(spark, odd_rows()), path, end_id=2).collect()
+    found = Counter((p.doc_id, p.start, tuple(np.frombuffer(p.ids, "<u4"))) for p in pieces)
+    assert found == expected
+
+
 def test_sequences_hold_every_document_whole(spark):
     rows = [*((n, prose(n, n % 70)) for n in range(300)), (300, "a " * 127), *odd_rows()]
     pieces = packing.cut_documents(table(spark, rows), capacity=128)
