@@ -4,13 +4,14 @@ Only documents longer than a sequence are cut. The pieces are dealt by hash into
 size, each a fair sample of all lengths. A group is packed by best fit, longest first, and then
 improved by local search: underfull bins move pieces, or swap them one for one or two for one,
 whenever that raises the sum of squared fills. Free space thereby gathers in a few bins until they
-are empty.
+are empty. The emptiest bins of several groups then meet for more swaps, level by level, so that
+the room left over in each group is not lost.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.llm.batches import binary_array, for_python, portions, ranges
+from fleetloom.llm.batches import binary_array, for_python, offsets_of, portions, ranges
 from fleetloom.llm.corpus import join_findings, keyed_texts
 from fleetloom.llm.encoders import Vocabulary
 from fleetloom.runtime import staged
@@ -30,7 +31,10 @@ GROUP_PIECES = 16_384
 Bin = list[int]
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_PLACE = "file bigint, row_index bigint, sequence_id bigint, offset bigint"
+_PLACE = (
+    "file bigint, row_index bigint, length bigint, sequence_id bigint, offset bigint, "
+    "group bigint, settled boolean"
+)
 
 
 def cut_documents(
@@ -69,10 +73,7 @@ def pack_pieces(
     lot = F.xxhash64(*key, F.when(F.col("count").isNotNull(), F.col("row_index")))
     dealt = sized.withColumn("group", F.pmod(lot, F.lit(groups))).repartition(groups, "group")
 
-    def pack(group: pa.Table) -> pa.Table:
-        return _place(group, groups, capacity)
-
-    places = dealt.groupBy("group").applyInArrow(pack, _PLACE)
+    places = _places(dealt, groups, capacity, group_pieces)
     packed = pieces.selectExpr("struct(*) AS row", *stored_at).join(places, ["row_index", "file"])
     return packed.select("row.*", "sequence_id", "offset")
 
@@ -183,21 +184,62 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
     return changed
 
 
-def _place(group: pa.Table, groups: int, capacity: int) -> pa.Table:
-    rows = group.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-    lengths = rows["length"].to_pylist()
-    if not all(length and 0 < length <= capacity for length in lengths):
-        raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
-
-    bins = improve_by_swaps(best_fit(lengths, capacity), capacity)
-    sizes = np.array([len(held) for held in bins])
-    slots = np.concatenate(bins)
-    before = np.cumsum(slots) - slots
-    offsets = before - np.repeat(before[np.cumsum(sizes) - sizes], sizes)
-    sequences = np.repeat(np.arange(len(bins)) * groups + group["group"][0].as_py(), sizes)
-    by_length = np.argsort(slots, kind="stable")
-    places = {"sequence_id": sequences[by_length], "offset": offsets[by_length]}
-    return pa.table({"file": rows["file"], "row_index": rows["row_index"]} | places)
+def _places(dealt: DataFrame, groups: int, capacity: int, group_pieces: int) -> DataFrame:
+    """Pack every group, then let their emptiest bins meet in ever fewer groups until one is left.
+
+    A group passes on as many pieces as one bin can hold, but at most half its size, and so few
+    groups meet that later ones are no larger than the first. Swaps never open a bin, so no level
+    can add a sequence.
+    """
+    passed_on = max(1, min(capacity, group_pieces // 2))
+    meeting_at_once = max(2, group_pieces // passed_on)
+
+    def pack(group: pa.Table) -> pa.Table:
+        rows = group.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
+        lengths = rows["length"].to_pylist()
+        if not all(length and 0 < length <= capacity for length in lengths):
+            raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
+        first_id = rows["group"][0].as_py()
+        bins = {first_id + n * groups: held for n, held in enumerate(best_fit(lengths, capacity))}
+        return _improved_places(rows, bins, capacity, passed_on)
+
+    def merge(group: pa.Table) -> pa.Table:
+        rows = group.sort_by([(name, "ascending") for name in ("length", "sequence_id", "offset")])
+        bins = defaultdict(list)
+        for sequence_id, length in zip(rows["sequence_id"].to_pylist(), rows["length"].to_pylist()):
+            bins[sequence_id].append(length)
+        return _improved_places(rows, bins, capacity, passed_on)
+
+    places, settled, left = dealt.groupBy("group").applyInArrow(pack, _PLACE), [], groups
+    while left > 1:
+        places, left = staged(places, "places"), math.ceil(left / meeting_at_once)
+        settled.append(places.where("settled"))
+        meeting = places.where("NOT settled").withColumn("group", F.col("group") % left)
+        places = meeting.repartition(left, "group").groupBy("group").applyInArrow(merge, _PLACE)
+    return reduce(DataFrame.union, settled, places)
+
+
+def _improved_places(
+    rows: pa.Table, bins: dict[int, Bin], capacity: int, passed_on: int
+) -> pa.Table:
+    """Improve bins, given by sequence id, and seat the rows, given by rising length, in them."""
+    emptiest_first = sorted(improve_by_swaps(list(bins.values()), capacity), key=sum)
+    sizes, slots = np.array(list(map(len, emptiest_first))), np.concatenate(emptiest_first)
+    first_slots, before = offsets_of(sizes), offsets_of(slots)
+    settled = (np.diff(before[first_slots]) == capacity) | (first_slots[1:] > passed_on)
+    slot = np.argsort(slots, kind="stable")
+    number = np.repeat(np.arange(len(sizes)), sizes)[slot]
+    return pa.table(
+        {
+            "file": rows["file"],
+            "row_index": rows["row_index"],
+            "length": slots[slot],
+            "sequence_id": np.array(list(bins))[number],
+            "offset": before[slot] - before[first_slots[number]],
+            "group": rows["group"],
+            "settled": settled[number],
+        }
+    )
 
 
 def _cut(

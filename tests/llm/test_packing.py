@@ -106,6 +106,19 @@ def test_ties_pack_alike_on_any_partitioning(spark):
     assert Counter(row[:4] for row in one.elements()) == Counter(rows)
 
 
+def test_the_room_left_in_each_group_is_used_by_the_others(spark):
+    lengths = random.Random(2).choices(range(1, 40), k=4_000)
+    pieces = pieces_of(spark, [(n, 0, length, "mine") for n, length in enumerate(lengths)])
+    placed = packing.pack_pieces(pieces, 128, group_pieces=200).collect()
+    assert sorted((p.doc_id, p.length) for p in placed) == list(enumerate(lengths))
+    fills = defaultdict(int)
+    for piece in sorted(placed, key=lambda p: p.offset):
+        assert piece.offset == fills[piece.sequence_id]
+        fills[piece.sequence_id] += piece.length
+    assert max(fills.values()) <= 128
+    assert len(fills) == math.ceil(sum(lengths) / 128)
+
+
 def test_identical_rows_all_stay_and_do_not_meet_in_one_group(spark):
     pieces = pieces_of(spark, [(None, 0, 1, "mine")] * 400).coalesce(1)
     per_sequence = bag(packing.pack_pieces(pieces, 400, group_pieces=50), "sequence_id")
