@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetloom.llm.corpus import WORD, join_findings, keyed_texts, shingles_of, words_of
+from fleetloom.llm.corpus import WORD, join_findings, keyed_texts, words_of
 from fleetloom.operators.barriers import parse_once
 from fleetloom.runtime import staged
 
@@ -36,6 +36,9 @@ TOLERANCES = tuple(2 ** (step / 4) for step in range(20, -9, -1))
 
 Rules = Mapping[str, tuple[str, float]]
 
+# Enough for any index into an array.
+_PLACE_BITS = 31
+
 
 def text_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Every row's key, ``stratum`` and the counts that the rules use. No text is shuffled.
@@ -49,10 +52,8 @@ def text_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     words, text = F.col("words"), F.col("text")
     rows = parse_once(rows, "words", words_of(text))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    windows = F.transform(
-        shingles_of(words, 3), lambda gram, at: F.struct(gram.alias("gram"), at.alias("at"))
-    )
-    rows = parse_once(parse_once(rows, "lines", lines), "windows", F.sort_array(windows))
+    rows = rows.withColumns({"lines": lines, "tags": _window_tags(words)})
+    rows = parse_once(rows, "windows", _suspect_windows(words, F.col("tags")))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -156,6 +157,37 @@ def _severity(rules: Rules) -> Column:
     return F.greatest(F.lit(0.0), *(F.expr(measure) / usual for measure, usual in rules.values()))
 
 
+def _window_tags(words: Column) -> Column:
+    """A sorted number per three-word window: part of its hash, and below that its place.
+
+    Numbers sort much faster than strings, and they clear most windows of being repeats.
+    """
+
+    def tag(word: Column, at: Column) -> Column:
+        hashed = F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
+        return F.shiftleft(hashed, _PLACE_BITS).bitwiseOR(at)
+
+    return F.sort_array(F.transform(words, tag))
+
+
+def _suspect_windows(words: Column, tags: Column) -> Column:
+    """The text and place of the windows that share their hash, sorted so that equal ones meet.
+
+    The last two windows of a text are short of words, so they equal no other.
+    """
+
+    def shares_hash(tag: Column, place: Column) -> Column:
+        neighbours = (F.shiftright(F.get(tags, place + step), _PLACE_BITS) for step in (-1, 1))
+        return F.shiftright(tag, _PLACE_BITS).isin(*neighbours)
+
+    def window(tag: Column) -> Column:
+        at = tag.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        gram = F.concat_ws(" ", *(F.get(words, at + step) for step in range(3)))
+        return F.struct(gram.alias("gram"), at.alias("at"))
+
+    return F.sort_array(F.transform(F.filter(tags, shares_hash), window))
+
+
 def _words_in_repeats(windows: Column) -> Column:
     def has_twin(window: Column, place: Column) -> Column:
         before, after = F.get(windows, place - 1), F.get(windows, place + 1)

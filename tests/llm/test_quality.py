@@ -47,6 +47,12 @@ def test_signals_of_random_and_odd_rows(spark):
     assert bag(found, "doc_id", *COUNTS, "kept") == Counter((*row, not row[-1]) for row in expected)
 
 
+def test_windows_that_only_share_their_hash_are_no_repeats(spark):
+    # Among so many windows, about ten pairs agree in the bits that are kept of their hashes.
+    text = " ".join(map(str, [*range(400_000), 7, 8, 9]))
+    assert quality.text_signals(table(spark, [(1, text)])).first().n_repeat_words == 6
+
+
 @pytest.mark.parametrize("successes, trials", [(0, 59), (3, 200), (930, 20_000)])
 def test_the_binomial_tail_is_exact(spark, successes, trials):
     ways = sum(math.comb(trials, k) * 19 ** (trials - k) for k in range(successes + 1))
