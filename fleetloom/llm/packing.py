@@ -73,7 +73,8 @@ def pack_pieces(
     lot = F.xxhash64(*key, F.when(F.col("count").isNotNull(), F.col("row_index")))
     dealt = sized.withColumn("group", F.pmod(lot, F.lit(groups))).repartition(groups, "group")
 
-    places = _places(dealt, groups, capacity, group_pieces)
+    # Both sides have a row per piece, so neither is for broadcasting, however well it compresses.
+    places = _places(dealt, groups, capacity, group_pieces).hint("merge")
     packed = pieces.selectExpr("struct(*) AS row", *stored_at).join(places, ["row_index", "file"])
     return packed.select("row.*", "sequence_id", "offset")
 
