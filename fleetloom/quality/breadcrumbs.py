@@ -20,13 +20,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom import schemas
 from fleetloom.functions.clock import day_class
-from fleetloom.operators.keyed import with_group_figures
-from fleetloom.operators.sequence import counter_block, flag_not_rising
+from fleetloom.operators.keyed import lookup
+from fleetloom.operators.sequence import counter_block, flag_not_rising, flag_repeats
 from fleetloom.quality.casting import (
     TEXT_FIELDS,
     TYPED_FIELDS,
@@ -64,14 +64,17 @@ def check_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> "Checked
     # The fields travel as one struct, which shuffles and sorts copy without taking it apart.
     rule, content = _record_rule(settings).alias("rule"), F.struct(*_CONTENT).alias("content")
     typed = cast_breadcrumbs(with_arrival(raw), settings)
-    once = _flag_repeats(typed.select("arrival", "spelling", rule, content))
+    records = typed.select("arrival", "spelling", rule, content, "trip_id", "batch_id")
+    # Both rules compare within a trip, so the records are shuffled once for the two of them.
+    trips = ["trip_id", "batch_id"], "arrival", counter_block(F.col("arrival"))
+    sound, clock = F.col("rule").isNull(), F.coalesce("content.act_time", F.lit(-1))
+    once = flag_repeats(records, *trips, value="content", clock=clock, among=sound, flag="repeated")
+    repeat = F.when(F.col("repeated"), "repeat")
     flagged = flag_not_rising(
-        once.select("*", "content.trip_id", "content.batch_id", "content.meters"),
-        ["trip_id", "batch_id"],
-        "arrival",
-        counter_block(F.col("arrival")),
+        once.withColumns({"rule": F.coalesce("rule", repeat), "meters": F.col("content.meters")}),
+        *trips,
         value="meters",
-        among=F.col("rule").isNull(),
+        among=sound,
         flag="odometer_broken",
     )
     odometer = F.when(F.col("odometer_broken") & F.col("trip_id").isNotNull(), "odometer")
@@ -81,23 +84,6 @@ def check_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> "Checked
     return CheckedBreadcrumbs(ranges(readings, settings), settings)
 
 
-def _flag_repeats(typed: DataFrame) -> DataFrame:
-    """Give the rule ``repeat`` to every sound record that equals an earlier one.
-
-    Copies first meet within a block of arrivals, and only each block's first goes on to meet the
-    others. A unit that is stuck on one message thus stays spread over the tasks.
-    """
-    block = counter_block(F.col("arrival"))
-    for scope in (block, F.when(F.col("rule").isNotNull(), block)):
-        # The hash leads the sort key, so that sorting seldom has to compare the fields.
-        scoped = typed.withColumn("_scope", scope)
-        hashed = scoped.withColumn("_hash", F.xxhash64("_scope", "content")).repartition("_hash")
-        copies = Window.partitionBy("_hash", "_scope", "rule", "content").orderBy("arrival")
-        repeat = F.when(F.row_number().over(copies) > 1, "repeat")
-        typed = hashed.withColumn("rule", F.coalesce("rule", repeat)).drop("_hash", "_scope")
-    return typed
-
-
 def _record_rule(settings: Settings) -> Column:
     """The first failure among the rules that need only the record itself."""
     rules = {
@@ -122,19 +108,18 @@ def _intended_ranges(readings: DataFrame, settings: Settings) -> DataFrame:
 def _literal_ranges(readings: DataFrame, settings: Settings) -> DataFrame:
     """The last two rules as legacy loads ran them: only in batches that hold a violation.
 
-    Once set off, the heading filter also takes due north and missing headings with it.
+    Once set off, the heading filter also takes due north and missing headings with it. The
+    triggers are one small row per batch, so they go to the readings, which stay where they are.
     """
     heading_passes = F.col("direction").between(1, settings.max_heading)
     remains = F.col("rule").isNull()
     out_of_range = remains & ~F.col("direction").between(0, settings.max_heading)
-    with_triggers = with_group_figures(
-        readings,
-        "batch_id",
-        salt_by="arrival",
-        calm=(F.min, ~out_of_range.eqNullSafe(True)),
-        earliest=(F.min, F.when(remains, F.col("act_time"))),
-        earliest_left=(F.min, F.when(remains & heading_passes, F.col("act_time"))),
+    triggers = readings.groupBy("batch_id").agg(
+        F.min(~out_of_range.eqNullSafe(True)).alias("calm"),
+        F.min(F.when(remains, F.col("act_time"))).alias("earliest"),
+        F.min(F.when(remains & heading_passes, F.col("act_time"))).alias("earliest_left"),
     )
+    with_triggers = lookup(readings, F.broadcast(triggers), ["batch_id"])
     earliest = F.when(F.col("calm"), F.col("earliest")).otherwise(F.col("earliest_left"))
     rules = {
         "heading_range": F.col("calm") | heading_passes,

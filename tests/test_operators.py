@@ -16,6 +16,8 @@ from fleetloom.operators.proximity import near_join
 from fleetloom.operators.sequence import (
     counter_block,
     flag_not_rising,
+    flag_repeats,
+    group_total,
     look_back,
     max_before,
     previous,
@@ -65,6 +67,24 @@ def test_a_fall_is_found_inside_and_between_blocks(spark, block_size):
     assert bag(flagged.where("bad"), "key") == {("early",): 4, ("seam",): 4, ("hole",): 2}
 
 
+@pytest.mark.parametrize("block_size", [1, 7, 10_000])
+def test_repeats_are_found_inside_and_between_blocks(spark, dice, block_size):
+    # Values that mostly rise, with late copies, nulls, and places that are taken twice.
+    data = [
+        (dice.choice([1, None]), place, dice.choice([None, place // 9, *[place // 3] * 4]), ok)
+        for place in [*range(150), *range(0, 150, 5)]
+        for ok in [dice.choice([True, True, True, False, None])]
+    ]
+    rows = spark.createDataFrame(data, "key int, place int, value int, ok boolean")
+    block, clock = counter_block(F.col("place"), block_size), F.expr("nvl(value DIV 2, 20)")
+    found = flag_repeats(
+        rows, ["key"], "place", block, value="value", clock=clock, among=F.col("ok"), flag="copy"
+    )
+    copy_no = F.row_number().over(Window.partitionBy("key", "value", "ok").orderBy("place"))
+    expected = rows.select("*", (F.col("ok") & (copy_no > 1)).eqNullSafe(True))
+    assert bag(found, *rows.columns, "copy") == bag(expected)
+
+
 def test_null_keys_supersede_nothing(spark):
     data = [(1, 5, "old"), (2, 5, None), (3, None, "a"), (4, None, "a")]
     rows = spark.createDataFrame(data, "id int, key int, value string")
