@@ -63,3 +63,7 @@ def per_reading(spark, fleet_dir):
 def test_the_literal_rules_shuffle_a_reading_once(per_reading):
     # Once for all rules, once for distinct rows and once for files of even size.
     assert 1 <= per_reading("breadcrumb_literal_profile")["shuffled"] < 3.5
+
+
+def test_the_literal_trip_view_shuffles_readings_only_to_load_them(per_reading):
+    assert 1 <= per_reading("fixed_trip_literal_profile")["shuffled"] < 3.5
