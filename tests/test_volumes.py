@@ -18,7 +18,9 @@ def fleet_dir(spark, tmp_path_factory):
     steps = spark.range(0, READINGS, numPartitions=spark.sparkContext.defaultParallelism)
     trip, step = F.expr(f"id DIV {READINGS_PER_TRIP}"), F.col("id") % READINGS_PER_TRIP
     latitude = 40 + step / 10_000 + F.hash("id") / 1e15
-    varied = {"event_no_trip": trip, "meters": step, "act_time": 5 * step, "gps_latitude": latitude}
+    varied = {"event_no_trip": trip, "meters": step, "act_time": 5 * step}
+    # The first raw reading has no latitude, which only the literal rules let pass.
+    varied["gps_latitude"] = F.when(F.col("id") > 0, latitude)
     fields = (varied.get(n, F.lit(text)).cast("string").alias(n) for n, text in READING.items())
     place = (F.col("id") * 50).alias("seq"), F.lit(MONDAY).alias("batch_id")
     stored = {
@@ -67,3 +69,7 @@ def test_the_literal_rules_shuffle_a_reading_once(per_reading):
 
 def test_the_literal_trip_view_shuffles_readings_only_to_load_them(per_reading):
     assert 1 <= per_reading("fixed_trip_literal_profile")["shuffled"] < 3.5
+
+
+def test_comparing_profiles_shuffles_a_reading_once_per_profile(per_reading):
+    assert 1 <= per_reading("rule_profile_differences")["shuffled"] < 2.5
