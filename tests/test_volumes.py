@@ -73,3 +73,7 @@ def test_the_literal_trip_view_shuffles_readings_only_to_load_them(per_reading):
 
 def test_comparing_profiles_shuffles_a_reading_once_per_profile(per_reading):
     assert 1 <= per_reading("rule_profile_differences")["shuffled"] < 2.5
+
+
+def test_a_backfill_shuffles_no_more_than_a_second_load(per_reading):
+    assert 1 <= per_reading("breadcrumb_backfill")["shuffled"] < 6.5
