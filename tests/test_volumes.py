@@ -77,3 +77,8 @@ def test_comparing_profiles_shuffles_a_reading_once_per_profile(per_reading):
 
 def test_a_backfill_shuffles_no_more_than_a_second_load(per_reading):
     assert 1 <= per_reading("breadcrumb_backfill")["shuffled"] < 6.5
+
+
+def test_a_merge_validates_in_one_shuffle(per_reading):
+    # Twice each to copy the stored rows, to get distinct clean rows, and to merge those in.
+    assert 1 <= per_reading("breadcrumb_upsert")["shuffled"] < 6.5
