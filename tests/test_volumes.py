@@ -82,3 +82,8 @@ def test_a_backfill_shuffles_no_more_than_a_second_load(per_reading):
 def test_a_merge_validates_in_one_shuffle(per_reading):
     # Twice each to copy the stored rows, to get distinct clean rows, and to merge those in.
     assert 1 <= per_reading("breadcrumb_upsert")["shuffled"] < 6.5
+
+
+def test_a_numbered_load_validates_in_one_shuffle(per_reading):
+    # Twice each to get distinct clean rows, to append them under ids, and to remove repeats.
+    assert 1 <= per_reading("warehouse_load_and_uniquify")["shuffled"] < 6.5
