@@ -87,3 +87,8 @@ def test_a_merge_validates_in_one_shuffle(per_reading):
 def test_a_numbered_load_validates_in_one_shuffle(per_reading):
     # Twice each to get distinct clean rows, to append them under ids, and to remove repeats.
     assert 1 <= per_reading("warehouse_load_and_uniquify")["shuffled"] < 6.5
+
+
+def test_an_append_validates_in_one_shuffle(per_reading):
+    # Once to copy the stored rows; twice each to get distinct clean rows and to append them.
+    assert 1 <= per_reading("breadcrumb_append_with_ids")["shuffled"] < 5.5
