@@ -1,7 +1,7 @@
 """Positions on a spherical Earth.
 
 A position is a pair of columns ``<prefix>latitude`` and ``<prefix>longitude``, in degrees, and
-the functions here name it by its prefix.
+the functions here name it by its prefix. The ends of a segment may also be structs of the two.
 """
 
 from pyspark.sql import Column
@@ -11,8 +11,10 @@ EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = 111_195.0
 
 
-def _degrees(prefix: str) -> tuple[Column, Column]:
-    return F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude")
+def _degrees(position: str | Column) -> tuple[Column, Column]:
+    if isinstance(position, Column):
+        return position["latitude"], position["longitude"]
+    return F.col(f"{position}latitude"), F.col(f"{position}longitude")
 
 
 def is_on_globe() -> Column:
@@ -36,7 +38,7 @@ def great_circle_m(start: str, end: str = "") -> Column:
     return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
 
 
-def bearing(start: str, end: str = "") -> Column:
+def bearing(start: str | Column, end: str | Column = "") -> Column:
     """The direction of a short step between two positions, in radians clockwise from north."""
     (lat_a, lon_a), (lat_b, lon_b) = _degrees(start), _degrees(end)
     return F.atan2((lon_b - lon_a) * F.cos(F.radians(lat_a)), lat_b - lat_a)
@@ -67,10 +69,20 @@ def project_on_segment(start: str, end: str, plane_latitude: Column) -> tuple[Co
 
     Distances are taken on a flat map that is true to scale at ``plane_latitude``.
     """
+    return project_on_map(*on_flat_map(start, end, plane_latitude))
+
+
+def on_flat_map(start: str | Column, end: str | Column, plane_latitude: Column) -> list[Column]:
+    """Metres east and north from a segment's start to its end, and then to the row's position."""
     (lat_a, lon_a), (lat_b, lon_b), (lat, lon) = _degrees(start), _degrees(end), _degrees("")
     east = METRES_PER_DEGREE * F.cos(F.radians(plane_latitude))
     dx, dy = (lon_b - lon_a) * east, (lat_b - lat_a) * METRES_PER_DEGREE
     px, py = (lon - lon_a) * east, (lat - lat_a) * METRES_PER_DEGREE
+    return [dx, dy, px, py]
+
+
+def project_on_map(dx: Column, dy: Column, px: Column, py: Column) -> tuple[Column, Column]:
+    """The share along a segment and the metres off it, from the result of :func:`on_flat_map`."""
     unbounded = F.try_divide(px * dx + py * dy, dx * dx + dy * dy)
     share = F.least(F.greatest(unbounded, F.lit(0.0)), F.lit(1.0))
     return share, F.hypot(px - share * dx, py - share * dy)

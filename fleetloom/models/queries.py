@@ -29,6 +29,7 @@ from fleetloom.models.route_shapes import (
 )
 from fleetloom.models.running_times import ArrivalModel, DurationModel
 from fleetloom.models.stop_locations import discover_stops
+from fleetloom.operators.barriers import shared
 from fleetloom.operators.keyed import any_null, lookup
 from fleetloom.runtime import staged
 from fleetloom.sources.inputs import read_stored
@@ -46,7 +47,7 @@ def _routed_trips(breadcrumbs: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def _points_on_lines(breadcrumbs: DataFrame, stops: DataFrame) -> DataFrame:
-    points = located_points(breadcrumbs, "speed")
+    points = located_points(breadcrumbs, "speed").drop("id")
     return staged(with_progress(points_of_trips(points, known_by_trip(stops, *LINE))), "points")
 
 
@@ -107,9 +108,9 @@ def route_shape_inference(
     # A reading without a trip or a time has no progress. Its id keeps it from a common null key.
     moment, progress = ["trip_id", "tstamp"], ["driven_m", "trip_m", "course"]
     apart = F.when(any_null(moment), F.col("id")).alias("apart")
-    progressed = points.select(*moment, apart, *progress)
+    progressed = points.select(*moment, F.lit(None).cast("bigint").alias("apart"), *progress)
     known = lookup(routed.select("*", apart), progressed, [*moment, "apart"])
-    return place_on_lines(staged(known.drop("apart"), "readings"), lines).drop(*progress)
+    return place_on_lines(shared(known.drop("apart")), lines).drop(*progress)
 
 
 def anomalous_trip_scores(

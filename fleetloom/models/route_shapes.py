@@ -19,11 +19,13 @@ from fleetloom.functions.geo import (
     great_circle_m,
     is_located,
     map_cell,
+    on_flat_map,
+    project_on_map,
     project_on_segment,
 )
+from fleetloom.operators.barriers import shared
 from fleetloom.operators.keyed import lookup
-from fleetloom.operators.sequence import look_back, sum_before
-from fleetloom.runtime import staged
+from fleetloom.operators.sequence import group_total, look_back, sum_before
 from fleetloom.settings import MPH_PER_METRE_PER_SECOND, SPEED_LIMIT_MPH
 
 VERTEX_SPACING_M = 15.0
@@ -41,6 +43,8 @@ _SEARCH_CELLS_PER_DEGREE = 2_000
 _SNAPS_PER_SEARCH_CELL = 5
 _SEARCH_CELL = [*LINE, "cell_y", "cell_x"]
 _SNAP_CELL = [*LINE, "snap_y", "snap_x"]
+_VERTEX = [*POSITION, "along_m"]
+_ON_MAP = ["dx", "dy", "px", "py"]
 
 # Segments compete for a reading if they are at most this much farther off than the nearest. Against
 # them count, in metres, running the opposite way, and lying far from the trip's own progress.
@@ -60,13 +64,11 @@ def with_progress(points: DataFrame) -> DataFrame:
     # Neither the jitter of a standing bus nor the leap to a wild fix counts as distance.
     moved = (mph < SPEED_LIMIT_MPH) & ~F.col("speed").eqNullSafe(0)
     driven = F.when(moved, step_m).otherwise(0)
-    steps = with_previous(points, *POSITION).withColumn("step_m", driven)
-    steps = staged(steps.drop("previous_tstamp"), "steps")
+    steps = with_previous(shared(points), *POSITION).withColumn("step_m", driven)
+    steps = shared(steps.drop("previous_tstamp"))
 
-    totals = steps.groupBy("trip_id").agg(F.sum("step_m").alias("trip_m"))
-    behind = sum_before(F.col("step_m"))
-    measured = look_back(steps, ["trip_id"], ["tstamp"], hour_block(), driven_m=behind)
-    return points_of_trips(measured, totals).withColumns(
+    sums = {"driven_m": sum_before(F.col("step_m")), "trip_m": group_total(F.col("step_m"))}
+    return look_back(steps, ["trip_id"], ["tstamp"], hour_block(), **sums).withColumns(
         {
             "driven_m": F.col("driven_m") + F.col("step_m"),
             "course": F.when(F.col("step_m") >= _MIN_COURSE_STEP_M, bearing("previous_")),
@@ -124,33 +126,48 @@ def place_on_lines(readings: DataFrame, lines: DataFrame) -> DataFrame:
 
     That is the ``vertex_no`` it has passed, ``along_m``, ``offset_m`` from the line, the line's
     ``length_m`` and the position on the line; all null without a line or a usable position.
-    Readings have a unique ``id``, and the columns of :func:`with_progress`, which may be null.
-    They are read several times, so they are worth storing first.
+    Readings have the ``driven_m``, ``trip_m`` and ``course`` of :func:`with_progress`, which may
+    be null. They are read several times but shuffled only once, to the segments of their cell.
     """
     placeable = is_located() & F.col("route_id").isNotNull() & F.col("direction").isNotNull()
     snap = map_cell(_SEARCH_CELLS_PER_DEGREE * _SNAPS_PER_SEARCH_CELL).values()
     celled = readings.where(placeable).withColumns(dict(zip(("snap_y", "snap_x"), snap)))
     rivals = _rival_segments(celled.select(*_SNAP_CELL).distinct(), _segments(lines))
 
-    share, offset = project_on_segment("start_", "end_", F.col("start_latitude"))
-    options = lookup(celled, rivals, _SNAP_CELL).withColumns({"share": share, "offset_m": offset})
-    on_line = {n: _between("start_", "end_", n, F.col("share")) for n in ("along_m", *POSITION)}
-    expected_m = F.try_divide("driven_m", "trip_m") * F.col("length_m")
+    # In steps, because Spark does not share repeated terms inside an array function.
+    places = F.transform(F.transform(F.transform("rivals", _flattened), _projected), _place)
+    best = lookup(celled, rivals, _SNAP_CELL).withColumn("place", F.array_min(places))
+    placed = best.select(*readings.columns, "place.*").drop("cost")
+    return placed.unionByName(readings.where(~placeable), allowMissingColumns=True)
+
+
+def _flattened(segment: Column) -> Column:
+    metres = on_flat_map(segment.start, segment.end, segment.start.latitude)
+    return F.struct(segment.alias("segment"), *(m.alias(n) for m, n in zip(metres, _ON_MAP)))
+
+
+def _projected(flat: Column) -> Column:
+    share, offset = project_on_map(*(flat[name] for name in _ON_MAP))
+    return F.struct(flat.segment.alias("segment"), share.alias("share"), offset.alias("offset_m"))
+
+
+def _place(option: Column) -> Column:
+    """A reading's place on one segment, led by the cost of choosing it."""
+    segment, start, end = option.segment, option.segment.start, option.segment.end
+    on_line = {name: start[name] + option.share * (end[name] - start[name]) for name in _VERTEX}
+    expected_m = F.try_divide("driven_m", "trip_m") * segment.length_m
     penalties = (
-        _WRONG_WAY_M * (1 - F.cos(F.col("course") - bearing("start_", "end_"))) / 2,
+        _WRONG_WAY_M * (1 - F.cos(F.col("course") - bearing(start, end))) / 2,
         _OFF_PROGRESS_M * F.log1p(F.abs(on_line["along_m"] - expected_m) / _PROGRESS_SCALE_M),
     )
-    place = F.struct(
-        (F.col("offset_m") + sum(F.coalesce(p, F.lit(0.0)) for p in penalties)).alias("cost"),
-        "vertex_no",
+    return F.struct(
+        (option.offset_m + sum(F.coalesce(p, F.lit(0.0)) for p in penalties)).alias("cost"),
+        segment.vertex_no.alias("vertex_no"),
         on_line["along_m"].alias("along_m"),
-        "offset_m",
-        "length_m",
+        option.offset_m.alias("offset_m"),
+        segment.length_m.alias("length_m"),
         *(on_line[axis].alias(f"line_{axis}") for axis in POSITION),
     )
-    best = options.groupBy(*readings.columns).agg(F.min(place).alias("place"))
-    placed = best.select(*readings.columns, "place.*").drop("cost")
-    return placed.unionByName(readings.where(~placeable), allowMissingColumns=True)
 
 
 def _between(start: str, end: str, name: str, share: Column) -> Column:
@@ -160,19 +177,18 @@ def _between(start: str, end: str, name: str, share: Column) -> Column:
 def _segments(lines: DataFrame) -> DataFrame:
     """Each vertex with the next. Only a line of a single vertex has a segment of no length."""
     in_order = Window.partitionBy(*LINE).orderBy("vertex_no")
-    vertex = [*POSITION, "along_m"]
     segments = lines.select(
         *LINE,
         "vertex_no",
         "length_m",
-        *(F.col(name).alias(f"start_{name}") for name in vertex),
-        *(F.coalesce(F.lead(name).over(in_order), name).alias(f"end_{name}") for name in vertex),
+        *(F.col(name).alias(f"start_{name}") for name in _VERTEX),
+        *(F.coalesce(F.lead(name).over(in_order), name).alias(f"end_{name}") for name in _VERTEX),
     )
     return segments.where("end_along_m > start_along_m OR vertex_no = 1")
 
 
 def _rival_segments(snaps: DataFrame, segments: DataFrame) -> DataFrame:
-    """The segments that compete for the readings of each ten-metre cell.
+    """Per ten-metre cell, the segments that compete for its readings, as the array ``rivals``.
 
     They are found through a coarser grid, so the search grows neither with traffic nor with the
     length of the line. Only the coarse cells that are off the line are compared with all of it.
@@ -201,4 +217,13 @@ def _rival_segments(snaps: DataFrame, segments: DataFrame) -> DataFrame:
     measured = from_centre(snaps.join(offered, _SEARCH_CELL), _SNAP_CELL, snaps_per_degree)
     least = F.min("away_m").over(Window.partitionBy(*_SEARCH_CELL, "snap_y", "snap_x"))
     rivals = measured.withColumn("beyond_m", F.col("away_m") - least)
-    return rivals.where(F.col("beyond_m") <= _RIVAL_M).select("snap_y", "snap_x", *segments.columns)
+    ends = (
+        F.struct(*(F.col(f"{end}_{name}").alias(name) for name in _VERTEX)).alias(end)
+        for end in ("start", "end")
+    )
+    return (
+        rivals.where(F.col("beyond_m") <= _RIVAL_M)
+        .groupBy(*_SEARCH_CELL, "snap_y", "snap_x")
+        .agg(F.collect_list(F.struct("vertex_no", "length_m", *ends)).alias("rivals"))
+        .select(*_SNAP_CELL, "rivals")
+    )

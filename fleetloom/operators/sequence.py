@@ -29,12 +29,14 @@ class Measure:
     """A figure about the rows that come before each row.
 
     ``summarise`` reduces a block to one value, given the values and their positions. ``before``
-    is the window function, which is applied alike to summaries and to rows.
+    is the window function, which is applied alike to summaries and to rows, unless ``in_block``
+    gives the rows one of their own.
     """
 
     value: Column
     summarise: Callable[[Column, Column], Column]
     before: Callable[[Column, WindowSpec], Column]
+    in_block: Callable[[Column, WindowSpec], Column] | None = None
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -64,6 +66,17 @@ def max_before(value: Column) -> Measure:
     )
 
 
+def group_total(value: Column) -> Measure:
+    """The sum over the whole group, later rows included, which each block takes from its seed."""
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    return Measure(
+        value,
+        lambda values, _: F.sum(values),
+        lambda values, window: F.sum(values).over(window.rowsBetween(*whole)),
+        lambda values, window: F.first(values).over(_earlier(window)),
+    )
+
+
 def look_back(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **measures: Measure
 ) -> DataFrame:
@@ -72,20 +85,18 @@ def look_back(
     The ``order`` columns must be non-null and together unique in a group. Every block is seeded
     with an extra first row that stands for all blocks before it.
     """
-
-    def over(window: WindowSpec) -> dict[str, Column]:
-        return {name: measure.before(F.col(name), window) for name, measure in measures.items()}
-
+    in_group = Window.partitionBy(*keys).orderBy("_block")
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     blocked = rows.withColumns({"_block": block, **{n: m.value for n, m in measures.items()}})
     seeds = (
         blocked.groupBy(*keys, "_block")
         .agg(*(m.summarise(F.col(name), position).alias(name) for name, m in measures.items()))
-        .withColumns(over(Window.partitionBy(*keys).orderBy("_block")))
+        .withColumns({name: m.before(F.col(name), in_group) for name, m in measures.items()})
     )
     return (
         blocked.unionByName(seeds, allowMissingColumns=True)
-        .withColumns(over(Window.partitionBy(*keys, "_block").orderBy(*order)))
+        .withColumns({n: (m.in_block or m.before)(F.col(n), in_block) for n, m in measures.items()})
         .where(F.col(order[0]).isNotNull())
         .drop("_block")
     )

@@ -85,6 +85,15 @@ def test_repeats_are_found_inside_and_between_blocks(spark, dice, block_size):
     assert bag(found, *rows.columns, "copy") == bag(expected)
 
 
+@pytest.mark.parametrize("block_size", [1, 7])
+def test_every_row_gets_the_total_of_its_group(spark, dice, block_size):
+    data = [(dice.choice([1, 2, None]), place, dice.choice([None, 1, 5])) for place in range(60)]
+    rows = spark.createDataFrame([*data, (3, 0, None)], "key int, place int, value int")
+    block = counter_block(F.col("place"), block_size)
+    found = look_back(rows, ["key"], ["place"], block, total=group_total(F.col("value")))
+    assert bag(found) == bag(rows.select("*", F.sum("value").over(Window.partitionBy("key"))))
+
+
 def test_null_keys_supersede_nothing(spark):
     data = [(1, 5, "old"), (2, 5, None), (3, None, "a"), (4, None, "a")]
     rows = spark.createDataFrame(data, "id int, key int, value string")

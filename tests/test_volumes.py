@@ -92,3 +92,7 @@ def test_a_numbered_load_validates_in_one_shuffle(per_reading):
 def test_an_append_validates_in_one_shuffle(per_reading):
     # Once to copy the stored rows; twice each to get distinct clean rows and to append them.
     assert 1 <= per_reading("breadcrumb_append_with_ids")["shuffled"] < 5.5
+
+
+def test_readings_are_not_shuffled_for_trip_lengths_or_to_choose_a_segment(per_reading):
+    assert 1 <= per_reading("route_shape_inference")["shuffled"] < 10.5
