@@ -9,6 +9,9 @@ from fleetloom.functions.clock import seconds_between
 from fleetloom.operators.keyed import lookup
 from fleetloom.operators.sequence import look_back, sum_before
 
+# All that scoring reads of a placed point.
+SCORED_COLUMNS = ["trip_id", "tstamp", "speed", *LINE, "along_m", "offset_m", "length_m"]
+
 # Per kind of anomaly: the trait that shows it, whether high (1) or low (-1) values are suspect,
 # and the least spread to assume, so that very uniform routes do not turn noise into alarms.
 _SYMPTOMS = {

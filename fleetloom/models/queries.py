@@ -19,7 +19,7 @@ from fleetloom.analytics.points import (
 )
 from fleetloom.analytics.routes import LINE
 from fleetloom.functions.clock import seconds_between
-from fleetloom.models.anomalies import score_trips
+from fleetloom.models.anomalies import SCORED_COLUMNS, score_trips
 from fleetloom.models.route_classifier import RouteClassifier, track_signs
 from fleetloom.models.route_shapes import (
     VERTEX_SPACING_M,
@@ -119,4 +119,4 @@ def anomalous_trip_scores(
     """How unusual each trip's track and speeds are for its route, and in what way."""
     points = _points_on_lines(*read_stored(spark, data_dir, "breadcrumbs", "stops"))
     lines = staged(fit_centre_lines(points, spacing_m), "lines")
-    return score_trips(staged(place_on_lines(points, lines), "placed"))
+    return score_trips(staged(place_on_lines(points, lines).select(*SCORED_COLUMNS), "placed"))

@@ -96,3 +96,7 @@ def test_an_append_validates_in_one_shuffle(per_reading):
 
 def test_readings_are_not_shuffled_for_trip_lengths_or_to_choose_a_segment(per_reading):
     assert 1 <= per_reading("route_shape_inference")["shuffled"] < 10.5
+
+
+def test_scoring_stores_only_what_it_reads_again(per_reading):
+    assert 1 <= per_reading("anomalous_trip_scores")["stored"] < 85
