@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALTS = 4_096
+_SAMPLE_ONE_IN = 1_024
+_HOT_IN_SAMPLE = 8
+_HOTTEST_KEYS = 4_096
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -15,6 +18,29 @@ def any_null(columns: Sequence[str]) -> Column:
     return reduce(operator.or_, (F.col(name).isNull() for name in columns))
 
 
+def reduce_in_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    per_key: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply an aggregation by ``keys`` such that each task ends up with one range of them.
+
+    The result can be written by its leading key without a second shuffle. A shuffle into ranges
+    would send all rows of a hot key to one task, so hot keys are aggregated the usual way, by every
+    task for itself first. They are looked for at once, in a sample drawn by the ``order`` columns;
+    it decides only which way a key takes. The rows are read repeatedly: store or cache them.
+    """
+    key = F.xxhash64(*keys)
+    sample = rows.where(F.pmod(F.xxhash64(*order), F.lit(_SAMPLE_ONE_IN)) == 0)
+    frequent = sample.groupBy(key).count().where(F.col("count") >= _HOT_IN_SAMPLE)
+    hot = [value for value, _ in frequent.orderBy(F.desc("count")).take(_HOTTEST_KEYS)]
+    if not hot:
+        return per_key(rows.repartitionByRange(*keys))
+    ranges = rows.where(~key.isin(hot)).repartitionByRange(*keys)
+    return per_key(ranges).unionByName(per_key(rows.where(key.isin(hot))))
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column
 ) -> DataFrame:

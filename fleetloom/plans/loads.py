@@ -32,10 +32,11 @@ def load_breadcrumbs(
     another ``load_id`` than the day of their batch; each load is then judged apart.
     """
     with check_breadcrumbs(_scoped(raw), settings).held() as checked:
-        # Finding the loads runs the validation; the outputs are planned meanwhile.
-        steps = partial(loads_in, _unscoped(checked.readings)), partial(_outputs_of, checked)
+        # Finding the loads runs the validation; the smaller outputs are planned meanwhile.
+        steps = partial(loads_in, _unscoped(checked.readings)), partial(_smaller_outputs, checked)
         loads, outputs = together(warehouse.spark, *steps)
-        warehouse.replace(loads.union(days), outputs)
+        breadcrumbs = _unscoped(checked.breadcrumbs(in_ranges=True))
+        warehouse.replace(loads.union(days), [(tables.BREADCRUMB, breadcrumbs), *outputs])
 
 
 def _scoped(raw: DataFrame) -> DataFrame:
@@ -51,9 +52,8 @@ def _unscoped(rows: DataFrame) -> DataFrame:
     return rows.select("batch_id.*", *(name for name in rows.columns if name != "batch_id"))
 
 
-def _outputs_of(checked: CheckedBreadcrumbs) -> Outputs:
+def _smaller_outputs(checked: CheckedBreadcrumbs) -> Outputs:
     outputs = [
-        (tables.BREADCRUMB, checked.breadcrumbs()),
         (tables.TRIP, checked.trips()),
         (tables.BREADCRUMB_QUARANTINE, checked.quarantine()),
         (tables.BREADCRUMB_REPORT, checked.report()),

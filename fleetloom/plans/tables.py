@@ -9,7 +9,9 @@ from fleetloom import schemas
 from fleetloom.quality.casting import TEXT_FIELDS, TYPED_FIELDS
 from fleetloom.sources.warehouse import TableSpec
 
-BREADCRUMB = TableSpec("BreadCrumb", schemas.BREADCRUMB, sorted_by=["trip_id", "tstamp"])
+BREADCRUMB = TableSpec(
+    "BreadCrumb", schemas.BREADCRUMB, sorted_by=["trip_id", "tstamp"], arranged=True
+)
 TRIP = TableSpec("Trip", schemas.TRIP)
 STOP = TableSpec("Stop", schemas.STOP)
 LOADED = (BREADCRUMB, TRIP, STOP)

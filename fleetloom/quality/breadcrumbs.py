@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetloom import schemas
 from fleetloom.functions.clock import day_class
-from fleetloom.operators.keyed import lookup
+from fleetloom.operators.keyed import lookup, reduce_in_ranges
 from fleetloom.operators.sequence import counter_block, flag_not_rising, flag_repeats
 from fleetloom.quality.casting import (
     TEXT_FIELDS,
@@ -157,10 +157,20 @@ class CheckedBreadcrumbs:
         passed = self.readings.where(F.col("rule").isNull()).drop("rule", "spelling")
         return passed.withColumn("tstamp", reading_time(self.settings))
 
-    def breadcrumbs(self) -> DataFrame:
-        """BreadCrumb rows, distinct within a batch, with the first ``arrival`` behind each."""
-        rows = self.clean().groupBy("batch_id", *schemas.BREADCRUMB)
-        return rows.agg(F.min("arrival").alias("arrival"))
+    def breadcrumbs(self, in_ranges: bool = False) -> DataFrame:
+        """BreadCrumb rows, distinct within a batch, with the first ``arrival`` behind each.
+
+        Held readings can give them ``in_ranges`` of batch, trip and time, ready to be written.
+        """
+        columns = ["batch_id", *schemas.BREADCRUMB]
+
+        def distinct(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*columns).agg(F.min("arrival").alias("arrival"))
+
+        if not in_ranges:
+            return distinct(self.clean())
+        keys = list(dict.fromkeys(["batch_id", "trip_id", "tstamp", *columns]))
+        return reduce_in_ranges(self.clean(), keys, ["arrival"], distinct)
 
     def trips(self) -> DataFrame:
         """Trip rows, distinct within a batch, with the first ``arrival`` behind each.

@@ -54,7 +54,8 @@ class TableSpec:
     """A table's name and layout.
 
     ``subpartitions`` divide each load further. ``sorted_by`` orders the rows of each file, which
-    makes it smaller and lets readers skip most of it when they look for a value.
+    makes it smaller and lets readers skip most of it when they look for a value. The rows of an
+    ``arranged`` table come in ranges of their load, so writing does not shuffle them again.
     """
 
     name: str
@@ -62,6 +63,7 @@ class TableSpec:
     file_format: str = "parquet"
     subpartitions: Columns = field(default_factory=dict)
     sorted_by: Sequence[str] = ()
+    arranged: bool = False
 
 
 Outputs = Sequence[tuple[TableSpec, DataFrame]]
@@ -138,11 +140,13 @@ class Table:
         Rows without a ``load_id`` column go to the load of their batch.
         """
         rows, written = with_load(rows), Observation()
-        (
-            rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self._columns.items()))
+        rows = rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in self._columns.items()))
+        if not self.spec.arranged:
             # Files of even size: small loads share a task and large ones are split.
-            .hint("rebalance", "load_id")
-            .observe(written, F.count("*").alias("rows"), F.collect_set("load_id").alias("loads"))
+            rows = rows.hint("rebalance", "load_id")
+        figures = F.count("*").alias("rows"), F.collect_set("load_id").alias("loads")
+        (
+            rows.observe(written, *figures)
             .sortWithinPartitions(*self._partitions, *self.spec.sorted_by)
             .write.insertInto(self.name, overwrite=True)
         )

@@ -100,3 +100,7 @@ def test_readings_are_not_shuffled_for_trip_lengths_or_to_choose_a_segment(per_r
 
 def test_scoring_stores_only_what_it_reads_again(per_reading):
     assert 1 <= per_reading("anomalous_trip_scores")["stored"] < 85
+
+
+def test_a_load_finds_distinct_rows_and_lays_out_files_in_one_shuffle(per_reading):
+    assert 1 <= per_reading("fixed_trip_literal_profile")["shuffled"] < 2.5
