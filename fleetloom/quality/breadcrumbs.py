@@ -62,19 +62,21 @@ _CONTENT = ["batch_id", *TYPED_FIELDS, *TEXT_FIELDS]
 def check_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> "CheckedBreadcrumbs":
     """Validate raw readings: ``batch_id``, ``seq``, optionally ``origin``, and the 14 fields."""
     # The fields travel as one struct, which shuffles and sorts copy without taking it apart.
-    rule, content = _record_rule(settings).alias("rule"), F.struct(*_CONTENT).alias("content")
+    content = F.struct(*_CONTENT).alias("content")
     typed = cast_breadcrumbs(with_arrival(raw), settings)
-    records = typed.select("arrival", "spelling", rule, content, "trip_id", "batch_id")
+    records = typed.select("arrival", "spelling", "junk", content, "trip_id", "batch_id")
     # Both rules compare within a trip, so the records are shuffled once for the two of them.
     trips = ["trip_id", "batch_id"], "arrival", counter_block(F.col("arrival"))
-    sound, clock = F.col("rule").isNull(), F.coalesce("content.act_time", F.lit(-1))
+    # No rule is applied before that shuffle, so checks under several profiles can share it.
+    rule = _record_rule(settings)
+    sound, clock = rule.isNull(), F.coalesce("content.act_time", F.lit(-1))
     once = flag_repeats(records, *trips, value="content", clock=clock, among=sound, flag="repeated")
     repeat = F.when(F.col("repeated"), "repeat")
     flagged = flag_not_rising(
-        once.withColumns({"rule": F.coalesce("rule", repeat), "meters": F.col("content.meters")}),
+        once.withColumns({"rule": F.coalesce(rule, repeat), "meters": F.col("content.meters")}),
         *trips,
         value="meters",
-        among=sound,
+        among=F.col("rule").isNull(),
         flag="odometer_broken",
     )
     odometer = F.when(F.col("odometer_broken") & F.col("trip_id").isNotNull(), "odometer")
@@ -86,11 +88,12 @@ def check_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> "Checked
 
 def _record_rule(settings: Settings) -> Column:
     """The first failure among the rules that need only the record itself."""
+    record = F.col("content")
     rules = {
         "junk": ~F.col("junk"),
-        "no_position": F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
-        "speed_heading": F.col("speed").isNull() == F.col("direction").isNull(),
-        "speed_limit": F.col("speed") < settings.speed_limit_mph,
+        "no_position": record["latitude"].isNotNull() & record["longitude"].isNotNull(),
+        "speed_heading": record["speed"].isNull() == record["direction"].isNull(),
+        "speed_limit": record["speed"] < settings.speed_limit_mph,
     }
     if settings.profile == Profile.LITERAL:
         del rules["no_position"], rules["speed_heading"]

@@ -104,3 +104,7 @@ def test_scoring_stores_only_what_it_reads_again(per_reading):
 
 def test_a_load_finds_distinct_rows_and_lays_out_files_in_one_shuffle(per_reading):
     assert 1 <= per_reading("fixed_trip_literal_profile")["shuffled"] < 2.5
+
+
+def test_both_profiles_share_one_shuffle(per_reading):
+    assert 1 <= per_reading("rule_profile_differences")["shuffled"] < 1.5
