@@ -57,7 +57,8 @@ def cast_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
     ``junk`` tells whether any field is unreadable, and ``junk_fields`` names those raw fields in
     alphabetical order. ``spelling`` holds just those raw fields that their typed values do not
-    give back, which lets :func:`raw_record` restore all of them without carrying their text.
+    give back, which lets :func:`raw_record` restore all of them without carrying their text. It is
+    null for a record that has no such field, since even a struct of nulls takes room in every sort.
     """
     sources = {field: name for name, (field, _) in TYPED_FIELDS.items()}
     others = [column for column in raw.columns if column not in sources]
@@ -72,12 +73,13 @@ def cast_breadcrumbs(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         F.nullif(F.col(f"raw_{field}"), _usual_spelling(name)).alias(field)
         for field, name in sources.items()
     )
+    all_usual = F.expr(f"struct({', '.join(f'string(NULL) AS {field}' for field in sources)})")
     return typed.select(
         *others,
         *TYPED_FIELDS,
         F.greatest(*junk.values()).alias("junk"),
         names.alias("junk_fields"),
-        F.struct(*unusual).alias("spelling"),
+        F.nullif(F.struct(*unusual), all_usual).alias("spelling"),
     )
 
 

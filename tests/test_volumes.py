@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.catalog import all_queries
-from tests.builders import MONDAY, READING, reports, table
+from fleetloom.quality.casting import cast_breadcrumbs, raw_record
+from tests.builders import MONDAY, READING, readings, reports, table
+from tests.support import bag
 
 TRIPS, READINGS_PER_TRIP = 100, 100
 READINGS = TRIPS * READINGS_PER_TRIP
@@ -108,3 +110,13 @@ def test_a_load_finds_distinct_rows_and_lays_out_files_in_one_shuffle(per_readin
 
 def test_both_profiles_share_one_shuffle(per_reading):
     assert 1 <= per_reading("rule_profile_differences")["shuffled"] < 1.5
+
+
+def test_each_load_of_a_backfill_shuffles_a_reading_twice(per_reading):
+    assert 1 <= per_reading("breadcrumb_backfill")["shuffled"] < 4.5
+
+
+def test_only_unusual_records_carry_their_spelling(spark):
+    typed = cast_breadcrumbs(readings(spark, {"meters": "16"}, {"meters": "16.0"}))
+    found = typed.select(F.col("spelling").isNull(), raw_record()["meters"])
+    assert bag(found) == {(True, "16"): 1, (False, "16.0"): 1}
