@@ -56,11 +56,23 @@ def latest_per_key(
 
 
 def drop_superseded(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *extra: Column,
+    part: Column | None = None,
 ) -> DataFrame:
-    """Like :func:`latest_per_key`, but a null equals nothing: rows with a null key all stay."""
+    """Like :func:`latest_per_key`, but a null equals nothing: rows with a null key all stay.
+
+    Given a ``part`` that follows from the key, the rows come in ranges of part and key, as from
+    :func:`reduce_in_ranges`.
+    """
     apart = rows.withColumn("_apart", F.when(any_null(keys), F.struct(*order)))
-    return latest_per_key(apart, [*keys, "_apart"], order, *extra).drop("_apart")
+    if part is None:
+        return latest_per_key(apart, [*keys, "_apart"], order, *extra).drop("_apart")
+    parted, by = apart.withColumn("_part", part), ["_part", *keys, "_apart"]
+    last = reduce_in_ranges(parted, by, order, lambda some: latest_per_key(some, by, order, *extra))
+    return last.drop("_part", "_apart")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

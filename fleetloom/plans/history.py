@@ -132,11 +132,12 @@ class MergedHistory:
         """Start from a copy of an existing table, unless the history has begun already."""
         if self.table.is_new():
             place = {"batch_id": F.lit(None).cast("date"), "arrival": F.col("id")}
-            self.table.commit(self._settle(stored.withColumns({**place, "adopted": F.lit(True)})))
+            rows = stored.withColumns({**place, "adopted": F.lit(True)})
+            self.table.commit(self._settle(rows), arranged=True)
 
     def merge(self, rows: DataFrame) -> None:
         """Merge new rows in, rewriting only the parts that hold their keys."""
-        self.table.merge(rows.withColumn("adopted", F.lit(False)), self._settle)
+        self.table.merge(rows.withColumn("adopted", F.lit(False)), self._settle, arranged=True)
 
     def read(self) -> DataFrame:
         """The current rows with their outcome."""
@@ -149,5 +150,6 @@ class MergedHistory:
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         key_adopted = F.bool_or("adopted").alias("key_adopted")
-        last = drop_superseded(rows, self.layout.key, ["batch_id", "arrival"], key_adopted)
+        order, part = ["batch_id", "arrival"], self.layout.part()
+        last = drop_superseded(rows, self.layout.key, order, key_adopted, part=part)
         return last.withColumn("adopted", F.col("key_adopted"))

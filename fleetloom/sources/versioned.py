@@ -43,7 +43,8 @@ def hash_part(column: str, parts: int = 8) -> Column:
 class VersionedTable:
     """A table whose parts are replaced together or not at all.
 
-    ``part`` derives a row's part, a date or a small number, from columns of its key.
+    ``part`` derives a row's part, a date or a small number, from columns of its key. Rows are
+    shuffled into files of even size, unless their writer says that they are ``arranged`` already.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, part: Column):
@@ -71,6 +72,10 @@ class VersionedTable:
         """The parts that these rows belong in."""
         return {part for (part,) in rows.select(self._part).distinct().collect()}
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows such that small parts share a task and large ones are split."""
+        return rows.select(*self.columns, self._part).hint("rebalance", "part").drop("part")
+
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
         return not self._current()
@@ -79,18 +84,18 @@ class VersionedTable:
         """What the writer has noted with its commits, to know later how far it got."""
         return self._current().get("notes", {})
 
-    def commit(self, rows: DataFrame, **notes: object) -> None:
+    def commit(self, rows: DataFrame, *, arranged: bool = False, **notes: object) -> None:
         """Replace the parts that the rows fall into, and update the notes along with them."""
-        self._commit(rows, notes, keep=False)
+        self._commit(rows if arranged else self.arrange(rows), notes, keep=False)
 
     def append(self, rows: DataFrame, **notes: object) -> None:
         """Add the rows in new files, neither reading nor rewriting any earlier ones."""
-        self._commit(rows, notes, keep=True)
+        self._commit(self.arrange(rows), notes, keep=True)
 
     def _commit(self, rows: DataFrame, notes: dict, keep: bool) -> None:
         before = self._current()
         version = f"v{max((int(name[1:]) for name in self._versions()), default=0) + 1:08d}"
-        parted = rows.select(*self.columns, self._part).hint("rebalance", "part")
+        parted = rows.select(*self.columns, self._part)
         parted.write.partitionBy("part").parquet(f"{self.path}/{version}")
         parts = before.get("parts", {})
         for part in self._parts_in(version):
@@ -104,7 +109,12 @@ class VersionedTable:
         files.publish_text(self.spark, f"{self.path}/{version}/{_POINTER}", json.dumps(after))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: object
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        *,
+        arranged: bool = False,
+        **notes: object,
     ) -> set[str]:
         """Replace the parts that the changes touch by ``combine(their rows + changes)``.
 
@@ -112,7 +122,7 @@ class VersionedTable:
         """
         with cached(changes.select(*self.columns)) as new:
             if parts := self.parts_of(new):
-                self.commit(combine(self.read(parts).unionByName(new)), **notes)
+                self.commit(combine(self.read(parts).unionByName(new)), arranged=arranged, **notes)
         return parts
 
     def superseded(self) -> list[str]:

@@ -120,3 +120,7 @@ def test_only_unusual_records_carry_their_spelling(spark):
     typed = cast_breadcrumbs(readings(spark, {"meters": "16"}, {"meters": "16.0"}))
     found = typed.select(F.col("spelling").isNull(), raw_record()["meters"])
     assert bag(found) == {(True, "16"): 1, (False, "16.0"): 1}
+
+
+def test_a_merge_writes_rows_where_it_picks_them(per_reading):
+    assert 1 <= per_reading("breadcrumb_upsert")["shuffled"] < 4.5
