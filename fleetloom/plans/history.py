@@ -108,8 +108,9 @@ class NumberedHistory:
         notes, parts = self.table.notes(), None
         if "unique_up_to" in notes:
             parts = self.table.parts_of(self.read().where(F.col("id") > notes["unique_up_to"]))
-        unique = drop_superseded(self.table.read(parts), self.layout.key, ["id"])
-        self.table.commit(unique, unique_up_to=notes.get("last_id", 0))
+        rows = self.table.read(parts)
+        unique = drop_superseded(rows, self.layout.key, ["id"], part=self.layout.part())
+        self.table.commit(unique, arranged=True, unique_up_to=notes.get("last_id", 0))
 
     def read(self) -> DataFrame:
         """The current rows."""

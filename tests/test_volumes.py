@@ -124,3 +124,8 @@ def test_only_unusual_records_carry_their_spelling(spark):
 
 def test_a_merge_writes_rows_where_it_picks_them(per_reading):
     assert 1 <= per_reading("breadcrumb_upsert")["shuffled"] < 4.5
+
+
+def test_a_clean_up_writes_rows_where_it_picks_them(per_reading):
+    # Once to copy the stored rows and once to remove their repeats.
+    assert 1 <= per_reading("uniquify_breadcrumbs")["shuffled"] < 2.5
