@@ -12,18 +12,21 @@ import datetime as dt
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetloom import schemas
-from fleetloom.operators.keyed import drop_superseded
-from fleetloom.operators.sequence import counter_block, look_back, sum_before
+from fleetloom.operators.keyed import drop_superseded, lookup
+from fleetloom.operators.sequence import counter_block
 from fleetloom.quality.breadcrumbs import check_breadcrumbs
 from fleetloom.quality.stops import check_stops
 from fleetloom.runtime import cached
 from fleetloom.settings import Settings
 from fleetloom.sources.versioned import VersionedTable, day_part, id_range_part
 
+_BLOCK = ["batch_id", "block"]
+_MOST_BROADCAST_BLOCKS = 500_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -64,12 +67,32 @@ STOPS = Layout(
 LAYOUTS = {"BreadCrumb": BREADCRUMBS, "Trip": TRIPS, "Stop": STOPS}
 
 
-def number_rows(rows: DataFrame, first_ids: Mapping[dt.date, int]) -> DataFrame:
-    """Add consecutive ids in order of arrival, starting each batch at its first id."""
-    block = counter_block(F.col("arrival"))
-    ranked = look_back(rows, ["batch_id"], ["arrival"], block, rank=sum_before(F.lit(1)))
-    starts = F.create_map(*(F.lit(value) for pair in first_ids.items() for value in pair))
-    return ranked.withColumn("id", starts[F.col("batch_id")] + F.col("rank")).drop("rank")
+def _rank_in_blocks(rows: DataFrame) -> DataFrame:
+    """Add each row's ``block`` of arrivals and its ``rank`` there. A task gets a range of blocks.
+
+    Ties go by the rows' values, so a task that is repeated gives the same ranks.
+    """
+    in_block = Window.partitionBy(*_BLOCK).orderBy("arrival", *rows.drop("arrival").columns)
+    blocked = rows.withColumn("block", counter_block(F.col("arrival"))).repartitionByRange(*_BLOCK)
+    return blocked.withColumn("rank", F.row_number().over(in_block) - 1)
+
+
+def _number_rows(ranked: DataFrame, first_ids: Mapping[dt.date, int]) -> DataFrame:
+    """Add consecutive ids in order of arrival, starting each batch at its first id.
+
+    The rows stay where they are, unless there are too many blocks to send each task their starts.
+    """
+    sizes = ranked.groupBy(*_BLOCK).count()
+    before = F.sum("count").over(Window.partitionBy("batch_id").orderBy("block")) - F.col("count")
+    starts = sizes.select(*_BLOCK, (_of_batch(first_ids) + before).alias("start"))
+    if sizes.count() <= _MOST_BROADCAST_BLOCKS:
+        starts = F.broadcast(starts)
+    return lookup(ranked, starts, _BLOCK).withColumn("id", F.col("start") + F.col("rank"))
+
+
+def _of_batch(values: Mapping[dt.date, object]) -> Column:
+    pairs = F.create_map(*(F.lit(value) for pair in values.items() for value in pair))
+    return pairs[F.col("batch_id")]
 
 
 class NumberedHistory:
@@ -90,15 +113,23 @@ class NumberedHistory:
         """Append the batches that were not appended before, so that a retry adds nothing."""
         notes = self.table.notes()
         last_id, appended = notes.get("last_id", 0), notes.get("batches", [])
-        with cached(rows):
-            first_ids = {}
-            for day, size in sorted(rows.groupBy("batch_id").count().collect()):
-                if str(day) not in appended:
-                    first_ids[day], last_id = last_id + 1, last_id + size
+        known = F.col("batch_id").cast("string").isin(appended).eqNullSafe(True)
+        with cached(_rank_in_blocks(rows.where(~known))) as new:
+            per_part = new.groupBy("batch_id", self.layout.part().alias("part")).count()
+            per_batch = per_part.groupBy("batch_id").agg(F.sum("count"), F.max_by("part", "count"))
+            first_ids, main_parts = {}, {}
+            for day, size, part in sorted(per_batch.collect()):
+                first_ids[day], main_parts[day], last_id = last_id + 1, part, last_id + size
             if first_ids:
-                new = rows.where(F.col("batch_id").isin(*first_ids))
+                numbered = self._arrange(_number_rows(new, first_ids), main_parts)
                 batches = [*appended, *map(str, first_ids)]
-                self.table.append(number_rows(new, first_ids), last_id=last_id, batches=batches)
+                self.table.append(numbered, arranged=True, last_id=last_id, batches=batches)
+
+    def _arrange(self, numbered: DataFrame, main_parts: Mapping[dt.date, object]) -> DataFrame:
+        """Numbering leaves the main part of a batch together, so only its other rows move."""
+        stays = self.layout.part().eqNullSafe(_of_batch(main_parts))
+        rows = numbered.select(*self.table.columns)
+        return rows.where(stays).unionByName(self.table.arrange(rows.where(~stays)))
 
     def uniquify(self) -> None:
         """Keep only the highest id of each natural key. Rows with a null in the key all stay.

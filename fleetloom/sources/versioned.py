@@ -88,9 +88,9 @@ class VersionedTable:
         """Replace the parts that the rows fall into, and update the notes along with them."""
         self._commit(rows if arranged else self.arrange(rows), notes, keep=False)
 
-    def append(self, rows: DataFrame, **notes: object) -> None:
+    def append(self, rows: DataFrame, *, arranged: bool = False, **notes: object) -> None:
         """Add the rows in new files, neither reading nor rewriting any earlier ones."""
-        self._commit(self.arrange(rows), notes, keep=True)
+        self._commit(rows if arranged else self.arrange(rows), notes, keep=True)
 
     def _commit(self, rows: DataFrame, notes: dict, keep: bool) -> None:
         before = self._current()

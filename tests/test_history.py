@@ -127,3 +127,11 @@ def test_an_interrupted_change_is_invisible_and_can_be_repeated(
     assert bag(history.read()) == before
     change(history, new)
     assert history.read().count() == rows_after
+
+
+def test_a_batch_that_mostly_has_no_part_is_appended_whole(spark, begin):
+    data = [(MONDAY, place, trip, place, None, 0) for place, trip in enumerate([None, 1, None])]
+    history = begin(NumberedHistory)
+    history.append(spark.createDataFrame(data, f"batch_id date, arrival bigint, {ddl(STOP)}"))
+    appended = history.read().where("batch_id IS NOT NULL")
+    assert bag(appended, "id", "trip_id") == {(10, None): 1, (11, 1): 1, (12, None): 1}

@@ -129,3 +129,8 @@ def test_a_merge_writes_rows_where_it_picks_them(per_reading):
 def test_a_clean_up_writes_rows_where_it_picks_them(per_reading):
     # Once to copy the stored rows and once to remove their repeats.
     assert 1 <= per_reading("uniquify_breadcrumbs")["shuffled"] < 2.5
+
+
+@pytest.mark.parametrize("job", ["breadcrumb_append_with_ids", "warehouse_load_and_uniquify"])
+def test_an_append_writes_rows_where_it_numbers_them(per_reading, job):
+    assert 1 <= per_reading(job)["shuffled"] < 4.5
